@@ -1,0 +1,57 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can write."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    @contextmanager
+    def new_folder(self, path: str) -> Iterator[None]:
+        """Guard the filling of a folder that does not exist yet: if that fails, the half-made folder goes."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        try:
+            yield
+        except Exception:
+            self._system.delete(self._path(path), True)
+            raise

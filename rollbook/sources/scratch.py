@@ -1,0 +1,42 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+            folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet in the shared folder.
+
+    Like ``checkpoint()`` this cuts the lineage. Unlike it, later plans know the true size of the
+    result and read only the columns and partitions they need.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,221 @@
+"""Output tables that a stopped job cannot damage.
+
+Spark's overwrite mode deletes the old rows before the new ones exist, and a repeated append
+doubles rows. Here every write is an ordinary Spark write into a numbered folder of its own::
+
+    star/fact_estudiantes/write-no=1/...parquet
+    star/fact_estudiantes/write-no=2/...parquet
+    star/fact_estudiantes/write-no=2/_table.json
+
+``_table.json`` is written last. It holds the schema and lists the folders that now make up the
+table, so a write counts wholly or not at all. Replaced folders stay where they are;
+``Table.unused_folders`` lists them for whoever owns retention. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rollbook.session import for_each
+from rollbook.sources.files import Files
+
+# Settings under which nulls, empty text, padding, quotes, line breaks and microseconds survive a round trip.
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {**_MICROSECONDS, "ignoreNullFields": False},
+    "csv": {
+        **_MICROSECONDS,
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
+_WRITE_NO = "write-no"
+_CONTENTS = "_table.json"
+_ALL_ROWS, _NO_ROWS = "true", "false"
+
+
+@dataclass(frozen=True)
+class _Contents:
+    schema: dict
+    partition_by: list[str]
+    folders: list[int]
+    replaced_rows: list[str]
+    batch: int | None
+
+
+class Table:
+    """One table in ``path``.
+
+    A write that repeats the ``batch`` number of the previous one is skipped, which makes a
+    replayed micro-batch harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.path = path
+        self.file_format = file_format
+        self._files = Files(spark, path)
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return self._contents() is not None
+
+    def read(self) -> DataFrame:
+        contents = self._contents()
+        if contents is None:
+            raise FileNotFoundError(f"no completed write in {self.path}")
+        schema = StructType.fromJson(contents.schema).add(_WRITE_NO, "integer")
+        options = {**FORMAT_OPTIONS[self.file_format], "basePath": self.path}
+        rows = self.spark.read.load([self._folder(no) for no in contents.folders], self.file_format, schema, **options)
+        for replaced in contents.replaced_rows:
+            rows = rows.where(f"({replaced}) IS NOT TRUE")
+        return rows.drop(_WRITE_NO)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._write(rows.schema, self._saver(rows), _ALL_ROWS, partition_by, batch)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> None:
+        """Add rows. New columns widen the table and are null in the stored rows, which are not rewritten."""
+        self._write(rows.schema, self._saver(rows), _NO_ROWS, partition_by, batch)
+
+    def replace_where(self, condition: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that meet a SQL condition, best one on partition columns."""
+        self._write(rows.schema, self._saver(rows), condition, (), None)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced and of unfinished writes."""
+        contents = self._contents()
+        return [self._folder(no) for no in self._numbers() if not contents or no not in contents.folders]
+
+    def _saver(self, rows: DataFrame) -> Callable[[str, list[str]], None]:
+        options = FORMAT_OPTIONS[self.file_format]
+        return lambda folder, columns: rows.write.save(folder, self.file_format, partitionBy=columns, **options)
+
+    def _write(
+        self,
+        schema: StructType,
+        fill: Callable[[str, list[str]], None],
+        replaces: str,
+        partition_by: Sequence[str],
+        batch: int | None,
+    ) -> None:
+        before = self._contents()
+        if before and batch is not None and before.batch == batch:
+            return
+        last_batch = before.batch if before and batch is None else batch
+        number = max(self._numbers(), default=0) + 1
+        if before is None or replaces == _ALL_ROWS:
+            after = _Contents(schema.toNullable().jsonValue(), list(partition_by), [number], [], last_batch)
+        else:
+            replaced = [] if replaces == _NO_ROWS else [f"`{_WRITE_NO}` < {number} AND ({replaces})"]
+            after = _Contents(
+                _widen(StructType.fromJson(before.schema), schema.toNullable()).jsonValue(),
+                before.partition_by,
+                [*before.folders, number],
+                [*before.replaced_rows, *replaced],
+                last_batch,
+            )
+        folder = self._folder(number)
+        with self._files.new_folder(folder):
+            fill(folder, after.partition_by)
+            self._files.publish_text(f"{folder}/{_CONTENTS}", json.dumps(asdict(after), indent=1))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_WRITE_NO}={number}"
+
+    def _numbers(self, holding: str = "") -> list[int]:
+        paths = self._files.glob(f"{self.path}/{_WRITE_NO}=*{holding}")
+        return sorted(int(re.findall(rf"{_WRITE_NO}=(\d+)", path)[-1]) for path in paths)
+
+    def _contents(self) -> _Contents | None:
+        completed = self._numbers(holding=f"/{_CONTENTS}")
+        if not completed:
+            return None
+        return _Contents(**json.loads(self._files.read_text(f"{self._folder(completed[-1])}/{_CONTENTS}")))
+
+
+class Layer:
+    """A folder of tables. Table names may come from the data: they are escaped, and never leave the folder."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.path = path
+        self.file_format = file_format
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{_folder_name(name)}", self.file_format)
+
+    def names(self) -> list[str]:
+        """The tables that have a completed write."""
+        completed = Files(self.spark, self.path).glob(f"{self.path}/*/{_WRITE_NO}=*/{_CONTENTS}")
+        return sorted({_table_name(path.split("/")[-3]) for path in completed})
+
+    def read(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        return {name: self.table(name).read() for name in (self.names() if names is None else names)}
+
+    def replace_each(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in a single pass over rows whose column ``by`` names their table.
+
+        ``columns`` lists the tables, each with the columns that it shows.
+        """
+        self._split(rows, by, columns, _ALL_ROWS)
+
+    def append_each(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Like ``replace_each``, but add to the tables."""
+        self._split(rows, by, columns, _NO_ROWS)
+
+    def _split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]], replaces: str) -> None:
+        """Make one partitioned write, then hand each partition's folder to its table."""
+        files, names = Files(self.spark, self.path), list(columns)
+        staging = f"{self.path}/.split-{uuid.uuid4().hex}"
+
+        def hand_over(name: str) -> None:
+            written = f"{staging}/{by}={names.index(name) + 1}"
+
+            def fill(folder: str, _: list[str]) -> None:
+                if files.exists(written):
+                    files.move(written, folder)
+
+            schema = StructType([rows.schema[column] for column in columns[name]])
+            self.table(name)._write(schema, fill, replaces, (), None)
+
+        with files.new_folder(staging):
+            numbered = rows.withColumn(by, F.array_position(F.lit(names).cast("array<string>"), F.col(by)))
+            numbered.write.save(staging, self.file_format, partitionBy=by, **FORMAT_OPTIONS[self.file_format])
+            if files.glob(f"{staging}/{by}=[^1-9]*"):
+                raise ValueError(f"some rows belong to none of the tables {names}")
+            for_each(self.spark, hand_over, names)
+
+
+def _widen(stored: StructType, added: StructType) -> StructType:
+    for field in added:
+        if field.name in stored.names and stored[field.name].dataType != field.dataType:
+            raise TypeError(f"column {field.name} is stored as {stored[field.name].dataType}, not {field.dataType}")
+    return StructType([*stored, *(field for field in added if field.name not in stored.names)])
+
+
+def _folder_name(table: str) -> str:
+    """Percent-encoding with ``@`` for ``%``, which Hadoop paths would encode again; ``@`` alone is the empty name."""
+    return quote(table, safe="").replace(".", "%2E").replace("%", "@") or "@"
+
+
+def _table_name(folder: str) -> str:
+    return unquote(folder.removesuffix("@").replace("@", "%"))

@@ -1,0 +1,78 @@
+"""Where the jobs keep what they write."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+
+from rollbook.functions.numbers import finite_or_null
+from rollbook.functions.periods import utc_now
+from rollbook.sources.scratch import scratch_folder
+from rollbook.sources.store import Layer
+
+REPORT_DIGITS = 4
+LINEAGE_SCHEMA = "source string, destination string, rows_input bigint, rows_output bigint, column_count int"
+
+
+class Workspace:
+    """The layers under one output folder. Without ``root``, that is a new folder in the shared one."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = (root or scratch_folder(spark, "run")).rstrip("/")
+        self.control = self._layer("control")
+        self.raw = self._layer("raw/delivered")
+        self.cleaned = self._layer("raw/cleaned")
+        self.datasets = self._layer("raw/datasets")
+        self.workbooks = self._layer("raw/workbooks")
+        self.unified = self._layer("unified")
+        self.star = self._layer("star")
+        self.quarantine = self._layer("quarantine")
+        self.live = self._layer("live")
+
+    def export(self, layer: str) -> Layer:
+        """The portable text copy of a layer."""
+        return self._layer(f"export/{layer}", "json")
+
+    def reports(self, file_format: str = "json") -> Layer:
+        return self._layer(f"reports/{file_format}", file_format)
+
+    def stream_checkpoint(self, stream: str) -> str:
+        return f"{self.root}/checkpoints/{stream}"
+
+    def write_json(self, report: str, rows: DataFrame, per: Sequence[str] = (), digits: int = REPORT_DIGITS) -> None:
+        """Replace a report by JSON lines, in one folder per value of the ``per`` columns."""
+        self.reports("json").table(report).replace(rounded(rows, digits), per)
+
+    def write_csv(self, report: str, rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> None:
+        """Replace a small report by one sorted CSV file per value of the ``per`` columns."""
+        files = rounded(rows, REPORT_DIGITS).repartition(*per).sortWithinPartitions(*per, *order)
+        self.reports("csv").table(report).replace(files, per)
+
+    def record_lineage(self, operation: str, records: DataFrame) -> None:
+        """Append records with the columns of ``LINEAGE_SCHEMA`` to the lineage table."""
+        self.control.table("lineage").append(
+            records.withColumns({"operation": F.lit(operation), "recorded_at": utc_now()})
+        )
+
+    def _layer(self, folder: str, file_format: str = "parquet") -> Layer:
+        return Layer(self.spark, f"{self.root}/{folder}", file_format)
+
+
+def rounded(rows: DataFrame, digits: int) -> DataFrame:
+    """Round every double, however deeply nested, with ties to even. Results keep full precision until here."""
+
+    def convert(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, DoubleType):
+            return F.bround(finite_or_null(value), digits)
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda element: convert(element, kind.elementType))
+        if isinstance(kind, StructType):
+            return F.struct(*(convert(value[field.name], field.dataType).alias(field.name) for field in kind))
+        return value
+
+    with_doubles = [field for field in rows.schema if "double" in field.dataType.simpleString()]
+    return rows.withColumns({field.name: convert(F.col(field.name), field.dataType) for field in with_doubles})

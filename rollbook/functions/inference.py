@@ -18,17 +18,17 @@ INTERVAL_QUANTILES = (SIGNIFICANCE / 2, 1 - SIGNIFICANCE / 2)
 _CRITICAL_Z = NormalDist().inv_cdf(INTERVAL_QUANTILES[1])
 
 
-def normal_interval(estimate: str, std_error: str, prefix: str = "ci") -> list[Column]:
+def normal_interval(estimate: Column | str, std_error: Column | str, prefix: str = "ci") -> list[Column]:
     """The two bounds of the 95% normal interval, named ``<prefix>_low`` and ``<prefix>_high``."""
-    margin = F.col(std_error) * _CRITICAL_Z
-    return [(F.col(estimate) - margin).alias(f"{prefix}_low"), (F.col(estimate) + margin).alias(f"{prefix}_high")]
+    centre, margin = _column(estimate), _column(std_error) * _CRITICAL_Z
+    return [(centre - margin).alias(f"{prefix}_low"), (centre + margin).alias(f"{prefix}_high")]
 
 
-def normal_p_value(estimate: str, std_error: str) -> Column:
+def normal_p_value(estimate: Column | str, std_error: Column | str) -> Column:
     """Two-sided normal p-value. With an error of zero it is 0, or null if the estimate is zero too."""
-    z = F.try_divide(F.abs(estimate), std_error)
-    certain = (F.col(std_error) == 0) & (F.col(estimate) != 0)
-    return F.when(certain, 0.0).when(z.isNotNull(), _special_function("Erf", "erfc", z / math.sqrt(2)))
+    size, error = F.abs(estimate), _column(std_error)
+    tail = _special_function("Erf", "erfc", F.try_divide(size, error * math.sqrt(2)))
+    return F.when((error > 0) & (size >= 0), tail).when((error == 0) & (size > 0), 0.0)
 
 
 def student_p_value(t_stat: Column, degrees: Column) -> Column:
@@ -61,6 +61,10 @@ def effect_percent(log_effect: str) -> Column:
     return 100 * F.expm1(log_effect)
 
 
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def _deviance(ssr: str, n_obs: str) -> Column:
     return F.col(n_obs) * (F.log(2 * math.pi * F.try_divide(ssr, n_obs)) + 1)
 

@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import text_map
+
 # Every character with the Unicode White_Space property; ``(?U)\s`` matches the same set.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Letters that lose their mark, and what they become: in values, and in column names.
@@ -24,6 +26,8 @@ FORBIDDEN_ACCENTS = "áéíóúàèìòùñ"
 # Words that spreadsheet exports write in place of a missing value.
 MISSING_WORDS = ("nan", "none")
 
+CONTENT = r"(?U)\S"
+
 _ASCII_WORDS = r"^[!-~]++(?: [!-~]++)*+\z"
 
 
@@ -34,7 +38,7 @@ def strip(text: Column) -> Column:
 
 def has_content(text: Column) -> Column:
     """True if the text holds anything but white space; null for null."""
-    return text.rlike(r"(?U)\S")
+    return text.rlike(CONTENT)
 
 
 def strip_to_null(text: Column) -> Column:
@@ -56,8 +60,7 @@ def fold_accents(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Strip, lower-case, fold accents and collapse runs of white space; null if nothing is left.
 
-    Most cells are ASCII words with single spaces between them. They only need lower-casing,
-    which halves the cost of cleaning a table.
+    Most cells are ASCII words with single spaces between them, and only need lower-casing.
     """
     rewritten = F.regexp_replace(fold_accents(F.lower(strip(text))), r"(?U)\s{2,}", " ")
     return F.when(text.rlike(_ASCII_WORDS), F.lower(text)).when(has_content(text), rewritten)
@@ -92,8 +95,7 @@ def capitalize(text: Column) -> Column:
 
 def canonical(label: Column, spellings: Mapping[str, str], default: str | None = None) -> Column:
     """The listed spelling of a label, else the label itself, else ``default``."""
-    table = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
-    return F.coalesce(F.try_element_at(table, label), label, F.lit(default))
+    return F.coalesce(F.try_element_at(text_map(spellings), label), label, F.lit(default))
 
 
 def column_name(header: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -301,6 +301,10 @@ FACTS = (STUDENT_FACTS, TEACHER_FACTS, OFFICE_FACTS)
 DOMAINS = {"semestre": (1, 2), "tipo_evento": tuple(EVENT_KINDS.values())}
 
 
+def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
+    return list(dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions))
+
+
 def base_columns(category: str) -> list[str]:
     """The columns of a raw table that has no files yet: all that the star reads from its category."""
     if category not in CATEGORY_SOURCES:

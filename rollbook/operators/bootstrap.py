@@ -70,7 +70,7 @@ def bootstrap_breaks(points: DataFrame, keys: Sequence[str], plan: Resampling) -
 
     As rows, the resamples would be a thousand times the panel. But a refit is a weighted sum of the
     series, with weights that only depend on which periods it has. So each task works out the weights
-    once per such calendar and applies them to all its series in one matrix product.
+    once per such calendar and applies them to all series that share it.
     """
     in_order = F.sort_array(F.collect_list(F.expr("struct(t - break_t AS x, double(y) AS y)")))
     series = (
@@ -132,7 +132,8 @@ def _summaries(outcomes: np.ndarray, drawn: np.ndarray, weights: np.ndarray) ->
         return np.zeros((len(outcomes), len(BREAK_TERMS), len(_SUMMARY)))
     ranks = (outcomes[:, :, None] > outcomes[:, None, :]).sum(axis=2).astype(float)
     varies = ((ranks**2 @ drawn.T) * drawn.sum(axis=1) > (ranks @ drawn.T) ** 2)[:, None, :]
-    estimates = np.tensordot(outcomes, weights.T, axes=1)
+    # One product per series and term, so that rounding does not depend on which series share a task.
+    estimates = (outcomes[:, None, None, :] @ weights.transpose(1, 2, 0).copy())[:, :, 0]
     used = np.broadcast_to(varies.sum(axis=2, keepdims=True), (*estimates.shape[:2], 1))
     mean = (estimates * varies).sum(axis=2, keepdims=True) / np.maximum(used, 1)
 

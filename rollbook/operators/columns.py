@@ -1,4 +1,8 @@
-"""Operators over many columns of a wide table at once."""
+"""Operators over many columns of a wide table at once.
+
+They pack the columns into one array and work on that. A copy of an expression per column makes
+plans slow to analyse, and generated methods too large for the JIT compiler.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import clean_text, column_names, has_content, strip_to_null
+from rollbook.functions.text import column_names, strip_to_null
 from rollbook.session import local_frame
 
 
@@ -21,14 +25,18 @@ def array_of(columns: Iterable[str], template: str = "{}") -> Column:
     return F.expr(f"array({', '.join(template.format(quoted(column)) for column in columns)})")
 
 
+def text_array(columns: Iterable[str]) -> Column:
+    return array_of(columns).cast("array<string>")
+
+
 def text_columns(table: DataFrame) -> list[str]:
     return [column for column, kind in table.dtypes if kind == "string"]
 
 
 def first_present(table: DataFrame, columns: Sequence[str]) -> Column:
     """Per row, the first non-null value among those of the columns that the table has."""
-    present = [column for column in columns if column in table.columns]
-    return F.coalesce(*present) if present else F.lit(None).cast("string")
+    present = [quoted(column) for column in columns if column in table.columns]
+    return F.expr(f"coalesce({', '.join(present)})" if present else "string(NULL)")
 
 
 def unpack(table: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
@@ -38,27 +46,20 @@ def unpack(table: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
     return table.selectExpr(*(kept | elements).values())
 
 
-def map_columns(table: DataFrame, columns: Sequence[str], function: Callable[[Column], Column]) -> DataFrame:
-    """Apply one expression to many columns of the same type.
-
-    The columns pass through a single ``transform``: a copy of the expression per column makes
-    generated methods too large for the JIT compiler. The one-element ``explode`` keeps later filters
-    from being pushed below it, where each would compute the whole array again.
-    """
-    if not columns:
-        return table
-    mapped = F.explode(F.array(F.transform(array_of(columns), function)))
-    return unpack(table.select("*", mapped.alias("__mapped")), "__mapped", columns)
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns so that no later filter is pushed below them, where it would compute them again."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def any_content(columns: Sequence[str]) -> Column:
-    """True for rows that hold more than white space in one of the text columns."""
-    return F.coalesce(F.exists(array_of(columns), has_content), F.lit(False))
+def map_columns(table: DataFrame, columns: Sequence[str], function: Callable[[Column], Column]) -> DataFrame:
+    """Apply one expression to many text columns."""
+    mapped = computed_once(__mapped=F.transform(text_array(columns), function))
+    return unpack(table.select("*", mapped), "__mapped", columns)
 
 
-def clean_columns(table: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Clean every text column."""
-    return map_columns(table, [column for column in text_columns(table) if column not in exclude], clean_text)
+def has_value(cells: Column | str) -> Column:
+    """True if an array has a non-null element."""
+    return F.exists(cells, lambda cell: cell.isNotNull())
 
 
 def normalize_names(table: DataFrame) -> DataFrame:

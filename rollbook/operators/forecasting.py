@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Weight that each average gives to a count one period older.
-MEMORIES = (0.4, 0.7, 1.0)
-RIDGE = 1e-4
+MEMORIES = {"short_average": 0.4, "long_average": 0.7}
+RIDGE = 1e-3
 REWEIGHTING_PASSES = 3
 
+# On the log scale, a difference well beyond this is more often a change of level than noise.
+_USUAL_NOISE = 0.2
 _SMALLEST_WEIGHED_ERROR = 0.02
 _COEFFICIENT_DIGITS = 7
 _LARGEST_LOG_COUNT = 43.0
@@ -38,11 +40,7 @@ def history_features(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         "regr_slope(total, time) AS line_slope",
         "coalesce(regr_slope(level, time), 0) AS trend",
         "avg(time) AS mean_time",
-        "median(level) FILTER (WHERE age < 3) AS recent_median",
-        *(
-            f"sum(level * pow({memory}, age)) / sum(pow({memory}, age)) AS average_{number}"
-            for number, memory in enumerate(MEMORIES)
-        ),
+        *(f"sum(level * pow({it}, age)) / sum(pow({it}, age)) AS {name}" for name, it in MEMORIES.items()),
     ]
     return history.selectExpr("*", "log1p(total) AS level", age).groupBy(*keys).agg(*map(F.expr, summary))
 
@@ -59,14 +57,9 @@ def learn_forecast(training: DataFrame, extra_features: Sequence[Column] = ()) -
     latest = F.log1p("last_total")
     label, step = F.log1p("total") - latest, F.lit(0.0)
     if not training.isEmpty():
-        regression = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
         weight = F.lit(1.0)
         for _ in range(REWEIGHTING_PASSES):
-            examples = training.select(array_to_vector(features).alias("features"), label.alias("label"), weight.alias("weight"))
-            model = regression.fit(examples)
-            slopes = F.lit([round(float(value), _COEFFICIENT_DIGITS) for value in model.coefficients])
-            terms = F.zip_with(features, slopes, lambda feature, slope: feature * slope)
-            step = F.aggregate(terms, F.lit(round(model.intercept, _COEFFICIENT_DIGITS)), lambda total, term: total + term)
+            step = _weighted_fit(training, features, label, weight)
             weight = 1 / F.greatest(F.abs(label - step), F.lit(_SMALLEST_WEIGHED_ERROR))
     return F.expm1(F.least(F.greatest(latest + step, F.lit(0.0)), F.lit(_LARGEST_LOG_COUNT)))
 
@@ -76,10 +69,19 @@ def log_error(forecast: str, observed: str = "observed") -> Column:
     return F.abs(F.log1p(forecast) - F.log1p(observed))
 
 
+def _weighted_fit(training: DataFrame, features: Column, label: Column, weight: Column) -> Column:
+    examples = training.select(array_to_vector(features), label, weight).toDF("features", "label", "weight")
+    model = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal").fit(examples)
+    intercept, *slopes = (round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
+    terms = F.zip_with(features, F.lit(slopes), lambda feature, slope: feature * slope)
+    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+
+
 def _features() -> list[Column]:
-    """Pulls away from the latest count. Each comes twice, the second time scaled by how noisy a count of that size is."""
-    anchors = ["recent_median", *(f"average_{number}" for number in range(len(MEMORIES)))]
-    pulls = [f"({anchor} - log1p(last_total))" for anchor in anchors]
-    pulls.append("trend * (time - mean_time) * (1 - 3 / (n_history + 3))")
+    """Pulls away from the latest count, in full and capped at the usual noise, and the horizon and season."""
+    pulls = [f"({average} - log1p(last_total))" for average in MEMORIES]
+    pulls.append("(trend * (time - mean_time) * n_history / (n_history + 3))")
+    capped = [f"tanh({pull} / {_USUAL_NOISE})" for pull in pulls]
+    small_count_pull = "(long_average - log1p(last_total)) * exp(-long_average / 2)"
     calendar = ["time - last_time", "pmod(time, 2) - pmod(last_time, 2)"]
-    return [F.expr(feature) for feature in (*pulls, *(f"{pull} * exp(-average_1 / 2)" for pull in pulls), *calendar)]
+    return [F.expr(feature) for feature in (*pulls, *capped, small_count_pull, *calendar)]

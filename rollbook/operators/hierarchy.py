@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import union_aligned
 from rollbook.sources.scratch import materialize
 
@@ -16,7 +16,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     A first climb finds the roots and the loops. The loops are then cut at their lowest node, and
     only the nodes that hang on them climb again.
     """
-    checked = attach(links, links.selectExpr("node AS parent", "true AS known"), ["parent"], spread_by="node")
+    checked = SideTable.measure(links.selectExpr("node AS parent", "true AS known")).join_to(links, ["parent"], spread_by="node")
     climbed = _climb(materialize(checked.selectExpr("node", "if(known AND parent != node, parent, NULL) AS parent")))
     settled, on_loops = climbed.where("NOT looped"), climbed.where("looped")
     if not on_loops.isEmpty():
@@ -27,9 +27,9 @@ def find_roots(links: DataFrame) -> DataFrame:
 def _climb(links: DataFrame) -> DataFrame:
     """Pointer doubling: in each pass a node jumps to the top of its top, so a chain of n takes log n passes.
 
-    ``lowest`` is the lowest node passed on the way. A node that finds itself there has gone round a
-    loop of which it is the lowest member. It stops, and so does every node that jumps to a stopped
-    one. Stopped nodes are not written again.
+    ``lowest`` is the lowest node passed on the way. If both halves of a jump passed the same one, the
+    path has gone round a loop, and that node is the loop's lowest. Such a path stops, and so does every
+    path that jumps to a stopped one. Stopped paths are not written again.
     """
     paths = links.selectExpr(
         "node",
@@ -47,14 +47,14 @@ def _climb(links: DataFrame) -> DataFrame:
         )
         finished.append(paths.where("stopped"))
         paths = materialize(
-            attach(climbing, above, ["top"], spread_by="node", how="inner").selectExpr(
+            SideTable.measure(above).join_to(climbing, ["top"], spread_by="node", how="inner").selectExpr(
                 "node",
                 "parent",
                 "above.top AS top",
                 "depth + above.depth AS depth",
                 "least(lowest, above.lowest) AS lowest",
-                "above.stopped OR least(lowest, above.lowest) = node AS stopped",
-                "above.looped OR least(lowest, above.lowest) = node AS looped",
+                "above.stopped OR lowest <=> above.lowest AS stopped",
+                "above.looped OR lowest <=> above.lowest AS looped",
             )
         )
     return union_aligned([*finished, paths])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import estimated_bytes, measured_bytes, planner_broadcasts
+from rollbook.operators.sizing import ROW_OVERHEAD_BYTES, estimated_bytes, memory_bytes, planner_broadcasts
+from rollbook.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -19,16 +20,28 @@ HOT_KEY_SHARE = 0.001
 
 @dataclass(frozen=True)
 class SideTable:
-    """A table with few rows per key, whose size has been checked. Best read from files: it is scanned twice."""
+    """A table with few rows per key, whose size has been checked."""
 
     table: DataFrame
     fits_broadcast: bool
 
     @classmethod
     def measure(cls, table: DataFrame) -> SideTable:
-        """Measure the decompressed size, which for repetitive text is many times the planner's estimate."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(table, estimated_bytes(table) <= limit and measured_bytes(table) <= limit)
+        """Measure a table that is cheap to read. Repetitive text takes many times the size of its files."""
+        limit = _broadcast_limit(table)
+        return cls(table, estimated_bytes(table) <= limit and table.agg(memory_bytes(table.columns)).collect()[0][0] <= limit)
+
+    @classmethod
+    def stage(cls, table: DataFrame) -> SideTable:
+        """Materialize a table that is costly to compute, and measure it on the way."""
+        observation = Observation()
+        staged = materialize(table.observe(observation, memory_bytes(table.columns).alias("bytes")))
+        return cls(staged, observation.get["bytes"] <= _broadcast_limit(table))
+
+    @classmethod
+    def of_numbers(cls, table: DataFrame, row_count: int) -> SideTable:
+        """A table of numeric columns with at most ``row_count`` rows, whose size needs no job to tell."""
+        return cls(table, row_count * (ROW_OVERHEAD_BYTES + 8 * len(table.columns)) <= _broadcast_limit(table))
 
     def renamed(self, *columns: str) -> SideTable:
         return SideTable(self.table.toDF(*columns), self.fits_broadcast)
@@ -52,11 +65,6 @@ class SideTable:
         return salted.join(replicated.hint("merge"), [*on, "__salt"], how).drop("__salt")
 
 
-def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Measure ``side`` and join it to ``rows``; see ``SideTable``."""
-    return SideTable.measure(side).join_to(rows, on, spread_by, how)
-
-
 def star_totals(
     facts: DataFrame, sums: Sequence[str], by: Sequence[str] = (), maxima: Sequence[str] = (), **dimensions: DataFrame
 ) -> DataFrame:
@@ -78,6 +86,10 @@ def star_totals(
     return facts.groupBy(*by, *attributes).agg(*totals)
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _is_frequent(rows: DataFrame, key: Column) -> Column:
     """One pass with bounded memory finds every hot key. It may name a few others, which does no harm."""
     frequent = rows.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]

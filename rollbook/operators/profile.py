@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import text_list
 from rollbook.functions.text import is_blank
 from rollbook.operators.columns import array_of
 from rollbook.operators.rows import fingerprint, top_per_group
@@ -15,11 +16,33 @@ from rollbook.operators.rows import fingerprint, top_per_group
 SKETCH_BITS = 14
 
 
-def filled_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``."""
-    counts = rows.groupBy(*by).agg(F.count("*").alias("row_count"), array_of(columns, "count({})").alias("filled"))
-    per_column = counts.select(*by, "row_count", _per_column(columns, non_null_count=F.col("filled")))
-    return per_column.withColumn("null_count", F.col("row_count") - F.col("non_null_count"))
+def fill_patterns(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), is_filled: str = "isnotnull({})"
+) -> DataFrame:
+    """Per group, the ``count`` of rows for each ``pattern`` of filled columns, an array of booleans.
+
+    Rows from the same kind of file share a pattern, so this is far smaller than the table.
+    """
+    pattern = array_of(columns, is_filled).cast("array<boolean>")
+    return rows.select(*by, pattern.alias("pattern")).groupBy(*by, "pattern").count()
+
+
+def filled_counts(patterns: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """From ``fill_patterns``: ``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``."""
+    return (
+        patterns.select(*by, "count", _per_column(columns, filled=F.col("pattern")))
+        .groupBy(*by, "column_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(if(filled, count, 0)) AS non_null_count"),
+            F.expr("sum(if(filled, 0, count)) AS null_count"),
+        )
+    )
+
+
+def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``filled_counts`` of all columns in one pass."""
+    return filled_counts(fill_patterns(rows, columns, by), columns, by)
 
 
 def duplicate_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +58,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     """
     cells = rows.select(*by, F.posexplode(array_of(columns)).alias("position", "value")).where("value IS NOT NULL")
     counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("occurrences"))
-    return counts.select(*by, _names(columns)[F.col("position")].alias("column_name"), "value", "occurrences")
+    return counts.select(*by, text_list(columns)[F.col("position")].alias("column_name"), "value", "occurrences")
 
 
 def text_profile(counts: DataFrame, by: Sequence[str], top: int) -> DataFrame:
@@ -76,11 +99,7 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], by: Sequence
     return sketched.select(*by, _per_column(columns, non_null_count=F.col("filled"), approx_distinct=F.col("estimates")))
 
 
-def _names(columns: Sequence[str]) -> Column:
-    return F.lit(list(columns)).cast("array<string>")
-
-
 def _per_column(columns: Sequence[str], **arrays: Column) -> Column:
     return F.inline(
-        F.arrays_zip(_names(columns).alias("column_name"), *(array.alias(name) for name, array in arrays.items()))
+        F.arrays_zip(text_list(columns).alias("column_name"), *(array.alias(name) for name, array in arrays.items()))
     )

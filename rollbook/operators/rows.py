@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,20 +22,10 @@ def fingerprint(values: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(values), 256))
 
 
-def collapse_copies(rows: DataFrame, id_column: str, keep: Sequence[str], also_equal: Sequence[str] = ()) -> DataFrame:
-    """One row per set of copies, with its lowest id and the number of ``copies``. Nulls are equal.
-
-    Copies agree in the ``keep`` columns and in the text columns ``also_equal``. The latter are not
-    returned, so only their fingerprint is shuffled.
-    """
-    digest = [fingerprint(F.array(*also_equal)).alias("__digest")] if also_equal else []
-    grouped = rows.groupBy(*keep, *digest).agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
-    return grouped.select(id_column, "copies", *keep)
-
-
-def completeness(columns: Iterable[str]) -> Column:
-    """How many of the columns are not null."""
-    return reduce(add, (F.col(column).isNotNull().cast("int") for column in columns))
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per set of rows that differ only in ``id``, with the lowest and the number of ``copies``."""
+    copies = rows.groupBy(*(column for column in rows.columns if column != "id"))
+    return copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
 def best_record(rows: DataFrame, key: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
@@ -45,9 +34,8 @@ def best_record(rows: DataFrame, key: Sequence[str], preference: Sequence[Column
     This is an aggregate and not a window, so each task passes on one candidate per key and a key
     with a third of all rows costs no more than any other.
     """
-    others = [column for column in rows.columns if column not in key]
-    best = F.min_by(F.struct(*others), F.struct(*preference))
-    return rows.groupBy(*key).agg(best.alias("__best")).select(*key, "__best.*").select(*rows.columns)
+    best = F.min_by(F.struct("*"), F.struct(*preference))
+    return rows.groupBy(*key).agg(best.alias("__best")).select("__best.*")
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

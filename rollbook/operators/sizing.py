@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROW_OVERHEAD_BYTES = 32
-_BYTES_THAT_FILL_A_CORE = 16 * 2**20
+from rollbook.operators.columns import quoted
+
+ROW_OVERHEAD_BYTES = 32
+
+_BYTES_THAT_FILL_A_CORE = 3 * 2**20
 _BYTES_WORTH_A_TASK = 192 * 2**10
 
 
@@ -15,10 +20,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """Roughly the memory that the rows take once decompressed, measured by a job."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+def memory_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate for roughly the memory that the rows take once decompressed."""
+    row = f"to_json(struct({', '.join(map(quoted, columns))}), map('ignoreNullFields', 'false'))"
+    return F.expr(f"coalesce(sum(octet_length({row}) + {ROW_OVERHEAD_BYTES}), 0)")
 
 
 def planner_broadcasts(rows: DataFrame) -> bool:

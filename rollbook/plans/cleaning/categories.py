@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import CONTENT
 from rollbook.model.raw import BOOKKEEPING, data_columns
-from rollbook.operators.profile import filled_counts
+from rollbook.operators.profile import fill_patterns, filled_counts, null_counts
 from rollbook.operators.rows import union_aligned
 from rollbook.session import local_frame
 
@@ -28,19 +29,28 @@ class Census:
         return [name for name in rows.columns if name in self.filled or (name in BOOKKEEPING and name != "category")]
 
 
-def take_census(rows: DataFrame) -> dict[str, Census]:
-    """Count all categories and columns in one pass."""
+def take_census(rows: DataFrame, once_cleaned: bool = False) -> dict[str, Census]:
+    """Count all categories and columns in one pass.
+
+    With ``once_cleaned``, count as if the rows had been cleaned: blank cells are null and empty rows are gone.
+    """
+    columns = ["id", *data_columns(rows.columns)]
+    if once_cleaned:
+        patterns = fill_patterns(rows, columns, ["category"], is_filled=f"string({{}}) RLIKE r'{CONTENT}'")
+        patterns = patterns.withColumn("count", F.expr("if(size(filter(pattern, filled -> filled)) > 1, count, 0)"))
+    else:
+        patterns = fill_patterns(rows, columns, ["category"])
     census: dict[str, Census] = {}
-    for count in filled_counts(rows, ["category", *data_columns(rows.columns)], ["category"]).collect():
+    for count in filled_counts(patterns, columns, ["category"]).collect():
         entry = census.setdefault(count.category, Census(count.row_count, {}))
-        if count.non_null_count and count.column_name != "category":
+        if count.non_null_count and count.column_name != "id":
             entry.filled[count.column_name] = count.non_null_count
     return census
 
 
 def category_columns(rows: DataFrame) -> DataFrame:
-    """``filled_counts`` for each category's columns: the data columns with a non-null value in it."""
-    return filled_counts(rows, data_columns(rows.columns), ["category"]).where("non_null_count > 0")
+    """``null_counts`` for each category's columns: the data columns with a non-null value in it."""
+    return null_counts(rows, data_columns(rows.columns), ["category"]).where("non_null_count > 0")
 
 
 def categories_of(rows: DataFrame) -> list[str]:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import to_integer
 from rollbook.functions.periods import year_in
-from rollbook.functions.text import clean_text
+from rollbook.functions.text import clean_text, has_content
 from rollbook.model.raw import UNIFIED_SUFFIX, data_columns
-from rollbook.operators.columns import any_content, first_present, map_columns
-from rollbook.operators.rows import collapse_copies
+from rollbook.operators.cleaning import cleaner_for
+from rollbook.operators.columns import computed_once, first_present, has_value, text_array, unpack
+from rollbook.operators.rows import collapse_copies, fingerprint
 from rollbook.operators.sizing import spread
 from rollbook.plans.cleaning.categories import Census, stack_categories, take_census
 from rollbook.session import local_frame
@@ -36,22 +37,21 @@ def conform(rows: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
 
     ``keep`` names the data columns to clean and return besides ``ano``; by default, all.
     """
-    columns = data_columns(rows.columns)
-    unwanted = [column for column in columns if keep is not None and column not in (*keep, "ano")]
-    filled = spread(without_leftovers(rows).where(any_content(columns)).drop(*unwanted), "id")
-    return with_year(map_columns(filled, [it for it in data_columns(filled.columns) if it != "ano"], clean_text))
+    kept, others = _split_columns(rows, keep)
+    packed = _conform_packed(rows, kept, others, lambda cells: F.array(F.when(F.exists(cells, has_content), True)))
+    return unpack(packed.drop("others"), "cells", kept)
 
 
 def unify(rows: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """The conformed rows, with each set of copies within a category reduced to the one with the lowest id.
 
-    Copies are always compared on all data columns. ``keep`` names those to return besides ``ano``;
-    the fewer, the smaller the shuffle.
+    Copies are always compared on all data columns. Of those that are not in ``keep``, only a
+    fingerprint is shuffled.
     """
-    texts = [column for column in data_columns(rows.columns) if column != "ano"]
-    kept = [column for column in texts if keep is None or column in keep]
-    others = [column for column in texts if column not in kept]
-    return collapse_copies(conform(rows), "id", ["source", "category", "ano", *kept], also_equal=others)
+    kept, others = _split_columns(rows, keep)
+    packed = _conform_packed(rows, kept, others, cleaner_for(rows))
+    comparable = packed.withColumn("others", fingerprint(F.col("others"))) if others else packed.drop("others")
+    return unpack(collapse_copies(comparable).drop("others"), "cells", kept)
 
 
 def store_unified(rows: DataFrame, workspace: Workspace) -> dict[str, Census]:
@@ -100,6 +100,28 @@ def unification_counts(census: Mapping[str, Census], workspace: Workspace) -> Da
     )
 
 
+def _split_columns(rows: DataFrame, keep: Collection[str] | None) -> tuple[list[str], list[str]]:
+    texts = [column for column in data_columns(rows.columns) if column != "ano"]
+    kept = [column for column in texts if keep is None or column in keep]
+    return kept, [column for column in texts if column not in kept]
+
+
+def _conform_packed(
+    rows: DataFrame, kept: list[str], others: list[str], treat_others: Callable[[Column], Column]
+) -> DataFrame:
+    """Conformed rows with the kept columns in the array ``cells``; ``others`` is all null where those are blank."""
+    cleaned = spread(without_leftovers(rows), "id").select(
+        "id",
+        "source",
+        "category",
+        "tabla",
+        first_present(rows, ["ano"]).alias("ano"),
+        computed_once(cells=cleaner_for(rows)(text_array(kept)), others=treat_others(text_array(others))),
+    )
+    filled = cleaned.where(has_value("cells") | has_value("others") | has_content(F.col("ano")))
+    return with_year(filled).drop("tabla")
+
+
 def unify_categories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store one unified table per category, and count its empty, duplicate and remaining rows."""
     workspace = Workspace(spark, out)

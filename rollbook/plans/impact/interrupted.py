@@ -59,9 +59,7 @@ def fit_shifted(points: DataFrame, keys: Sequence[str], shifts: Sequence[int]) -
 
 def coefficients(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per fit and ``term``, with its Newey-West error, interval and p-value."""
-    terms = ", ".join(f"'{term}', {term}, {term}_se" for term in TERMS)
-    stacked = fits.selectExpr(*keys, f"stack({len(TERMS)}, {terms}) AS (term, estimate, std_error)")
-    return stacked.select(*keys, "term", *_inference("estimate", "std_error"))
+    return fits.select(*keys, _coefficient_list()).select(*keys, F.inline("coefficients"))
 
 
 def fit_statistics() -> list[Column]:
@@ -96,9 +94,9 @@ def break_changes() -> list[Column]:
         F.col("break_t"),
         F.col("alpha2"),
         *normal_interval("alpha2", "alpha2_se", prefix="alpha2"),
-        normal_p_value("alpha2", "alpha2_se").alias("alpha2_p"),
+        _p_value("alpha2", "alpha2_se").alias("alpha2_p"),
         F.col("alpha3"),
-        normal_p_value("alpha3", "alpha3_se").alias("alpha3_p"),
+        _p_value("alpha3", "alpha3_se").alias("alpha3_p"),
     ]
 
 
@@ -171,13 +169,24 @@ def report_breaks(series: DataFrame, workspace: Workspace, policy: Policy = PUBL
     return coefficients(fits, SERIES)
 
 
-def _inference(estimate: str, std_error: str) -> list[Column]:
-    return [
-        F.col(estimate).alias("estimate"),
-        F.col(std_error).alias("std_error"),
-        *normal_interval(estimate, std_error),
-        normal_p_value(estimate, std_error).alias("p_value"),
-    ]
+def _p_value(estimate: Column | str, std_error: Column | str) -> Column:
+    """A perfect fit leaves nothing to test against."""
+    return F.when(F.col("ssr") > 0, normal_p_value(estimate, std_error))
+
+
+def _coefficient_list() -> Column:
+    def with_inference(term: Column) -> Column:
+        estimate, std_error = term["estimate"], term["std_error"]
+        return F.struct(
+            term["name"].alias("term"),
+            estimate.alias("estimate"),
+            std_error.alias("std_error"),
+            *normal_interval(estimate, std_error),
+            _p_value(estimate, std_error).alias("p_value"),
+        )
+
+    terms = ", ".join(f"struct('{term}' AS name, {term} AS estimate, {term}_se AS std_error)" for term in TERMS)
+    return F.transform(F.expr(f"array({terms})"), with_inference).alias("coefficients")
 
 
 def _documents(fits: DataFrame, policy: Policy) -> DataFrame:
@@ -192,7 +201,7 @@ def _documents(fits: DataFrame, policy: Policy) -> DataFrame:
         F.lit(str(policy.start)).alias("break_period"),
         "break_t",
         "gaps",
-        F.struct(*(F.struct(*_inference(term, f"{term}_se")).alias(term) for term in TERMS)).alias("coefficients"),
+        _coefficient_list(),
         F.struct(*fit_statistics()).alias("fit"),
         F.struct("f_stat", "p_value", "significant").alias("chow"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import strip_to_null
-from rollbook.operators.columns import is_sparse
+from rollbook.operators.columns import has_value, is_sparse
 from rollbook.operators.rows import fingerprint
 from rollbook.operators.sizing import spread
 from rollbook.plans.ingest.schemas import category_tables
@@ -58,7 +58,7 @@ def clean_workbooks(files: DataFrame, sheet_rows: DataFrame, workspace: Workspac
     def store_rows() -> None:
         used = staged.select("category", F.explode(F.map_keys("fields")).alias("name")).distinct()
         columns = dict(used.groupBy("category").agg(F.sort_array(F.collect_list("name"))).collect())
-        filled_rows = staged.where(F.exists(F.map_values("fields"), lambda value: value.isNotNull()))
+        filled_rows = staged.where(has_value(F.map_values("fields")))
         tables = category_tables(filled_rows, columns)
         for_each(workspace.spark, lambda name: workspace.workbooks.table(name).replace(tables[name]), tables)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.model.policy import ENROLLED
 from rollbook.model.star import INSTITUTIONS, Star
 from rollbook.operators.hierarchy import find_roots
-from rollbook.operators.joins import attach
+from rollbook.operators.joins import SideTable
 from rollbook.plans.marts.students import head_counts
 from rollbook.sources.inputs import read_warehouse
 from rollbook.sources.scratch import materialize
@@ -26,7 +26,7 @@ def family_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
     families = members.groupBy("root_codigo_ies").agg(
         F.count("*").alias("family_size"), F.sum("own_total").alias("family_total")
     )
-    with_family = attach(members, families, ["root_codigo_ies"], spread_by="codigo_ies", how="inner")
+    with_family = SideTable.measure(families).join_to(members, ["root_codigo_ies"], spread_by="codigo_ies", how="inner")
     return with_family.select(*members.columns, "family_size", "family_total")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import text_list
 from rollbook.model.raw import CATEGORY_GROUPS, Source
 from rollbook.operators.rows import union_aligned
 from rollbook.plans.cleaning.categories import category_columns
@@ -60,7 +61,7 @@ def inventory(layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).alias("column_count"),
-            F.lit(sorted(table.columns)).alias("column_names"),
+            text_list(sorted(table.columns)).alias("column_names"),
         )
         for layer, tables in layers.items()
         for name, table in tables.items()

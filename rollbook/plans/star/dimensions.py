@@ -1,23 +1,35 @@
-"""Building the conformed dimensions, one whole record per business key."""
+"""Building the conformed dimensions, one whole record per business key.
+
+All dimensions share one scan, two aggregates and one sort. For that, a record travels in a common
+shape: the number of its ``dimension``, an array of ``codes`` and an array of ``labels``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import to_integer
 from rollbook.functions.periods import period_label
-from rollbook.functions.text import as_label, canonical
+from rollbook.functions.text import as_label, canonical, clean_text, has_content
 from rollbook.model import star
-from rollbook.model.raw import with_alias
-from rollbook.model.star import Code, Dimension, Feed, Label
-from rollbook.operators.columns import clean_columns, first_present, map_columns
+from rollbook.model.raw import ALIASES
+from rollbook.model.star import Code, Dimension, Label
+from rollbook.operators.columns import computed_once, first_present
 from rollbook.operators.numbering import number_rows
-from rollbook.operators.rows import best_record, completeness, union_aligned
+from rollbook.operators.rows import best_record
 from rollbook.plans.cleaning.unify import with_year, without_leftovers
 from rollbook.sources.inputs import read_raw
 
 
+class Built(NamedTuple):
+    members: DataFrame
+    row_count: int
+
+
 def dimension_input(raw: DataFrame) -> DataFrame:
     """Raw rows that give the same dimensions as the unified rows.
 
@@ -27,56 +39,114 @@ def dimension_input(raw: DataFrame) -> DataFrame:
     return with_year(without_leftovers(raw))
 
 
-def member_records(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The usable records that describe the dimension's members, with the place where each was first seen."""
-    texts = union_aligned(
-        _variants(rows, dimension, feed).withColumn("feed", F.lit(position))
+def build_dimensions(rows: DataFrame, dimensions: Sequence[Dimension] = star.DIMENSIONS) -> dict[Dimension, Built]:
+    """Build dimensions from unified rows or from ``dimension_input``.
+
+    Ids run from 1 in business key order, so a rebuild gives the same ids.
+    """
+    winners = _winners(rows, dimensions).select("dimension", "key", "codes", "labels")
+    numbered = number_rows(winners, ["dimension", "key"], name="place")
+    sizes = dict(numbered.groupBy("dimension").count().collect())
+    built, earlier = {}, 0
+    for number, dimension in enumerate(dimensions):
+        members = _as_columns(numbered.where(f"dimension = {number}"), dimension, f"place - {earlier} AS id")
+        built[dimension] = Built(members, sizes.get(number, 0))
+        earlier += built[dimension].row_count
+    return built
+
+
+def best_records(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's members without ids, but with the columns that ``record_preference`` looks at."""
+    return _as_columns(_winners(rows, [dimension]), dimension, "completeness", "source", "source_id", "feed")
+
+
+def record_preference() -> list[Column | str]:
+    """The most complete record, then the first seen. Completeness is 0 where a dimension ignores it."""
+    return [-F.col("completeness"), "source", "source_id", "feed"]
+
+
+def _winners(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    def by_dimension(sql: Callable[[Dimension], str]) -> str:
+        return f"CASE dimension {' '.join(f'WHEN {number} THEN {sql(it)}' for number, it in enumerate(dimensions))} END"
+
+    def is_usable(dimension: Dimension) -> str:
+        slots = _slots(dimension)
+        in_domain = [f"{slots[name]} IN {values}" for name, values in star.DOMAINS.items() if name in slots]
+        return " AND ".join([*(f"{slots[name]} IS NOT NULL" for name in dimension.required), *in_domain])
+
+    typed = computed_once(
+        codes=F.transform(F.transform("code_texts", clean_text), to_integer),
+        labels=F.transform(F.transform("label_texts", clean_text), as_label),
+    )
+    filled = "size(array_compact(codes)) + size(array_compact(labels))"
+    records = (
+        _spellings(rows, dimensions)
+        .select("dimension", "feed", "source", "source_id", typed)
+        .where(by_dimension(is_usable))
+        .selectExpr(
+            "*",
+            by_dimension(lambda it: f"array({', '.join(_slots(it)[name] for name in it.key)})") + " AS key",
+            by_dimension(lambda it: filled if it.prefer_complete else "0") + " AS completeness",
+        )
+    )
+    return best_record(records, ["dimension", "key"], record_preference())
+
+
+def _spellings(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The distinct records as delivered, each with its lowest id. Millions of rows repeat a few of them."""
+    stand_ins = {
+        column: F.when(has_content(usual := first_present(rows, [column])), usual).otherwise(F.col(alias))
+        for column, alias in ALIASES.items()
+        if alias in rows.columns and any(alias in dimension.raw_columns for dimension in dimensions)
+    }
+    present = {*rows.columns, *stand_ins}
+
+    def texts(dimension: Dimension, columns: Sequence[str], kind: type) -> str:
+        chosen = [column for it, column in zip(dimension.attributes, columns, strict=True) if isinstance(it, kind)]
+        values = ", ".join(f"string({column if column in present else 'NULL'})" for column in chosen)
+        return f"CAST(array({values}) AS array<string>)"
+
+    feeds = [
+        f"if(source IN ({', '.join(str(source.value) for source in feed.sources)}), {number}, NULL), {position}, "
+        f"{texts(dimension, feed.columns, Code)}, {texts(dimension, feed.columns, Label)}"
+        for number, dimension in enumerate(dimensions)
         for position, feed in enumerate(dimension.feeds)
+    ]
+    record = ["dimension", "feed", "code_texts", "label_texts"]
+    return (
+        rows.where(F.col("source").isin(sorted({source.value for it in dimensions for source in it.sources})))
+        .withColumns(stand_ins)
+        .selectExpr("source", "id", f"stack({len(feeds)}, {', '.join(feeds)}) AS ({', '.join(record)})")
+        .where("dimension IS NOT NULL")
+        .groupBy("source", *record)
+        .agg(F.min("id").alias("source_id"))
     )
-    codes = [attribute.name for attribute in dimension.attributes if isinstance(attribute, Code)]
-    labels = {name: as_label(F.col(name)) for name in dimension.columns if name not in codes}
-    records = map_columns(texts, codes, to_integer).withColumns(labels).dropna(subset=dimension.required)
-    for column in star.DOMAINS.keys() & set(codes):
-        records = records.where(F.col(column).isin(*star.DOMAINS[column]))
-    return records.withColumn("completeness", completeness(dimension.columns))
 
 
-def choose_members(records: DataFrame, dimension: Dimension) -> DataFrame:
-    """The winning record of each key. Winners can be put up against further records later on."""
-    first_seen: list[Column | str] = ["source", "source_id", "feed"]
-    preference = [-F.col("completeness"), *first_seen] if dimension.prefer_complete else first_seen
-    return best_record(records, dimension.key, preference)
+def _slots(dimension: Dimension) -> dict[str, str]:
+    """Where each attribute lies in a record's arrays, as SQL."""
+    return {
+        attribute.name: f"get({array}, {position})"
+        for array, kind in (("codes", Code), ("labels", Label))
+        for position, attribute in enumerate(it for it in dimension.attributes if isinstance(it, kind))
+    }
 
 
-def dimension_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension without its ids, from unified rows or from ``dimension_input``."""
+def _as_columns(records: DataFrame, dimension: Dimension, *leading: str) -> DataFrame:
+    slots = _slots(dimension)
     respelled = {
         label.name: canonical(F.col(label.name), label.spellings, label.default)
         for label in dimension.attributes
         if isinstance(label, Label) and label.spellings
     }
     derived = {"ano_semestre": period_label("-")} if dimension is star.PERIODS else {}
-    winners = choose_members(member_records(rows, dimension), dimension)
-    return winners.select(*dimension.columns).withColumns(respelled | derived)
-
-
-def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension with ids from 1 in business key order, so that a rebuild gives the same ids."""
-    return number_rows(dimension_members(rows, dimension), dimension.key)
-
-
-def _variants(rows: DataFrame, dimension: Dimension, feed: Feed) -> DataFrame:
-    """A feed's distinct spellings, cleaned. Millions of rows repeat a few, so they are reduced first."""
-    choices = {name: with_alias(column) for name, column in zip(dimension.columns, feed.columns, strict=True)}
-    present = [column for columns in choices.values() for column in columns if column in rows.columns]
-    fed = rows.where(F.col("source").isin([source.value for source in feed.sources]))
-    cleaned = clean_columns(fed.groupBy("source", *present).agg(F.min("id").alias("source_id")))
-    attributes = (first_present(cleaned, columns).cast("string").alias(name) for name, columns in choices.items())
-    return cleaned.select("source", "source_id", *attributes)
+    columns = (f"{slots[name]} AS {name}" for name in dimension.columns)
+    return records.selectExpr(*leading, *columns).withColumns(respelled | derived)
 
 
 def _from_raw(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    return build_dimension(dimension_input(read_raw(spark, data_dir, dimension.sources)), dimension)
+    rows = dimension_input(read_raw(spark, data_dir, dimension.sources))
+    return build_dimensions(rows, [dimension])[dimension].members
 
 
 def dim_institution_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,12 +14,13 @@ from rollbook.functions.numbers import to_integer, to_rounded_integer
 from rollbook.functions.periods import utc_now
 from rollbook.functions.text import canonical
 from rollbook.model.raw import EVENT_KINDS, with_alias
-from rollbook.model.star import OFFICE_FACTS, STUDENT_FACTS, TEACHER_FACTS, Dimension, Fact, Reference, Star
+from rollbook.model.star import OFFICE_FACTS, STUDENT_FACTS, TEACHER_FACTS, Dimension, Fact, Reference, Star, dimensions_of
 from rollbook.operators.columns import first_present, map_columns
 from rollbook.operators.joins import SideTable
+from rollbook.operators.rows import union_aligned
 from rollbook.plans.cleaning.unify import unify
-from rollbook.plans.star.dimensions import build_dimension, dimension_input
-from rollbook.session import for_each, side_by_side
+from rollbook.plans.star.dimensions import Built, build_dimensions, dimension_input
+from rollbook.session import side_by_side
 from rollbook.sources.inputs import read_raw
 from rollbook.sources.scratch import materialize
 from rollbook.sources.workspace import Workspace
@@ -54,19 +55,20 @@ def typed_rows(unified: DataFrame, fact: Fact, read_half: Callable[[Column], Col
     return map_columns(typed, ["semestre"], lambda half: read_half(half).cast("bigint")).fillna(0, list(fact.parts))
 
 
-def key_lookup(members: DataFrame, dimension: Dimension) -> SideTable:
-    """Business keys with their ids. Code 0 means "missing", so it finds nothing even if a member has it."""
-    keys = members.select(*dimension.key, "id").where(" AND ".join(f"{column} != 0" for column in dimension.key))
-    return SideTable.measure(keys)
+def built_lookups(built: Mapping[Dimension, Built]) -> Lookups:
+    return {it: SideTable.of_numbers(_usable_keys(members, it), size) for it, (members, size) in built.items()}
 
 
-def stored_lookups(spark: SparkSession, star: Star, dimensions: Iterable[Dimension]) -> Lookups:
-    """Lookups in dimensions from elsewhere. Should one hold a key twice, the lower id counts: facts never multiply."""
+def stored_lookups(star: Star, dimensions: Sequence[Dimension]) -> Lookups:
+    """Lookups in stored dimensions. Should one hold a key twice, the lower id counts: facts never multiply."""
+    stacked = union_aligned(star[it.name].select(F.lit(it.name).alias("name")) for it in dimensions)
+    sizes = dict(stacked.groupBy("name").count().collect())
 
     def lookup(dimension: Dimension) -> SideTable:
-        return key_lookup(star[dimension.name].groupBy(*dimension.key).agg(F.min("id").alias("id")), dimension)
+        keys = _usable_keys(star[dimension.name], dimension).groupBy(*dimension.key).agg(F.min("id"))
+        return SideTable.of_numbers(keys, sizes.get(dimension.name, 0))
 
-    return for_each(spark, lookup, dimensions)
+    return {dimension: lookup(dimension) for dimension in dimensions}
 
 
 def with_ids(typed: DataFrame, fact: Fact, lookups: Lookups) -> DataFrame:
@@ -125,21 +127,14 @@ def resolve_raw(raw: DataFrame, facts: Sequence[Fact]) -> tuple[Star, dict[Fact,
 
     The dimensions are built while the facts' rows are being cleaned and deduplicated.
     """
-    spark, rows = raw.sparkSession, dimension_input(raw)
-    dimensions = list(dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions))
-
-    def build(dimension: Dimension) -> tuple[DataFrame, SideTable]:
-        members = build_dimension(rows, dimension)
-        return members, key_lookup(members, dimension)
-
-    typed, built = side_by_side(
-        spark,
-        lambda: for_each(spark, lambda fact: materialize(typed_rows(unify_for(raw, fact), fact)), facts),
-        lambda: for_each(spark, build, dimensions),
+    built, *typed = side_by_side(
+        raw.sparkSession,
+        lambda: build_dimensions(dimension_input(raw), dimensions_of(facts)),
+        *(lambda fact=fact: materialize(typed_rows(unify_for(raw, fact), fact)) for fact in facts),
     )
-    lookups = {dimension: lookup for dimension, (_, lookup) in built.items()}
-    star = {dimension.name: members for dimension, (members, _) in built.items()}
-    return star, {fact: resolve(typed[fact], fact, lookups) for fact in facts}
+    lookups = built_lookups(built)
+    resolved = {fact: resolve(rows, fact, lookups) for fact, rows in zip(facts, typed, strict=True)}
+    return {dimension.name: members for dimension, (members, _) in built.items()}, resolved
 
 
 def derive_star(raw: DataFrame, *facts: Fact) -> Star:
@@ -148,6 +143,11 @@ def derive_star(raw: DataFrame, *facts: Fact) -> Star:
     return {**dimensions, **{fact.name: accepted_facts(rows, fact) for fact, rows in resolved.items()}}
 
 
+def _usable_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Business keys with their ids. Code 0 means "missing", so it finds nothing even if a member has it."""
+    return members.selectExpr(*dimension.key, "id").where(" AND ".join(f"{column} != 0" for column in dimension.key))
+
+
 def _measure_text(rows: DataFrame, fact: Fact) -> Column:
     """The first filled measure column: of the row's own category if the table holds several, else of the table."""
     by_category = {category: first_present(rows, columns) for category, columns in fact.measure_columns.items()}

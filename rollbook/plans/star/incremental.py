@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.periods import PERIOD, utc_now
 from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension, Star
-from rollbook.operators.joins import attach, star_totals
+from rollbook.operators.joins import SideTable, star_totals
 from rollbook.operators.numbering import highest, number_rows
 from rollbook.operators.rows import union_aligned
-from rollbook.plans.star.dimensions import dimension_input, dimension_members
+from rollbook.plans.star.dimensions import best_records, dimension_input
 from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
@@ -65,7 +65,7 @@ def append_new_slices(members: Star, incoming: DataFrame, workspace: Workspace)
     )
     missing = slices.where("action = 'append'").select(*_SLICE)
     if not missing.isEmpty():
-        new_facts = materialize(attach(incoming, missing, _SLICE, spread_by="source_id", how="left_semi"))
+        new_facts = materialize(SideTable.measure(missing).join_to(incoming, _SLICE, spread_by="source_id", how="left_semi"))
         facts.append(_as_stored_facts(_with_warehouse_ids(new_facts, members, workspace), facts.read()))
     return slices
 
@@ -88,7 +88,7 @@ def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace)
     changed, updated = changes.where("action != 'same'"), changes.where("action = 'update'")
     if not changed.isEmpty():
         rewritten = _in_slices_of(updated)
-        untouched = attach(stored.where(rewritten), updated.select(*grain), grain, spread_by="id", how="left_anti")
+        untouched = SideTable.measure(updated.select(*grain)).join_to(stored.where(rewritten), grain, spread_by="id", how="left_anti")
         facts.replace_where(rewritten, untouched.unionByName(_as_stored_facts(changed, stored)))
     return changes.select(*_BUSINESS_GRAIN, "cantidad", "previous", "action")
 
@@ -136,7 +136,7 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
         table.append(_new_members(table.read(), needed, dimension, after))
 
     for_each(workspace.spark, extend, STUDENT_FACTS.dimensions)
-    lookups = stored_lookups(workspace.spark, workspace.star.read(), STUDENT_FACTS.dimensions)
+    lookups = stored_lookups(workspace.star.read(), STUDENT_FACTS.dimensions)
     return with_ids(new_facts, STUDENT_FACTS, lookups)
 
 
@@ -167,11 +167,11 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str, out: str | None =
     workspace = Workspace(spark, out)
     delivered, _ = side_by_side(
         spark,
-        lambda: materialize(dimension_members(dimension_input(read_raw(spark, data_dir)), INSTITUTIONS)),
+        lambda: materialize(best_records(dimension_input(read_raw(spark, data_dir)), INSTITUTIONS)),
         lambda: adopt_warehouse(read_warehouse(spark, data_dir), workspace, [INSTITUTIONS.name]),
     )
     table = workspace.star.table(INSTITUTIONS.name)
-    merged = upsert_members(table.read(), delivered.where("codigo_ies != 0"), INSTITUTIONS)
+    merged = upsert_members(table.read(), delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0"), INSTITUTIONS)
     table.replace(merged.drop("action"))
     return merged.drop("created_at", "updated_at")
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import column_names
-from rollbook.operators.joins import attach
+from rollbook.operators.columns import has_value
+from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import best_record
 
 # A header lies in the first 15 rows, has at least five cells, and one of them contains one of these words.
@@ -29,7 +30,7 @@ def find_headers(sheet_rows: DataFrame) -> DataFrame:
     as the bits of a number, and those below the header are counted once it is known.
     """
     row, cells = F.col("row_idx"), F.array_compact("cells")
-    is_top, is_filled = row < TOP_ROWS, F.exists("cells", lambda cell: cell.isNotNull())
+    is_top, is_filled = row < TOP_ROWS, has_value("cells")
     has_header_word = F.exists(cells, lambda cell: F.lower(cell).rlike("|".join(HEADER_WORDS)))
     sheets = sheet_rows.groupBy("file_id", "sheet_idx").agg(
         F.min(F.when(is_top & (F.size(cells) >= MIN_HEADER_CELLS) & has_header_word, row)).alias("header"),
@@ -63,9 +64,9 @@ def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
     ``layouts`` is a stored result of ``find_layouts``; rows of files that it lacks are left out.
     """
-    filled = sheet_rows.where(F.exists("cells", lambda cell: cell.isNotNull())).drop("sheet_name")
+    filled = sheet_rows.where(has_value("cells")).drop("sheet_name")
     return (
-        attach(filled, layouts, ["file_id", "sheet_idx"], spread_by="row_idx", how="inner")
+        SideTable.measure(layouts).join_to(filled, ["file_id", "sheet_idx"], spread_by="row_idx", how="inner")
         .where("row_idx > header_row")
         .withColumn("fields", named_fields("names", "cells"))
         .drop("sheet_idx", "header_row", "data_rows", "names", "cells")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.literals import text_list
 from rollbook.session import for_each
 from rollbook.sources.files import Files
 
@@ -46,6 +47,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# With the default null value, the CSV reader would take a quoted empty field for null too.
+_READ_OPTIONS = {"csv": {"nullValue": "\0"}}
+
 _WRITE_NO = "write-no"
 _CONTENTS = "_table.json"
 _ALL_ROWS, _NO_ROWS = "true", "false"
@@ -82,7 +86,7 @@ class Table:
         if contents is None:
             raise FileNotFoundError(f"no completed write in {self.path}")
         schema = StructType.fromJson(contents.schema).add(_WRITE_NO, "integer")
-        options = {**FORMAT_OPTIONS[self.file_format], "basePath": self.path}
+        options = {**FORMAT_OPTIONS[self.file_format], **_READ_OPTIONS.get(self.file_format, {}), "basePath": self.path}
         rows = self.spark.read.load([self._folder(no) for no in contents.folders], self.file_format, schema, **options)
         for replaced in contents.replaced_rows:
             rows = rows.where(f"({replaced}) IS NOT TRUE")
@@ -198,7 +202,7 @@ class Layer:
             self.table(name)._write(schema, fill, replaces, (), None)
 
         with files.new_folder(staging):
-            numbered = rows.withColumn(by, F.array_position(F.lit(names).cast("array<string>"), F.col(by)))
+            numbered = rows.withColumn(by, F.array_position(text_list(names), F.col(by)))
             numbered.write.save(staging, self.file_format, partitionBy=by, **FORMAT_OPTIONS[self.file_format])
             if files.glob(f"{staging}/{by}=[^1-9]*"):
                 raise ValueError(f"some rows belong to none of the tables {names}")

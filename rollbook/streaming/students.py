@@ -54,7 +54,7 @@ def load_student_facts(
 
     Both tables remember the last batch they took in, so a stop between the two writes doubles nothing.
     """
-    lookups = stored_lookups(workspace.spark, star, STUDENT_FACTS.dimensions)
+    lookups = stored_lookups(star, STUDENT_FACTS.dimensions)
     facts, quarantine = workspace.live.table(STREAMED_FACTS), workspace.quarantine.table(STREAMED_FACTS)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -10,10 +10,11 @@ from rollbook.functions.periods import PERIOD
 from rollbook.model.raw import Source
 from rollbook.model.star import INSTITUTIONS, STUDENT_FACTS, Star
 from rollbook.operators.joins import star_totals
+from rollbook.operators.rows import best_record
 from rollbook.plans.cleaning.unify import without_leftovers
 from rollbook.plans.ingest.workbooks import FILE_IDENTITY
 from rollbook.plans.marts.dimensions import periods, sectors
-from rollbook.plans.star.dimensions import choose_members, member_records
+from rollbook.plans.star.dimensions import best_records, record_preference
 from rollbook.sources.inputs import read_as_stored, read_table, read_warehouse, tag_raw
 from rollbook.sources.workspace import Workspace
 from rollbook.streaming.runner import fold_into, replay, start
@@ -47,8 +48,8 @@ def track_institutions(raw_students: DataFrame, workspace: Workspace, interval:
     """Keep each institution's most complete record, by the same rule as the batch dimension."""
     fold = fold_into(
         workspace.live.table(INSTITUTION_RECORDS),
-        lambda batch: member_records(batch, INSTITUTIONS),
-        lambda records: choose_members(records, INSTITUTIONS),
+        lambda batch: best_records(batch, INSTITUTIONS),
+        lambda records: best_record(records, INSTITUTIONS.key, record_preference()),
     )
     rows = without_leftovers(tag_raw(raw_students, Source.STUDENTS))
     needed = rows.select("id", "source", *(column for column in INSTITUTIONS.raw_columns if column in rows.columns))

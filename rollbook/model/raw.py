@@ -60,7 +60,9 @@ ALIASES = {
 UNIFIED_SUFFIX = "_unified"
 
 # Columns that say where a row came from. All others hold delivered data.
-BOOKKEEPING = ("id", "tabla", "loaded_at", "source", "category", "copies", "file_id", "file_name", "file_hash", "row_idx")
+BOOKKEEPING = (
+    "id", "tabla", "loaded_at", "source", "category", "copies", "file_id", "file_name", "file_hash", "row_idx"
+)
 
 # Appended to a delivered column that is named like a bookkeeping column. No normalised name contains it.
 CLASH_MARK = "#"

@@ -29,14 +29,15 @@ _LARGEST_LOG_COUNT = 43.0
 def history_features(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise each series' past, given as rows of ``time`` (in half-years) and a positive ``total``.
 
-    ``line_intercept`` and ``line_slope`` describe the least-squares line of the totals themselves.
+    ``mean_time``, ``mean_total`` and ``line_slope`` give the least-squares line of the totals themselves.
+    The rows are summed in time order, so reruns agree to the last bit.
     """
-    age = f"max(time) OVER (PARTITION BY {', '.join(keys)}) - time AS age"
+    age = f"max(time) OVER (PARTITION BY {', '.join(keys)} ORDER BY time DESC) - time AS age"
     summary = [
         "count(*) AS n_history",
         "max(time) AS last_time",
         "max_by(total, time) AS last_total",
-        "regr_intercept(total, time) AS line_intercept",
+        "avg(total) AS mean_total",
         "regr_slope(total, time) AS line_slope",
         "coalesce(regr_slope(level, time), 0) AS trend",
         "avg(time) AS mean_time",

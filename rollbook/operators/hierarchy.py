@@ -16,7 +16,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     A first climb finds the roots and the loops. The loops are then cut at their lowest node, and
     only the nodes that hang on them climb again.
     """
-    checked = SideTable.measure(links.selectExpr("node AS parent", "true AS known")).join_to(links, ["parent"], spread_by="node")
+    known_nodes = SideTable.measure(links.selectExpr("node AS parent", "true AS known"))
+    checked = known_nodes.join_to(links, ["parent"], spread_by="node")
     climbed = _climb(materialize(checked.selectExpr("node", "if(known AND parent != node, parent, NULL) AS parent")))
     settled, on_loops = climbed.where("NOT looped"), climbed.where("looped")
     if not on_loops.isEmpty():

@@ -28,8 +28,8 @@ class SideTable:
     @classmethod
     def measure(cls, table: DataFrame) -> SideTable:
         """Measure a table that is cheap to read. Repetitive text takes many times the size of its files."""
-        limit = _broadcast_limit(table)
-        return cls(table, estimated_bytes(table) <= limit and table.agg(memory_bytes(table.columns)).collect()[0][0] <= limit)
+        limit, size = _broadcast_limit(table), table.agg(memory_bytes(table.columns))
+        return cls(table, estimated_bytes(table) <= limit and size.collect()[0][0] <= limit)
 
     @classmethod
     def stage(cls, table: DataFrame) -> SideTable:

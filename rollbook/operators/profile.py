@@ -96,7 +96,9 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], by: Sequence
     sketched = rows.groupBy(*by).agg(
         array_of(columns, "count({})").alias("filled"), array_of(columns, estimate).alias("estimates")
     )
-    return sketched.select(*by, _per_column(columns, non_null_count=F.col("filled"), approx_distinct=F.col("estimates")))
+    return sketched.select(
+        *by, _per_column(columns, non_null_count=F.col("filled"), approx_distinct=F.col("estimates"))
+    )
 
 
 def _per_column(columns: Sequence[str], **arrays: Column) -> Column:

@@ -76,7 +76,7 @@ def fit_breaks(points: DataFrame, keys: Sequence[str], lags: int = NEWEY_WEST_LA
 
 
 def fit_breaks_with_covariate(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_obs``, ``alpha2``, ``alpha3`` and ``ssr`` per series, with ``covariate`` as a fifth term where it is not null.
+    """``n_obs``, ``alpha2``, ``alpha3`` and ``ssr`` per series, with a non-null ``covariate`` as a fifth term.
 
     By the Frisch-Waugh-Lovell theorem, the fifth coefficient is the slope of the outcome's residuals
     on the covariate's. The results are null if the coefficients are not unique.

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.periods import PERIOD, Period
 
 
-def with_period_index(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``t``, which numbers from 1 the periods that occur in the panel, separately per ``by``.
+def with_period_index(panel: DataFrame) -> DataFrame:
+    """Add ``t``, which numbers from 1 the periods that occur in the panel.
 
     Only the distinct periods are ranked, never the panel. It is read twice, so it is best materialized.
     """
-    calendar = panel.groupBy(*by).agg(F.sort_array(F.collect_set(F.struct(*PERIOD))).alias("periods"))
-    index = calendar.select(*by, F.posexplode("periods")).selectExpr(*by, "col.*", "pos + 1 AS t")
-    return panel.join(index, [*by, *PERIOD]).select(*panel.columns, "t")
+    calendar = panel.agg(F.sort_array(F.collect_set(F.struct(*PERIOD))).alias("periods"))
+    index = calendar.select(F.posexplode("periods")).selectExpr("col.*", "pos + 1 AS t")
+    return panel.join(index, list(PERIOD)).select(*panel.columns, "t")
 
 
 def index_of(period: Period, by: Sequence[str]) -> Column:

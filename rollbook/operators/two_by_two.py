@@ -30,7 +30,9 @@ def fit_two_by_two(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     moments = ["int(count(*)) AS n_obs", "var_pop(y) * count(*) AS sst"]
     for cell, (treated, post) in CELLS.items():
         inside = f"FILTER (WHERE treated = {treated} AND post = {post})"
-        moments += [f"avg(y) {inside} AS {cell}", f"count(*) {inside} AS {cell}_n", f"var_pop(y) {inside} AS {cell}_var"]
+        moments += [
+            f"avg(y) {inside} AS {cell}", f"count(*) {inside} AS {cell}_n", f"var_pop(y) {inside} AS {cell}_var"
+        ]
     variance = " + ".join(f"try_divide({cell}_var, {cell}_n)" for cell in CELLS)
     return (
         points.groupBy(*keys)

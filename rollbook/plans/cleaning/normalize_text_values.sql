@@ -16,7 +16,8 @@ SELECT raw_value, occurrences, cleaned, label,
        CASE
            WHEN label IS NULL THEN NULL
            WHEN regexp_matches(stripped, '\p{Lu}') AND NOT regexp_matches(stripped, '\p{Ll}') THEN array_to_string(
-               list_transform(letters, lambda c, i: if(i > 1 AND regexp_matches(letters[i - 1], '\pL'), lower(c), c)), ''
+               list_transform(letters, lambda c, i: if(i > 1 AND regexp_matches(letters[i - 1], '\pL'), lower(c), c)),
+               ''
            )
            ELSE stripped
        END AS display_text

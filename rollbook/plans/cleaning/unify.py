@@ -73,7 +73,7 @@ def read_unified(workspace: Workspace, tables: Sequence[str] | None = None) -> D
 
 
 def unification_counts(census: Mapping[str, Census], workspace: Workspace) -> DataFrame:
-    """Account for every row that went in, from the stored tables: each row there knows how many copies it stands for."""
+    """Account for every row that went in. Each stored row knows how many copies it stands for."""
     stored = read_unified(workspace, [category + UNIFIED_SUFFIX for category in census])
     went_in = local_frame(
         workspace.spark,

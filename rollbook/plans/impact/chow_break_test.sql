@@ -7,6 +7,7 @@ WITH sums AS (
     GROUP BY ALL
 )
 SELECT tipo_evento, sector, n_pre, n_post,
-       CASE WHEN least(n_pre, n_post) >= 3 AND two_lines > 1e-9 THEN (one_line - two_lines) / 2 / (two_lines / degrees) END AS f_stat,
+       CASE WHEN least(n_pre, n_post) >= 3 AND two_lines > 1e-9
+           THEN (one_line - two_lines) / 2 / (two_lines / degrees) END AS f_stat,
        (degrees / (degrees + 2 * f_stat)) ** (degrees / 2) AS p_value, p_value < 0.05 AS significant
 FROM sums

@@ -47,7 +47,8 @@ def means_table(totals: DataFrame, keys: Sequence[str], policy: Policy = PUBLIC_
     rows = {policy.treated: "treated_{0}", policy.control: "control_{0}", "difference": "treated_{0} - control_{0}"}
     table = (
         F.struct(
-            F.lit(label).alias("row_label"), *(F.expr(mean.format(side)).alias(f"mean_{side}") for side in ("pre", "post"))
+            F.lit(label).alias("row_label"),
+            *(F.expr(mean.format(side)).alias(f"mean_{side}") for side in ("pre", "post")),
         )
         for label, mean in rows.items()
     )

@@ -6,7 +6,8 @@ WITH gaps AS (
     WHERE treated.sector = 'Oficial' AND control.sector = 'Privada'
 ), bases AS (
     SELECT tipo_evento, t AS base_t, gap AS base_gap
-    FROM gaps SEMI JOIN (SELECT tipo_evento, t - 1 AS t FROM enrolment_by_sector WHERE periodo = '2022-S2') USING (tipo_evento, t)
+    FROM gaps SEMI JOIN (SELECT tipo_evento, t - 1 AS t FROM enrolment_by_sector WHERE periodo = '2022-S2')
+        USING (tipo_evento, t)
 )
 SELECT tipo_evento, ano, semestre, t, gap - base_gap AS coef, t < base_t AS pre_treatment
 FROM gaps JOIN bases USING (tipo_evento)

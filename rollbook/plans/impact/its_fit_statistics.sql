@@ -2,9 +2,11 @@
 -- uses: sector_lines
 WITH sums AS (
     SELECT tipo_evento, sector, count(*) AS n, sum(residual ** 2) AS ssr, count(*) * var_pop(total) AS sst,
-           sum((residual - previous) ** 2) AS steps, CASE WHEN ssr > 1e-9 THEN n * (ln(2 * pi() * ssr / n) + 1) END AS deviance
+           sum((residual - previous) ** 2) AS steps, CASE WHEN ssr > 1e-9
+               THEN n * (ln(2 * pi() * ssr / n) + 1) END AS deviance
     FROM (
-        SELECT *, total - fitted AS residual, lag(total - fitted) OVER (PARTITION BY tipo_evento, sector ORDER BY t) AS previous
+        SELECT *, total - fitted AS residual,
+               lag(total - fitted) OVER (PARTITION BY tipo_evento, sector ORDER BY t) AS previous
         FROM sector_lines
         WHERE fittable
     )

@@ -97,7 +97,8 @@ def effects_by_sample(
         F.struct(F.lit(name).alias("sample"), sample.keeps.alias("keeps"), sample.treated.alias("treated"))
         for name, sample in samples.items()
     )
-    marked = panel.withColumn("variants", F.array(*variants)).select(*panel.columns, F.inline("variants")).where("keeps")
+    with_variants = panel.withColumn("variants", F.array(*variants))
+    marked = with_variants.select(*panel.columns, F.inline("variants")).where("keeps")
     names = local_frame(panel.sparkSession, [(name,) for name in samples], "sample string")
     return names.join(two_way_effects(marked, policy, level), "sample", "left").fillna(0, ["n_levels", *_COUNTS])
 
@@ -155,8 +156,8 @@ def did_panel_twfe(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def twfe_sample_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the panel estimate for larger institutions only and for universities only."""
-    policy = PUBLIC_SECTOR_POLICY
-    effects = effects_by_sample(_enrolment_panel(spark, data_dir, "caracter_ies"), size_and_type_samples(policy), policy)
+    policy, panel = PUBLIC_SECTOR_POLICY, _enrolment_panel(spark, data_dir, "caracter_ies")
+    effects = effects_by_sample(panel, size_and_type_samples(policy), policy)
     return effects.select(F.col("sample").alias("sample_name"), *_COUNTS, "beta", "std_error", "p_value", "effect_pct")
 
 

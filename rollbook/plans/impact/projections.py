@@ -32,7 +32,11 @@ def year_ahead(totals: DataFrame, key: str, year: int = FORECAST_YEAR) -> DataFr
     cases = _with_history(points, [key, "origin"])
     forecast = learn_forecast(cases.where(F.col("origin") < start))
     return cases.where(F.col("origin") == start).select(
-        key, *PERIOD, F.col("total").alias("observed"), F.col("last_total").alias("baseline"), forecast.alias("predicted")
+        key,
+        *PERIOD,
+        F.col("total").alias("observed"),
+        F.col("last_total").alias("baseline"),
+        forecast.alias("predicted"),
     )
 
 
@@ -57,7 +61,7 @@ def without_policy(totals: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) ->
         *PERIOD,
         "role",
         F.col("total").alias("observed"),
-        F.expr("greatest(line_intercept + line_slope * time, 0) AS baseline"),
+        F.expr("greatest(mean_total + line_slope * (time - mean_time), 0) AS baseline"),
         forecast.alias("predicted"),
     ).withColumn("effect", F.col("observed") - F.col("predicted"))
 

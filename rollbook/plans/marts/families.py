@@ -17,7 +17,7 @@ from rollbook.sources.scratch import materialize
 def family_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
     """Each institution with its top parent, its own head count and the size and head count of its family."""
     institutions = star[INSTITUTIONS.name]
-    links = institutions.groupBy(F.col("codigo_ies").alias("node")).agg(F.min_by("codigo_ies_padre", "id").alias("parent"))
+    links = institutions.groupBy("codigo_ies").agg(F.min_by("codigo_ies_padre", "id")).toDF("node", "parent")
     roots = find_roots(links).toDF("codigo_ies", "root_codigo_ies", "depth")
     own = head_counts(star, kind).groupBy(F.col("institucion_id").alias("id")).agg(F.sum("total").alias("own_total"))
     members = materialize(

@@ -40,7 +40,8 @@ def staffing_ratios(star: Star) -> DataFrame:
         "administrativos": (star[OFFICE_FACTS.name], OFFICE_FACTS.measure),
     }
     stacked = union_aligned(
-        facts.select("institucion_id", "tiempo_id", F.col(measure).alias(name)) for name, (facts, measure) in counts.items()
+        facts.select("institucion_id", "tiempo_id", F.col(measure).alias(name))
+        for name, (facts, measure) in counts.items()
     )
     institutions = attributes(star, INSTITUTIONS, "codigo_ies")
     return star_totals(stacked, list(counts), institucion_id=institutions, tiempo_id=periods(star)).withColumns(

@@ -112,7 +112,12 @@ def highest_admission_rates(star: Star, count: int = 20) -> DataFrame:
     rate = F.expr("round(CAST(100 * admitidos AS decimal(19,0)) / CAST(inscritos AS decimal(19,0)), 2)")
     rates = totals.where("inscritos > 0").withColumn("rate", rate)
     return top_rows(rates, [F.desc("rate"), "codigo_snies_programa", *PERIOD], count).selectExpr(
-        "ranking", "codigo_snies_programa", "nombre_programa", "ano_semestre", *kinds, "double(rate) AS tasa_admision_pct"
+        "ranking",
+        "codigo_snies_programa",
+        "nombre_programa",
+        "ano_semestre",
+        *kinds,
+        "double(rate) AS tasa_admision_pct",
     )
 
 

@@ -9,7 +9,8 @@ FROM (
     WHERE tipo_evento = 'matriculados'
     GROUP BY ALL
 )
-FULL JOIN (SELECT institucion_id, tiempo_id, sum(cantidad_docentes)::BIGINT AS docentes FROM fact_staff_load GROUP BY ALL)
+FULL JOIN (SELECT institucion_id, tiempo_id, sum(cantidad_docentes)::BIGINT AS docentes
+    FROM fact_staff_load GROUP BY ALL)
     USING (institucion_id, tiempo_id)
 FULL JOIN (SELECT institucion_id, tiempo_id, sum(total)::BIGINT AS administrativos FROM fact_admin_load GROUP BY ALL)
     USING (institucion_id, tiempo_id)

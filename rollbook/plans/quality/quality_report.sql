@@ -1,9 +1,11 @@
 -- The four standard checks of each raw category.
 -- uses: raw_rows, category_columns
 WITH shapes AS (
-    SELECT category, any_value(n_rows) AS n_rows, any_value(n_duplicates) AS n_duplicates, count(column_name) AS n_columns,
+    SELECT category, any_value(n_rows) AS n_rows, any_value(n_duplicates) AS n_duplicates,
+           count(column_name) AS n_columns,
            coalesce(list(column_name ORDER BY column_name) FILTER (2 * null_count > row_count), []) AS sparse
-    FROM (SELECT category, count(*) AS n_rows, count(*) - count(DISTINCT cells) AS n_duplicates FROM raw_rows GROUP BY ALL)
+    FROM (SELECT category, count(*) AS n_rows, count(*) - count(DISTINCT cells) AS n_duplicates
+        FROM raw_rows GROUP BY ALL)
     LEFT JOIN category_columns USING (category)
     GROUP BY category
 )

@@ -126,7 +126,7 @@ def main_estimates(star: Star, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFra
 
 
 def _undefined_estimates(spark: SparkSession, results: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
-    """The methods, kinds and sectors for which no interval came out. Comparisons are listed under the treated sector."""
+    """The methods, kinds and sectors that gave no interval. Comparisons are listed under the treated sector."""
     sectors = {method: [policy.treated] for method in ("did", "did_panel", "bootstrap_its", "bootstrap_did")}
     sectors["its"] = [policy.treated, policy.control]
     cells = [(method, *cell) for method in sectors for cell in product(ESTIMATED_KINDS, sectors[method])]

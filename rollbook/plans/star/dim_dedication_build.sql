@@ -10,7 +10,8 @@ WITH records AS (
     SELECT unnest(['Tiempo Completo o Exclusiva', 'Medio Tiempo', 'Catedra', 'Sin informacion']) AS spelling
 ), contracts AS (
     SELECT unnest([
-        'Termino Indefinido', 'Termino Fijo', 'Horas (profesores de catedra)', 'Ocasional', 'Ad honorem', 'Sin informacion'
+        'Termino Indefinido', 'Termino Fijo', 'Horas (profesores de catedra)', 'Ocasional', 'Ad honorem',
+        'Sin informacion'
     ]) AS spelling
 )
 SELECT row_number() OVER (ORDER BY id_tiempo_dedicacion, id_tipo_contrato) AS id,

@@ -19,7 +19,8 @@ WITH merged AS (
 )
 SELECT coalesce(
            stored_id,
-           (SELECT coalesce(max(id), 0) FROM wh_institucion) + row_number() OVER (PARTITION BY stored_id ORDER BY codigo_ies)
+           (SELECT coalesce(max(id), 0) FROM wh_institucion)
+               + row_number() OVER (PARTITION BY stored_id ORDER BY codigo_ies)
        ) AS id,
        * EXCLUDE (stored_id),
        CASE

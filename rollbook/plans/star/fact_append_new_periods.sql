@@ -4,7 +4,8 @@ WITH facts AS (
     SELECT tipo_evento, ano, semestre, cantidad, true AS is_stored
     FROM wh_estudiantes JOIN wh_tiempo t ON t.id = tiempo_id
     UNION ALL
-    SELECT tipo_evento, ano, semestre, cantidad, false FROM fact_students_load JOIN dim_period_build t ON t.id = tiempo_id
+    SELECT tipo_evento, ano, semestre, cantidad, false
+           FROM fact_students_load JOIN dim_period_build t ON t.id = tiempo_id
 ), judged AS (
     SELECT *, is_stored = bool_or(is_stored) OVER (PARTITION BY tipo_evento, ano, semestre) AS counts FROM facts
 )

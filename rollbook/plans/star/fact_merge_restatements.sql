@@ -2,7 +2,8 @@
 -- uses: fact_students_load
 WITH delivered AS (
     SELECT tipo_evento, codigo_ies, codigo_snies_programa AS codigo_programa, seat.codigo_municipio AS municipio_ies,
-           campus.codigo_municipio AS municipio_programa, id_sexo, ano, semestre, arg_max(cantidad, source_id) AS cantidad
+           campus.codigo_municipio AS municipio_programa, id_sexo, ano, semestre,
+           arg_max(cantidad, source_id) AS cantidad
     FROM fact_students_load
     JOIN dim_institution_build i ON i.id = institucion_id
     JOIN dim_programme_build p ON p.id = programa_id

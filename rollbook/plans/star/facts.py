@@ -14,7 +14,16 @@ from rollbook.functions.numbers import to_integer, to_rounded_integer
 from rollbook.functions.periods import utc_now
 from rollbook.functions.text import canonical
 from rollbook.model.raw import EVENT_KINDS, with_alias
-from rollbook.model.star import OFFICE_FACTS, STUDENT_FACTS, TEACHER_FACTS, Dimension, Fact, Reference, Star, dimensions_of
+from rollbook.model.star import (
+    OFFICE_FACTS,
+    STUDENT_FACTS,
+    TEACHER_FACTS,
+    Dimension,
+    Fact,
+    Reference,
+    Star,
+    dimensions_of,
+)
 from rollbook.operators.columns import first_present, map_columns
 from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import union_aligned

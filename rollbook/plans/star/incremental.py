@@ -65,8 +65,8 @@ def append_new_slices(members: Star, incoming: DataFrame, workspace: Workspace)
     )
     missing = slices.where("action = 'append'").select(*_SLICE)
     if not missing.isEmpty():
-        new_facts = materialize(SideTable.measure(missing).join_to(incoming, _SLICE, spread_by="source_id", how="left_semi"))
-        facts.append(_as_stored_facts(_with_warehouse_ids(new_facts, members, workspace), facts.read()))
+        new_facts = SideTable.measure(missing).join_to(incoming, _SLICE, spread_by="source_id", how="left_semi")
+        facts.append(_as_stored_facts(_with_warehouse_ids(materialize(new_facts), members, workspace), facts.read()))
     return slices
 
 
@@ -87,8 +87,8 @@ def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace)
 
     changed, updated = changes.where("action != 'same'"), changes.where("action = 'update'")
     if not changed.isEmpty():
-        rewritten = _in_slices_of(updated)
-        untouched = SideTable.measure(updated.select(*grain)).join_to(stored.where(rewritten), grain, spread_by="id", how="left_anti")
+        rewritten, updated_grains = _in_slices_of(updated), SideTable.measure(updated.select(*grain))
+        untouched = updated_grains.join_to(stored.where(rewritten), grain, spread_by="id", how="left_anti")
         facts.replace_where(rewritten, untouched.unionByName(_as_stored_facts(changed, stored)))
     return changes.select(*_BUSINESS_GRAIN, "cantidad", "previous", "action")
 
@@ -98,7 +98,7 @@ def incoming_facts(raw: DataFrame) -> tuple[Star, DataFrame]:
     members, resolved = resolve_raw(raw, [STUDENT_FACTS])
     own_place = F.expr("coalesce(nullif(municipio_programa, 0), municipio_ies)")
     accepted = resolved[STUDENT_FACTS].where("accepted").withColumn("municipio_programa", own_place)
-    return members, accepted.select("source_id", *_BUSINESS_GRAIN, "cantidad")
+    return members, materialize(accepted.select("source_id", *_BUSINESS_GRAIN, "cantidad"))
 
 
 def adopt_warehouse(warehouse: Star, workspace: Workspace, names: Iterable[str] | None = None) -> None:
@@ -171,7 +171,8 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str, out: str | None =
         lambda: adopt_warehouse(read_warehouse(spark, data_dir), workspace, [INSTITUTIONS.name]),
     )
     table = workspace.star.table(INSTITUTIONS.name)
-    merged = upsert_members(table.read(), delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0"), INSTITUTIONS)
+    incoming = delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0")
+    merged = upsert_members(table.read(), incoming, INSTITUTIONS)
     table.replace(merged.drop("action"))
     return merged.drop("created_at", "updated_at")
 

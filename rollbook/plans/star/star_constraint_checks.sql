@@ -1,7 +1,8 @@
 -- Violations of required columns, unique ids, unique keys and allowed values in the warehouse.
 WITH all_rows (table_name, id, business_key, required, allowed) AS (
     SELECT 'wh_estudiantes', id,
-           (tipo_evento, institucion_id, programa_id, geografia_ies_id, geografia_programa_id, sexo_id, tiempo_id)::VARCHAR,
+           (tipo_evento, institucion_id, programa_id, geografia_ies_id, geografia_programa_id, sexo_id,
+           tiempo_id)::VARCHAR,
            tipo_evento || id || institucion_id || programa_id || geografia_ies_id || geografia_programa_id || sexo_id
                || tiempo_id || cantidad || created_at,
            tipo_evento IN ('inscritos', 'admitidos', 'matriculados', 'primer_curso', 'graduados')
@@ -28,7 +29,8 @@ WITH all_rows (table_name, id, business_key, required, allowed) AS (
 ), counts AS (
     SELECT table_name, count(*) - count(required) AS not_null, count(*) - count(DISTINCT [id]) AS unique_id,
            count(*) - count(DISTINCT [business_key]) AS unique_key,
-           CASE WHEN table_name IN ('wh_estudiantes', 'wh_tiempo') THEN count(*) FILTER (allowed IS NOT TRUE) END AS domain
+           CASE WHEN table_name IN ('wh_estudiantes', 'wh_tiempo')
+               THEN count(*) FILTER (allowed IS NOT TRUE) END AS domain
     FROM all_rows
     GROUP BY table_name
 )

@@ -12,7 +12,8 @@ WITH facts (source, source_id, amount) AS (
            (2, 'fact_administrativos', [])
 ), judged AS (
     SELECT *, ano IS NOT NULL AND list_has_all(
-               map_keys(ints), own_codes || ['measure', 'semestre', 'codigo_de_la_institucion', 'codigo_del_municipio_ies']
+               map_keys(ints), own_codes || ['measure', 'semestre', 'codigo_de_la_institucion',
+               'codigo_del_municipio_ies']
            ) AS complete
     FROM resolved_rows JOIN needs USING (source) LEFT JOIN facts USING (source, source_id)
 )

@@ -31,7 +31,7 @@ def find_headers(sheet_rows: DataFrame) -> DataFrame:
     """
     row, cells = F.col("row_idx"), F.array_compact("cells")
     is_top, is_filled = row < TOP_ROWS, has_value("cells")
-    has_header_word = F.exists(cells, lambda cell: F.lower(cell).rlike("|".join(HEADER_WORDS)))
+    has_header_word = F.lower(F.concat_ws(" ", "cells")).rlike("|".join(HEADER_WORDS))
     sheets = sheet_rows.groupBy("file_id", "sheet_idx").agg(
         F.min(F.when(is_top & (F.size(cells) >= MIN_HEADER_CELLS) & has_header_word, row)).alias("header"),
         F.bit_or(F.when(is_top & is_filled, F.expr("shiftleft(1L, row_idx)")).otherwise(0)).alias("filled_top"),

@@ -43,7 +43,7 @@ def replay(table: DataFrame, name: str, workspace: Workspace, batches: int = REP
 
 
 def start(writer: DataStreamWriter, name: str, workspace: Workspace, interval: str | None) -> StreamingQuery:
-    """Start from the stream's checkpoint. Without an ``interval`` such as "1 minute", it stops once it has caught up."""
+    """Start from the stream's checkpoint. Without an ``interval`` such as "1 minute", stop once caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", workspace.stream_checkpoint(name)).start()
 

@@ -37,9 +37,9 @@ def distinct_students(raw_students: DataFrame) -> DataFrame:
 
 def unify_students(raw_students: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Append each distinct row once to the Parquet folder ``unified_students_path``."""
-    writer = distinct_students(raw_students).writeStream.format("parquet").option("path", unified_students_path(workspace))
+    writer = distinct_students(raw_students).writeStream.format("parquet")
     with _state_on_disk(workspace.spark):
-        return start(writer, UNIFIED_STUDENTS, workspace, interval)
+        return start(writer.option("path", unified_students_path(workspace)), UNIFIED_STUDENTS, workspace, interval)
 
 
 def unified_students_path(workspace: Workspace) -> str:
@@ -70,8 +70,8 @@ def load_student_facts(
         finally:
             batch.unpersist()
 
-    conformed = conform(tag_raw(raw_students, Source.STUDENTS), keep=STUDENT_FACTS.raw_columns)
-    return start(typed_rows(conformed, STUDENT_FACTS).writeStream.foreachBatch(store), STREAMED_FACTS, workspace, interval)
+    typed = typed_rows(conform(tag_raw(raw_students, Source.STUDENTS), keep=STUDENT_FACTS.raw_columns), STUDENT_FACTS)
+    return start(typed.writeStream.foreachBatch(store), STREAMED_FACTS, workspace, interval)
 
 
 @contextmanager

@@ -37,7 +37,9 @@ def register_files(
         )
 
     def summarize(batch: DataFrame) -> DataFrame:
-        each = batch.selectExpr(*FILE_IDENTITY, "1L AS deliveries", "file_id AS first_file_id", "size_bytes AS max_size_bytes")
+        each = batch.selectExpr(
+            *FILE_IDENTITY, "1L AS deliveries", "file_id AS first_file_id", "size_bytes AS max_size_bytes"
+        )
         return combine(each).join(import_log, FILE_IDENTITY, "left_anti")
 
     fold = fold_into(workspace.live.table(FILE_REGISTRY), summarize, combine)
@@ -56,7 +58,9 @@ def track_institutions(raw_students: DataFrame, workspace: Workspace, interval:
     return start(needed.writeStream.foreachBatch(fold), INSTITUTION_RECORDS, workspace, interval)
 
 
-def track_sector_totals(facts: DataFrame, star: Star, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
+def track_sector_totals(
+    facts: DataFrame, star: Star, workspace: Workspace, interval: str | None = None
+) -> StreamingQuery:
     """Keep the totals per kind, sector and period. A late fact revises its own period."""
 
     def summarize(batch: DataFrame) -> DataFrame:

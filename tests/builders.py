@@ -53,7 +53,7 @@ def student(**changes: str | None) -> dict:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all input tables, the unnamed ones empty. Rows get an ``id`` from 1 and timestamps unless they have them."""
+    """Write all input tables, the unnamed ones empty. Rows that lack them get an ``id`` from 1 and timestamps."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_TABLES:
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
@@ -89,14 +89,20 @@ def workbook_bytes(sheets: Mapping[str, str], shared_strings: Sequence[str] = ()
     targets = {f"r{no}": ("worksheet", f"worksheets/sheet{no}.xml") for no in range(len(sheets))}
     targets["strings"] = ("sharedStrings", "/xl/sharedStrings.xml")
     listed = "".join(f'<sheet name="{name}" r:id="r{no}"/>' for no, name in enumerate(sheets))
-    related = "".join(f'<Relationship Id="{it}" Type="{links}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items())
+    related = "".join(
+        f'<Relationship Id="{it}" Type="{links}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items()
+    )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets>{listed}</sheets></workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{related}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{it}</si>' for it in shared_strings)}</sst>")
+        archive.writestr(
+            "xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{it}</si>' for it in shared_strings)}</sst>"
+        )
         for no, rows in enumerate(sheets.values()):
-            archive.writestr(f"xl/worksheets/sheet{no}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+            archive.writestr(
+                f"xl/worksheets/sheet{no}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+            )
     return content.getvalue()
 
 

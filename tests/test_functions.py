@@ -63,7 +63,9 @@ def test_very_long_text_is_cleaned_whole(spark):
 def test_labels_and_display_forms(spark):
     assert_maps(spark, text.as_label, {"nan": None, "none": None, "nano": "nano", None: None})
     assert_maps(spark, text.present_text, {" NaN ": None, "None": None, " ": None, " Río ": "Río"})
-    assert_maps(spark, text.title_if_upper, {"D'ALTO-2A": "D'Alto-2A", "ÑU DEL RÍO": "Ñu Del Río", "McA": "McA", "": ""})
+    assert_maps(
+        spark, text.title_if_upper, {"D'ALTO-2A": "D'Alto-2A", "ÑU DEL RÍO": "Ñu Del Río", "McA": "McA", "": ""}
+    )
     assert_maps(spark, text.capitalize, {"SIN DATO": "Sin dato", " oficial": " oficial", "": "", None: None})
     assert_maps(spark, lambda it: text.canonical(it, {"a": "A"}, "?"), {"a": "A", "b": "b", None: "?"})
 
@@ -94,7 +96,22 @@ def exact_integer(value, rounding, bits):
 def test_integers_equal_exact_decimal_arithmetic(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     texts = [
-        *("2018.7", "-2.9", "-.5", "5.", "+7", "7E0", "\ufeff7", "1\ufeff2", "\xa07\n", "nan", "inf", "1d", "0x10", "1,5"),
+        *(
+            "2018.7",
+            "-2.9",
+            "-.5",
+            "5.",
+            "+7",
+            "7E0",
+            "\ufeff7",
+            "1\ufeff2",
+            "\xa07\n",
+            "nan",
+            "inf",
+            "1d",
+            "0x10",
+            "1,5",
+        ),
         *("9007199254740993", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "٣"),
         *("2147483647.4", "2147483647.5", "-2147483648.4", "2147483648", "0." + "9" * 60, "0" * 60 + "5"),
         *("1e30", "0e99", "1e999999999", "1e-999999999", "0.0000000000000000000000012e25", "1" * 500 + "e-498"),
@@ -107,11 +124,15 @@ def test_integers_equal_exact_decimal_arithmetic(spark, configure, ansi):
 
 
 def test_only_finite_numbers_stay(spark):
-    assert evaluate(spark, numbers.finite_or_null, [1.5, math.nan, -math.inf, None], "double") == [1.5, None, None, None]
+    assert evaluate(spark, numbers.finite_or_null, [1.5, math.nan, -math.inf, None], "double") == [
+        1.5, None, None, None
+    ]
 
 
 def test_table_names_split_into_category_and_year(spark):
-    assert_maps(spark, periods.without_year, {"a_2020": "a", "a-2020": "a", "a_20201": "a_20201", "a_2019_2020": "a_2019"})
+    assert_maps(
+        spark, periods.without_year, {"a_2020": "a", "a-2020": "a", "a_20201": "a_20201", "a_2019_2020": "a_2019"}
+    )
     assert_maps(spark, periods.year_in, {"a_2020": 2020, "a2020": None, "a_2020\n": None})
 
 

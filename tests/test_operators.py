@@ -89,7 +89,9 @@ def test_histogram_statistics_equal_numpy(spark, as_if_huge):
 
 
 def test_best_record_copies_whole_rows(spark):
-    rows = local_frame(spark, [(1, 2, "b", None), (1, 1, None, "x"), (None, 5, "c", "y")], "k int, id int, a string, b string")
+    rows = local_frame(
+        spark, [(1, 2, "b", None), (1, 1, None, "x"), (None, 5, "c", "y")], "k int, id int, a string, b string"
+    )
     assert tuples(best_record(rows, ["k"], ["id"])) == [(None, 5, "c", "y"), (1, 1, None, "x")]
 
 
@@ -110,7 +112,9 @@ def test_sparse_columns_go_only_beyond_the_threshold(spark):
 
 def test_any_table_can_be_tidied(spark):
     rows = [(" Río ", "x", None, "1"), ("\xa0", "y", None, None)]
-    table = local_frame(spark, rows, "a string, b string, c string, d string").toDF("No. Año", "Unnamed: 1", "c", "no-ano")
+    table = local_frame(spark, rows, "a string, b string, c string, d string").toDF(
+        "No. Año", "Unnamed: 1", "c", "no-ano"
+    )
     assert records(columns.tidy_table(table)) == [{"no_ano": "Río", "no_ano_1": "1"}]
 
 

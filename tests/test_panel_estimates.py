@@ -61,7 +61,8 @@ def test_each_kind_is_estimated_from_its_own_facts(spark, data):
     totals = facts.groupby(keys, as_index=False).agg(total=("cantidad", "sum"))
     fields = ("std_error", "ci_low", "ci_high", "p_value", "effect_pct")
     expected = [
-        {"tipo_evento": kind} | dummy_estimate(rows, exposed(rows), *fields) for kind, rows in totals.groupby("tipo_evento")
+        {"tipo_evento": kind} | dummy_estimate(rows, exposed(rows), *fields)
+        for kind, rows in totals.groupby("tipo_evento")
     ]
     assert_same_rows(records(panel.did_panel_twfe(spark, data)), expected, tolerance=1e-9)
 
@@ -71,7 +72,9 @@ def test_samples_by_size_and_type_in_many_tasks(spark, data, observations, as_if
     samples = {f"min_{size}": largest >= size for size in (0, 500, 1000)}
     samples["universities"] = observations.caracter_ies.str.lower() == "universidad"
     expected = [
-        {"sample_name": name} | dummy_estimate(observations[kept], exposed(observations), "std_error", "p_value", "effect_pct")
+        {"sample_name": name} | dummy_estimate(
+            observations[kept], exposed(observations), "std_error", "p_value", "effect_pct"
+        )
         for name, kept in samples.items()
     ]
     assert_same_rows(records(panel.twfe_sample_sensitivity(spark, data)), expected, tolerance=1e-9)
@@ -106,7 +109,9 @@ def test_leads_and_lags(spark, data, observations):
     errors = model.errors(correction=len(rows) / (len(rows) - rows.codigo_ies.nunique() - 2 * len(periods)))
     expected = []
     for period, coef, error in zip(periods, model.coefficients, errors, strict=False):
-        row = {"ano": int(period[:4]), "semestre": int(period[-1]), "n_obs": (rows.periodo == period).sum(), "coef": coef}
+        row = {
+            "ano": int(period[:4]), "semestre": int(period[-1]), "n_obs": (rows.periodo == period).sum(), "coef": coef
+        }
         expected.append(row | {name: value for name, value in inference(coef, error).items() if name != "p_value"})
     assert_same_rows(records(panel.panel_event_study(spark, data)), expected, tolerance=1e-9)
 

@@ -31,7 +31,9 @@ def test_the_forecast_beats_the_latest_count_without_seeing_the_future(totals):
     assert errors["row_count"] == totals.where("ano = 2024 AND codigo_ies < 900").count()
     assert errors["model_error"] < 0.9 * errors["baseline_error"]
 
-    other_future = projections.year_ahead(totals.withColumn("total", F.expr("if(ano < 2024, total, 3 * total)")), "codigo_ies")
+    other_future = projections.year_ahead(
+        totals.withColumn("total", F.expr("if(ano < 2024, total, 3 * total)")), "codigo_ies"
+    )
     assert tuples(other_future.drop("observed")) == tuples(forecast.drop("observed"))
 
 

@@ -72,7 +72,9 @@ def test_every_institution_gets_the_same_interval_however_the_work_is_split(spar
         assert_drawn_from(row, [refit[0] for refit in refits if refit is not None])
 
     request.getfixturevalue("as_if_huge")
-    assert tuples(resampling.bootstrap_its_by_institution(spark, tables)) == sorted(tuple(it.values()) for it in intervals)
+    assert tuples(resampling.bootstrap_its_by_institution(spark, tables)) == sorted(
+        tuple(it.values()) for it in intervals
+    )
 
 
 def test_difference_intervals(spark, workspace):

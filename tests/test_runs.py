@@ -27,13 +27,17 @@ def load_step_by_step(tables: str, scratch: Path) -> list[tuple]:
     fetched = write_tables(
         scratch / "fetched",
         source_files=[
-            it for it in files if it["category"] in CATEGORY_SOURCES and (it["manifest_at"] or it["file_id"] in admitted)
+            it
+            for it in files
+            if it["category"] in CATEGORY_SOURCES and (it["manifest_at"] or it["file_id"] in admitted)
         ],
         **{name: pq.read_table(f"{tables}/{name}.parquet").to_pylist() for name in ("sheet_rows", "import_log")},
     )
     imported = crosscheck_frame("raw_load_workbooks", fetched).query("status == 'imported'")
     new = crosscheck_frame("promote_header_cells", fetched).merge(imported, on="file_id")
-    new = new.assign(id=10**9 * new.file_id + new.row_idx, tabla=new.category, source=new.category.map(CATEGORY_SOURCES))
+    new = new.assign(
+        id=10**9 * new.file_id + new.row_idx, tabla=new.category, source=new.category.map(CATEGORY_SOURCES)
+    )
 
     def as_raw_tables(cells: pd.DataFrame, value: str, folder: Path) -> str:
         folder.mkdir()
@@ -48,10 +52,11 @@ def load_step_by_step(tables: str, scratch: Path) -> list[tuple]:
     is_dense = 10 * cells.groupby(["category", "column_name"]).id.transform("size") >= cells.category.map(sizes)
     normalized = as_raw_tables(cells[is_dense], "cleaned", scratch / "normalized")
     facts = crosscheck_frame("star_load_facts", normalized).groupby("fact_table")[["inserted", "total"]].sum()
+    unified, dimensions = (crosscheck_rows(name, normalized) for name in ("unify_categories", "star_build_dimensions"))
     return sorted(
         [("raw", category, size, None) for category, size in sizes.items()]
-        + [("unified", f"{it['category']}_unified", it["rows_out"], None) for it in crosscheck_rows("unify_categories", normalized)]
-        + [("star", it["table_name"], it["row_count"], None) for it in crosscheck_rows("star_build_dimensions", normalized)]
+        + [("unified", f"{it['category']}_unified", it["rows_out"], None) for it in unified]
+        + [("star", it["table_name"], it["row_count"], None) for it in dimensions]
         + [("star", *fact) for fact in facts.itertuples()]
     )
 
@@ -66,7 +71,9 @@ def test_the_full_load_equals_its_steps_taken_one_by_one(spark, tables, tmp_path
     assert exported == [row[:2] for row in sizes]
 
 
-def test_a_folder_is_loaded_once_from_the_command_line_despite_a_failing_report(spark, tmp_path, workspace, monkeypatch):
+def test_a_folder_is_loaded_once_from_the_command_line_despite_a_failing_report(
+    spark, tmp_path, workspace, monkeypatch
+):
     folder = tmp_path / "in" / "matriculados"
     folder.mkdir(parents=True)
     rows = [student(), student().values(), student(semestre="2", matriculados="30").values()]

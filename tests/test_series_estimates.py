@@ -121,9 +121,13 @@ def test_a_perfect_fit_has_no_p_values_but_a_tiny_residual_has(spark):
     almost = [total + (t == 3) for t, total in enumerate(EXACT)]
     series = series_frame(spark, {("a", "Oficial"): EXACT, ("b", "Oficial"): [7] * 14, ("c", "Oficial"): almost})
     fits = fit_breaks(interrupted.sector_points(series), SERIES)
-    exact, constant, nearly = records(interrupted.with_chow_test(fits).select("*", *interrupted.fit_statistics()[1:]).sort(*KIND))
+    exact, constant, nearly = records(
+        interrupted.with_chow_test(fits).select("*", *interrupted.fit_statistics()[1:]).sort(*KIND)
+    )
     assert [exact[term] for term in TERMS] == [10**9, 3, 12, 2]
-    assert (exact["alpha2_se"], exact["r2"], exact["aic"], exact["durbin_watson"], exact["f_stat"]) == (0, 1, None, None, None)
+    assert (exact["alpha2_se"], exact["r2"], exact["aic"], exact["durbin_watson"], exact["f_stat"]) == (
+        0, 1, None, None, None
+    )
     assert constant["r2"] is None
     assert nearly["aic"] is not None and nearly["significant"]
     assert tuples(interrupted.coefficients(fits.where("ssr = 0"), SERIES).select("p_value")) == [(None,)] * 8
@@ -189,7 +193,9 @@ def test_departments_without_both_sectors_have_no_estimate(spark):
 
 def test_four_points_give_an_estimate_but_no_inference(spark):
     start = [None] * 8
-    series = series_frame(spark, {("a", "Oficial"): [*start, 5, 9], ("a", "Privada"): [*start, 1, 2], ("b", "Oficial"): NOISY})
+    series = series_frame(
+        spark, {("a", "Oficial"): [*start, 5, 9], ("a", "Privada"): [*start, 1, 2], ("b", "Oficial"): NOISY}
+    )
     estimates = differences.sector_differences(series, KIND).select(*KIND, "n_obs", "beta3", "std_error", "r2", "aic")
     assert tuples(estimates) == [("a", 4, 3.0, None, None, None), ("b", 14, None, None, None, None)]
 

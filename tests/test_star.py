@@ -65,7 +65,9 @@ def test_every_fault_of_a_row_is_named(spark, tmp_path):
         raw_student(codigo_del_municipio_ies="x", id_sexo=None, semestre="1.7"),
         raw_student(tabla="otros", codigo_snies_del_programa="71", programa_academico="None"),
     ]
-    members, resolved = facts.resolve_raw(read_raw(spark, write_tables(tmp_path, raw_estudiantes=rows)), [STUDENT_FACTS])
+    members, resolved = facts.resolve_raw(
+        read_raw(spark, write_tables(tmp_path, raw_estudiantes=rows)), [STUDENT_FACTS]
+    )
     assert tuples(resolved[STUDENT_FACTS].select("source_id", "reasons")) == [
         (1, []),
         (2, []),
@@ -89,7 +91,9 @@ def test_a_broken_dimension_is_not_stored(spark, workspace, rows, fault):
 
 
 def test_constraints_count_nulls_as_equal(spark):
-    table = local_frame(spark, [(1, 2020, 1), (1, 2020, 3), (None, None, None), (None, None, None)], "id int, ano int, semestre int")
+    table = local_frame(
+        spark, [(1, 2020, 1), (1, 2020, 3), (None, None, None), (None, None, None)], "id int, ano int, semestre int"
+    )
     violations = tuples(checks.check_table(table, "t", ["ano", "semestre"]).select("check_name", "violations"))
     assert violations == [("domain", 3), ("not_null", 2), ("unique_id", 2), ("unique_key", 1)]
 
@@ -132,7 +136,9 @@ def test_only_new_periods_are_appended_and_orphans_stay_orphans(spark, restated,
 
 def test_restatements_replace_their_grain_and_nothing_else(spark, restated, workspace):
     first, second = (tuples(incremental.fact_merge_restatements(spark, restated, workspace.root)) for _ in range(2))
-    assert [row[-3:] for row in first] == [(12, 9, "update"), (20, None, "insert"), (3, 3, "same"), (-1, None, "insert")]
+    assert [row[-3:] for row in first] == [
+        (12, 9, "update"), (20, None, "insert"), (3, 3, "same"), (-1, None, "insert")
+    ]
     assert {row[-1] for row in second} == {"same"}
     stored = workspace.star.table(STUDENT_FACTS.name).read()
     assert tuples(stored.select("id", "cantidad")) == [(3, 3), (4, 8), (5, 6), (6, 12), (7, 20), (8, -1)]
@@ -159,7 +165,9 @@ def test_the_comparison_notices_lost_and_changed_values(spark):
 def test_admission_rates_round_exact_halves_up(spark):
     rows = [("inscritos", 1, 1, 20_000), ("admitidos", 1, 1, 201), ("admitidos", 2, 1, 5)]
     star = {
-        "fact_estudiantes": local_frame(spark, rows, "tipo_evento string, programa_id int, tiempo_id int, cantidad long"),
+        "fact_estudiantes": local_frame(
+            spark, rows, "tipo_evento string, programa_id int, tiempo_id int, cantidad long"
+        ),
         "dim_programa": spark.range(3).selectExpr("id", "id AS codigo_snies_programa", "'p' AS nombre_programa"),
         "dim_tiempo": spark.sql("SELECT 1 AS id, 2020 AS ano, 1 AS semestre, '2020-1' AS ano_semestre"),
     }

@@ -84,7 +84,9 @@ def test_table_names_from_the_data_stay_inside_their_layer(spark, tmp_path):
 
 
 def test_reports_are_rounded_at_any_depth(spark, workspace):
-    workspace.write_json("r", spark.sql("SELECT 0.125D AS x, array(named_struct('y', 1 / 3, 'n', 7)) AS deep"), digits=2)
+    workspace.write_json(
+        "r", spark.sql("SELECT 0.125D AS x, array(named_struct('y', 1 / 3, 'n', 7)) AS deep"), digits=2
+    )
     assert records(workspace.reports().table("r").read()) == [{"x": 0.12, "deep": [{"y": 0.33, "n": 7}]}]
 
 

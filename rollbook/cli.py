@@ -17,6 +17,7 @@ from rollbook.plans.runs.load import Deliveries, run_load
 from rollbook.plans.runs.staged import build_warehouse
 from rollbook.session import build_session
 from rollbook.sources.inputs import read_raw, read_warehouse
+from rollbook.sources.scratch import temporary_stages
 from rollbook.sources.workspace import Workspace
 
 
@@ -89,4 +90,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    options.command(build_session(options.master), options).show(options.show, truncate=60)
+    spark = build_session(options.master)
+    with temporary_stages(spark):
+        options.command(spark, options).show(options.show, truncate=60)

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.sources.scratch import materialize
 
@@ -30,9 +31,10 @@ from rollbook.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PRODUCTS = "sample string, term string, other string, product double, outcome double, n_obs double"
-_SCORES = (
-    "sample string, effect string, estimate double, variance double, "
-    "n_levels bigint, ssr double, squares double, n_units bigint, n_obs bigint"
+_SCORES = pa.schema(
+    dict.fromkeys(("sample", "effect"), pa.string())
+    | dict.fromkeys(("estimate", "variance", "clustered_variance", "ssr", "squares"), pa.float64())
+    | dict.fromkeys(("n_levels", "n_units", "n_obs"), pa.int64())
 )
 _LEVEL, _EFFECT = "level:", "effect:"
 
@@ -49,8 +51,9 @@ def fit_fixed_effects(observations: DataFrame) -> DataFrame:
     must have a bounded number of observations, as it has in a panel summed per period and place.
 
     The result has one row per sample and effect, or a single row with a null effect for a sample
-    without any. ``estimate`` is null if it is not unique, and ``variance`` is its HC0 variance.
-    ``n_units``, ``n_levels``, ``n_obs`` and ``perfect`` describe the sample's fit.
+    without any. ``estimate`` is null if it is not unique. ``variance`` is its HC0 variance, and
+    ``clustered_variance`` also allows a unit's errors to be correlated; neither has a small-sample
+    factor. ``n_units``, ``n_levels``, ``n_obs`` and ``perfect`` describe the sample's fit.
     """
     observation = F.struct(
         F.concat(F.lit(_LEVEL), "level").alias("level"), F.concat(F.lit(_EFFECT), "effect").alias("effect"), "y"
@@ -62,11 +65,11 @@ def fit_fixed_effects(observations: DataFrame) -> DataFrame:
     equations = units.mapInArrow(_normal_equations, _PRODUCTS).groupBy("sample", "term", "other").agg(*sums).toArrow()
     solutions = {sample: _solve(entries) for sample, entries in _by_sample(equations)}
     return (
-        units.mapInArrow(partial(_scores, solutions), _SCORES)
+        units.mapInArrow(partial(_scores, solutions), from_arrow_schema(_SCORES))
         .groupBy("sample", "effect")
         .agg(
             *(F.max(name).alias(name) for name in ("estimate", "n_levels")),
-            *(F.sum(name).alias(name) for name in ("variance", "n_units", "n_obs")),
+            *(F.sum(name).alias(name) for name in ("variance", "clustered_variance", "n_units", "n_obs")),
             (F.sum("ssr") <= _ROUNDING_NOISE * F.sum("squares")).alias("perfect"),
         )
     )
@@ -160,27 +163,23 @@ def _solve(entries: pa.Table) -> _Solution:
 
 
 def _scores(solutions: Mapping[str, _Solution], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's share of the residual sum of squares and of every effect's sandwich variance."""
+    """Each block's share of the residual sum of squares and of every effect's sandwich variances."""
     for block in _blocks(batches):
         solution = solutions[block.sample]
         local = [solution.positions[term] for term in block.terms]
         residuals = block.centred(block.y - block.predict(solution.coefficients[local]))
-        variances = {
-            effect: np.square(block.centred(block.predict(weights[local])) * residuals).sum()
-            for effect, weights in solution.influence.items()
-        }
-        effects = list(variances) or [None]
         shared = {
-            "n_levels": len(solution.positions) - len(variances),
+            "sample": block.sample,
+            "n_levels": len(solution.positions) - len(solution.estimates),
             "ssr": residuals @ residuals,
             "squares": block.y @ block.y,
             "n_units": len(block.sizes),
             "n_obs": len(block.y),
         }
-        columns = {
-            "sample": [block.sample] * len(effects),
-            "effect": pa.array(effects, pa.string()),
-            "estimate": pa.array(map(solution.estimates.get, effects), pa.float64()),
-            "variance": pa.array(map(variances.get, effects), pa.float64()),
-        }
-        yield pa.record_batch(columns | {name: [value] * len(effects) for name, value in shared.items()})
+        effects = []
+        for effect, estimate in solution.estimates.items():
+            scores = block.centred(block.predict(solution.influence[effect][local])) * residuals
+            unit_scores = np.bincount(block.unit, scores)
+            variances = {"variance": scores @ scores, "clustered_variance": unit_scores @ unit_scores}
+            effects.append(shared | {"effect": effect, "estimate": estimate} | variances)
+        yield pa.RecordBatch.from_pylist(effects or [shared], _SCORES)

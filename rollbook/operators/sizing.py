@@ -42,8 +42,15 @@ def spread(rows: DataFrame, *by: str, share: float = 1.0) -> DataFrame:
 
     Large inputs are returned as they are. ``share`` is the part of the files' rows that ``rows`` holds.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _BYTES_THAT_FILL_A_CORE:
-        return rows
-    tasks = worthwhile_tasks(rows, share)
+    tasks = worthwhile_tasks(rows, share) if _is_small(rows) else 1
     return rows.repartition(tasks, *by) if tasks > 1 else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Read a small input that lies in many files with few tasks. Large inputs are returned as they are."""
+    return rows.coalesce(worthwhile_tasks(rows)) if _is_small(rows) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return not rows.isStreaming and estimated_bytes(rows) < cores * _BYTES_THAT_FILL_A_CORE

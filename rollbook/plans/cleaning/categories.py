@@ -12,6 +12,7 @@ from rollbook.functions.text import CONTENT
 from rollbook.model.raw import BOOKKEEPING, data_columns
 from rollbook.operators.profile import fill_patterns, filled_counts, null_counts
 from rollbook.operators.rows import union_aligned
+from rollbook.operators.sizing import gather
 from rollbook.session import local_frame
 
 _ALWAYS_PRESENT = "id bigint, tabla string, source int, category string, file_id bigint"
@@ -65,4 +66,4 @@ def rows_of(rows: DataFrame, category: str) -> DataFrame:
 def stack_categories(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables under their names as ``category``. A filter on it removes the other tables from the plan."""
     tagged = (table.withColumn("category", F.lit(category)) for category, table in tables.items())
-    return union_aligned([local_frame(spark, [], _ALWAYS_PRESENT), *tagged])
+    return gather(union_aligned([local_frame(spark, [], _ALWAYS_PRESENT), *tagged]))

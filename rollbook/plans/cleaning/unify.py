@@ -13,8 +13,8 @@ from rollbook.functions.text import clean_text, has_content
 from rollbook.model.raw import UNIFIED_SUFFIX, data_columns
 from rollbook.operators.cleaning import cleaner_for
 from rollbook.operators.columns import computed_once, first_present, has_value, text_array, unpack
-from rollbook.operators.rows import collapse_copies, fingerprint
-from rollbook.operators.sizing import spread
+from rollbook.operators.rows import collapse_copies, fingerprint, union_aligned
+from rollbook.operators.sizing import gather, spread
 from rollbook.plans.cleaning.categories import Census, stack_categories, take_census
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
@@ -74,14 +74,15 @@ def read_unified(workspace: Workspace, tables: Sequence[str] | None = None) -> D
 
 def unification_counts(census: Mapping[str, Census], workspace: Workspace) -> DataFrame:
     """Account for every row that went in. Each stored row knows how many copies it stands for."""
-    stored = read_unified(workspace, [category + UNIFIED_SUFFIX for category in census])
+    tables = {category: workspace.unified.table(category + UNIFIED_SUFFIX) for category in census}
+    stored = [table.read().select(F.lit(name).alias("category"), "copies", "ano") for name, table in tables.items()]
     went_in = local_frame(
         workspace.spark,
         [(category, entry.row_count, None, None) for category, entry in census.items()],
         "category string, rows_in bigint, copies bigint, ano bigint",
     )
     totals = (
-        went_in.unionByName(stored, allowMissingColumns=True)
+        gather(union_aligned([went_in, *stored]))
         .groupBy("category")
         .agg(
             F.max("rows_in").alias("rows_in"),

@@ -89,6 +89,28 @@ def effects_by_kind(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) ->
     return two_way_effects(marked, policy).withColumnRenamed("sample", "tipo_evento").drop("n_levels", "estimate")
 
 
+def clustered_effects(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Per event kind, ``beta`` with errors clustered by institution.
+
+    An institution that is above its level in one half-year tends to be so in the next. HC1 errors
+    ignore that and can make an effect look more certain than it is.
+    """
+    design = {"level": period_label(), "effect": F.when(is_exposed(policy), "treated")}
+    fits = fit_fixed_effects(usable(panel.withColumnRenamed("tipo_evento", "sample"), policy).withColumns(design))
+    units, n_obs = F.col("n_units"), F.col("n_obs")
+    correction = ratio(units, units - 1) * ratio(n_obs - 1, n_obs - F.col("n_levels") - 1)
+    is_defined = (n_obs >= MIN_OBSERVATIONS) & ~F.col("perfect") & F.col("estimate").isNotNull()
+    estimates = fits.select(
+        F.col("sample").alias("tipo_evento"),
+        units.alias("n_institutions"),
+        n_obs,
+        F.when(is_defined, F.col("estimate")).alias("beta"),
+        F.when(is_defined, F.sqrt(F.col("clustered_variance") * correction)).alias("std_error"),
+    )
+    p_value = normal_p_value("beta", "std_error").alias("p_value")
+    return estimates.select("*", *normal_interval("beta", "std_error"), p_value)
+
+
 def effects_by_sample(
     panel: DataFrame, samples: Mapping[str, Sample], policy: Policy, level: Column | None = None
 ) -> DataFrame:
@@ -154,6 +176,11 @@ def did_panel_twfe(spark: SparkSession, data_dir: str, out: str | None = None) -
     return report_panel(panel_totals(read_warehouse(spark, data_dir)), Workspace(spark, out))
 
 
+def twfe_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the panel estimate with intervals that allow each institution's errors to persist over time."""
+    return clustered_effects(panel_totals(read_warehouse(spark, data_dir)))
+
+
 def twfe_sample_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the panel estimate for larger institutions only and for universities only."""
     policy, panel = PUBLIC_SECTOR_POLICY, _enrolment_panel(spark, data_dir, "caracter_ies")

@@ -1 +1 @@
-"""Quality checks and column profiles of the raw tables."""
+"""Quality checks and column profiles."""

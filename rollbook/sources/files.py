@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -46,12 +47,19 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     @contextmanager
-    def new_folder(self, path: str) -> Iterator[None]:
-        """Guard the filling of a folder that does not exist yet: if that fails, the half-made folder goes."""
+    def new_folder(self, path: str, keep: bool = True) -> Iterator[Callable[[], object]]:
+        """Guard the filling of a folder that does not exist yet. It goes again if that fails, or without ``keep``.
+
+        The function that is handed out discards it later on. There is no other way to remove anything,
+        so nothing can be removed that this process did not create.
+        """
         if self.exists(path):
             raise FileExistsError(path)
+        discard = partial(self._system.delete, self._path(path), True)
         try:
-            yield
+            yield discard
         except Exception:
-            self._system.delete(self._path(path), True)
+            discard()
             raise
+        if not keep:
+            discard()

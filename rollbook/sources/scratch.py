@@ -5,12 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_stage_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +36,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards all that ``materialize`` stores in this block. Results must be used within it."""
+    folder = scratch_folder(spark, "stages")
+    with Files(spark, folder).new_folder(folder, keep=False):
+        _stage_folders.append(folder)
+        try:
+            yield
+        finally:
+            _stage_folders.remove(folder)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet in the shared folder.
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, later plans know the true size of the
     result and read only the columns and partitions they need.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
+    parent = _stage_folders[-1] if _stage_folders else shared_folder(rows.sparkSession)
+    folder = f"{parent}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

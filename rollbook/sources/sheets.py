@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import column_names
-from rollbook.operators.columns import has_value
+from rollbook.operators.columns import computed_once, has_value
 from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import best_record
 
@@ -56,7 +56,7 @@ def find_layouts(sheet_rows: DataFrame) -> DataFrame:
     top_rows = sheet_rows.where(F.col("row_idx") < TOP_ROWS).withColumnRenamed("row_idx", "header_row")
     place = ["file_id", "sheet_idx", "header_row"]
     headers = find_headers(sheet_rows).where("data_rows > 0").join(top_rows.hint("merge"), place, "left")
-    return headers.select(*place, "data_rows", F.coalesce(column_names(F.col("cells")), F.array()).alias("names"))
+    return headers.select(*place, "data_rows", computed_once(names=F.coalesce(column_names(F.col("cells")), F.array())))
 
 
 def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:

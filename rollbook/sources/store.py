@@ -76,6 +76,7 @@ class Table:
         self.path = path
         self.file_format = file_format
         self._files = Files(spark, path)
+        self._own_writes: dict[int, Callable[[], object]] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -109,6 +110,13 @@ class Table:
         contents = self._contents()
         return [self._folder(no) for no in self._numbers() if not contents or no not in contents.folders]
 
+    def discard_own_replaced(self, spare: int) -> None:
+        """Remove what this very object wrote and replaced since, but spare the latest for readers still at work."""
+        contents = self._contents()
+        replaced = [number for number in self._own_writes if contents and number not in contents.folders]
+        for number in replaced[::-1][spare:]:
+            self._own_writes.pop(number)()
+
     def _saver(self, rows: DataFrame) -> Callable[[str, list[str]], None]:
         options = FORMAT_OPTIONS[self.file_format]
         return lambda folder, columns: rows.write.save(folder, self.file_format, partitionBy=columns, **options)
@@ -138,9 +146,10 @@ class Table:
                 last_batch,
             )
         folder = self._folder(number)
-        with self._files.new_folder(folder):
+        with self._files.new_folder(folder) as discard:
             fill(folder, after.partition_by)
             self._files.publish_text(f"{folder}/{_CONTENTS}", json.dumps(asdict(after), indent=1))
+        self._own_writes[number] = discard
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_WRITE_NO}={number}"
@@ -201,7 +210,7 @@ class Layer:
             schema = StructType([rows.schema[column] for column in columns[name]])
             self.table(name)._write(schema, fill, replaces, (), None)
 
-        with files.new_folder(staging):
+        with files.new_folder(staging, keep=False):
             numbered = rows.withColumn(by, F.array_position(text_list(names), F.col(by)))
             numbered.write.save(staging, self.file_format, partitionBy=by, **FORMAT_OPTIONS[self.file_format])
             if files.glob(f"{staging}/{by}=[^1-9]*"):

@@ -20,6 +20,9 @@ from rollbook.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# Earlier states of a summary table that a running stream leaves in place.
+SPARE_SUMMARIES = 10
+
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream with a declared schema."""
@@ -60,5 +63,6 @@ def fold_into(
     def fold(batch: DataFrame, batch_id: int) -> None:
         summary = summarize(batch)
         table.replace(combine(summary.unionByName(table.read()) if table.exists() else summary), batch=batch_id)
+        table.discard_own_replaced(spare=SPARE_SUMMARIES)
 
     return fold

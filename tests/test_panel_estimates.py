@@ -67,6 +67,20 @@ def test_each_kind_is_estimated_from_its_own_facts(spark, data):
     assert_same_rows(records(panel.did_panel_twfe(spark, data)), expected, tolerance=1e-9)
 
 
+def test_errors_clustered_by_institution(spark, data, observations):
+    rows = usable(observations)
+    model = fit(np.log1p(rows.total), exposed(rows), *indicators(rows.codigo_ies), *indicators(rows.periodo))
+    weights = np.linalg.pinv(model.design, rcond=1e-10)[0]
+    scores = np.array(indicators(rows.codigo_ies)) @ (weights * model.residuals)
+    units, n, beta = len(scores), len(rows), model.coefficients[0]
+    error = math.sqrt(scores @ scores * units / (units - 1) * (n - 1) / (n - rows.periodo.nunique() - 1))
+    expected = {"tipo_evento": "matriculados", "n_institutions": units, "n_obs": n, "beta": beta} | inference(
+        beta, error
+    )
+    estimates = panel.twfe_clustered_errors(spark, data).where("tipo_evento = 'matriculados'")
+    assert_same_rows(records(estimates), [expected], tolerance=1e-9)
+
+
 def test_samples_by_size_and_type_in_many_tasks(spark, data, observations, as_if_huge):
     largest = observations.groupby("codigo_ies").total.transform("max")
     samples = {f"min_{size}": largest >= size for size in (0, 500, 1000)}

@@ -3,12 +3,13 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.session import local_frame
-from rollbook.sources.scratch import scratch_folder, shared_folder
+from rollbook.sources.scratch import materialize, scratch_folder, shared_folder, temporary_stages
 from rollbook.sources.store import Layer, Table
 from tests.support import records, tuples
 
@@ -55,6 +56,15 @@ def test_a_repeated_batch_counts_once(spark, table):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_a_writer_discards_only_what_it_wrote_itself(spark, table):
+    Table(spark, table.path).replace(spark.range(1))
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    table.discard_own_replaced(spare=1)
+    assert sorted(folder.name for folder in Path(table.path).iterdir()) == ["write-no=1", "write-no=3", "write-no=4"]
+    assert table.read().count() == 4
+
+
 def test_part_of_a_table_is_replaced_without_rewriting_the_rest(spark, table):
     table.replace(local_frame(spark, [(1, "a"), (2, "b"), (3, None)], "id int, kind string"), partition_by=["kind"])
     table.replace_where("kind = 'b'", local_frame(spark, [(4, "b")], "id int, kind string"))
@@ -94,6 +104,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_stages_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_stages(spark):
+        passing = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        assert passing.exists()
+    assert not passing.exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -123,7 +123,8 @@ def _pseudo_inverses(designs: np.ndarray) -> np.ndarray:
     inverses = np.empty_like(transposed)
     inverses[regular] = np.linalg.solve(gram[regular], transposed[regular])
     inverses[~regular] = np.linalg.pinv(designs[~regular], rcond=1e-10)
-    return inverses
+    # A term whose column is all zero gets exactly zero, not rounding noise.
+    return inverses * transposed.any(axis=2, keepdims=True)
 
 
 def _summaries(outcomes: np.ndarray, drawn: np.ndarray, weights: np.ndarray) -> np.ndarray:

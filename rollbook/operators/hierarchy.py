@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.operators.joins import SideTable
-from rollbook.operators.rows import union_aligned
 from rollbook.sources.scratch import materialize
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """For links of a unique ``node`` to its ``parent``, each node's ``root`` and its ``depth`` below that.
+    """For links of a unique integer ``node`` to its ``parent``, each node's ``root`` and its ``depth`` below that.
 
     A node is a root if its parent is null, unknown or itself. In a loop, the lowest node is the root.
     A first climb finds the roots and the loops. The loops are then cut at their lowest node, and
@@ -19,9 +18,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     known_nodes = SideTable.measure(links.selectExpr("node AS parent", "true AS known"))
     checked = known_nodes.join_to(links, ["parent"], spread_by="node")
     climbed = _climb(materialize(checked.selectExpr("node", "if(known AND parent != node, parent, NULL) AS parent")))
-    settled, on_loops = climbed.where("NOT looped"), climbed.where("looped")
-    if not on_loops.isEmpty():
-        settled = settled.unionByName(_climb(on_loops.selectExpr("node", "if(lowest != node, parent, NULL) AS parent")))
+    cut_loops = climbed.where("looped").selectExpr("node", "if(lowest != node, parent, NULL) AS parent")
+    settled = climbed.where("NOT looped").unionByName(_climb(cut_loops))
     return settled.selectExpr("node", "top AS root", "int(depth) AS depth")
 
 
@@ -29,33 +27,31 @@ def _climb(links: DataFrame) -> DataFrame:
     """Pointer doubling: in each pass a node jumps to the top of its top, so a chain of n takes log n passes.
 
     ``lowest`` is the lowest node passed on the way. If both halves of a jump passed the same one, the
-    path has gone round a loop, and that node is the loop's lowest. Such a path stops, and so does every
-    path that jumps to a stopped one. Stopped paths are not written again.
+    path has gone round a loop, and that node is the loop's lowest. A path is ``done`` once it has
+    reached a root or gone round a loop; further jumps don't change which of the two it was.
     """
+    node_count = links.count()
     paths = links.selectExpr(
         "node",
         "parent",
         "coalesce(parent, node) AS top",
         "if(parent IS NULL, 0L, 1L) AS depth",
         "parent AS lowest",
-        "parent IS NULL AS stopped",
+        "parent IS NULL AS done",
         "false AS looped",
     )
-    finished = []
-    while not (climbing := paths.where("NOT stopped")).isEmpty():
-        above = union_aligned([*finished, paths]).selectExpr(
-            "node AS top", "struct(top, depth, lowest, stopped, looped) AS above"
-        )
-        finished.append(paths.where("stopped"))
+    while not paths.where("NOT done").isEmpty():
+        above = paths.selectExpr("node AS top", *(f"{column} AS next_{column}" for column in paths.columns[2:]))
+        jumps = SideTable.of_numbers(above, node_count).join_to(paths, ["top"], spread_by="node", how="inner")
         paths = materialize(
-            SideTable.measure(above).join_to(climbing, ["top"], spread_by="node", how="inner").selectExpr(
+            jumps.selectExpr(
                 "node",
                 "parent",
-                "above.top AS top",
-                "depth + above.depth AS depth",
-                "least(lowest, above.lowest) AS lowest",
-                "above.stopped OR lowest <=> above.lowest AS stopped",
-                "above.looped OR lowest <=> above.lowest AS looped",
+                "next_top AS top",
+                "depth + next_depth AS depth",
+                "least(lowest, next_lowest) AS lowest",
+                "next_done OR lowest = next_lowest AS done",
+                "next_looped OR (lowest = next_lowest) IS TRUE AS looped",
             )
         )
-    return union_aligned([*finished, paths])
+    return paths

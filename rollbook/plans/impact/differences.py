@@ -85,12 +85,15 @@ def parallel_trends(gaps: DataFrame) -> DataFrame:
 
 
 def report_differences(totals: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Write each kind's estimate, four means and fit as JSON; return them without the means."""
     estimates = materialize(sector_differences(totals, KIND, policy))
-    workspace.write_json("did", estimates.withColumn("break_period", F.lit(str(policy.start))), per=KIND)
+    verdict = {"significant": is_significant("p_value"), "break_period": F.lit(str(policy.start))}
+    workspace.write_json("did", estimates.withColumns(verdict), per=KIND)
     return estimates.drop(*CELLS)
 
 
 def report_event_study(series: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Write each kind's ``gaps_against_base`` as CSV, and return them."""
     gaps = materialize(gaps_against_base(series, policy))
     workspace.write_csv("event_study", gaps, per=KIND, order=["t"])
     return gaps

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.inference import effect_percent, normal_interval, normal_p_value
+from rollbook.functions.inference import effect_percent, is_significant, normal_interval, normal_p_value
 from rollbook.functions.numbers import ratio
 from rollbook.functions.periods import PERIOD, period_label
 from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
@@ -40,6 +40,7 @@ class Sample(NamedTuple):
 
 
 def is_exposed(policy: Policy) -> Column:
+    """True for observations of the treated sector from the policy's start on."""
     return policy.is_treated() & policy.start.reached()
 
 
@@ -162,8 +163,10 @@ def leads_and_lags(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -> D
 
 
 def report_panel(panel: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Write each kind's estimate as JSON, and return the estimates."""
     estimates = materialize(effects_by_kind(panel, policy))
-    workspace.write_json("did_panel", estimates, per=KIND, digits=6)
+    with_verdict = estimates.withColumn("significant", is_significant("p_value"))
+    workspace.write_json("did_panel", with_verdict, per=KIND, digits=6)
     return estimates
 
 

@@ -48,6 +48,7 @@ def difference_intervals(
 
 
 def report_break_intervals(series: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Write each kind's ``break_intervals`` as JSON, and return them."""
     intervals = materialize(break_intervals(series, policy))
     workspace.write_json("bootstrap_its", intervals, per=KIND)
     return intervals
@@ -56,6 +57,7 @@ def report_break_intervals(series: DataFrame, workspace: Workspace, policy: Poli
 def report_difference_intervals(
     series: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY
 ) -> DataFrame:
+    """Write each kind's ``difference_intervals`` as JSON, and return them."""
     intervals = materialize(difference_intervals(series, KIND, policy))
     workspace.write_json("bootstrap_did", intervals, per=KIND)
     return intervals

@@ -49,6 +49,7 @@ def before_and_after(series: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY, s
 
 
 def report_trends(series: DataFrame, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
+    """Write each kind's changes and its means before and after as CSV; return the changes."""
     changes = period_changes(series)
     side_by_side(
         workspace.spark,

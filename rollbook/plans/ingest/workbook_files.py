@@ -27,7 +27,7 @@ def file_quality(rows: DataFrame) -> DataFrame:
     In ``fields``, a blank cell has its key and a null value, so a column of blanks still counts.
     """
     filled = F.map_filter("fields", lambda _, value: value.isNotNull())
-    copies = rows.where(F.size(filled) > 0).groupBy("file_id", fingerprint(filled)).count()
+    copies = rows.where(has_value(F.map_values("fields"))).groupBy("file_id", fingerprint(filled)).count()
     row_counts = copies.groupBy("file_id").agg(
         F.sum("count").alias("rows_output"), F.sum(F.col("count") - 1).alias("duplicate_rows")
     )

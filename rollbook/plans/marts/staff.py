@@ -18,11 +18,13 @@ from rollbook.sources.inputs import read_raw
 
 
 def teachers_by_sector(star: Star) -> DataFrame:
+    """Teachers per period and the sector that the dimension gives their institution."""
     totals = star_totals(_teachers(star), ["total_docentes"], institucion_id=sectors(star), tiempo_id=periods(star))
     return totals.select("sector", *PERIOD, period_label().alias("periodo"), "total_docentes")
 
 
 def teachers_by_level(star: Star) -> DataFrame:
+    """Teachers per period, degree, working time and contract. Codes that share a label count together."""
     return star_totals(
         _teachers(star),
         ["total_docentes"],
@@ -58,12 +60,13 @@ def _teachers(star: Star) -> DataFrame:
 
 def staff_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of teachers per sector and half-year, from the raw tables."""
-    return teachers_by_sector(derive_star(read_raw(spark, data_dir), TEACHER_FACTS))
+    return teachers_by_sector(derive_star(read_raw(spark, data_dir), TEACHER_FACTS)).orderBy("sector", *PERIOD)
 
 
 def staff_by_level_dedication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of teachers per half-year, highest degree, working time and contract type."""
-    return teachers_by_level(derive_star(read_raw(spark, data_dir), TEACHER_FACTS))
+    totals = teachers_by_level(derive_star(read_raw(spark, data_dir), TEACHER_FACTS))
+    return totals.orderBy("ano_semestre", F.desc("total_docentes"))
 
 
 def students_per_staff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,12 @@ def head_counts(star: Star, *kinds: str) -> DataFrame:
 
 
 def kind_totals(facts: DataFrame) -> DataFrame:
+    """The number of facts and their total per event kind."""
     return facts.groupBy("tipo_evento").agg(F.count("*").alias("fact_rows"), F.sum("cantidad").alias("total"))
 
 
 def sector_totals(star: Star, *kinds: str) -> DataFrame:
+    """Totals per event kind, sector and period."""
     facts = head_counts(star, *kinds)
     return star_totals(facts, ["total"], ["tipo_evento"], institucion_id=sectors(star), tiempo_id=periods(star))
 
@@ -63,11 +65,13 @@ def panel_totals(star: Star, *kinds: str, institution_columns: tuple[str, ...] =
 
 
 def institution_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
+    """Totals per institution and period, with the institution's sector."""
     institutions = sectors(star, "codigo_ies")
     return star_totals(head_counts(star, kind), ["total"], institucion_id=institutions, tiempo_id=periods(star))
 
 
 def programme_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
+    """Totals per programme and period."""
     programmes = attributes(star, PROGRAMMES, "codigo_snies_programa")
     return star_totals(head_counts(star, kind), ["total"], programa_id=programmes, tiempo_id=periods(star))
 
@@ -83,7 +87,46 @@ def department_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
     )
 
 
+def field_totals(star: Star, kind: str) -> DataFrame:
+    """Totals per year, field of study and the department where the programme is offered."""
+    return star_totals(
+        head_counts(star, kind),
+        ["total"],
+        geografia_programa_id=attributes(star, PLACES, "nombre_departamento"),
+        programa_id=attributes(star, PROGRAMMES, "area_conocimiento"),
+        tiempo_id=attributes(star, PERIODS, "ano"),
+    )
+
+
+def teaching_mode_totals(star: Star, kind: str = ENROLLED) -> DataFrame:
+    """Totals per teaching mode, year and sex."""
+    return star_totals(
+        head_counts(star, kind),
+        ["total"],
+        programa_id=attributes(star, PROGRAMMES, "metodologia"),
+        tiempo_id=attributes(star, PERIODS, "ano"),
+        sexo_id=attributes(star, SEXES, "sexo"),
+    )
+
+
+def count_quantiles(star: Star) -> DataFrame:
+    """Per event kind and period, the exact range of the facts' counts and sketched ``COUNT_QUANTILES``."""
+    sketch = F.percentile_approx("total", list(COUNT_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        head_counts(star)
+        .join(periods(star).withColumnRenamed("id", "tiempo_id"), "tiempo_id")
+        .groupBy("tipo_evento", *PERIOD)
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.min("total").alias("min_value"),
+            F.max("total").alias("max_value"),
+            *(sketch[position].alias(name) for position, name in enumerate(COUNT_QUANTILES)),
+        )
+    )
+
+
 def largest_institutions(star: Star, kind: str = ENROLLED, count: int = 5) -> DataFrame:
+    """The names with the highest totals. Institutions that share a name count as one."""
     names = attributes(star, INSTITUTIONS, "nombre_ies")
     totals = star_totals(head_counts(star, kind), ["total"], institucion_id=names)
     return top_rows(totals, [F.desc("total"), "nombre_ies"], count)
@@ -103,22 +146,21 @@ def highest_admission_rates(star: Star, count: int = 20) -> DataFrame:
     """Programme half-years by admitted per applicant. The rate is rounded in decimal, so halves are exact."""
     kinds = ("inscritos", "admitidos")
     facts = head_counts(star, *kinds).withColumns({it: F.expr(f"if(tipo_evento = '{it}', total, 0)") for it in kinds})
+    programmes = star[PROGRAMMES.name].withColumn("programme", F.col("id"))
     totals = star_totals(
         facts,
         kinds,
-        programa_id=attributes(star, PROGRAMMES, "codigo_snies_programa", "nombre_programa"),
+        programa_id=programmes.select("id", "programme", "codigo_snies_programa"),
         tiempo_id=attributes(star, PERIODS, *PERIOD, "ano_semestre"),
     )
     rate = F.expr("round(CAST(100 * admitidos AS decimal(19,0)) / CAST(inscritos AS decimal(19,0)), 2)")
-    rates = totals.where("inscritos > 0").withColumn("rate", rate)
-    return top_rows(rates, [F.desc("rate"), "codigo_snies_programa", *PERIOD], count).selectExpr(
-        "ranking",
-        "codigo_snies_programa",
-        "nombre_programa",
-        "ano_semestre",
-        *kinds,
-        "double(rate) AS tasa_admision_pct",
-    )
+    rates = totals.where("inscritos > 0").withColumn("tasa_admision_pct", rate.cast("double"))
+    top = top_rows(rates, [F.desc("tasa_admision_pct"), "codigo_snies_programa", *PERIOD], count)
+    # Names can be very long, so they are fetched for the top rows only.
+    named = top.join(programmes.select("programme", "nombre_programa"), "programme")
+    return named.select(
+        "ranking", "codigo_snies_programa", "nombre_programa", "ano_semestre", *kinds, "tasa_admision_pct"
+    ).orderBy("ranking")
 
 
 def event_kind_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +175,7 @@ def top_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrolment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the head count per event kind, sector and half-year, with a running period index."""
-    return sector_series(read_warehouse(spark, data_dir))
+    return sector_series(read_warehouse(spark, data_dir)).orderBy("tipo_evento", "sector", "t")
 
 
 def institution_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +187,14 @@ def institution_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrolment_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give enrolled students per department, sector and half-year."""
-    return department_totals(read_warehouse(spark, data_dir)).select(
-        "codigo_departamento", "nombre_departamento", "sector", *PERIOD, period_label().alias("periodo"), "total"
-    )
+    keys = ["codigo_departamento", "nombre_departamento", "sector", *PERIOD]
+    totals = department_totals(read_warehouse(spark, data_dir))
+    return totals.select(*keys, period_label().alias("periodo"), "total").orderBy(*keys)
 
 
 def student_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the five student counts side by side per sector and half-year, with admission and enrolment rates."""
-    return funnel(sector_totals(read_warehouse(spark, data_dir)))
+    return funnel(sector_totals(read_warehouse(spark, data_dir))).orderBy("sector", *PERIOD)
 
 
 def top_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,40 +204,15 @@ def top_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graduates_by_department_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give graduates per year, field of study and the department where the programme is offered."""
-    star = read_warehouse(spark, data_dir)
-    return star_totals(
-        head_counts(star, "graduados"),
-        ["total"],
-        geografia_programa_id=attributes(star, PLACES, "nombre_departamento"),
-        programa_id=attributes(star, PROGRAMMES, "area_conocimiento"),
-        tiempo_id=attributes(star, PERIODS, "ano"),
-    ).withColumnRenamed("total", "graduados")
+    totals = field_totals(read_warehouse(spark, data_dir), "graduados").withColumnRenamed("total", "graduados")
+    return totals.orderBy(F.desc("ano"), F.desc("graduados"))
 
 
 def gender_gap_by_methodology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give enrolled students per teaching mode, year and sex."""
-    star = read_warehouse(spark, data_dir)
-    return star_totals(
-        head_counts(star, ENROLLED),
-        ["total"],
-        programa_id=attributes(star, PROGRAMMES, "metodologia"),
-        tiempo_id=attributes(star, PERIODS, "ano"),
-        sexo_id=attributes(star, SEXES, "sexo"),
-    )
+    return teaching_mode_totals(read_warehouse(spark, data_dir)).orderBy("metodologia", "ano", "sexo")
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the central 95% range of head counts per event kind and half-year."""
-    star = read_warehouse(spark, data_dir)
-    sketch = F.percentile_approx("total", list(COUNT_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        head_counts(star)
-        .join(periods(star).withColumnRenamed("id", "tiempo_id"), "tiempo_id")
-        .groupBy("tipo_evento", *PERIOD)
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min("total").alias("min_value"),
-            F.max("total").alias("max_value"),
-            *(sketch[position].alias(name) for position, name in enumerate(COUNT_QUANTILES)),
-        )
-    )
+    return count_quantiles(read_warehouse(spark, data_dir))

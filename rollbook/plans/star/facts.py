@@ -65,6 +65,7 @@ def typed_rows(unified: DataFrame, fact: Fact, read_half: Callable[[Column], Col
 
 
 def built_lookups(built: Mapping[Dimension, Built]) -> Lookups:
+    """Lookups in freshly built dimensions, whose keys are unique and whose sizes are known."""
     return {it: SideTable.of_numbers(_usable_keys(members, it), size) for it, (members, size) in built.items()}
 
 
@@ -107,6 +108,7 @@ def accepted_facts(resolved: DataFrame, fact: Fact) -> DataFrame:
 
 
 def rejected_rows(resolved: DataFrame) -> DataFrame:
+    """The refused rows with their reasons and the texts that were read."""
     return resolved.where("NOT accepted").select("source_id", "category", "reasons", "delivered.*")
 
 

@@ -126,10 +126,14 @@ def test_upsert_keeps_ids_and_stamps_only_what_changes(spark, restated, workspac
     ]
 
 
-def test_only_new_periods_are_appended_and_orphans_stay_orphans(spark, restated, workspace):
+def test_only_new_periods_are_appended_even_after_a_stop(spark, restated, workspace, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incremental, "_as_stored_facts", lambda *_: 1 / 0)
+        incremental.fact_append_new_periods(spark, restated, workspace.root)
     first, second = (tuples(incremental.fact_append_new_periods(spark, restated, workspace.root)) for _ in range(2))
     assert [row[2:] for row in first] == [(1, "keep", 3, 3, 12), (2, "append", 0, 2, 19), (1, "keep", 0, 1, 6)]
     assert [row[2:] for row in second] == [(1, "keep", 3, 3, 12), (2, "keep", 2, 2, 19), (1, "keep", 0, 1, 6)]
+    # A stored orphan refers to period 2, so the new period must not get that id.
     added = workspace.star.table(STUDENT_FACTS.name).read().where("id > 5")
     assert tuples(added.select("id", "institucion_id", "tiempo_id", "cantidad")) == [(6, 1, 3, 20), (7, 6, 3, -1)]
 

@@ -6,19 +6,19 @@ import argparse
 import importlib
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import Period
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
+from rollbook.outputs.scratch import temporary_stages
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.runs.analysis import run_analysis
 from rollbook.plans.runs.load import Deliveries, run_load
 from rollbook.plans.runs.staged import build_warehouse
 from rollbook.session import build_session
 from rollbook.sources.inputs import read_raw, read_warehouse
-from rollbook.sources.scratch import temporary_stages
-from rollbook.sources.workspace import Workspace
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -41,15 +41,27 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    module, _, name = options.job.rpartition(".")
-    job = getattr(importlib.import_module(f"rollbook.{module}"), name)
-    stores = "out" in inspect.signature(job).parameters
-    return job(spark, options.data, options.out) if stores else job(spark, options.data)
+    stores = "out" in inspect.signature(options.job).parameters
+    return options.job(spark, options.data, options.out) if stores else options.job(spark, options.data)
+
+
+def _job(path: str) -> Callable[..., DataFrame]:
+    module, _, name = f"rollbook.{path}".rpartition(".")
+    try:
+        return getattr(importlib.import_module(module), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job {path}") from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="rollbook")
     root.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
+    root.add_argument("--set", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting")
     root.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
     commands = root.add_subparsers(required=True)
     data = {"metavar": "FOLDER", "help": "folder of the input Parquet tables"}
@@ -79,7 +91,7 @@ def parser() -> argparse.ArgumentParser:
     analyse.set_defaults(command=_analyse)
 
     run = commands.add_parser("run", help="run any single job")
-    run.add_argument("job", help="such as plans.marts.students.top_institutions")
+    run.add_argument("job", type=_job, help="such as plans.marts.students.top_institutions")
     run.add_argument("--data", required=True, **data)
     run.add_argument("--out", **out)
     run.set_defaults(command=_run)
@@ -90,6 +102,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.set))
     with temporary_stages(spark):
         options.command(spark, options).show(options.show, truncate=60)

@@ -26,8 +26,6 @@ FORBIDDEN_ACCENTS = "áéíóúàèìòùñ"
 # Words that spreadsheet exports write in place of a missing value.
 MISSING_WORDS = ("nan", "none")
 
-CONTENT = r"(?U)\S"
-
 _ASCII_WORDS = r"^[!-~]++(?: [!-~]++)*+\z"
 
 
@@ -37,8 +35,11 @@ def strip(text: Column) -> Column:
 
 
 def has_content(text: Column) -> Column:
-    """True if the text holds anything but white space; null for null."""
-    return text.rlike(CONTENT)
+    """True if the text holds anything but white space; null for null.
+
+    Most texts start with a visible ASCII character, which a comparison tells far faster than a pattern.
+    """
+    return text.between("!", "~") | text.rlike(r"(?U)\S")
 
 
 def strip_to_null(text: Column) -> Column:

@@ -40,7 +40,7 @@ class Feed:
     """Raw tables that describe a dimension's members, with the raw column of each attribute."""
 
     sources: tuple[Source, ...]
-    columns: tuple[str, ...]
+    columns: Mapping[str, str]
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,6 +58,14 @@ class Dimension:
     def columns(self) -> list[str]:
         return [attribute.name for attribute in self.attributes]
 
+    @property
+    def codes(self) -> list[Code]:
+        return [attribute for attribute in self.attributes if isinstance(attribute, Code)]
+
+    @property
+    def labels(self) -> list[Label]:
+        return [attribute for attribute in self.attributes if isinstance(attribute, Label)]
+
     @property
     def required(self) -> list[str]:
         """Attributes without which a raw record is ignored."""
@@ -66,17 +74,17 @@ class Dimension:
     @property
     def nullable(self) -> list[str]:
         """Attributes that may be null in the stored table."""
-        filled = {label.name for label in self.attributes if isinstance(label, Label) and label.default}
+        filled = {label.name for label in self.labels if label.default}
         return [column for column in self.columns if column not in self.required and column not in filled]
 
     @property
     def feeds(self) -> tuple[Feed, ...]:
-        return Feed(self.sources, tuple(attribute.raw for attribute in self.attributes)), *self.other_feeds
+        return Feed(self.sources, {attribute.name: attribute.raw for attribute in self.attributes}), *self.other_feeds
 
     @property
     def raw_columns(self) -> list[str]:
         """Every raw column that the dimension may read."""
-        return [name for feed in self.feeds for column in feed.columns for name in with_alias(column)]
+        return [name for feed in self.feeds for column in feed.columns.values() for name in with_alias(column)]
 
 
 @dataclass(frozen=True)
@@ -164,12 +172,12 @@ PLACES = Dimension(
     other_feeds=(
         Feed(
             (Source.STUDENTS,),
-            (
-                "codigo_del_departamento_programa",
-                "departamento_de_oferta_del_programa",
-                "codigo_del_municipio_programa",
-                "municipio_de_oferta_del_programa",
-            ),
+            {
+                "codigo_departamento": "codigo_del_departamento_programa",
+                "nombre_departamento": "departamento_de_oferta_del_programa",
+                "codigo_municipio": "codigo_del_municipio_programa",
+                "nombre_municipio": "municipio_de_oferta_del_programa",
+            },
         ),
     ),
 )
@@ -241,7 +249,7 @@ DIMENSIONS = (INSTITUTIONS, PLACES, PROGRAMMES, PERIODS, SEXES, DEGREES, DEDICAT
 
 
 def _by_business_key(column: str, dimension: Dimension, fault: str) -> Reference:
-    codes = tuple(code for code in dimension.attributes if isinstance(code, Code) and code.name in dimension.key)
+    codes = tuple(code for code in dimension.codes if code.name in dimension.key)
     return Reference(column, dimension, codes, fault)
 
 
@@ -311,4 +319,4 @@ def base_columns(category: str) -> list[str]:
         return list(PERIODS.key)
     fact = next(fact for fact in FACTS if fact.source == CATEGORY_SOURCES[category])
     feeds = [feed for dimension in fact.dimensions for feed in dimension.feeds if fact.source in feed.sources]
-    return [*(column for feed in feeds for column in feed.columns), *fact.parts, MEASURES[category][0]]
+    return [*(column for feed in feeds for column in feed.columns.values()), *fact.parts, MEASURES[category][0]]

@@ -41,7 +41,7 @@ def history_features(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         "regr_slope(total, time) AS line_slope",
         "coalesce(regr_slope(level, time), 0) AS trend",
         "avg(time) AS mean_time",
-        *(f"sum(level * pow({it}, age)) / sum(pow({it}, age)) AS {name}" for name, it in MEMORIES.items()),
+        *(f"sum(level * pow({decay}, age)) / sum(pow({decay}, age)) AS {name}" for name, decay in MEMORIES.items()),
     ]
     return history.selectExpr("*", "log1p(total) AS level", age).groupBy(*keys).agg(*map(F.expr, summary))
 

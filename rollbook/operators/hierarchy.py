@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.operators.joins import SideTable
-from rollbook.sources.scratch import materialize
+from rollbook.outputs.scratch import materialize
 
 
 def find_roots(links: DataFrame) -> DataFrame:

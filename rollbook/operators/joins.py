@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import ROW_OVERHEAD_BYTES, estimated_bytes, memory_bytes, planner_broadcasts
-from rollbook.sources.scratch import materialize
+from rollbook.outputs.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.rollbook.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20

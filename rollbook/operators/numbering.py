@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.outputs.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's position within its partition in the lowest 33 bits.
 _POSITION_MASK = 2**33 - 1

@@ -16,15 +16,12 @@ from rollbook.operators.rows import fingerprint, top_per_group
 SKETCH_BITS = 14
 
 
-def fill_patterns(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), is_filled: str = "isnotnull({})"
-) -> DataFrame:
-    """Per group, the ``count`` of rows for each ``pattern`` of filled columns, an array of booleans.
+def fill_patterns(rows: DataFrame, pattern: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``count`` of rows for each ``pattern``: an array that tells which columns are filled.
 
     Rows from the same kind of file share a pattern, so this is far smaller than the table.
     """
-    pattern = array_of(columns, is_filled).cast("array<boolean>")
-    return rows.select(*by, pattern.alias("pattern")).groupBy(*by, "pattern").count()
+    return rows.select(*by, pattern.cast("array<boolean>").alias("pattern")).groupBy(*by, "pattern").count()
 
 
 def filled_counts(patterns: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +39,7 @@ def filled_counts(patterns: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``filled_counts`` of all columns in one pass."""
-    return filled_counts(fill_patterns(rows, columns, by), columns, by)
+    return filled_counts(fill_patterns(rows, array_of(columns, "isnotnull({})"), by), columns, by)
 
 
 def duplicate_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

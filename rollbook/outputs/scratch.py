@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.files import Files
+from rollbook.outputs.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -5,9 +5,9 @@ doubles rows. Here every write is an ordinary Spark write into a numbered folder
 
     star/fact_estudiantes/write-no=1/...parquet
     star/fact_estudiantes/write-no=2/...parquet
-    star/fact_estudiantes/write-no=2/_table.json
+    star/fact_estudiantes/write-no=2/_TABLE
 
-``_table.json`` is written last. It holds the schema and lists the folders that now make up the
+``_TABLE`` is written last. It holds the schema and lists the folders that now make up the
 table, so a write counts wholly or not at all. Replaced folders stay where they are;
 ``Table.unused_folders`` lists them for whoever owns retention. A table has one writer at a time.
 """
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.literals import text_list
+from rollbook.outputs.files import Files
 from rollbook.session import for_each
-from rollbook.sources.files import Files
 
 # Settings under which nulls, empty text, padding, quotes, line breaks and microseconds survive a round trip.
 _MICROSECONDS = {
@@ -51,7 +51,7 @@ FORMAT_OPTIONS = {
 _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 
 _WRITE_NO = "write-no"
-_CONTENTS = "_table.json"
+_CONTENTS = "_TABLE"
 _ALL_ROWS, _NO_ROWS = "true", "false"
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from rollbook.functions.numbers import finite_or_null
 from rollbook.functions.periods import utc_now
-from rollbook.sources.scratch import scratch_folder
-from rollbook.sources.store import Layer
+from rollbook.outputs.scratch import scratch_folder
+from rollbook.outputs.store import Layer
 
 REPORT_DIGITS = 4
 LINEAGE_SCHEMA = "source string, destination string, rows_input bigint, rows_output bigint, column_count int"

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import CONTENT
+from rollbook.functions.text import has_content
 from rollbook.model.raw import BOOKKEEPING, data_columns
-from rollbook.operators.profile import fill_patterns, filled_counts, null_counts
+from rollbook.operators.columns import text_array
+from rollbook.operators.profile import fill_patterns, filled_counts, null_counts, value_counts
 from rollbook.operators.rows import union_aligned
 from rollbook.operators.sizing import gather
 from rollbook.session import local_frame
@@ -30,23 +31,18 @@ class Census:
         return [name for name in rows.columns if name in self.filled or (name in BOOKKEEPING and name != "category")]
 
 
-def take_census(rows: DataFrame, once_cleaned: bool = False) -> dict[str, Census]:
-    """Count all categories and columns in one pass.
+def take_census(rows: DataFrame) -> dict[str, Census]:
+    """Count all categories and columns in one pass."""
+    return _as_census(null_counts(rows, ["category", *data_columns(rows.columns)], ["category"]), rows.columns)
 
-    With ``once_cleaned``, count as if the rows had been cleaned: blank cells are null and empty rows are gone.
-    """
-    columns = ["id", *data_columns(rows.columns)]
-    if once_cleaned:
-        patterns = fill_patterns(rows, columns, ["category"], is_filled=f"string({{}}) RLIKE r'{CONTENT}'")
-        patterns = patterns.withColumn("count", F.expr("if(size(filter(pattern, filled -> filled)) > 1, count, 0)"))
-    else:
-        patterns = fill_patterns(rows, columns, ["category"])
-    census: dict[str, Census] = {}
-    for count in filled_counts(patterns, columns, ["category"]).collect():
-        entry = census.setdefault(count.category, Census(count.row_count, {}))
-        if count.non_null_count and count.column_name != "id":
-            entry.filled[count.column_name] = count.non_null_count
-    return census
+
+def foresee_census(rows: DataFrame) -> dict[str, Census]:
+    """The census that the rows will have once cleaned, when blank cells are null and empty rows are gone."""
+    columns = data_columns(rows.columns)
+    filled = F.array_prepend(F.transform(text_array(columns), has_content), False)
+    patterns = fill_patterns(rows, filled, ["category"])
+    without_empty_rows = patterns.withColumn("count", F.expr("if(array_contains(pattern, true), count, 0)"))
+    return _as_census(filled_counts(without_empty_rows, ["category", *columns], ["category"]), rows.columns)
 
 
 def category_columns(rows: DataFrame) -> DataFrame:
@@ -54,6 +50,11 @@ def category_columns(rows: DataFrame) -> DataFrame:
     return null_counts(rows, data_columns(rows.columns), ["category"]).where("non_null_count > 0")
 
 
+def category_values(rows: DataFrame) -> DataFrame:
+    """``value_counts`` of each category's data columns."""
+    return value_counts(rows, data_columns(rows.columns), ["category"])
+
+
 def categories_of(rows: DataFrame) -> list[str]:
     return sorted(row.category for row in rows.select("category").distinct().collect())
 
@@ -67,3 +68,13 @@ def stack_categories(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
     """Stack tables under their names as ``category``. A filter on it removes the other tables from the plan."""
     tagged = (table.withColumn("category", F.lit(category)) for category, table in tables.items())
     return gather(union_aligned([local_frame(spark, [], _ALWAYS_PRESENT), *tagged]))
+
+
+def _as_census(counts: DataFrame, column_order: list[str]) -> dict[str, Census]:
+    """``category`` is counted as a column too, so that a table without any data column is not overlooked."""
+    census: dict[str, Census] = {}
+    for count in sorted(counts.collect(), key=lambda count: (count.category, column_order.index(count.column_name))):
+        entry = census.setdefault(count.category, Census(count.row_count, {}))
+        if count.non_null_count and count.column_name != "category":
+            entry.filled[count.column_name] = count.non_null_count
+    return census

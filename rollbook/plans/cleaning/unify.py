@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from rollbook.operators.cleaning import cleaner_for
 from rollbook.operators.columns import computed_once, first_present, has_value, text_array, unpack
 from rollbook.operators.rows import collapse_copies, fingerprint, union_aligned
 from rollbook.operators.sizing import gather, spread
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.categories import Census, stack_categories, take_census
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
-from rollbook.sources.workspace import Workspace
 
 
 def without_leftovers(rows: DataFrame) -> DataFrame:
@@ -38,30 +38,32 @@ def conform(rows: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     ``keep`` names the data columns to clean and return besides ``ano``; by default, all.
     """
     kept, others = _split_columns(rows, keep)
-    packed = _conform_packed(rows, kept, others, lambda cells: F.array(F.when(F.exists(cells, has_content), True)))
+    has_other_content = F.array(F.when(F.exists(text_array(others), has_content), True))
+    packed = _conform_packed(rows, cleaner_for(rows)(text_array(kept)), has_other_content)
     return unpack(packed.drop("others"), "cells", kept)
 
 
-def unify(rows: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
+def unify(rows: DataFrame, keep: Collection[str] | None = None, is_clean: bool = False) -> DataFrame:
     """The conformed rows, with each set of copies within a category reduced to the one with the lowest id.
 
     Copies are always compared on all data columns. Of those that are not in ``keep``, only a
-    fingerprint is shuffled.
+    fingerprint is shuffled. ``is_clean`` spares rows from the cleaned layer a second cleaning.
     """
     kept, others = _split_columns(rows, keep)
-    packed = _conform_packed(rows, kept, others, cleaner_for(rows))
+    arrays = [text_array(kept), text_array(others)]
+    packed = _conform_packed(rows, *(arrays if is_clean else map(cleaner_for(rows), arrays)))
     comparable = packed.withColumn("others", fingerprint(F.col("others"))) if others else packed.drop("others")
     return unpack(collapse_copies(comparable).drop("others"), "cells", kept)
 
 
-def store_unified(rows: DataFrame, workspace: Workspace) -> dict[str, Census]:
+def store_unified(rows: DataFrame, workspace: Workspace, is_clean: bool = False) -> dict[str, Census]:
     """Write all ``<category>_unified`` tables in one job, and return the census of the rows that went in."""
     census = take_census(without_leftovers(rows))
     layouts = {
         category + UNIFIED_SUFFIX: list(dict.fromkeys(["id", "source", "copies", "ano", *entry.filled]))
         for category, entry in census.items()
     }
-    unified = unify(rows).withColumn("category", F.concat("category", F.lit(UNIFIED_SUFFIX)))
+    unified = unify(rows, is_clean=is_clean).withColumn("category", F.concat("category", F.lit(UNIFIED_SUFFIX)))
     workspace.unified.replace_each(unified, "category", layouts)
     return census
 
@@ -107,18 +109,11 @@ def _split_columns(rows: DataFrame, keep: Collection[str] | None) -> tuple[list[
     return kept, [column for column in texts if column not in kept]
 
 
-def _conform_packed(
-    rows: DataFrame, kept: list[str], others: list[str], treat_others: Callable[[Column], Column]
-) -> DataFrame:
-    """Conformed rows with the kept columns in the array ``cells``; ``others`` is all null where those are blank."""
-    cleaned = spread(without_leftovers(rows), "id").select(
-        "id",
-        "source",
-        "category",
-        "tabla",
-        first_present(rows, ["ano"]).alias("ano"),
-        computed_once(cells=cleaner_for(rows)(text_array(kept)), others=treat_others(text_array(others))),
-    )
+def _conform_packed(rows: DataFrame, cells: Column, others: Column) -> DataFrame:
+    """Conformed rows with their data in the arrays ``cells`` and ``others``, which are all null in a blank row."""
+    year = first_present(rows, ["ano"]).alias("ano")
+    current = spread(without_leftovers(rows), "id")
+    cleaned = current.select("id", "source", "category", "tabla", year, computed_once(cells=cells, others=others))
     filled = cleaned.where(has_value("cells") | has_value("others") | has_content(F.col("ano")))
     return with_year(filled).drop("tabla")
 

@@ -12,11 +12,11 @@ from rollbook.functions.periods import PERIOD
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.series import index_of
 from rollbook.operators.two_by_two import CELLS, fit_two_by_two
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact.series import KIND, read_series
 from rollbook.plans.marts.students import department_totals, sector_totals
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 
 def in_cells(totals: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:

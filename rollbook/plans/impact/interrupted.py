@@ -12,12 +12,12 @@ from rollbook.functions.periods import PERIOD, Period
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.segmented import TERMS, fit_breaks, fit_breaks_with_covariate, fit_lines
 from rollbook.operators.series import with_period_index
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact.series import SERIES, read_series
 from rollbook.plans.marts.students import programme_totals
 from rollbook.session import side_by_side
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 MIN_POINTS = 5
 MIN_POINTS_PER_SIDE = 2

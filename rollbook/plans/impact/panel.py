@@ -16,13 +16,13 @@ from rollbook.functions.numbers import ratio
 from rollbook.functions.periods import PERIOD, period_label
 from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.fixed_effects import fit_fixed_effects
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact.interrupted import PLACEBO_SHIFTS
 from rollbook.plans.impact.series import KIND
 from rollbook.plans.marts.students import panel_totals
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 MIN_PERIODS = 4
 MIN_OBSERVATIONS = 10

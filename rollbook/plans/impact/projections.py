@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.periods import PERIOD, Period, period_ordinal
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.forecasting import history_features, learn_forecast, log_error
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.marts.students import institution_totals, programme_totals
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 FORECAST_YEAR = 2024
 MIN_HISTORY = 4

@@ -11,13 +11,13 @@ from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.bootstrap import Resampling, block_resample, bootstrap_breaks, percentile_interval
 from rollbook.operators.series import with_period_index
 from rollbook.operators.two_by_two import fit_two_by_two, minimum_norm_beta3
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact.differences import in_cells
 from rollbook.plans.impact.interrupted import fittable
 from rollbook.plans.impact.series import KIND, read_series
 from rollbook.plans.marts.students import institution_totals
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 DEFAULT_RESAMPLING = Resampling()
 

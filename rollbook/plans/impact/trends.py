@@ -9,10 +9,10 @@ from rollbook.functions.numbers import ratio
 from rollbook.functions.periods import PERIOD
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.operators.series import percent_change
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact.series import KIND, SERIES, read_series
 from rollbook.session import side_by_side
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 
 def period_changes(series: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import strip_to_null
 from rollbook.operators.columns import has_value, is_sparse
 from rollbook.operators.rows import fingerprint
-from rollbook.operators.sizing import spread
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.ingest.schemas import category_tables
 from rollbook.plans.quality.checks import MAX_NULL_PCT, MIN_COLUMNS
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_table
-from rollbook.sources.scratch import materialize
 from rollbook.sources.sheets import data_rows, find_layouts
-from rollbook.sources.workspace import Workspace
 
 # The table for workbooks that the file list does not know.
 UNLISTED = "unlisted"
@@ -51,9 +50,9 @@ def clean_workbooks(files: DataFrame, sheet_rows: DataFrame, workspace: Workspac
     """Strip every cell, drop empty rows and store the rest per category, with ``file_id`` and ``row_idx``."""
     layouts = materialize(find_layouts(sheet_rows).join(files.select("file_id", "category"), "file_id", "left"))
     table_name = F.coalesce(F.nullif("category", F.lit("")), F.lit(UNLISTED))
-    rows = data_rows(spread(sheet_rows, "file_id", "row_idx"), layouts.withColumn("category", table_name))
+    rows = data_rows(sheet_rows, layouts.withColumn("category", table_name))
     stripped = F.transform_values("fields", lambda _, value: strip_to_null(value))
-    staged = materialize(rows.withColumn("fields", stripped).hint("rebalance", "category"), "category")
+    staged = materialize(rows.withColumn("fields", stripped), "category")
 
     def store_rows() -> None:
         used = staged.select("category", F.explode(F.map_keys("fields")).alias("name")).distinct()

@@ -9,9 +9,9 @@ from rollbook.model.policy import ENROLLED
 from rollbook.model.star import INSTITUTIONS, Star
 from rollbook.operators.hierarchy import find_roots
 from rollbook.operators.joins import SideTable
+from rollbook.outputs.scratch import materialize
 from rollbook.plans.marts.students import head_counts
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
 
 
 def family_totals(star: Star, kind: str = ENROLLED) -> DataFrame:

@@ -17,9 +17,9 @@ from rollbook.model.star import INSTITUTIONS, PERIODS, PLACES, PROGRAMMES, SEXES
 from rollbook.operators.joins import star_totals
 from rollbook.operators.rows import top_rows
 from rollbook.operators.series import with_period_index
+from rollbook.outputs.scratch import materialize
 from rollbook.plans.marts.dimensions import attributes, periods, sectors
 from rollbook.sources.inputs import read_warehouse
-from rollbook.sources.scratch import materialize
 
 COUNT_QUANTILES = {"q025": 0.025, "q500": 0.5, "q975": 0.975}
 
@@ -145,7 +145,8 @@ def funnel(totals: DataFrame) -> DataFrame:
 def highest_admission_rates(star: Star, count: int = 20) -> DataFrame:
     """Programme half-years by admitted per applicant. The rate is rounded in decimal, so halves are exact."""
     kinds = ("inscritos", "admitidos")
-    facts = head_counts(star, *kinds).withColumns({it: F.expr(f"if(tipo_evento = '{it}', total, 0)") for it in kinds})
+    by_kind = {kind: F.expr(f"if(tipo_evento = '{kind}', total, 0)") for kind in kinds}
+    facts = head_counts(star, *kinds).withColumns(by_kind)
     programmes = star[PROGRAMMES.name].withColumn("programme", F.col("id"))
     totals = star_totals(
         facts,

@@ -15,6 +15,8 @@ from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
 from rollbook.model.star import STUDENT_FACTS, Star
 from rollbook.operators.rows import union_aligned
 from rollbook.operators.segmented import fit_breaks
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact import differences, interrupted, panel, resampling, trends
 from rollbook.plans.impact.series import KIND, SERIES
 from rollbook.plans.marts.students import panel_totals, sector_series
@@ -22,8 +24,6 @@ from rollbook.plans.runs.steps import StepLog
 from rollbook.plans.star.build import store_star
 from rollbook.session import for_each, local_frame, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 ESTIMATED_KINDS = (ENROLLED, "primer_curso")
 DESCRIBED_KINDS = (*ESTIMATED_KINDS, "graduados")
@@ -96,7 +96,8 @@ def headline_findings(spark: SparkSession, results: Mapping[str, DataFrame], pol
         for finding, (method, row, values) in sources.items()
         if method in results
     )
-    findings = union_aligned([blanks, *found]).groupBy("finding").agg(*(F.max(it).alias(it) for it in _FINDING_VALUES))
+    filled_in = (F.max(value).alias(value) for value in _FINDING_VALUES)
+    findings = union_aligned([blanks, *found]).groupBy("finding").agg(*filled_in)
     return findings.withColumn("significant", is_significant("p_value"))
 
 

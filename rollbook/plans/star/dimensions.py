@@ -17,15 +17,19 @@ from rollbook.functions.periods import period_label
 from rollbook.functions.text import as_label, canonical, clean_text, has_content
 from rollbook.model import star
 from rollbook.model.raw import ALIASES
-from rollbook.model.star import Code, Dimension, Label
+from rollbook.model.star import Dimension, Feed
 from rollbook.operators.columns import computed_once, first_present
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.rows import best_record
 from rollbook.plans.cleaning.unify import with_year, without_leftovers
 from rollbook.sources.inputs import read_raw
 
+_RECORD = ("dimension", "feed", "code_texts", "label_texts")
+
 
 class Built(NamedTuple):
+    """A finished dimension and its size, which decides whether it may be broadcast."""
+
     members: DataFrame
     row_count: int
 
@@ -66,84 +70,96 @@ def record_preference() -> list[Column | str]:
 
 
 def _winners(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    def by_dimension(sql: Callable[[Dimension], str]) -> str:
-        return f"CASE dimension {' '.join(f'WHEN {number} THEN {sql(it)}' for number, it in enumerate(dimensions))} END"
+    """The preferred usable record of every dimension and key."""
 
-    def is_usable(dimension: Dimension) -> str:
-        slots = _slots(dimension)
-        in_domain = [f"{slots[name]} IN {values}" for name, values in star.DOMAINS.items() if name in slots]
-        return " AND ".join([*(f"{slots[name]} IS NOT NULL" for name in dimension.required), *in_domain])
+    def by_dimension(rule: Callable[[Dimension], str]) -> Column:
+        branches = (f"WHEN {number} THEN {rule(dimension)}" for number, dimension in enumerate(dimensions))
+        return F.expr(f"CASE dimension {' '.join(branches)} END")
 
     typed = computed_once(
         codes=F.transform(F.transform("code_texts", clean_text), to_integer),
         labels=F.transform(F.transform("label_texts", clean_text), as_label),
     )
-    filled = "size(array_compact(codes)) + size(array_compact(labels))"
     records = (
-        _spellings(rows, dimensions)
+        _distinct_records(rows, dimensions)
         .select("dimension", "feed", "source", "source_id", typed)
-        .where(by_dimension(is_usable))
-        .selectExpr(
-            "*",
-            by_dimension(lambda it: f"array({', '.join(_slots(it)[name] for name in it.key)})") + " AS key",
-            by_dimension(lambda it: filled if it.prefer_complete else "0") + " AS completeness",
-        )
+        .where(by_dimension(_is_usable))
+        .withColumns({"key": by_dimension(_key), "completeness": by_dimension(_completeness)})
     )
     return best_record(records, ["dimension", "key"], record_preference())
 
 
-def _spellings(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The distinct records as delivered, each with its lowest id. Millions of rows repeat a few of them."""
-    stand_ins = {
-        column: F.when(has_content(usual := first_present(rows, [column])), usual).otherwise(F.col(alias))
-        for column, alias in ALIASES.items()
-        if alias in rows.columns and any(alias in dimension.raw_columns for dimension in dimensions)
-    }
-    present = {*rows.columns, *stand_ins}
-
-    def texts(dimension: Dimension, columns: Sequence[str], kind: type) -> str:
-        chosen = [column for it, column in zip(dimension.attributes, columns, strict=True) if isinstance(it, kind)]
-        values = ", ".join(f"string({column if column in present else 'NULL'})" for column in chosen)
-        return f"CAST(array({values}) AS array<string>)"
-
-    feeds = [
-        f"if(source IN ({', '.join(str(source.value) for source in feed.sources)}), {number}, NULL), {position}, "
-        f"{texts(dimension, feed.columns, Code)}, {texts(dimension, feed.columns, Label)}"
+def _distinct_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each delivered record with its lowest id. Millions of rows repeat a few, so only these are cleaned."""
+    sources = {source.value for dimension in dimensions for source in dimension.sources}
+    needed = {column for dimension in dimensions for feed in dimension.feeds for column in feed.columns.values()}
+    fed = rows.where(F.col("source").isin(sorted(sources)))
+    texts = fed.select("source", "id", *(_raw_text(fed, column).alias(column) for column in sorted(needed)))
+    records = [
+        _record(dimension, number, feed, position)
         for number, dimension in enumerate(dimensions)
         for position, feed in enumerate(dimension.feeds)
     ]
-    record = ["dimension", "feed", "code_texts", "label_texts"]
     return (
-        rows.where(F.col("source").isin(sorted({source.value for it in dimensions for source in it.sources})))
-        .withColumns(stand_ins)
-        .selectExpr("source", "id", f"stack({len(feeds)}, {', '.join(feeds)}) AS ({', '.join(record)})")
+        texts.selectExpr("source", "id", f"stack({len(records)}, {', '.join(records)}) AS ({', '.join(_RECORD)})")
         .where("dimension IS NOT NULL")
-        .groupBy("source", *record)
+        .groupBy("source", *_RECORD)
         .agg(F.min("id").alias("source_id"))
     )
 
 
-def _slots(dimension: Dimension) -> dict[str, str]:
-    """Where each attribute lies in a record's arrays, as SQL."""
-    return {
-        attribute.name: f"get({array}, {position})"
-        for array, kind in (("codes", Code), ("labels", Label))
-        for position, attribute in enumerate(it for it in dimension.attributes if isinstance(it, kind))
-    }
+def _raw_text(rows: DataFrame, column: str) -> Column:
+    """A raw column, or its alias where it is absent or blank."""
+    text = first_present(rows, [column]).cast("string")
+    if column not in ALIASES:
+        return text
+    return F.when(has_content(text), text).otherwise(first_present(rows, [ALIASES[column]]))
 
 
 def _as_columns(records: DataFrame, dimension: Dimension, *leading: str) -> DataFrame:
-    slots = _slots(dimension)
+    """One dimension's records with a column per attribute, labels in their canonical spelling."""
     respelled = {
         label.name: canonical(F.col(label.name), label.spellings, label.default)
-        for label in dimension.attributes
-        if isinstance(label, Label) and label.spellings
+        for label in dimension.labels
+        if label.spellings
     }
     derived = {"ano_semestre": period_label("-")} if dimension is star.PERIODS else {}
-    columns = (f"{slots[name]} AS {name}" for name in dimension.columns)
+    columns = (f"{_value(dimension, name)} AS {name}" for name in dimension.columns)
     return records.selectExpr(*leading, *columns).withColumns(respelled | derived)
 
 
+# What differs from one dimension to the next, as SQL over the common shape.
+
+
+def _record(dimension: Dimension, number: int, feed: Feed, position: int) -> str:
+    """The values of ``_RECORD``; the dimension is null in rows of tables that are not part of the feed."""
+    is_fed = f"source IN ({', '.join(str(source.value) for source in feed.sources)})"
+    codes, labels = (
+        f"CAST(array({', '.join(feed.columns[attribute.name] for attribute in attributes)}) AS array<string>)"
+        for attributes in (dimension.codes, dimension.labels)
+    )
+    return f"if({is_fed}, {number}, NULL), {position}, {codes}, {labels}"
+
+
+def _value(dimension: Dimension, name: str) -> str:
+    codes, labels = [code.name for code in dimension.codes], [label.name for label in dimension.labels]
+    return f"get(codes, {codes.index(name)})" if name in codes else f"get(labels, {labels.index(name)})"
+
+
+def _is_usable(dimension: Dimension) -> str:
+    filled = [f"{_value(dimension, name)} IS NOT NULL" for name in dimension.required]
+    allowed = [f"{_value(dimension, name)} IN {star.DOMAINS[name]}" for name in dimension.key if name in star.DOMAINS]
+    return " AND ".join([*filled, *allowed])
+
+
+def _key(dimension: Dimension) -> str:
+    return f"array({', '.join(_value(dimension, name) for name in dimension.key)})"
+
+
+def _completeness(dimension: Dimension) -> str:
+    return "size(array_compact(codes)) + size(array_compact(labels))" if dimension.prefer_complete else "0"
+
+
 def _from_raw(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     rows = dimension_input(read_raw(spark, data_dir, dimension.sources))
     return build_dimensions(rows, [dimension])[dimension].members

@@ -27,12 +27,12 @@ from rollbook.model.star import (
 from rollbook.operators.columns import first_present, map_columns
 from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import union_aligned
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import unify
 from rollbook.plans.star.dimensions import Built, build_dimensions, dimension_input
 from rollbook.session import side_by_side
 from rollbook.sources.inputs import read_raw
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -66,12 +66,17 @@ def typed_rows(unified: DataFrame, fact: Fact, read_half: Callable[[Column], Col
 
 def built_lookups(built: Mapping[Dimension, Built]) -> Lookups:
     """Lookups in freshly built dimensions, whose keys are unique and whose sizes are known."""
-    return {it: SideTable.of_numbers(_usable_keys(members, it), size) for it, (members, size) in built.items()}
+    return {
+        dimension: SideTable.of_numbers(_usable_keys(members, dimension), size)
+        for dimension, (members, size) in built.items()
+    }
 
 
 def stored_lookups(star: Star, dimensions: Sequence[Dimension]) -> Lookups:
     """Lookups in stored dimensions. Should one hold a key twice, the lower id counts: facts never multiply."""
-    stacked = union_aligned(star[it.name].select(F.lit(it.name).alias("name")) for it in dimensions)
+    stacked = union_aligned(
+        star[dimension.name].select(F.lit(dimension.name).alias("name")) for dimension in dimensions
+    )
     sizes = dict(stacked.groupBy("name").count().collect())
 
     def lookup(dimension: Dimension) -> SideTable:

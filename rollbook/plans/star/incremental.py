@@ -17,12 +17,12 @@ from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension,
 from rollbook.operators.joins import SideTable, star_totals
 from rollbook.operators.numbering import highest, number_rows
 from rollbook.operators.rows import union_aligned
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.star.dimensions import best_records, dimension_input
 from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
-from rollbook.sources.scratch import materialize
-from rollbook.sources.workspace import Workspace
 
 _SLICE = ["tipo_evento", *PERIOD]
 _BUSINESS_GRAIN = ["tipo_evento", *(code.name for code in STUDENT_FACTS.codes)]
@@ -125,7 +125,8 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
     """
     references = STUDENT_FACTS.references
     stored_facts = workspace.star.table(STUDENT_FACTS.name).read()
-    referred = stored_facts.agg(*(F.max(it.column).alias(it.column) for it in references)).fillna(0).collect()[0]
+    highest_ids = (F.max(reference.column).alias(reference.column) for reference in references)
+    referred = stored_facts.agg(*highest_ids).fillna(0).collect()[0]
 
     def extend(dimension: Dimension) -> None:
         table = workspace.star.table(dimension.name)

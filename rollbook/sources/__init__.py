@@ -1 +1 @@
-"""Readers for delivered files and input tables, and the folders that jobs write to."""
+"""Readers for delivered files and for the input tables."""

@@ -13,6 +13,7 @@ from rollbook.functions.text import column_names
 from rollbook.operators.columns import computed_once, has_value
 from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import best_record
+from rollbook.operators.sizing import spread
 
 # A header lies in the first 15 rows, has at least five cells, and one of them contains one of these words.
 TOP_ROWS = 15
@@ -64,7 +65,7 @@ def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
     ``layouts`` is a stored result of ``find_layouts``; rows of files that it lacks are left out.
     """
-    filled = sheet_rows.where(has_value("cells")).drop("sheet_name")
+    filled = spread(sheet_rows, "file_id", "row_idx").where(has_value("cells")).drop("sheet_name")
     return (
         SideTable.measure(layouts).join_to(filled, ["file_id", "sheet_idx"], spread_by="row_idx", how="inner")
         .where("row_idx > header_row")

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollbook.operators.sizing import worthwhile_tasks
-from rollbook.sources.store import Table
-from rollbook.sources.workspace import Workspace
+from rollbook.outputs.store import Table
+from rollbook.outputs.workspace import Workspace
 
 REPLAY_BATCHES = 3
 

@@ -14,11 +14,11 @@ from rollbook.model.raw import Source, data_columns
 from rollbook.model.star import STUDENT_FACTS, Star
 from rollbook.operators.columns import array_of
 from rollbook.operators.rows import fingerprint, union_aligned
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import conform
 from rollbook.plans.star.facts import accepted_facts, resolve, stored_lookups, typed_rows
 from rollbook.session import side_by_side
 from rollbook.sources.inputs import read_as_stored, read_warehouse, tag_raw
-from rollbook.sources.workspace import Workspace
 from rollbook.streaming.runner import replay, start
 
 UNIFIED_STUDENTS = "unified_students"

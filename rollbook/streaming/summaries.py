@@ -11,12 +11,12 @@ from rollbook.model.raw import Source
 from rollbook.model.star import INSTITUTIONS, STUDENT_FACTS, Star
 from rollbook.operators.joins import star_totals
 from rollbook.operators.rows import best_record
+from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import without_leftovers
 from rollbook.plans.ingest.workbooks import FILE_IDENTITY
 from rollbook.plans.marts.dimensions import periods, sectors
 from rollbook.plans.star.dimensions import best_records, record_preference
 from rollbook.sources.inputs import read_as_stored, read_table, read_warehouse, tag_raw
-from rollbook.sources.workspace import Workspace
 from rollbook.streaming.runner import fold_into, replay, start
 
 FILE_REGISTRY = "file_registry"

@@ -90,14 +90,14 @@ def workbook_bytes(sheets: Mapping[str, str], shared_strings: Sequence[str] = ()
     targets["strings"] = ("sharedStrings", "/xl/sharedStrings.xml")
     listed = "".join(f'<sheet name="{name}" r:id="r{no}"/>' for no, name in enumerate(sheets))
     related = "".join(
-        f'<Relationship Id="{it}" Type="{links}/{kind}" Target="{to}"/>' for it, (kind, to) in targets.items()
+        f'<Relationship Id="{link}" Type="{links}/{kind}" Target="{to}"/>' for link, (kind, to) in targets.items()
     )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets>{listed}</sheets></workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{related}</Relationships>")
         archive.writestr(
-            "xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{it}</si>' for it in shared_strings)}</sst>"
+            "xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{text}</si>' for text in shared_strings)}</sst>"
         )
         for no, rows in enumerate(sheets.values()):
             archive.writestr(

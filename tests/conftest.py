@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING
+from rollbook.outputs.workspace import Workspace
 from rollbook.session import build_session
-from rollbook.sources.workspace import Workspace
 from tests.support import data_folder
 
 

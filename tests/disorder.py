@@ -16,7 +16,7 @@ SECTORS = [None, "", " oficial", "OFICIAL", "privada", "Mixta"]
 
 
 def write_disordered(source: str, folder: Path, seed: int = 1) -> str:
-    """Keeps only what the tables promise: ids and other required columns are filled, and ids are unique."""
+    """Required columns stay filled and ids stay unique; anything else may be damaged."""
     generator = random.Random(seed)
     tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
 
@@ -37,7 +37,8 @@ def write_disordered(source: str, folder: Path, seed: int = 1) -> str:
         scramble("source_files", column, [files[0][column], "Otro nombre"], 0.25)
     scramble("source_files", "size_bytes", [None, 10**9], 0.2)
     for row in tables["sheet_rows"]:
-        row["cells"] = [generator.choice(HEADER_CELLS) if generator.random() < 0.1 else it for it in row["cells"] or ()]
+        cells = row["cells"] or ()
+        row["cells"] = [generator.choice(HEADER_CELLS) if generator.random() < 0.1 else cell for cell in cells]
     scramble("sheet_rows", "cells", [None, [], [None], [" "]], 0.1)
 
     codes = [row["codigo_ies"] for row in tables["wh_institucion"]]

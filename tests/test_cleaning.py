@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from rollbook.operators import cleaning
-from rollbook.plans.cleaning import tables, unify
+from rollbook.plans.cleaning import categories, tables, unify
 from rollbook.plans.quality import checks, normalization, profiles
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
@@ -49,6 +49,18 @@ def test_normalize_drops_sparse_columns_and_keeps_all_rows(raw, workspace):
     assert "id_area" not in stored.columns
 
 
+def test_both_steps_in_one_write_equal_one_after_the_other(spark, tmp_path, workspace):
+    footnote = {"tabla": "graduados", "id_area": "Nota"}
+    rows = [*ROWS, footnote, *[{"tabla": "graduados", "sexo": "X"}] * 9]
+    raw = read_raw(spark, write_tables(tmp_path, raw_estudiantes=rows))
+    tables.transform(raw, workspace)
+    tables.normalize(tables.read_cleaned(workspace).drop("file_id"), workspace)
+    in_two_steps = records(workspace.cleaned.table("graduados").read().sort("id"))
+    assert tables.transform_and_normalize(raw, workspace) == ["graduados", "graduados_unified", "vacia"]
+    assert records(workspace.cleaned.table("graduados").read().sort("id")) == in_two_steps
+    assert len(in_two_steps) == 14 and "id_area" not in in_two_steps[0]
+
+
 @pytest.mark.parametrize("bytes_worth_a_worker", [0, 2**40])
 def test_unification_accounts_for_every_row(raw, workspace, monkeypatch, bytes_worth_a_worker):
     monkeypatch.setattr(cleaning, "_BYTES_WORTH_A_WORKER", bytes_worth_a_worker)
@@ -60,8 +72,9 @@ def test_unification_accounts_for_every_row(raw, workspace, monkeypatch, bytes_w
 
 
 def test_text_that_escaped_cleaning_is_named(spark):
-    with pytest.raises(normalization.NotNormalizedError, match="sexo"):
-        normalization.require_normalized(local_frame(spark, [("ok", "Mujer")], "ano string, sexo string"))
+    rows = local_frame(spark, [("c", "ok", "Mujer")] * 2, "category string, ano string, sexo string")
+    with pytest.raises(normalization.NotNormalizedError, match="2 cells.*Mujer.*sexo"):
+        normalization.require_normalized(categories.category_values(rows))
 
 
 def test_failed_checks_are_reported_and_not_raised(raw, workspace):

@@ -67,7 +67,7 @@ def test_labels_and_display_forms(spark):
         spark, text.title_if_upper, {"D'ALTO-2A": "D'Alto-2A", "ÑU DEL RÍO": "Ñu Del Río", "McA": "McA", "": ""}
     )
     assert_maps(spark, text.capitalize, {"SIN DATO": "Sin dato", " oficial": " oficial", "": "", None: None})
-    assert_maps(spark, lambda it: text.canonical(it, {"a": "A"}, "?"), {"a": "A", "b": "b", None: "?"})
+    assert_maps(spark, lambda label: text.canonical(label, {"a": "A"}, "?"), {"a": "A", "b": "b", None: "?"})
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,9 @@ def test_break_intervals_with_gaps_ties_and_singular_refits(spark):
         "gaps": [30, None, None, 41, None, 37, None, 55, 50, 80, None, 78, 95],
         "ties": [None] * 7 + [5, 5, 5, 5, 9],
     }
-    intervals = records(resampling.break_intervals(series_frame(spark, {(it, "Oficial"): series[it] for it in series})))
+    intervals = records(
+        resampling.break_intervals(series_frame(spark, {(kind, "Oficial"): series[kind] for kind in series}))
+    )
     assert len(intervals) == 4
     for row in intervals:
         refits = [refit_break(resample) for resample in all_resamples(series[row["tipo_evento"]])]
@@ -68,12 +70,14 @@ def test_every_institution_gets_the_same_interval_however_the_work_is_split(spar
         t, y = np.array(points).T
         assert (row["n_obs"], row["estimate"]) == (len(t), pytest.approx(segmented(y, t, 10).coefficients[2]))
         draws = generator.integers(len(points), size=(4000, len(points) // 2))
-        refits = (refit_break(sorted(it for start in starts for it in points[start : start + 2])) for starts in draws)
+        refits = (
+            refit_break(sorted(point for start in starts for point in points[start : start + 2])) for starts in draws
+        )
         assert_drawn_from(row, [refit[0] for refit in refits if refit is not None])
 
     request.getfixturevalue("as_if_huge")
     assert tuples(resampling.bootstrap_its_by_institution(spark, tables)) == sorted(
-        tuple(it.values()) for it in intervals
+        tuple(row.values()) for row in intervals
     )
 
 

@@ -24,13 +24,10 @@ def load_step_by_step(tables: str, scratch: Path) -> list[tuple]:
     """The sizes that a full load must arrive at, by chaining the single steps' SQL through pandas."""
     files = pq.read_table(f"{tables}/source_files.parquet").to_pylist()
     admitted = set(crosscheck_frame("ingest_admit_files", tables).query("decision == 'admitted'").file_id)
+    in_manifest = [file for file in files if file["manifest_at"] or file["file_id"] in admitted]
     fetched = write_tables(
         scratch / "fetched",
-        source_files=[
-            it
-            for it in files
-            if it["category"] in CATEGORY_SOURCES and (it["manifest_at"] or it["file_id"] in admitted)
-        ],
+        source_files=[file for file in in_manifest if file["category"] in CATEGORY_SOURCES],
         **{name: pq.read_table(f"{tables}/{name}.parquet").to_pylist() for name in ("sheet_rows", "import_log")},
     )
     imported = crosscheck_frame("raw_load_workbooks", fetched).query("status == 'imported'")
@@ -55,8 +52,8 @@ def load_step_by_step(tables: str, scratch: Path) -> list[tuple]:
     unified, dimensions = (crosscheck_rows(name, normalized) for name in ("unify_categories", "star_build_dimensions"))
     return sorted(
         [("raw", category, size, None) for category, size in sizes.items()]
-        + [("unified", f"{it['category']}_unified", it["rows_out"], None) for it in unified]
-        + [("star", it["table_name"], it["row_count"], None) for it in dimensions]
+        + [("unified", f"{row['category']}_unified", row["rows_out"], None) for row in unified]
+        + [("star", row["table_name"], row["row_count"], None) for row in dimensions]
         + [("star", *fact) for fact in facts.itertuples()]
     )
 
@@ -89,6 +86,14 @@ def test_a_folder_is_loaded_once_from_the_command_line_despite_a_failing_report(
     assert unusual == {"ingest": "SKIP", "dictionary": "FAIL", "export": "SKIP"}
 
 
+def test_any_job_runs_from_the_command_line(spark, tables, capsys):
+    cli.main(["run", "plans.marts.students.event_kind_breakdown", "--data", tables])
+    assert "matriculados" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["run", "plans.nothing", "--data", tables])
+    assert "there is no job" in capsys.readouterr().err
+
+
 def test_any_other_failure_aborts_the_load_and_is_reported(spark, tables, workspace, monkeypatch):
     monkeypatch.setattr(load, "admit", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):

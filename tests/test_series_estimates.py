@@ -39,7 +39,7 @@ def test_coefficients_and_newey_west_errors(spark, tables, points, workspace):
     assert_same_rows(records(interrupted.its_report(spark, tables, workspace.root)), expected)
 
     documents = records(workspace.reports().table("its").read())
-    first = next(it for it in documents if all(it[key] == expected[0][key] for key in SERIES))
+    first = next(row for row in documents if all(row[key] == expected[0][key] for key in SERIES))
     assert len(documents) == len(expected) / len(TERMS)
     assert first["coefficients"][0]["estimate"] == round(expected[0]["estimate"], 4)
     assert [placebo["shift"] for placebo in first["placebos"]] == [-4, -2]

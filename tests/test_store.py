@@ -8,9 +8,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.outputs.scratch import materialize, scratch_folder, shared_folder, temporary_stages
+from rollbook.outputs.store import Layer, Table
 from rollbook.session import local_frame
-from rollbook.sources.scratch import materialize, scratch_folder, shared_folder, temporary_stages
-from rollbook.sources.store import Layer, Table
 from tests.support import records, tuples
 
 

@@ -71,10 +71,11 @@ class Table:
     replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **write_options: object):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._write_options = FORMAT_OPTIONS[file_format] | write_options
         self._files = Files(spark, path)
         self._own_writes: dict[int, Callable[[], object]] = {}
 
@@ -118,8 +119,10 @@ class Table:
             self._own_writes.pop(number)()
 
     def _saver(self, rows: DataFrame) -> Callable[[str, list[str]], None]:
-        options = FORMAT_OPTIONS[self.file_format]
-        return lambda folder, columns: rows.write.save(folder, self.file_format, partitionBy=columns, **options)
+        def save(folder: str, partition_by: list[str]) -> None:
+            rows.write.save(folder, self.file_format, partitionBy=partition_by, **self._write_options)
+
+        return save
 
     def _write(
         self,
@@ -129,6 +132,7 @@ class Table:
         partition_by: Sequence[str],
         batch: int | None,
     ) -> None:
+        """Let ``fill`` write a new folder, then commit it. ``replaces`` is a condition on the earlier rows."""
         before = self._contents()
         if before and batch is not None and before.batch == batch:
             return

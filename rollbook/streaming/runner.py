@@ -33,13 +33,15 @@ def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_
 def replay(table: DataFrame, name: str, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored Parquet table as a stream of several batches, to backfill a streaming job.
 
-    A table that has enough files is streamed where it lies. One that has too few is split once.
+    A table that has enough files is streamed where it lies. One that has too few is split once,
+    without a shuffle. ``table`` may leave out columns that the job does not need.
     """
     files = table.inputFiles()
     if len(files) < batches:
-        split = workspace.control.table(f"replay_{name}")
+        rows_per_file = math.ceil(table.count() / (batches * worthwhile_tasks(table, share=1 / batches)))
+        split = Table(workspace.spark, workspace.control.table(f"replay_{name}").path, maxRecordsPerFile=rows_per_file)
         if not split.exists():
-            split.replace(table.repartition(batches * worthwhile_tasks(table, share=1 / batches), table.columns[0]))
+            split.replace(table)
         files = split.read().inputFiles()
     folder = posixpath.commonprefix([unquote(file) for file in files]).rpartition("/")[0]
     return watch(workspace.spark, folder, table.schema, math.ceil(len(files) / batches))

@@ -54,7 +54,7 @@ def track_institutions(raw_students: DataFrame, workspace: Workspace, interval:
         lambda records: best_record(records, INSTITUTIONS.key, record_preference()),
     )
     rows = without_leftovers(tag_raw(raw_students, Source.STUDENTS))
-    needed = rows.select("id", "source", *(column for column in INSTITUTIONS.raw_columns if column in rows.columns))
+    needed = rows.select("id", "source", *_institution_columns(rows))
     return start(needed.writeStream.foreachBatch(fold), INSTITUTION_RECORDS, workspace, interval)
 
 
@@ -76,10 +76,14 @@ def track_sector_totals(
     return start(needed.writeStream.foreachBatch(fold), SECTOR_TOTALS, workspace, interval)
 
 
+def _institution_columns(rows: DataFrame) -> list[str]:
+    return [column for column in INSTITUTIONS.raw_columns if column in rows.columns]
+
+
 def stream_file_registry(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the deliveries as a stream and return the registry of new files."""
     workspace = Workspace(spark, out)
-    deliveries = replay(read_table(spark, data_dir, "source_files"), "source_files", workspace)
+    deliveries = replay(read_table(spark, data_dir, "source_files").drop("content"), "source_files", workspace)
     register_files(deliveries, read_table(spark, data_dir, "import_log"), workspace).awaitTermination()
     return workspace.live.table(FILE_REGISTRY).read()
 
@@ -87,7 +91,9 @@ def stream_file_registry(spark: SparkSession, data_dir: str, out: str | None = N
 def stream_institution_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the raw student rows as a stream and return each institution's most complete record."""
     workspace, table = Workspace(spark, out), Source.STUDENTS.table
-    track_institutions(replay(read_as_stored(spark, data_dir, table), table, workspace), workspace).awaitTermination()
+    rows = read_as_stored(spark, data_dir, table)
+    needed = rows.select("id", "tabla", *_institution_columns(rows))
+    track_institutions(replay(needed, f"{table}_institutions", workspace), workspace).awaitTermination()
     return workspace.live.table(INSTITUTION_RECORDS).read().select(*INSTITUTIONS.columns, "completeness", "source_id")
 
 

@@ -51,7 +51,8 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     marked = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
     vocabulary = count_vocabulary(marked.where("learned"))
     encoded = vocabulary.encode(marked, "doc_id", "learned")
-    return score_encoded(encoded, vocabulary, train(encoded.where("learned"), vocabulary, training), "doc_id", "learned")
+    model = train(encoded.where("learned"), vocabulary, training)
+    return score_encoded(encoded, vocabulary, model, "doc_id", "learned")
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> LogBilinear:

@@ -111,7 +111,8 @@ def _card(digits: Column, seed: Column) -> Column:
     def weigh(digit: Column, position: Column) -> Column:
         return F.when(position % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(payload), ""), weigh), F.lit(0), lambda so_far, more: so_far + more)
+    weighed = F.transform(F.split(F.reverse(payload), ""), weigh)
+    total = F.aggregate(weighed, F.lit(0), lambda so_far, more: so_far + more)
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 

@@ -116,7 +116,8 @@ def hashed_features(texts: pa.Array) -> pa.ListArray:
     keys = np.concatenate([owners * BUCKETS + stem_buckets[spellings], owners * BUCKETS + shapes])
     cells, counts = np.unique(keys, return_counts=True)
     rows, buckets = np.divmod(cells, BUCKETS)
-    entries = struct_array(bucket=buckets.astype(np.int32), value=np.sqrt(counts / words.counts[rows], dtype=np.float32))
+    values = np.sqrt(counts / words.counts[rows], dtype=np.float32)
+    entries = struct_array(bucket=buckets.astype(np.int32), value=values)
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32), entries)
 
 

@@ -63,7 +63,8 @@ class Policy:
     tolerance: int = 0
 
     def rejects(self, failures: Column) -> Column:
-        return (failures.bitwiseAND(self.fatal) != 0) | (F.bit_count(failures.bitwiseAND(self.suspect)) > self.tolerance)
+        suspicions = F.bit_count(failures.bitwiseAND(self.suspect))
+        return (failures.bitwiseAND(self.fatal) != 0) | (suspicions > self.tolerance)
 
 
 # Published versions never change, so that any earlier selection can be had again from its ledger.
@@ -122,8 +123,8 @@ def ablate(ledger: DataFrame) -> DataFrame:
     rules = F.expr(f"map({', '.join(f'{rule!r}, {mask(rule)}L' for rule in RULES)})")
     failures, without = F.col("failures"), F.expr("failures & ~bit")
     outcomes = [
-        F.struct(F.lit(version).alias("version"), (policy.rejects(failures) & ~policy.rejects(without)).alias("rescued"))
-        for version, policy in POLICIES.items()
+        F.struct(F.lit(number).alias("version"), (policy.rejects(failures) & ~policy.rejects(without)).alias("rescued"))
+        for number, policy in POLICIES.items()
     ]
     trials = patterns.select("*", F.explode(rules).alias("rule", "bit")).select("*", F.inline(F.array(*outcomes)))
     return trials.groupBy("version", "rule").agg(

@@ -102,7 +102,8 @@ class _Inverted:
         distinct, starts = np.unique(terms[order], return_index=True)
         groups = zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
         squares = np.bincount(rows, weights.astype(np.float64) ** 2, minlength=1)
-        return cls(vectors["id"].to_numpy(), {term: (rows[at], weights[at]) for term, at in groups}, squares.max() ** 0.5)
+        postings = {term: (rows[at], weights[at]) for term, at in groups}
+        return cls(vectors["id"].to_numpy(), postings, squares.max() ** 0.5)
 
 
 def _best_in_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> Iterator[np.ndarray]:

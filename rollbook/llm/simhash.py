@@ -64,7 +64,8 @@ def cluster_fingerprints(prints: DataFrame, max_distance: int = 4, part_size: in
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}")
     prints = prints.select(F.col("doc_id").cast("bigint"), "fingerprint")
     documents = prints.dropna().groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"))
-    classes = materialize(documents.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("size")))
+    copies = documents.groupBy("fingerprint")
+    classes = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("size")))
     count = classes.count()
 
     cells = _cells(classes, block_masks(max_distance, count), part_size)

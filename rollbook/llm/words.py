@@ -29,7 +29,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, lower: bool = False) -> Words:
         """A null text has no words. ``lower`` changes A to Z only."""
-        raw, bounds = bytes_and_bounds(pc.binary_join_element_wise(texts.fill_null(""), "", " "))
+        raw, bounds = bytes_and_bounds(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "))
         spaced = raw.tobytes().translate(_ONE_KIND_OF_SPACE.lower() if lower else _ONE_KIND_OF_SPACE)
         raw = np.frombuffer(spaced, np.uint8)
         in_word = raw != _SPACE
@@ -59,6 +59,7 @@ class Words:
 
 def bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and where each value begins, the end included."""
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, values.offset * 4).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

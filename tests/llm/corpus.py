@@ -31,7 +31,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "Two  WORDS\n",
-    "ÀÉ 😀 no break \x00 \x1c 漢字 #*|",
+    "ÀÉ 😀 no\xa0break\u2003\x00 \x1c 漢字 #*|",
     "same line\nsame line\r\n \n \nsame line\n",
     "x" * 5000,
     prose(1, 30_000),

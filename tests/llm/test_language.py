@@ -58,4 +58,4 @@ def test_with_nothing_learned_every_language_is_undetermined(spark):
     empty = local_frame(spark, [], LABELLED)
     prototypes = learn_languages(empty)
     assert records(identify_languages(empty, prototypes)) == []
-    assert records(identify_languages(local_frame(spark, [("text", None)], LABELLED), prototypes))[0]["lang_pred"] == "und"
+    assert identify_languages(local_frame(spark, [("text", None)], LABELLED), prototypes).first().lang_pred == "und"

@@ -16,7 +16,8 @@ SOURCED = "doc_id bigint, source string, text string"
 
 def reshared_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     names = sorted(sizes, key=lambda name: (name is None, name))
-    weights, budget, capped = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}, 1.5 * sum(sizes.values()), {}
+    weights = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}
+    budget, capped = 1.5 * sum(sizes.values()), {}
     while True:
         free = sum(weight for name, weight in weights.items() if name not in capped)
         shares = {name: (budget - sum(capped.values())) * weights[name] / free for name in weights.keys() - capped}
@@ -54,12 +55,13 @@ def test_a_hot_source_is_thinned_alike_however_it_is_joined(spark, request):
 
 def test_odd_sources_repeated_rows_and_clashing_columns(spark, as_if_huge):
     long = "word " * 30_000
-    rows = [(1, "", "a b"), (1, "", "a b"), (2, "B", None), (3, "a", long), (None, "😀", "x"), (5, "￿", ""), (6, None, long)]
+    rows = [(1, "", "a b"), (1, "", "a b"), (2, "B", None), (3, "a", long)]
+    rows += [(None, "😀", "x"), (5, "\uffff", ""), (6, None, long)]
     docs = with_clashes(local_frame(spark, rows, SOURCED), "copy", "target", "weight")
     plan = plan_mix(docs)
-    expected = reshared_targets({"": 4, "B": 0, "a": 30_000, "￿": 0, "😀": 1, None: 30_000})
+    expected = reshared_targets({"": 4, "B": 0, "a": 30_000, "\uffff": 0, "😀": 1, None: 30_000})
     assert dict(tuples(plan.select("source", "target"))) == pytest.approx(expected)
-    assert dict(tuples(plan.select("source", "weight"))) == {"": 5, "B": 2, "a": 1, "￿": 5, "😀": 2, None: 1}
+    assert dict(tuples(plan.select("source", "weight"))) == {"": 5, "B": 2, "a": 1, "\uffff": 5, "😀": 2, None: 1}
 
     mixed = records(emit_mix(docs, plan, list_undrawn=True))
     copies = Counter((row["doc_id"], row["copy"]) for row in mixed if row["doc_id"] not in (3, 6))

@@ -30,13 +30,13 @@ def encoder() -> Encoder:
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([" ", "\n", " ", "\x1c", "\x85", "'s", "the", "<|endoftext|>"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from([" ", "\n", "\xa0", "\x1c", "\x85", "'s", "the", "<|endoftext|>"]) | st.text(max_size=3)))
 def test_ids_are_those_of_the_tokenizer_file(encoder, token_ids, parts):
     assert [*encoder.encode(pa.array(["".join(parts)]))[0], 0] == token_ids("".join(parts))
 
 
 def test_endless_runs_are_encoded(encoder, token_ids):
-    texts = ["ab" * 100_000, "  " * 100_000 + "x"]
+    texts = ["ab" * 100_000, " \xa0" * 100_000 + "x"]
     assert [[*ids, 0] for ids in encoder.encode(pa.array(texts))] == [token_ids(text) for text in texts]
 
 
@@ -46,7 +46,8 @@ def test_a_tokenizer_that_changes_the_text_is_refused():
 
 
 def test_each_length_goes_to_the_shortest_pack():
-    assert shortest_pack_first({7: 2, 6: 1, 3: 2, 2: 8}, 10) == {(7, 3): 1, (6, 3): 1, (7, 2): 1, (2,) * 5: 1, (2, 2): 1}
+    patterns = shortest_pack_first({7: 2, 6: 1, 3: 2, 2: 8}, 10)
+    assert patterns == {(7, 3): 1, (6, 3): 1, (7, 2): 1, (2, 2, 2, 2, 2): 1, (2, 2): 1}
 
 
 @settings(database=None, deadline=None)

@@ -21,8 +21,10 @@ def test_the_gradients_are_those_of_the_likelihood():
 
     by_latent, by_threshold = loss_gradients(latent, observed, thresholds)
     here = loss(latent, thresholds)
-    assert by_latent == pytest.approx([(loss(latent + h, thresholds) - here) / 1e-6 for h in np.eye(4) * 1e-6], abs=1e-4)
-    assert by_threshold == pytest.approx([(loss(latent, thresholds + h) - here) / 1e-6 for h in np.eye(3) * 1e-6], abs=1e-4)
+    slopes = [(loss(latent + step, thresholds) - here) / 1e-6 for step in np.eye(4) * 1e-6]
+    assert by_latent == pytest.approx(slopes, abs=1e-4)
+    slopes = [(loss(latent, thresholds + step) - here) / 1e-6 for step in np.eye(3) * 1e-6]
+    assert by_threshold == pytest.approx(slopes, abs=1e-4)
 
 
 def test_held_out_documents_are_graded_in_order(spark):

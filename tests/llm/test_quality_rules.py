@@ -37,7 +37,8 @@ def test_the_stored_documents_agree_with_sql(spark, tables):
 def test_odd_texts_agree_with_sql(spark, tmp_path):
     draw = random.Random(0)
     jumbles = ["".join(draw.choices(["a", "b", "é#", " ", " ", "\n", "\r"], k=draw.randrange(60))) for _ in range(200)]
-    docs = documents(spark, enumerate([*ODD_TEXTS, *jumbles, "a a a a", "a a a"])).withColumn("source", F.lit("made up"))
+    texts = [*ODD_TEXTS, *jumbles, "a a a a", "a a a"]
+    docs = documents(spark, enumerate(texts)).withColumn("source", F.lit("made up"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     expected = crosscheck_rows("text_measurements", str(tmp_path))
     assert_same_rows(records(rule_verdicts(spark, str(tmp_path)).select(*BASE)), expected)

@@ -17,7 +17,10 @@ SPARSE = "id bigint, terms map<bigint, bigint>"
 def brute_force(vectors: dict[int, dict[int, int]], k: int) -> list[tuple]:
     hits = []
     for query_id, query in vectors.items():
-        scores = {other: sum(weight * terms.get(term, 0) for term, weight in query.items()) for other, terms in vectors.items()}
+        scores = {
+            other: sum(weight * terms.get(term, 0) for term, weight in query.items())
+            for other, terms in vectors.items()
+        }
         best = sorted(scores.keys() - {query_id}, key=lambda other: (-scores[other], other))[:k]
         hits += [(query_id, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return sorted(hits)

@@ -29,7 +29,8 @@ def plain_components(prints: dict[int, int], distance: int = 4) -> dict[int, int
         while frontier:
             components |= dict.fromkeys(frontier, start)
             unseen = prints.keys() - components.keys()
-            frontier = [new for new in unseen if any((prints[new] ^ prints[old]).bit_count() <= distance for old in frontier)]
+            reached = {prints[old] for old in frontier}
+            frontier = [new for new in unseen if any((prints[new] ^ old).bit_count() <= distance for old in reached)]
     return components
 
 
@@ -53,7 +54,8 @@ def test_odd_texts_agree_with_brute_force(spark):
 @pytest.mark.parametrize("fingerprints", [1, 10**8, 10**10, 10**14])
 def test_close_fingerprints_always_share_a_mask(fingerprints):
     draw, masks = random.Random(0), block_masks(4, fingerprints)
-    assert all(any(not flipped_bits & mask for mask in masks) for flipped_bits in (flipped(draw, 4) for _ in range(2000)))
+    differences = [flipped(draw, 4) for _ in range(2000)]
+    assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
 def test_split_hot_buckets_and_long_chains_lose_no_link(spark, as_if_huge):
@@ -77,7 +79,8 @@ def test_components_form_across_tasks(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 3000)
-    rows = [(5, text), (4, text + " more"), (6, text.upper()), (1, None), (2, ""), (7, "a"), (7, "a"), (8, "c"), (8, "b")]
+    rows = [(5, text), (4, text + " more"), (6, text.upper()), (1, None), (2, "")]
+    rows += [(7, "a"), (7, "a"), (8, "c"), (8, "b")]
     docs = with_clashes(documents(spark, [*rows, (None, text)]), "fingerprint", "component_id", "leads")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and extras_survive(records(kept))

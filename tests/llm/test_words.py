@@ -9,7 +9,7 @@ from rollbook.llm.batches import chunks, whole_runs
 from rollbook.llm.words import Words
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("aB \n\t\x0b\x00é 😀", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aB \n\t\x0b\x00é\xa0😀", max_size=12), min_size=1, max_size=6)
 
 
 @settings(database=None, deadline=None)

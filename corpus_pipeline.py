@@ -15,7 +15,7 @@ from rollbook.llm.privacy.surrogates import replace_personal_data
 from rollbook.llm.queries import packing_manifest, read_corpus_table, surrogate_key
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.operators.sizing import spread
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import temporary_stages
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet for the next.
+
+    Only the last result stays in the shared folder; the earlier ones still hold personal data.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_stages(spark) as keep_result:
+        for _, stage in earlier:
+            with temporary_stages(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))

@@ -14,20 +14,32 @@ from rollbook.functions.periods import Period
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.workspace import Workspace
+from rollbook.plans.ingest.deliveries import Deliveries, Limits
 from rollbook.plans.runs.analysis import run_analysis
-from rollbook.plans.runs.load import Deliveries, run_load
+from rollbook.plans.runs.load import run_load
 from rollbook.plans.runs.staged import build_warehouse
+from rollbook.plans.star.build import report_star, table_sizes
+from rollbook.plans.star.refresh import refresh_star
 from rollbook.session import build_session
 from rollbook.sources.inputs import read_raw, read_warehouse
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    workspace = Workspace(spark, options.out)
     if options.files:
-        deliveries = Deliveries.from_folder(options.files, workspace)
+        deliveries = Deliveries.from_folder(spark, options.files)
+    elif options.binaries:
+        deliveries = Deliveries.from_binaries(spark, options.binaries)
     else:
         deliveries = Deliveries.from_tables(spark, options.data)
-    return run_load(deliveries, workspace, options.skip_ingest, options.skip_export)
+    limits = Limits(round(options.max_workbook_mib * 2**20) or None, options.header_rows)
+    return run_load(deliveries, Workspace(spark, options.out), options.skip_ingest, options.skip_export, limits)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.out)
+    refresh_star(read_raw(spark, options.data), workspace, options.run)
+    report_star(workspace)
+    return table_sizes(workspace.star.read())
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,10 +82,14 @@ def parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load deliveries into a checked, documented and exported star")
     origin = load.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", **data)
-    origin.add_argument("--files", metavar="FOLDER", help="folder with one subfolder of workbooks per category")
+    origin.add_argument("--files", metavar="FOLDER", help="folder with one subfolder of files per category")
+    origin.add_argument("--binaries", metavar="FOLDER", help="folder of the tables workbook_files and source_files")
     load.add_argument("--out", required=True, **out)
     load.add_argument("--skip-ingest", action="store_true", help="admit no new files")
     load.add_argument("--skip-export", action="store_true", help="write no text copy of the layers")
+    cap = {"type": float, "default": Limits.max_workbook_bytes / 2**20, "metavar": "MIB"}
+    load.add_argument("--max-workbook-mib", help="skip larger workbooks; 0 for no cap", **cap)
+    load.add_argument("--header-rows", type=int, default=Limits.header_rows, help="top rows that may hold a header")
     load.set_defaults(command=_load)
 
     build = commands.add_parser("build", help="build the star from the raw tables, resuming after a stop")
@@ -82,6 +98,12 @@ def parser() -> argparse.ArgumentParser:
     build.add_argument("--force", action="store_true", help="repeat finished stages too")
     build.set_defaults(command=_build)
 
+    refresh = commands.add_parser("refresh", help="take newly arrived raw rows into the star")
+    refresh.add_argument("--data", required=True, **data)
+    refresh.add_argument("--out", required=True, **out)
+    refresh.add_argument("--run", type=int, help="a number to mark the new facts with")
+    refresh.set_defaults(command=_refresh)
+
     analyse = commands.add_parser("analyse", help="estimate the policy's effect and write all results")
     analyse.add_argument("--data", metavar="FOLDER", help="folder of warehouse tables; by default the star in --out")
     analyse.add_argument("--out", required=True, **out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import strip
+
 BYTE_ORDER_MARK = "\ufeff"
 
 _NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -32,6 +34,11 @@ def to_rounded_integer(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), whole).otherwise(F.round(tenths / 10).try_cast("int"))
 
 
+def to_double(text: Column) -> Column:
+    """The decimal number in the text; null for other text, for text with a byte order mark, and if it is too large."""
+    return F.when(text.rlike(_NUMBER), finite_or_null(strip(text).try_cast("double")))
+
+
 def finite_or_null(number: Column) -> Column:
     """The number, with NaN and the infinities turned into null."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -67,17 +67,16 @@ def clean_text(text: Column) -> Column:
     return F.when(text.rlike(_ASCII_WORDS), F.lower(text)).when(has_content(text), rewritten)
 
 
+def clean_each(cells: Column) -> Column:
+    """``clean_text`` for every element of an array."""
+    return F.transform(cells, clean_text)
+
+
 def as_label(cleaned: Column) -> Column:
     """Cleaned text, with the words for a missing value turned into null."""
     return F.when(~cleaned.isin(*MISSING_WORDS), cleaned)
 
 
-def present_text(text: Column) -> Column:
-    """The stripped text in its own case; null if it is blank or a word for a missing value."""
-    stripped = strip(text)
-    return F.when(~F.lower(stripped).isin("", *MISSING_WORDS), stripped)
-
-
 def title_if_upper(text: Column) -> Column:
     """Turn all-capitals text into title case: ``D'ALTO-2A`` gives ``D'Alto-2A``. Other text is unchanged."""
     word = F.lit(r"(\P{L}*\p{L}?)(\p{L}*)")

@@ -59,9 +59,13 @@ ALIASES = {
 
 UNIFIED_SUFFIX = "_unified"
 
-# Columns that say where a row came from. All others hold delivered data.
+# A map of the delivered cells whose names did not become columns, mostly from files without a real header.
+OTHER_CELLS = "other_cells"
+
+# Columns that say where a row came from, and that map. All others are the data columns.
 BOOKKEEPING = (
-    "id", "tabla", "loaded_at", "source", "category", "copies", "file_id", "file_name", "file_hash", "row_idx"
+    *("id", "tabla", "loaded_at", "source", "category", "copies"),
+    *("file_id", "file_name", "file_hash", "row_idx", OTHER_CELLS),
 )
 
 # Appended to a delivered column that is named like a bookkeeping column. No normalised name contains it.

@@ -143,6 +143,11 @@ class Fact:
     def columns(self) -> list[str]:
         return ["source_id", *self.grain, *self.parts, self.measure]
 
+    @property
+    def partition_by(self) -> list[str]:
+        """Deliveries come and are restated by kind and period, so the stored table is partitioned by those."""
+        return [*self.kind, "tiempo_id"]
+
 
 INSTITUTIONS = Dimension(
     "dim_institucion",
@@ -305,6 +310,9 @@ OFFICE_FACTS = Fact(
 
 FACTS = (STUDENT_FACTS, TEACHER_FACTS, OFFICE_FACTS)
 
+# Every raw column that the star may read.
+RAW_COLUMNS = sorted({column for table in (*DIMENSIONS, *FACTS) for column in table.raw_columns})
+
 # Columns that only admit certain values, in whichever star table they occur.
 DOMAINS = {"semestre": (1, 2), "tipo_evento": tuple(EVENT_KINDS.values())}
 

@@ -11,9 +11,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import column_names, strip_to_null
-from rollbook.session import local_frame
-
 
 def quoted(column: str) -> str:
     """A column name as it is written in SQL."""
@@ -29,10 +26,6 @@ def text_array(columns: Iterable[str]) -> Column:
     return array_of(columns).cast("array<string>")
 
 
-def text_columns(table: DataFrame) -> list[str]:
-    return [column for column, kind in table.dtypes if kind == "string"]
-
-
 def first_present(table: DataFrame, columns: Sequence[str]) -> Column:
     """Per row, the first non-null value among those of the columns that the table has."""
     present = [quoted(column) for column in columns if column in table.columns]
@@ -62,33 +55,6 @@ def has_value(cells: Column | str) -> Column:
     return F.exists(cells, lambda cell: cell.isNotNull())
 
 
-def normalize_names(table: DataFrame) -> DataFrame:
-    """Rename columns by the rules for header cells, dropping those that are left without a usable name."""
-    header = local_frame(table.sparkSession, [(table.columns,)], "cells array<string>")
-    names = header.select(column_names(F.col("cells"))).first()[0]
-    return table.toDF(*(name or "unnamed" for name in names)).drop("unnamed")
-
-
 def is_sparse(null_count: Column, row_count: Column, max_null_pct: float) -> Column:
     """True where strictly more than ``max_null_pct`` percent of the rows are null."""
     return null_count * 100 > row_count * max_null_pct
-
-
-def drop_sparse_columns(table: DataFrame, max_null_pct: float = 100, keep: Sequence[str] = ()) -> DataFrame:
-    """Drop the columns that are all null or sparser than allowed. An empty table is left alone."""
-    rows, filled = F.col("rows"), F.col("filled")
-    census = table.agg(F.count("*").alias("rows"), array_of(table.columns, "count({})").alias("filled"))
-    verdicts = F.transform(filled, lambda n: (rows > 0) & ((n == 0) | is_sparse(rows - n, rows, max_null_pct)))
-    sparse = zip(table.columns, census.select(verdicts).first()[0], strict=True)
-    return table.drop(*(column for column, dropped in sparse if dropped and column not in keep))
-
-
-def drop_empty_rows(table: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """Drop rows that are null throughout. Ids and other columns that are always filled belong in ``ignore``."""
-    return table.dropna(how="all", subset=[quoted(column) for column in table.columns if column not in ignore])
-
-
-def tidy_table(table: DataFrame) -> DataFrame:
-    """Make any freshly read table usable: normal names, no empty columns or rows, stripped text."""
-    named = drop_sparse_columns(normalize_names(table))
-    return drop_empty_rows(map_columns(named, text_columns(named), strip_to_null))

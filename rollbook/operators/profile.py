@@ -25,14 +25,19 @@ def fill_patterns(rows: DataFrame, pattern: Column, by: Sequence[str] = ()) -> D
 
 
 def filled_counts(patterns: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """From ``fill_patterns``: ``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``."""
+    """From ``fill_patterns``: ``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``.
+
+    Any further counts of the patterns are summed as well.
+    """
+    further = [name for name in patterns.columns if name not in (*by, "pattern", "count")]
     return (
-        patterns.select(*by, "count", _per_column(columns, filled=F.col("pattern")))
+        patterns.select(*by, "count", *further, _per_column(columns, filled=F.col("pattern")))
         .groupBy(*by, "column_name")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(filled, count, 0)) AS non_null_count"),
             F.expr("sum(if(filled, 0, count)) AS null_count"),
+            *(F.sum(name).alias(name) for name in further),
         )
     )
 
@@ -42,10 +47,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return filled_counts(fill_patterns(rows, array_of(columns, "isnotnull({})"), by), columns, by)
 
 
-def duplicate_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the ``duplicate_rows``: its rows minus its distinct rows over the text columns, nulls equal."""
-    copies = rows.groupBy(*by, fingerprint(array_of(columns))).count()
-    return copies.groupBy(*by).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicate_rows"))
+def patterns_with_duplicates(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``fill_patterns`` of text columns, each with its ``duplicate_rows``: those beyond the first of equal ones."""
+    # As text, a pattern adds a byte per column to the shuffle and is hashed in one go.
+    flags = F.array_join(array_of(columns, "if({} IS NULL, '0', '1')"), "").alias("flags")
+    copies = rows.select(*by, flags, fingerprint(array_of(columns)).alias("digest")).groupBy(*by, "flags", "digest")
+    counts = [F.sum("count").alias("count"), F.sum(F.col("count") - 1).alias("duplicate_rows")]
+    patterns = copies.count().groupBy(*by, "flags").agg(*counts)
+    return patterns.select(*by, F.split("flags", "").cast("array<boolean>").alias("pattern"), "count", "duplicate_rows")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

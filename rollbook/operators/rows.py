@@ -17,15 +17,10 @@ def union_aligned(tables: Iterable[DataFrame]) -> DataFrame:
 def fingerprint(values: Column) -> Column:
     """The SHA-256 digest of an array, map or struct, which stands in for it in a shuffle.
 
-    The JSON form keeps null, empty text and the borders between values apart.
+    The JSON form keeps null, empty text and the borders between values apart. A struct's null fields
+    are left out, so adding one changes nothing.
     """
-    return F.unhex(F.sha2(F.to_json(values), 256))
-
-
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per set of rows that differ only in ``id``, with the lowest and the number of ``copies``."""
-    copies = rows.groupBy(*(column for column in rows.columns if column != "id"))
-    return copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "true"}), 256))
 
 
 def best_record(rows: DataFrame, key: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:

@@ -29,20 +29,19 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = f"{path}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that does not exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
         destination = self._path(target)
-        self._system.mkdirs(destination.getParent())
+        if not self._system.exists(parent := destination.getParent()):
+            self._system.mkdirs(parent)
         if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from rollbook.outputs.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
-_stage_folders: list[str] = []
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,15 +38,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove afterwards all that ``materialize`` stores in this block. Results must be used within it."""
-    folder = scratch_folder(spark, "stages")
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove afterwards all that ``materialize`` stores in this block.
+
+    The function that is handed out materializes a result that has to outlast the block.
+    """
+    folder, outer = scratch_folder(spark, "stages"), _stage_folder.get()
     with Files(spark, folder).new_folder(folder, keep=False):
-        _stage_folders.append(folder)
+        token = _stage_folder.set(folder)
         try:
-            yield
+            yield lambda rows: _stage(rows, outer, None)
         finally:
-            _stage_folders.remove(folder)
+            _stage_folder.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -54,7 +58,10 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage. Unlike it, later plans know the true size of the
     result and read only the columns and partitions they need.
     """
-    parent = _stage_folders[-1] if _stage_folders else shared_folder(rows.sparkSession)
-    folder = f"{parent}/stage-{uuid.uuid4().hex}"
+    return _stage(rows, _stage_folder.get(), partition_by)
+
+
+def _stage(rows: DataFrame, parent: str | None, partition_by: str | None) -> DataFrame:
+    folder = f"{parent or shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

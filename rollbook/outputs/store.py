@@ -1,33 +1,25 @@
-"""Output tables that a stopped job cannot damage.
+"""Output tables as plain folders that any Spark reader can open, and that a stopped job cannot damage.
 
-Spark's overwrite mode deletes the old rows before the new ones exist, and a repeated append
-doubles rows. Here every write is an ordinary Spark write into a numbered folder of its own::
-
-    star/fact_estudiantes/write-no=1/...parquet
-    star/fact_estudiantes/write-no=2/...parquet
-    star/fact_estudiantes/write-no=2/_TABLE
-
-``_TABLE`` is written last. It holds the schema and lists the folders that now make up the
-table, so a write counts wholly or not at all. Replaced folders stay where they are;
-``Table.unused_folders`` lists them for whoever owns retention. A table has one writer at a time.
+Spark's overwrite mode deletes the old rows before the new ones exist. Here a write goes to a draft beside the
+table, and one rename commits it. Its files then move into place; if the job stops in between, the next one to
+open the table completes that. What an earlier run wrote is never deleted: it moves to ``_retired``, for
+whoever owns retention. One job at a time may work on a table.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import threading
+import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.literals import text_list
 from rollbook.outputs.files import Files
-from rollbook.session import for_each
 
 # Settings under which nulls, empty text, padding, quotes, line breaks and microseconds survive a round trip.
 _MICROSECONDS = {
@@ -50,123 +42,90 @@ FORMAT_OPTIONS = {
 # With the default null value, the CSV reader would take a quoted empty field for null too.
 _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 
-_WRITE_NO = "write-no"
-_CONTENTS = "_TABLE"
-_ALL_ROWS, _NO_ROWS = "true", "false"
-
-
-@dataclass(frozen=True)
-class _Contents:
-    schema: dict
-    partition_by: list[str]
-    folders: list[int]
-    replaced_rows: list[str]
-    batch: int | None
+_SCHEMA = "_schema.json"
+_COMMITTED = "committed-at-depth-"
+_VISIBLE = "/[^_]*"
+_moving = threading.RLock()
 
 
 class Table:
-    """One table in ``path``.
-
-    A write that repeats the ``batch`` number of the previous one is skipped, which makes a
-    replayed micro-batch harmless.
-    """
+    """The table in the folder ``path``. Every write to it must name the same ``partition_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **write_options: object):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self._write_options = FORMAT_OPTIONS[file_format] | write_options
+        layer, _, name = path.rpartition("/")
+        self._writes, self._retired = f"{layer}/_writes/{name}", f"{layer}/_retired/{name}"
         self._files = Files(spark, path)
-        self._own_writes: dict[int, Callable[[], object]] = {}
+        self._own_files: set[str] = set()
 
     def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return self._contents() is not None
+        self._complete_writes()
+        return self._files.exists(f"{self.path}/{_SCHEMA}")
 
     def read(self) -> DataFrame:
-        contents = self._contents()
-        if contents is None:
-            raise FileNotFoundError(f"no completed write in {self.path}")
-        schema = StructType.fromJson(contents.schema).add(_WRITE_NO, "integer")
-        options = {**FORMAT_OPTIONS[self.file_format], **_READ_OPTIONS.get(self.file_format, {}), "basePath": self.path}
-        rows = self.spark.read.load([self._folder(no) for no in contents.folders], self.file_format, schema, **options)
-        for replaced in contents.replaced_rows:
-            rows = rows.where(f"({replaced}) IS NOT TRUE")
-        return rows.drop(_WRITE_NO)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> None:
+        """The current rows. As with any files, the result is only good until the table is written again."""
+        options = FORMAT_OPTIONS[self.file_format] | _READ_OPTIONS.get(self.file_format, {})
+        return self.spark.read.load(self.path, self.file_format, self._schema(), **options)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows.schema, self._saver(rows), _ALL_ROWS, partition_by, batch)
+        self._write(rows, partition_by, depth=0)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that occur in ``rows``, and leave all others alone."""
+        self._write(rows, partition_by, depth=len(partition_by))
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows. New columns widen the table and are null in the stored rows, which are not rewritten."""
-        self._write(rows.schema, self._saver(rows), _NO_ROWS, partition_by, batch)
-
-    def replace_where(self, condition: str, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of those that meet a SQL condition, best one on partition columns."""
-        self._write(rows.schema, self._saver(rows), condition, (), None)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and of unfinished writes."""
-        contents = self._contents()
-        return [self._folder(no) for no in self._numbers() if not contents or no not in contents.folders]
-
-    def discard_own_replaced(self, spare: int) -> None:
-        """Remove what this very object wrote and replaced since, but spare the latest for readers still at work."""
-        contents = self._contents()
-        replaced = [number for number in self._own_writes if contents and number not in contents.folders]
-        for number in replaced[::-1][spare:]:
-            self._own_writes.pop(number)()
-
-    def _saver(self, rows: DataFrame) -> Callable[[str, list[str]], None]:
-        def save(folder: str, partition_by: list[str]) -> None:
-            rows.write.save(folder, self.file_format, partitionBy=partition_by, **self._write_options)
-
-        return save
-
-    def _write(
-        self,
-        schema: StructType,
-        fill: Callable[[str, list[str]], None],
-        replaces: str,
-        partition_by: Sequence[str],
-        batch: int | None,
-    ) -> None:
-        """Let ``fill`` write a new folder, then commit it. ``replaces`` is a condition on the earlier rows."""
-        before = self._contents()
-        if before and batch is not None and before.batch == batch:
-            return
-        last_batch = before.batch if before and batch is None else batch
-        number = max(self._numbers(), default=0) + 1
-        if before is None or replaces == _ALL_ROWS:
-            after = _Contents(schema.toNullable().jsonValue(), list(partition_by), [number], [], last_batch)
-        else:
-            replaced = [] if replaces == _NO_ROWS else [f"`{_WRITE_NO}` < {number} AND ({replaces})"]
-            after = _Contents(
-                _widen(StructType.fromJson(before.schema), schema.toNullable()).jsonValue(),
-                before.partition_by,
-                [*before.folders, number],
-                [*before.replaced_rows, *replaced],
-                last_batch,
-            )
-        folder = self._folder(number)
-        with self._files.new_folder(folder) as discard:
-            fill(folder, after.partition_by)
-            self._files.publish_text(f"{folder}/{_CONTENTS}", json.dumps(asdict(after), indent=1))
-        self._own_writes[number] = discard
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_WRITE_NO}={number}"
-
-    def _numbers(self, holding: str = "") -> list[int]:
-        paths = self._files.glob(f"{self.path}/{_WRITE_NO}=*{holding}")
-        return sorted(int(re.findall(rf"{_WRITE_NO}=(\d+)", path)[-1]) for path in paths)
-
-    def _contents(self) -> _Contents | None:
-        completed = self._numbers(holding=f"/{_CONTENTS}")
-        if not completed:
-            return None
-        return _Contents(**json.loads(self._files.read_text(f"{self._folder(completed[-1])}/{_CONTENTS}")))
+        self._write(rows, partition_by, depth=len(partition_by) + 1)
+
+    def retire(self) -> None:
+        if self.exists():
+            self._files.move(self.path, f"{self._retired}/{_write_name()}")
+
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table in {self.path}")
+        return StructType.fromJson(json.loads(self._files.read_text(f"{self.path}/{_SCHEMA}")))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], depth: int) -> None:
+        """What lies ``depth`` levels down in the draft takes its place in the table: all, partitions or files."""
+        before = self._schema() if self.exists() and depth else None
+        after = _widen(before or StructType(), rows.schema.toNullable())
+        work = f"{self._writes}/{_write_name()}"
+        with self._files.new_folder(work) as discard:
+            options = FORMAT_OPTIONS[self.file_format]
+            rows.write.save(f"{work}/draft", self.file_format, partitionBy=list(partition_by), **options)
+            if after != before:
+                self._files.write_text(f"{work}/draft/{_SCHEMA}", after.json())
+            self._own_files |= self._names(f"{work}/draft{_VISIBLE * (len(partition_by) + 1)}")
+        self._files.move(f"{work}/draft", f"{work}/{_COMMITTED}{depth if before else 0}")
+        self._complete_writes()
+        discard()
+
+    def _complete_writes(self) -> None:
+        with _moving:
+            for draft in self._files.glob(f"{self._writes}/*/{_COMMITTED}*"):
+                work, _, depth = draft.rpartition(f"/{_COMMITTED}")
+                for pattern in (_VISIBLE * int(depth), f"/{_SCHEMA}"):
+                    for part in self._files.glob(draft + pattern):
+                        self._put(part, part.removeprefix(draft), work)
+
+    def _put(self, part: str, inner_path: str, work: str) -> None:
+        """What is in the way is retired. Only files of this very object go with the draft: streams leave no trail."""
+        target = self.path + inner_path
+        if self._files.exists(target):
+            replaced = self._names(target + _VISIBLE)
+            is_own = replaced and replaced <= self._own_files
+            shelf = f"{work}/replaced" if is_own else f"{self._retired}/{work.rpartition('/')[2]}"
+            self._files.move(target, shelf + inner_path)
+            self._own_files -= replaced
+        self._files.move(part, target)
+
+    def _names(self, pattern: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in self._files.glob(pattern)}
 
 
 class Layer:
@@ -181,45 +140,16 @@ class Layer:
         return Table(self.spark, f"{self.path}/{_folder_name(name)}", self.file_format)
 
     def names(self) -> list[str]:
-        """The tables that have a completed write."""
-        completed = Files(self.spark, self.path).glob(f"{self.path}/*/{_WRITE_NO}=*/{_CONTENTS}")
-        return sorted({_table_name(path.split("/")[-3]) for path in completed})
+        folders = Files(self.spark, self.path).glob(f"{self.path}/{{[^_]*,_writes/*}}")
+        names = {_table_name(folder.rpartition("/")[2]) for folder in folders}
+        return sorted(name for name in names if self.table(name).exists())
 
     def read(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
         return {name: self.table(name).read() for name in (self.names() if names is None else names)}
 
-    def replace_each(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in a single pass over rows whose column ``by`` names their table.
-
-        ``columns`` lists the tables, each with the columns that it shows.
-        """
-        self._split(rows, by, columns, _ALL_ROWS)
-
-    def append_each(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
-        """Like ``replace_each``, but add to the tables."""
-        self._split(rows, by, columns, _NO_ROWS)
-
-    def _split(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]], replaces: str) -> None:
-        """Make one partitioned write, then hand each partition's folder to its table."""
-        files, names = Files(self.spark, self.path), list(columns)
-        staging = f"{self.path}/.split-{uuid.uuid4().hex}"
-
-        def hand_over(name: str) -> None:
-            written = f"{staging}/{by}={names.index(name) + 1}"
-
-            def fill(folder: str, _: list[str]) -> None:
-                if files.exists(written):
-                    files.move(written, folder)
-
-            schema = StructType([rows.schema[column] for column in columns[name]])
-            self.table(name)._write(schema, fill, replaces, (), None)
-
-        with files.new_folder(staging, keep=False):
-            numbered = rows.withColumn(by, F.array_position(text_list(names), F.col(by)))
-            numbered.write.save(staging, self.file_format, partitionBy=by, **FORMAT_OPTIONS[self.file_format])
-            if files.glob(f"{staging}/{by}=[^1-9]*"):
-                raise ValueError(f"some rows belong to none of the tables {names}")
-            for_each(self.spark, hand_over, names)
+    def retire_all(self, but: Collection[str] = ()) -> None:
+        for name in set(self.names()).difference(but):
+            self.table(name).retire()
 
 
 def _widen(stored: StructType, added: StructType) -> StructType:
@@ -229,9 +159,13 @@ def _widen(stored: StructType, added: StructType) -> StructType:
     return StructType([*stored, *(field for field in added if field.name not in stored.names)])
 
 
+def _write_name() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+
+
 def _folder_name(table: str) -> str:
     """Percent-encoding with ``@`` for ``%``, which Hadoop paths would encode again; ``@`` alone is the empty name."""
-    return quote(table, safe="").replace(".", "%2E").replace("%", "@") or "@"
+    return re.sub("^_", "%5F", quote(table, safe="")).replace(".", "%2E").replace("%", "@") or "@"
 
 
 def _table_name(folder: str) -> str:

@@ -30,6 +30,7 @@ class Workspace:
         self.workbooks = self._layer("raw/workbooks")
         self.unified = self._layer("unified")
         self.star = self._layer("star")
+        self.refresh_state = self._layer("refresh_state")
         self.quarantine = self._layer("quarantine")
         self.live = self._layer("live")
 
@@ -52,6 +53,10 @@ class Workspace:
         files = rounded(rows, REPORT_DIGITS).repartition(*per).sortWithinPartitions(*per, *order)
         self.reports("csv").table(report).replace(files, per)
 
+    def retire_report(self, report: str) -> None:
+        for file_format in ("json", "csv"):
+            self.reports(file_format).table(report).retire()
+
     def record_lineage(self, operation: str, records: DataFrame) -> None:
         """Append records with the columns of ``LINEAGE_SCHEMA`` to the lineage table."""
         self.control.table("lineage").append(

@@ -2,79 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import has_content
 from rollbook.model.raw import BOOKKEEPING, data_columns
-from rollbook.operators.columns import text_array
-from rollbook.operators.profile import fill_patterns, filled_counts, null_counts, value_counts
+from rollbook.operators.columns import quoted
+from rollbook.operators.profile import null_counts, value_counts
 from rollbook.operators.rows import union_aligned
 from rollbook.operators.sizing import gather
-from rollbook.session import local_frame
+from rollbook.outputs.scratch import materialize
+from rollbook.outputs.store import Layer
+from rollbook.session import for_each, local_frame
+
+# In ``category_values``, the column name under which a category's rows are counted.
+EVERY_ROW = "(rows)"
 
 _ALWAYS_PRESENT = "id bigint, tabla string, source int, category string, file_id bigint"
 
 
-@dataclass(frozen=True)
-class Census:
-    """A category's rows, and the non-null values of each data column that has any."""
+def category_columns(rows: DataFrame) -> DataFrame:
+    """``null_counts`` for each category's columns: the data columns with a non-null value in it."""
+    return null_counts(rows, data_columns(rows.columns), ["category"]).where("non_null_count > 0")
 
-    row_count: int
-    filled: dict[str, int]
 
-    def layout(self, rows: DataFrame) -> list[str]:
-        """The columns of ``rows`` that belong in the category's own table."""
-        return [name for name in rows.columns if name in self.filled or (name in BOOKKEEPING and name != "category")]
+def category_values(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``value_counts`` of each category's data columns, and from the same scan its rows under ``EVERY_ROW``."""
+    columns = data_columns(rows.columns) if columns is None else columns
+    return value_counts(rows.withColumn(EVERY_ROW, F.lit("row")), [EVERY_ROW, *columns], ["category"])
 
 
-def take_census(rows: DataFrame) -> dict[str, Census]:
-    """Count all categories and columns in one pass."""
-    return _as_census(null_counts(rows, ["category", *data_columns(rows.columns)], ["category"]), rows.columns)
+def categories_of(rows: DataFrame) -> list[str]:
+    return sorted(row.category for row in rows.select("category").distinct().collect())
 
 
-def foresee_census(rows: DataFrame) -> dict[str, Census]:
-    """The census that the rows will have once cleaned, when blank cells are null and empty rows are gone."""
-    columns = data_columns(rows.columns)
-    filled = F.array_prepend(F.transform(text_array(columns), has_content), False)
-    patterns = fill_patterns(rows, filled, ["category"])
-    without_empty_rows = patterns.withColumn("count", F.expr("if(array_contains(pattern, true), count, 0)"))
-    return _as_census(filled_counts(without_empty_rows, ["category", *columns], ["category"]), rows.columns)
+def own_bookkeeping(rows: DataFrame) -> list[str]:
+    """The columns besides its data that a category's table takes over from stacked rows."""
+    return [column for column in rows.columns if column in BOOKKEEPING and column != "category"]
 
 
-def category_columns(rows: DataFrame) -> DataFrame:
-    """``null_counts`` for each category's columns: the data columns with a non-null value in it."""
-    return null_counts(rows, data_columns(rows.columns), ["category"]).where("non_null_count > 0")
+def stage_by_category(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and store them so that a filter on ``category`` reads only its own files."""
+    # An empty partition value would come back as null, hence the prefix.
+    staged = materialize(rows.withColumn("category", F.concat(F.lit("-"), "category")), "category")
+    return staged.withColumn("category", F.substr("category", F.lit(2)))
 
 
-def category_values(rows: DataFrame) -> DataFrame:
-    """``value_counts`` of each category's data columns."""
-    return value_counts(rows, data_columns(rows.columns), ["category"])
+def category_table(staged: DataFrame, category: str, columns: Sequence[str]) -> DataFrame:
+    return gather(staged.where(F.col("category") == category).selectExpr(*map(quoted, columns)))
 
 
-def categories_of(rows: DataFrame) -> list[str]:
-    return sorted(row.category for row in rows.select("category").distinct().collect())
+def replace_categories(staged: DataFrame, layouts: Mapping[str, Sequence[str]], layer: Layer, suffix: str = "") -> None:
+    """Make the layer hold one table per category, with that category's columns, and retire all others."""
 
+    def replace(category: str) -> None:
+        layer.table(category + suffix).replace(category_table(staged, category, layouts[category]))
 
-def rows_of(rows: DataFrame, category: str) -> DataFrame:
-    """One category's rows. The test on ``tabla`` reaches the Parquet reader, which skips other row groups."""
-    return rows.where(F.col("tabla").startswith(category) & (F.col("category") == category))
+    for_each(layer.spark, replace, layouts)
+    layer.retire_all(but=[category + suffix for category in layouts])
 
 
 def stack_categories(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables under their names as ``category``. A filter on it removes the other tables from the plan."""
     tagged = (table.withColumn("category", F.lit(category)) for category, table in tables.items())
     return gather(union_aligned([local_frame(spark, [], _ALWAYS_PRESENT), *tagged]))
-
-
-def _as_census(counts: DataFrame, column_order: list[str]) -> dict[str, Census]:
-    """``category`` is counted as a column too, so that a table without any data column is not overlooked."""
-    census: dict[str, Census] = {}
-    for count in sorted(counts.collect(), key=lambda count: (count.category, column_order.index(count.column_name))):
-        entry = census.setdefault(count.category, Census(count.row_count, {}))
-        if count.non_null_count and count.column_name != "category":
-            entry.filled[count.column_name] = count.non_null_count
-    return census

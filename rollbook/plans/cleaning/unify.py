@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import to_integer
 from rollbook.functions.periods import year_in
-from rollbook.functions.text import clean_text, has_content
-from rollbook.model.raw import UNIFIED_SUFFIX, data_columns
-from rollbook.operators.cleaning import cleaner_for
-from rollbook.operators.columns import computed_once, first_present, has_value, text_array, unpack
-from rollbook.operators.rows import collapse_copies, fingerprint, union_aligned
-from rollbook.operators.sizing import gather, spread
+from rollbook.functions.text import clean_each, clean_text, has_content
+from rollbook.model.raw import UNIFIED_SUFFIX, Source, data_columns
+from rollbook.operators.columns import computed_once, first_present, has_value, quoted, text_array, unpack
+from rollbook.operators.rows import fingerprint
+from rollbook.operators.sizing import spread
+from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.workspace import Workspace
-from rollbook.plans.cleaning.categories import Census, stack_categories, take_census
+from rollbook.plans.cleaning.categories import replace_categories, stack_categories, stage_by_category
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
 
+_ACCOUNT = "category string, rows_in bigint, empty_rows bigint, duplicates bigint, rows_out bigint, years array<bigint>"
+
 
 def without_leftovers(rows: DataFrame) -> DataFrame:
     """Skip tables that are themselves the output of an old unification."""
@@ -39,33 +42,41 @@ def conform(rows: DataFrame, keep: Collection[str] | None = None) -> DataFrame:
     """
     kept, others = _split_columns(rows, keep)
     has_other_content = F.array(F.when(F.exists(text_array(others), has_content), True))
-    packed = _conform_packed(rows, cleaner_for(rows)(text_array(kept)), has_other_content)
-    return unpack(packed.drop("others"), "cells", kept)
+    packed = _conform_packed(rows, clean_each(text_array(kept)), has_other_content)
+    return unpack(packed.where("__filled").drop("others", "__filled"), "cells", kept)
+
+
+def row_digest(conformed: DataFrame) -> Column:
+    """What a conformed row has in common with its copies, also with those that come when there are more columns."""
+    return fingerprint(F.expr(f"struct(category, {', '.join(map(quoted, sorted(data_columns(conformed.columns))))})"))
 
 
-def unify(rows: DataFrame, keep: Collection[str] | None = None, is_clean: bool = False) -> DataFrame:
+def unify(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     """The conformed rows, with each set of copies within a category reduced to the one with the lowest id.
 
-    Copies are always compared on all data columns. Of those that are not in ``keep``, only a
-    fingerprint is shuffled. ``is_clean`` spares rows from the cleaned layer a second cleaning.
+    Copies are compared on all data columns, but of those that are not in ``keep`` only a fingerprint is shuffled.
     """
     kept, others = _split_columns(rows, keep)
-    arrays = [text_array(kept), text_array(others)]
-    packed = _conform_packed(rows, *(arrays if is_clean else map(cleaner_for(rows), arrays)))
-    comparable = packed.withColumn("others", fingerprint(F.col("others"))) if others else packed.drop("others")
-    return unpack(collapse_copies(comparable).drop("others"), "cells", kept)
+    packed = _conform_packed(rows, clean_each(text_array(kept)), clean_each(text_array(others)))
+    comparable = packed.where("__filled").drop("__filled").withColumn("others", fingerprint(F.col("others")))
+    return unpack(_collapse_copies(comparable).drop("others"), "cells", kept)
 
 
-def store_unified(rows: DataFrame, workspace: Workspace, is_clean: bool = False) -> dict[str, Census]:
-    """Write all ``<category>_unified`` tables in one job, and return the census of the rows that went in."""
-    census = take_census(without_leftovers(rows))
-    layouts = {
-        category + UNIFIED_SUFFIX: list(dict.fromkeys(["id", "source", "copies", "ano", *entry.filled]))
-        for category, entry in census.items()
-    }
-    unified = unify(rows, is_clean=is_clean).withColumn("category", F.concat("category", F.lit(UNIFIED_SUFFIX)))
-    workspace.unified.replace_each(unified, "category", layouts)
-    return census
+def store_unified(rows: DataFrame, workspace: Workspace, is_clean: bool = False) -> DataFrame:
+    """Replace the unified layer in one pass over the rows, and account for each of them.
+
+    ``is_clean`` spares rows from the cleaned layer a second cleaning.
+    """
+    columns, _ = _split_columns(rows, None)
+    cells = text_array(columns) if is_clean else clean_each(text_array(columns))
+    distinct = _collapse_copies(_conform_packed(rows, cells, text_array([])).drop("others"))
+    noted = distinct.withColumn("__pattern", F.transform("cells", lambda cell: cell.isNotNull()))
+    with temporary_stages(workspace.spark):
+        staged = stage_by_category(unpack(noted, "cells", columns))
+        accounts = _accounts(staged).collect()
+        layouts = {row.category: ["id", "source", "copies", "ano", *compress(columns, row.used)] for row in accounts}
+        replace_categories(staged.where("__filled"), layouts, workspace.unified, UNIFIED_SUFFIX)
+    return local_frame(workspace.spark, [(row.category, *row.counts) for row in accounts], _ACCOUNT)
 
 
 def read_unified(workspace: Workspace, tables: Sequence[str] | None = None) -> DataFrame:
@@ -74,35 +85,6 @@ def read_unified(workspace: Workspace, tables: Sequence[str] | None = None) -> D
     return stack_categories(workspace.spark, {name.removesuffix(UNIFIED_SUFFIX): rows for name, rows in stored.items()})
 
 
-def unification_counts(census: Mapping[str, Census], workspace: Workspace) -> DataFrame:
-    """Account for every row that went in. Each stored row knows how many copies it stands for."""
-    tables = {category: workspace.unified.table(category + UNIFIED_SUFFIX) for category in census}
-    stored = [table.read().select(F.lit(name).alias("category"), "copies", "ano") for name, table in tables.items()]
-    went_in = local_frame(
-        workspace.spark,
-        [(category, entry.row_count, None, None) for category, entry in census.items()],
-        "category string, rows_in bigint, copies bigint, ano bigint",
-    )
-    totals = (
-        gather(union_aligned([went_in, *stored]))
-        .groupBy("category")
-        .agg(
-            F.max("rows_in").alias("rows_in"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("filled_rows"),
-            F.count("copies").alias("rows_out"),
-            F.sort_array(F.collect_set("ano")).alias("years"),
-        )
-    )
-    return totals.selectExpr(
-        "category",
-        "rows_in",
-        "rows_in - filled_rows AS empty_rows",
-        "filled_rows - rows_out AS duplicates",
-        "rows_out",
-        "years",
-    )
-
-
 def _split_columns(rows: DataFrame, keep: Collection[str] | None) -> tuple[list[str], list[str]]:
     texts = [column for column in data_columns(rows.columns) if column != "ano"]
     kept = [column for column in texts if keep is None or column in keep]
@@ -110,15 +92,42 @@ def _split_columns(rows: DataFrame, keep: Collection[str] | None) -> tuple[list[
 
 
 def _conform_packed(rows: DataFrame, cells: Column, others: Column) -> DataFrame:
-    """Conformed rows with their data in the arrays ``cells`` and ``others``, which are all null in a blank row."""
+    """Rows with their year and their data in the arrays ``cells`` and ``others``; a blank row is not ``__filled``."""
     year = first_present(rows, ["ano"]).alias("ano")
     current = spread(without_leftovers(rows), "id")
     cleaned = current.select("id", "source", "category", "tabla", year, computed_once(cells=cells, others=others))
-    filled = cleaned.where(has_value("cells") | has_value("others") | has_content(F.col("ano")))
-    return with_year(filled).drop("tabla")
+    filled = has_value("cells") | has_value("others") | has_content(F.col("ano")).eqNullSafe(True)
+    return with_year(cleaned.withColumn("__filled", filled)).drop("tabla")
+
+
+def _collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per set of equal rows, in whichever raw tables they lie: that of the lowest id, with its ``copies``."""
+    lowest_ids = F.array(*(F.min(F.when(F.col("source") == source.value, F.col("id"))) for source in Source))
+    return rows.groupBy(*(column for column in rows.columns if column not in ("id", "source"))).agg(
+        F.min("id").alias("id"),
+        (F.array_position(lowest_ids, F.min("id")) - 1).cast("int").alias("source"),
+        F.count("*").alias("copies"),
+    )
+
+
+def _accounts(staged: DataFrame) -> DataFrame:
+    """Per category, the ``counts`` of ``_ACCOUNT`` and for each column whether it is ``used``."""
+    patterns = staged.groupBy("category", "ano", "__filled", "__pattern").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("size")
+    )
+    counts = """struct(
+        sum(copies), sum(if(__filled, 0, copies)), sum(if(__filled, copies - size, 0)), sum(if(__filled, size, 0)),
+        sort_array(collect_set(ano) FILTER (WHERE __filled))
+    )"""
+    per_column = (
+        patterns.select("*", F.posexplode_outer("__pattern").alias("position", "used"))
+        .groupBy("category", "position")
+        .agg(F.expr(counts).alias("counts"), F.max("used").alias("used"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "used")))
+    return per_column.groupBy("category").agg(F.first("counts").alias("counts"), in_order["used"].alias("used"))
 
 
 def unify_categories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store one unified table per category, and count its empty, duplicate and remaining rows."""
-    workspace = Workspace(spark, out)
-    return unification_counts(store_unified(read_raw(spark, data_dir), workspace), workspace)
+    return store_unified(read_raw(spark, data_dir), Workspace(spark, out))

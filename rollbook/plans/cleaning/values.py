@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import text_list
 from rollbook.functions.numbers import to_integer, to_rounded_integer
+from rollbook.functions.sql import register_sql_functions
 from rollbook.functions.text import as_label, clean_text, strip, title_if_upper
-from rollbook.model.raw import MEASURE_COLUMNS, data_columns
+from rollbook.model.raw import MEASURE_COLUMNS, Source, data_columns
 from rollbook.operators.columns import array_of
 from rollbook.operators.profile import value_counts
 from rollbook.sources.inputs import read_raw
 
 NUMERIC_COLUMNS = ("codigo_de_la_institucion", "ies_padre", "ano", "semestre", *MEASURE_COLUMNS)
 
+_MERGED_SPELLINGS = """
+    SELECT table_name, column_name, cleaned, sum(occurrences) AS occurrences, count(*) AS spellings,
+           min_by(value, struct(-occurrences, value)) AS usual_spelling
+    FROM (SELECT *, clean_text(value) AS cleaned FROM {counts})
+    GROUP BY table_name, column_name, cleaned
+"""
+
 
 def text_forms(rows: DataFrame) -> DataFrame:
     """Each distinct text of the data columns, with its cleaned form, its label and its display form."""
@@ -39,6 +48,19 @@ def numeric_forms(rows: DataFrame) -> DataFrame:
     )
 
 
+def merged_spellings(rows: DataFrame) -> DataFrame:
+    """Per raw table, column and cleaned text: its cells, their distinct spellings and the most frequent of those."""
+    register_sql_functions(rows.sparkSession)
+    table_name = text_list([source.table for source in Source])[F.col("source")]
+    counts = value_counts(rows, data_columns(rows.columns), ["source"]).withColumn("table_name", table_name)
+    return rows.sparkSession.sql(_MERGED_SPELLINGS, counts=counts)
+
+
+def sql_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make ``clean_text`` callable in the session's SQL, and show with it which raw spellings merge into one value."""
+    return merged_spellings(read_raw(spark, data_dir))
+
+
 def normalize_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every distinct raw text to its cleaned form, its label and its display form."""
     return text_forms(read_raw(spark, data_dir))

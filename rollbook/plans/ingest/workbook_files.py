@@ -1,4 +1,8 @@
-"""Each workbook as a cleaned Parquet dataset, with its own lineage and quality verdict."""
+"""Each workbook as a cleaned Parquet dataset, with its own lineage and quality verdict.
+
+Every file has columns of its own, so the rows keep their cells in a map. One table then holds any number of
+files without growing wider, and a second one lists each file with its columns.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,25 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import strip_to_null
 from rollbook.operators.columns import has_value, is_sparse
 from rollbook.operators.rows import fingerprint
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
-from rollbook.plans.ingest.schemas import category_tables
 from rollbook.plans.quality.checks import MAX_NULL_PCT, MIN_COLUMNS
-from rollbook.session import for_each, side_by_side
+from rollbook.session import side_by_side
 from rollbook.sources.inputs import read_table
-from rollbook.sources.sheets import data_rows, find_layouts
+from rollbook.sources.sheets import HEADER_ROWS, data_rows, find_layouts
+
+CLEANED_ROWS = "rows"
+CLEANED_FILES = "files"
 
-# The table for workbooks that the file list does not know.
-UNLISTED = "unlisted"
+_COUNTS = ["rows_output", "column_count", "duplicate_rows", "sparse_columns"]
 
 
 def file_quality(rows: DataFrame) -> DataFrame:
-    """Per file: its rows and columns after cleaning, its duplicate rows and its sparse columns.
+    """Per file: its rows and ``columns`` after cleaning, its duplicate rows and its sparse columns.
 
     In ``fields``, a blank cell has its key and a null value, so a column of blanks still counts.
     """
-    filled = F.map_filter("fields", lambda _, value: value.isNotNull())
-    copies = rows.where(has_value(F.map_values("fields"))).groupBy("file_id", fingerprint(filled)).count()
+    copies = _filled(rows).groupBy("file_id", fingerprint(F.col("fields"))).count()
     row_counts = copies.groupBy("file_id").agg(
         F.sum("count").alias("rows_output"), F.sum(F.col("count") - 1).alias("duplicate_rows")
     )
@@ -35,7 +39,7 @@ def file_quality(rows: DataFrame) -> DataFrame:
         .groupBy("file_id", "key")
         .agg(F.count("value").alias("values"))
         .groupBy("file_id")
-        .agg(F.collect_list("values").alias("values"))
+        .agg(F.sort_array(F.collect_list("key")).alias("columns"), F.collect_list("values").alias("values"))
     )
     output = F.col("rows_output")
     sparse = F.filter("values", lambda values: is_sparse(output - values, output, MAX_NULL_PCT))
@@ -46,37 +50,38 @@ def file_quality(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_workbooks(files: DataFrame, sheet_rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Strip every cell, drop empty rows and store the rest per category, with ``file_id`` and ``row_idx``."""
-    layouts = materialize(find_layouts(sheet_rows).join(files.select("file_id", "category"), "file_id", "left"))
-    table_name = F.coalesce(F.nullif("category", F.lit("")), F.lit(UNLISTED))
-    rows = data_rows(sheet_rows, layouts.withColumn("category", table_name))
-    stripped = F.transform_values("fields", lambda _, value: strip_to_null(value))
-    staged = materialize(rows.withColumn("fields", stripped), "category")
+def clean_workbooks(
+    files: DataFrame, sheet_rows: DataFrame, workspace: Workspace, header_rows: int = HEADER_ROWS
+) -> DataFrame:
+    """Strip every cell, drop empty rows and store the rest by category; return the stored list of files."""
+    rows_table, files_table = workspace.workbooks.table(CLEANED_ROWS), workspace.workbooks.table(CLEANED_FILES)
+    with temporary_stages(workspace.spark):
+        listed = files.select("file_id", "category", "file_name")
+        layouts = materialize(find_layouts(sheet_rows, header_rows).join(listed, "file_id", "left"))
+        stripped = F.transform_values("fields", lambda _, value: strip_to_null(value)).alias("fields")
+        staged = materialize(data_rows(sheet_rows, layouts).select("file_id", "row_idx", stripped, "category"))
+        judged = layouts.select(*listed.columns, "detected", F.col("data_rows").alias("rows_input"))
+        side_by_side(
+            workspace.spark,
+            lambda: rows_table.replace(_filled(staged), ["category"]),
+            lambda: files_table.replace(judged.join(file_quality(staged), "file_id", "left").fillna(0, _COUNTS)),
+        )
+    source = F.concat(F.lit("file "), "file_id").alias("source")
+    destination = F.lit(rows_table.path).alias("destination")
+    cleaned = files_table.read()
+    workspace.record_lineage("clean_workbook", cleaned.select(source, destination, "rows_input", *_COUNTS[:2]))
+    return cleaned
 
-    def store_rows() -> None:
-        used = staged.select("category", F.explode(F.map_keys("fields")).alias("name")).distinct()
-        columns = dict(used.groupBy("category").agg(F.sort_array(F.collect_list("name"))).collect())
-        filled_rows = staged.where(has_value(F.map_values("fields")))
-        tables = category_tables(filled_rows, columns)
-        for_each(workspace.spark, lambda name: workspace.workbooks.table(name).replace(tables[name]), tables)
 
-    _, quality = side_by_side(workspace.spark, store_rows, lambda: materialize(file_quality(staged)))
-    counts = ["rows_output", "column_count", "duplicate_rows", "sparse_columns"]
-    report = layouts.join(quality, "file_id", "left").fillna(0, counts).withColumnRenamed("data_rows", "rows_input")
-    lineage = report.select(
-        F.concat(F.lit("file "), "file_id").alias("source"),
-        F.concat(F.lit(f"{workspace.workbooks.path}/"), table_name).alias("destination"),
-        "rows_input",
-        "rows_output",
-        "column_count",
-    )
-    workspace.record_lineage("clean_workbook", lineage)
-    passed = f"rows_output > 0 AND duplicate_rows = 0 AND sparse_columns = 0 AND column_count >= {MIN_COLUMNS}"
-    return report.selectExpr("file_id", "category", "rows_input", *counts, f"{passed} AS passed")
+def _filled(rows: DataFrame) -> DataFrame:
+    """The rows that have a value, without their blank cells."""
+    values = F.map_filter("fields", lambda _, value: value.isNotNull())
+    return rows.where(has_value(F.map_values("fields"))).withColumn("fields", values)
 
 
 def workbook_clean_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn each workbook into a cleaned Parquet dataset, with lineage and per-file quality checks."""
     files, sheet_rows = (read_table(spark, data_dir, name) for name in ("source_files", "sheet_rows"))
-    return clean_workbooks(files, sheet_rows, Workspace(spark, out))
+    passed = f"rows_output > 0 AND duplicate_rows = 0 AND sparse_columns = 0 AND column_count >= {MIN_COLUMNS}"
+    cleaned = clean_workbooks(files, sheet_rows, Workspace(spark, out))
+    return cleaned.selectExpr("file_id", "category", "rows_input", *_COUNTS, f"{passed} AS passed")

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.inference import is_significant
 from rollbook.functions.periods import utc_now
 from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
-from rollbook.model.star import STUDENT_FACTS, Star
+from rollbook.model.star import FACTS, STUDENT_FACTS, Star
 from rollbook.operators.rows import union_aligned
 from rollbook.operators.segmented import fit_breaks
 from rollbook.outputs.scratch import materialize
@@ -31,33 +33,34 @@ DESCRIBED_KINDS = (*ESTIMATED_KINDS, "graduados")
 _FINDING_VALUES = ("estimate", "ci_low", "ci_high", "p_value")
 
 
+class Method(NamedTuple):
+    """``write`` turns ``rows`` into the named ``reports``. Each of the ``parts`` of the rows can stand alone."""
+
+    write: Callable[[DataFrame, Workspace, Policy], DataFrame]
+    rows: DataFrame
+    parts: Mapping[str, Column]
+    reports: Sequence[str]
+
+
 def run_analysis(star: Star, workspace: Workspace, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
-    """Write every result file and return the headline findings.
+    """Write every result file and return the headline findings. The facts are read once.
 
     Each method handles all kinds and sectors in one plan, where a series that can't be estimated
-    gives nulls instead of an error; the ``undefined_estimates`` report lists those. A method that
-    fails altogether is recorded in ``analysis_steps`` and doesn't stop the others.
+    gives nulls instead of an error; the ``undefined_estimates`` report lists those. A kind or sector
+    that fails is recorded in ``analysis_steps`` and left out of the files, and stops nothing else.
     """
     spark, log, started = workspace.spark, StepLog(), time.monotonic()
-    described = materialize(sector_series(star, *DESCRIBED_KINDS))
-    series = described.where(F.col("tipo_evento").isin(*ESTIMATED_KINDS))
-
-    def event_study() -> None:
-        gaps = differences.report_event_study(series, workspace, policy)
-        workspace.write_json("parallel_trends", differences.parallel_trends(gaps), per=KIND)
-
-    methods = {
-        "trends": lambda: trends.report_trends(described, workspace, policy),
-        "its": lambda: interrupted.report_breaks(series, workspace, policy),
-        "did": lambda: differences.report_differences(series, workspace, policy).withColumnRenamed("beta3", "estimate"),
-        "did_panel": lambda: panel.report_panel(panel_totals(star, *ESTIMATED_KINDS), workspace, policy),
-        "event_study": event_study,
-        "bootstrap_its": lambda: resampling.report_break_intervals(series, workspace, policy),
-        "bootstrap_did": lambda: resampling.report_difference_intervals(series, workspace, policy),
-        "scenarios": lambda: workspace.write_json("scenarios", interrupted.scenarios(series, policy), per=SERIES),
-    }
-    outcomes = for_each(spark, lambda name: log.run(name, methods[name], critical=False), methods)
-    results = {name: result for name, result in outcomes.items() if result is not None}
+    read = partial(_read_totals, star)
+    methods = _methods(*(log.run_parts("totals", read, _kinds(DESCRIBED_KINDS)) or read(F.lit(False))), policy)
+
+    def apply(name: str) -> DataFrame | None:
+        write, rows, parts, reports = methods[name]
+        result = log.run_parts(name, lambda chosen: write(rows.where(chosen), workspace, policy), parts)
+        for report in reports if result is None else ():
+            workspace.retire_report(report)
+        return result
+
+    results = {name: result for name, result in for_each(spark, apply, methods).items() if result is not None}
 
     def write_summary() -> DataFrame:
         findings = materialize(headline_findings(spark, results, policy))
@@ -126,6 +129,53 @@ def main_estimates(star: Star, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFra
     )
 
 
+def _read_totals(star: Star, kinds: Column) -> tuple[Star, DataFrame]:
+    """The star with one fact per kind, institution, place and period, and the sector series that it gives."""
+    grain = ["tipo_evento", "institucion_id", "geografia_ies_id", "tiempo_id"]
+    totals = star[STUDENT_FACTS.name].where(kinds).groupBy(*grain).agg(F.sum("cantidad").alias("cantidad"))
+    summed = {**star, STUDENT_FACTS.name: materialize(totals)}
+    return summed, materialize(sector_series(summed).where(kinds))
+
+
+def _kinds(kinds: Sequence[str]) -> dict[str, Column]:
+    return {kind: F.col("tipo_evento") == kind for kind in kinds}
+
+
+def _methods(star: Star, series: DataFrame, policy: Policy) -> dict[str, Method]:
+    kinds = _kinds(ESTIMATED_KINDS)
+    sectors = {sector: F.col("sector") == sector for sector in (policy.treated, policy.control)}
+    sectors["other sectors"] = ~policy.is_compared().eqNullSafe(True)
+
+    def by_sector(parts: Mapping[str, Column]) -> dict[str, Column]:
+        return {f"{kind}/{sector}": parts[kind] & sectors[sector] for kind, sector in product(parts, sectors)}
+
+    def did(*given: object) -> DataFrame:
+        return differences.report_differences(*given).withColumnRenamed("beta3", "estimate")
+
+    return {
+        "trends": Method(trends.report_trends, series, by_sector(_kinds(DESCRIBED_KINDS)), ["trends", "pre_post"]),
+        "its": Method(interrupted.report_breaks, series, by_sector(kinds), ["its", "counterfactuals", "its_left_out"]),
+        "did": Method(did, series, kinds, ["did"]),
+        "did_panel": Method(panel.report_panel, panel_totals(star), kinds, ["did_panel"]),
+        "event_study": Method(_report_event_study, series, kinds, ["event_study", "parallel_trends"]),
+        "bootstrap_its": Method(resampling.report_break_intervals, series, by_sector(kinds), ["bootstrap_its"]),
+        "bootstrap_did": Method(resampling.report_difference_intervals, series, kinds, ["bootstrap_did"]),
+        "scenarios": Method(_report_scenarios, series, by_sector(kinds), ["scenarios"]),
+    }
+
+
+def _report_event_study(series: DataFrame, workspace: Workspace, policy: Policy) -> DataFrame:
+    gaps = differences.report_event_study(series, workspace, policy)
+    workspace.write_json("parallel_trends", differences.parallel_trends(gaps), per=KIND)
+    return gaps
+
+
+def _report_scenarios(series: DataFrame, workspace: Workspace, policy: Policy) -> DataFrame:
+    scenarios = interrupted.scenarios(series, policy)
+    workspace.write_json("scenarios", scenarios, per=SERIES)
+    return scenarios
+
+
 def _undefined_estimates(spark: SparkSession, results: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     """The methods, kinds and sectors that gave no interval. Comparisons are listed under the treated sector."""
     sectors = {method: [policy.treated] for method in ("did", "did_panel", "bootstrap_its", "bootstrap_did")}
@@ -146,7 +196,11 @@ def analysis_full_run(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def raw_to_policy_effect(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Go from dirty raw rows through a freshly stored star to the main estimates of the policy's effect."""
+    """Go from dirty raw rows through a freshly stored star to the main estimates of the policy's effect.
+
+    Only student facts are needed, but staff facts that ``out`` already holds are rebuilt with their dimensions.
+    """
     workspace = Workspace(spark, out)
-    store_star(read_raw(spark, data_dir), workspace, [STUDENT_FACTS])
+    facts = [fact for fact in FACTS if fact is STUDENT_FACTS or workspace.star.table(fact.name).exists()]
+    store_star(read_raw(spark, data_dir), workspace, facts)
     return main_estimates(workspace.star.read())

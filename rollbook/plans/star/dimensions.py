@@ -48,7 +48,7 @@ def build_dimensions(rows: DataFrame, dimensions: Sequence[Dimension] = star.DIM
 
     Ids run from 1 in business key order, so a rebuild gives the same ids.
     """
-    winners = _winners(rows, dimensions).select("dimension", "key", "codes", "labels")
+    winners = winning_records(rows, dimensions).select("dimension", "key", "codes", "labels")
     numbered = number_rows(winners, ["dimension", "key"], name="place")
     sizes = dict(numbered.groupBy("dimension").count().collect())
     built, earlier = {}, 0
@@ -61,7 +61,7 @@ def build_dimensions(rows: DataFrame, dimensions: Sequence[Dimension] = star.DIM
 
 def best_records(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """One dimension's members without ids, but with the columns that ``record_preference`` looks at."""
-    return _as_columns(_winners(rows, [dimension]), dimension, "completeness", "source", "source_id", "feed")
+    return _as_columns(winning_records(rows, [dimension]), dimension, "completeness", "source", "source_id", "feed")
 
 
 def record_preference() -> list[Column | str]:
@@ -69,7 +69,7 @@ def record_preference() -> list[Column | str]:
     return [-F.col("completeness"), "source", "source_id", "feed"]
 
 
-def _winners(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def winning_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The preferred usable record of every dimension and key."""
 
     def by_dimension(rule: Callable[[Dimension], str]) -> Column:
@@ -86,9 +86,19 @@ def _winners(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
         .where(by_dimension(_is_usable))
         .withColumns({"key": by_dimension(_key), "completeness": by_dimension(_completeness)})
     )
+    return preferred(records)
+
+
+def preferred(records: DataFrame) -> DataFrame:
+    """Of records in the common shape, the best for each dimension and key."""
     return best_record(records, ["dimension", "key"], record_preference())
 
 
+def members_of(records: DataFrame, dimension: Dimension) -> DataFrame:
+    """One dimension's members, without ids, from the ``winning_records`` of all dimensions."""
+    return _as_columns(records.where(f"dimension = {star.DIMENSIONS.index(dimension)}"), dimension)
+
+
 def _distinct_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Each delivered record with its lowest id. Millions of rows repeat a few, so only these are cleaned."""
     sources = {source.value for dimension in dimensions for source in dimension.sources}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from rollbook.model.star import (
 from rollbook.operators.columns import first_present, map_columns
 from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import union_aligned
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import unify
 from rollbook.plans.star.dimensions import Built, build_dimensions, dimension_input
@@ -42,28 +42,42 @@ OUTCOMES = ("incomplete", "bad_measure", "unresolved", "inserted")
 
 
 def unify_for(raw: DataFrame, fact: Fact) -> DataFrame:
-    """The unified rows of a fact's raw table, with only the columns that the fact reads."""
-    return unify(raw.where(F.col("source") == fact.source.value), keep=fact.raw_columns)
+    """The unified rows that a fact may come from, with only the columns that it reads.
 
+    Of the other raw tables, only the categories that its own also holds are read: they could hide a first copy.
+    """
+    is_own = F.col("source") == fact.source.value
+    spans = raw.groupBy("category").agg((F.max(is_own) & ~F.min(is_own)).alias("shared"))
+    shared = [row.category for row in spans.where("shared").collect()]
+    return unify(raw.where(is_own | F.col("category").isin(shared) if shared else is_own), keep=fact.raw_columns)
 
-def typed_rows(unified: DataFrame, fact: Fact, read_half: Callable[[Column], Column] = to_rounded_integer) -> DataFrame:
-    """A fact's rows in one layout, with renamed columns resolved and codes and counts read as integers.
 
-    ``delivered`` keeps the texts that were read, for whoever has to repair a rejected row.
-    """
+def fact_texts(unified: DataFrame, fact: Fact) -> DataFrame:
+    """The texts of a fact's codes and counts under the fact's own names, with renamed columns resolved."""
     rows = unified.where(F.col("source") == fact.source.value)
     texts = {code.name: first_present(rows, with_alias(code.raw)) for code in fact.codes}
     texts |= {part: first_present(rows, [part]) for part in fact.parts} | {fact.measure: _measure_text(rows, fact)}
-    selected = rows.select(
+    return rows.select(
         F.col("id").alias("source_id"),
         *(column for column in ("copies", "category") if column in rows.columns),
-        *(canonical(F.col("category"), EVENT_KINDS).alias(kind) for kind in fact.kind),
         *(text.cast("string").alias(name) for name, text in texts.items()),
-    ).withColumn("delivered", F.struct(*texts))
-    typed = map_columns(selected, [name for name in texts if name != "semestre"], to_integer)
+    )
+
+
+def read_texts(texts: DataFrame, fact: Fact, read_half: Callable[[Column], Column] = to_rounded_integer) -> DataFrame:
+    """``fact_texts`` as integers. ``delivered`` keeps what was read, for whoever has to repair a rejected row."""
+    names = [*(code.name for code in fact.codes), *fact.parts, fact.measure]
+    kinds = dict.fromkeys(fact.kind, canonical(F.col("category"), EVENT_KINDS))
+    selected = texts.withColumns(kinds | {"delivered": F.struct(*names)})
+    typed = map_columns(selected, [name for name in names if name != "semestre"], to_integer)
     return map_columns(typed, ["semestre"], lambda half: read_half(half).cast("bigint")).fillna(0, list(fact.parts))
 
 
+def typed_rows(unified: DataFrame, fact: Fact) -> DataFrame:
+    """A fact's rows in one layout, with codes and counts read as integers."""
+    return read_texts(fact_texts(unified, fact), fact)
+
+
 def built_lookups(built: Mapping[Dimension, Built]) -> Lookups:
     """Lookups in freshly built dimensions, whose keys are unique and whose sizes are known."""
     return {
@@ -108,13 +122,19 @@ def resolve(typed: DataFrame, fact: Fact, lookups: Lookups) -> DataFrame:
     return with_ids(typed, fact, lookups).withColumns({"reasons": reasons, "accepted": ~reduce(or_, faults.values())})
 
 
+def stage_resolved(resolved: DataFrame) -> DataFrame:
+    """Materialize resolved rows for several uses. Only the refused ones keep their texts."""
+    return materialize(resolved.withColumn("delivered", F.when(~F.col("accepted"), F.col("delivered"))))
+
+
 def accepted_facts(resolved: DataFrame, fact: Fact) -> DataFrame:
     return resolved.where("accepted").select(*fact.columns)
 
 
 def rejected_rows(resolved: DataFrame) -> DataFrame:
-    """The refused rows with their reasons and the texts that were read."""
-    return resolved.where("NOT accepted").select("source_id", "category", "reasons", "delivered.*")
+    """The refused rows with their reasons, the texts that were read and a time stamp."""
+    refused = resolved.where("NOT accepted")
+    return refused.select("source_id", "category", "reasons", "delivered.*", utc_now().alias("created_at"))
 
 
 def load_counts(resolved: DataFrame, fact: Fact) -> DataFrame:
@@ -122,10 +142,10 @@ def load_counts(resolved: DataFrame, fact: Fact) -> DataFrame:
     needed = [code for reference in fact.references if not reference.fallback for code in reference.code_columns]
     incomplete = " OR ".join(f"delivered.{name} IS NULL" for name in (*needed, fact.measure))
     outcome = (
-        F.when(F.expr(incomplete), "incomplete")
+        F.when(F.col("accepted"), "inserted")
+        .when(F.expr(incomplete), "incomplete")
         .when(F.array_contains("reasons", "measure"), "bad_measure")
-        .when(~F.col("accepted"), "unresolved")
-        .otherwise("inserted")
+        .otherwise("unresolved")
     )
     return (
         resolved.withColumn("outcome", outcome)
@@ -138,15 +158,20 @@ def load_counts(resolved: DataFrame, fact: Fact) -> DataFrame:
     )
 
 
-def resolve_raw(raw: DataFrame, facts: Sequence[Fact]) -> tuple[Star, dict[Fact, DataFrame]]:
+def resolve_raw(raw: DataFrame, facts: Sequence[Fact], keep_texts: bool = True) -> tuple[Star, dict[Fact, DataFrame]]:
     """From raw rows: the dimensions that the facts need, and each fact's resolved rows.
 
     The dimensions are built while the facts' rows are being cleaned and deduplicated.
     """
+
+    def stage(fact: Fact) -> DataFrame:
+        rows = typed_rows(unify_for(raw, fact), fact)
+        return materialize(rows if keep_texts else rows.drop("delivered"))
+
     built, *typed = side_by_side(
         raw.sparkSession,
         lambda: build_dimensions(dimension_input(raw), dimensions_of(facts)),
-        *(lambda fact=fact: materialize(typed_rows(unify_for(raw, fact), fact)) for fact in facts),
+        *(partial(stage, fact) for fact in facts),
     )
     lookups = built_lookups(built)
     resolved = {fact: resolve(rows, fact, lookups) for fact, rows in zip(facts, typed, strict=True)}
@@ -155,7 +180,7 @@ def resolve_raw(raw: DataFrame, facts: Sequence[Fact]) -> tuple[Star, dict[Fact,
 
 def derive_star(raw: DataFrame, *facts: Fact) -> Star:
     """Some fact tables and their dimensions, without storing a star layer."""
-    dimensions, resolved = resolve_raw(raw, facts)
+    dimensions, resolved = resolve_raw(raw, facts, keep_texts=False)
     return {**dimensions, **{fact.name: accepted_facts(rows, fact) for fact, rows in resolved.items()}}
 
 
@@ -178,9 +203,9 @@ def _is_missing(reference: Reference) -> Column:
 
 def unified_student_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the five student categories to one typed layout, without rejecting anything."""
-    unified = unify_for(read_raw(spark, data_dir, [STUDENT_FACTS.source]), STUDENT_FACTS)
+    unified = unify(read_raw(spark, data_dir, [STUDENT_FACTS.source]), keep=STUDENT_FACTS.raw_columns)
     columns = ["source_id", "copies", "tipo_evento", *(code.name for code in STUDENT_FACTS.codes), "cantidad"]
-    return typed_rows(unified, STUDENT_FACTS, read_half=to_integer).select(*columns)
+    return read_texts(fact_texts(unified, STUDENT_FACTS), STUDENT_FACTS, read_half=to_integer).select(*columns)
 
 
 def fact_students_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +226,10 @@ def fact_admin_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_student_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine every student row that the fact load refuses, and report the counts per category and reason."""
     workspace = Workspace(spark, out)
-    _, resolved = resolve_raw(read_raw(spark, data_dir), [STUDENT_FACTS])
     quarantine = workspace.quarantine.table(STUDENT_FACTS.name)
-    quarantine.replace(rejected_rows(resolved[STUDENT_FACTS]).withColumn("created_at", utc_now()))
+    with temporary_stages(spark):
+        _, resolved = resolve_raw(read_raw(spark, data_dir), [STUDENT_FACTS])
+        quarantine.replace(rejected_rows(resolved[STUDENT_FACTS]))
     rejects = quarantine.read().select("source_id", "category", "reasons")
     counts = rejects.select("category", F.explode("reasons").alias("reason")).groupBy("category", "reason").count()
     workspace.write_json("reject_counts", counts)

@@ -17,10 +17,12 @@ from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension,
 from rollbook.operators.joins import SideTable, star_totals
 from rollbook.operators.numbering import highest, number_rows
 from rollbook.operators.rows import union_aligned
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
+from rollbook.plans.star.checks import ConstraintError, keeps_ids
 from rollbook.plans.star.dimensions import best_records, dimension_input
 from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
+from rollbook.plans.star.layout import as_stored, numbered_facts, stamped_members
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
 
@@ -28,16 +30,20 @@ _SLICE = ["tipo_evento", *PERIOD]
 _BUSINESS_GRAIN = ["tipo_evento", *(code.name for code in STUDENT_FACTS.codes)]
 
 
-def upsert_members(stored: DataFrame, incoming: DataFrame, dimension: Dimension) -> DataFrame:
+def upsert_members(
+    stored: DataFrame, incoming: DataFrame, dimension: Dimension, whole_records: bool = False
+) -> DataFrame:
     """Merge members on their business key; ``action`` tells whether each was kept, updated or inserted.
 
-    An incoming null leaves the stored value alone. New ids continue from the highest stored one.
+    An incoming null leaves the stored value alone, unless ``whole_records`` are to be taken. New ids
+    continue from the highest stored one.
     """
     key, now = list(dimension.key), utc_now()
     attributes = [column for column in incoming.columns if column not in key]
     offers = incoming.select(*key, F.struct(*attributes).alias("offer"))
-    merged = {name: F.coalesce(f"offer.{name}", name) for name in attributes}
-    unchanged = F.expr(" AND ".join(f"coalesce(offer.{name}, {name}) <=> {name}" for name in attributes))
+    choice = "if(offer IS NULL, {0}, offer.{0})" if whole_records else "coalesce(offer.{0}, {0})"
+    merged = {name: F.expr(choice.format(name)) for name in attributes}
+    unchanged = F.expr(" AND ".join(f"{choice.format(name)} <=> {name}" for name in attributes))
     existing = (
         stored.join(offers, key, "left")
         .withColumn("action", F.when(unchanged, "keep").otherwise("update"))
@@ -66,14 +72,15 @@ def append_new_slices(members: Star, incoming: DataFrame, workspace: Workspace)
     missing = slices.where("action = 'append'").select(*_SLICE)
     if not missing.isEmpty():
         new_facts = SideTable.measure(missing).join_to(incoming, _SLICE, spread_by="source_id", how="left_semi")
-        facts.append(_as_stored_facts(_with_warehouse_ids(materialize(new_facts), members, workspace), facts.read()))
+        added = _numbered_after(_with_warehouse_ids(materialize(new_facts), members, workspace), facts.read())
+        facts.append(as_stored(added, STUDENT_FACTS), STUDENT_FACTS.partition_by)
     return slices
 
 
 def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace) -> DataFrame:
     """Upsert the incoming facts at their grain, where the latest delivery wins; one row per incoming grain.
 
-    Only the kinds and periods that hold an updated grain are written again.
+    Only the kinds and periods that hold an updated or a new grain are written again.
     """
     latest = incoming.groupBy(*_BUSINESS_GRAIN).agg(
         F.max("source_id").alias("source_id"), F.max_by("cantidad", "source_id").alias("cantidad")
@@ -87,35 +94,48 @@ def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace)
 
     changed, updated = changes.where("action != 'same'"), changes.where("action = 'update'")
     if not changed.isEmpty():
-        rewritten, updated_grains = _in_slices_of(updated), SideTable.measure(updated.select(*grain))
-        untouched = updated_grains.join_to(stored.where(rewritten), grain, spread_by="id", how="left_anti")
-        facts.replace_where(rewritten, untouched.unionByName(_as_stored_facts(changed, stored)))
+        affected, updated_grains = stored.where(_in_slices_of(changed)), SideTable.measure(updated.select(*grain))
+        untouched = updated_grains.join_to(affected, grain, spread_by="id", how="left_anti")
+        slices = as_stored(untouched.unionByName(_numbered_after(changed, stored)), STUDENT_FACTS)
+        facts.replace_partitions(slices, STUDENT_FACTS.partition_by)
     return changes.select(*_BUSINESS_GRAIN, "cantidad", "previous", "action")
 
 
 def incoming_facts(raw: DataFrame) -> tuple[Star, DataFrame]:
     """The dimensions of a delivery, and its accepted student facts under their business keys."""
-    members, resolved = resolve_raw(raw, [STUDENT_FACTS])
+    members, resolved = resolve_raw(raw, [STUDENT_FACTS], keep_texts=False)
     own_place = F.expr("coalesce(nullif(municipio_programa, 0), municipio_ies)")
     accepted = resolved[STUDENT_FACTS].where("accepted").withColumn("municipio_programa", own_place)
     return members, materialize(accepted.select("source_id", *_BUSINESS_GRAIN, "cantidad"))
 
 
 def adopt_warehouse(warehouse: Star, workspace: Workspace, names: Iterable[str] | None = None) -> None:
-    """Copy those tables of a warehouse into the star layer that it does not have yet."""
+    """Copy those tables of a warehouse into the star layer that it does not have yet.
+
+    Its facts are refused if the layer already has dimensions in which their ids mean other members.
+    """
+    names, stored = list(names or warehouse), workspace.star.names()
+    if STUDENT_FACTS.name in names and STUDENT_FACTS.name not in stored:
+        for dimension in STUDENT_FACTS.dimensions:
+            table = workspace.star.table(dimension.name)
+            if table.exists() and not keeps_ids(warehouse[dimension.name], table.read(), dimension):
+                raise ConstraintError(f"the stored {dimension.name} does not fit the warehouse's facts")
 
     def copy(name: str) -> None:
         table = workspace.star.table(name)
-        if not table.exists():
-            table.replace(warehouse[name], partition_by=STUDENT_FACTS.kind if name == STUDENT_FACTS.name else ())
+        if table.exists():
+            return
+        if name == STUDENT_FACTS.name:
+            table.replace(as_stored(warehouse[name], STUDENT_FACTS), STUDENT_FACTS.partition_by)
+        else:
+            table.replace(warehouse[name])
 
-    for_each(workspace.spark, copy, names or warehouse)
+    for_each(workspace.spark, copy, names)
 
 
 def _new_members(stored: DataFrame, offered: DataFrame, dimension: Dimension, after: int) -> DataFrame:
     unknown = offered.join(stored, list(dimension.key), "left_anti")
-    stamps = dict.fromkeys(("created_at", "updated_at"), utc_now())
-    return number_rows(unknown, dimension.key, after=after).withColumns(stamps)
+    return stamped_members(number_rows(unknown, dimension.key, after=after))
 
 
 def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspace) -> DataFrame:
@@ -137,17 +157,16 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
         table.append(_new_members(table.read(), needed, dimension, after))
 
     for_each(workspace.spark, extend, STUDENT_FACTS.dimensions)
-    lookups = stored_lookups(workspace.star.read(), STUDENT_FACTS.dimensions)
-    return with_ids(new_facts, STUDENT_FACTS, lookups)
+    extended = workspace.star.read([dimension.name for dimension in STUDENT_FACTS.dimensions])
+    return with_ids(new_facts, STUDENT_FACTS, stored_lookups(extended, STUDENT_FACTS.dimensions))
 
 
-def _as_stored_facts(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
-    numbered = number_rows(new_facts.select(*STUDENT_FACTS.columns), ["source_id"], after=highest(stored))
-    return numbered.withColumn("created_at", utc_now()).select(*stored.columns)
+def _numbered_after(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
+    return numbered_facts(new_facts.select(*STUDENT_FACTS.columns), after=highest(stored))
 
 
 def _in_slices_of(facts: DataFrame) -> str:
-    """A SQL condition for the kinds and periods of accepted facts, which prunes partitions and row groups."""
+    """A SQL condition for the kinds and periods of accepted facts, which prunes the other partitions."""
     kinds = facts.groupBy("tipo_evento").agg(F.sort_array(F.collect_set("tiempo_id"))).collect()
     slices = [f"(tipo_evento = '{kind}' AND tiempo_id IN ({', '.join(map(str, ids))}))" for kind, ids in kinds]
     return " OR ".join(slices) or "false"
@@ -173,16 +192,18 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str, out: str | None =
     )
     table = workspace.star.table(INSTITUTIONS.name)
     incoming = delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0")
-    merged = upsert_members(table.read(), incoming, INSTITUTIONS)
+    merged = materialize(upsert_members(table.read(), incoming, INSTITUTIONS))
     table.replace(merged.drop("action"))
     return merged.drop("created_at", "updated_at")
 
 
 def fact_append_new_periods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append to the stored student facts only the periods they don't hold yet."""
-    return append_new_slices(*_prepare(spark, data_dir, out))
+    with temporary_stages(spark) as keep:
+        return keep(append_new_slices(*_prepare(spark, data_dir, out)))
 
 
 def fact_merge_restatements(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Upsert restated student counts into the stored facts at their grain."""
-    return merge_restatements(*_prepare(spark, data_dir, out))
+    with temporary_stages(spark) as keep:
+        return keep(merge_restatements(*_prepare(spark, data_dir, out)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,7 +42,7 @@ def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     All jobs run to their end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
 
 

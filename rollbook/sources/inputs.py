@@ -37,6 +37,9 @@ SCHEMAS = {
         "file_id bigint, category string, file_name string, file_hash string, size_bytes bigint, "
         "arrived_at timestamp_ntz, manifest_at timestamp_ntz, content binary"
     ),
+    "workbook_files": (
+        "file_id bigint, category string, file_name string, file_hash string, size_bytes bigint, content binary"
+    ),
     "sheet_rows": "file_id bigint, sheet_idx int, sheet_name string, row_idx int, cells array<string>",
     "import_log": (
         "id bigint, category string, file_name string, file_hash string, rows_imported bigint, "

@@ -15,32 +15,38 @@ from rollbook.operators.joins import SideTable
 from rollbook.operators.rows import best_record
 from rollbook.operators.sizing import spread
 
-# A header lies in the first 15 rows, has at least five cells, and one of them contains one of these words.
-TOP_ROWS = 15
+# A header lies in the top rows, has at least five cells, and one of them contains one of these words.
+HEADER_ROWS = 15
 MIN_HEADER_CELLS = 5
 HEADER_WORDS = ("código", "codigo", "ies", "institución", "institucion")
 
+_ROWS_PER_MASK = 63
 
-def find_headers(sheet_rows: DataFrame) -> DataFrame:
+
+def find_headers(sheet_rows: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
     """Per file: the ``sheet_idx`` and ``header_row`` of its table, and the number of ``data_rows`` below.
 
-    The first sheet with a recognised header and data is chosen, and ``detected`` is true. Failing
-    that, it is the first sheet with data below row 0. A file without any has nulls and 0 rows.
+    The first sheet with a header in its top ``header_rows`` and with data is chosen, and ``detected`` is
+    true. Failing that, it is the first sheet with data below row 0. A file without any has nulls and 0 rows.
 
     One aggregate finds the header and counts the rows below it: the filled top rows are remembered
-    as the bits of a number, and those below the header are counted once it is known.
+    as bit masks, and those below the header are counted once it is known.
     """
     row, cells = F.col("row_idx"), F.array_compact("cells")
-    is_top, is_filled = row < TOP_ROWS, has_value("cells")
+    is_top, is_filled = row < header_rows, has_value("cells")
     has_header_word = F.lower(F.concat_ws(" ", "cells")).rlike("|".join(HEADER_WORDS))
+    starts, bit = range(0, header_rows, _ROWS_PER_MASK), F.expr(f"shiftleft(1L, row_idx % {_ROWS_PER_MASK})")
+    in_mask = {start: is_top & is_filled & row.between(start, start + _ROWS_PER_MASK - 1) for start in starts}
     sheets = sheet_rows.groupBy("file_id", "sheet_idx").agg(
         F.min(F.when(is_top & (F.size(cells) >= MIN_HEADER_CELLS) & has_header_word, row)).alias("header"),
-        F.bit_or(F.when(is_top & is_filled, F.expr("shiftleft(1L, row_idx)")).otherwise(0)).alias("filled_top"),
+        *(F.bit_or(F.when(in_mask[start], bit).otherwise(0)).alias(f"filled_from_{start}") for start in starts),
         F.count(F.when(~is_top & is_filled, 1)).alias("filled_further_down"),
     )
 
     def rows_below(header: str) -> str:
-        return f"filled_further_down + bit_count(shiftright(filled_top, {header} + 1))"
+        above = {start: f"least(greatest({header} + 1 - {start}, 0), {_ROWS_PER_MASK})" for start in starts}
+        masked = (f"bit_count(shiftright(filled_from_{start}, {above[start]}))" for start in starts)
+        return " + ".join(["filled_further_down", *masked])
 
     candidates = (
         sheets.withColumn("detected", F.expr(f"header IS NOT NULL AND {rows_below('header')} > 0"))
@@ -52,17 +58,19 @@ def find_headers(sheet_rows: DataFrame) -> DataFrame:
     return chosen.withColumns({name: F.when(has_data, F.col(name)) for name in ("sheet_idx", "header_row")})
 
 
-def find_layouts(sheet_rows: DataFrame) -> DataFrame:
+def find_layouts(sheet_rows: DataFrame, header_rows: int = HEADER_ROWS) -> DataFrame:
     """``find_headers`` for the files with data, with the ``names`` of their columns; null drops a column."""
-    top_rows = sheet_rows.where(F.col("row_idx") < TOP_ROWS).withColumnRenamed("row_idx", "header_row")
+    top_rows = sheet_rows.where(F.col("row_idx") < header_rows).withColumnRenamed("row_idx", "header_row")
     place = ["file_id", "sheet_idx", "header_row"]
-    headers = find_headers(sheet_rows).where("data_rows > 0").join(top_rows.hint("merge"), place, "left")
-    return headers.select(*place, "data_rows", computed_once(names=F.coalesce(column_names(F.col("cells")), F.array())))
+    headers = find_headers(sheet_rows, header_rows).where("data_rows > 0").join(top_rows.hint("merge"), place, "left")
+    names = F.coalesce(column_names(F.col("cells")), F.array())
+    return headers.select(*place, "detected", "data_rows", computed_once(names=names))
 
 
 def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The filled rows below each header: ``row_idx``, ``fields``, and whatever else ``layouts`` carries.
 
+    ``dropped_cells`` counts a row's cells that have no usable name above them.
     ``layouts`` is a stored result of ``find_layouts``; rows of files that it lacks are left out.
     """
     filled = spread(sheet_rows, "file_id", "row_idx").where(has_value("cells")).drop("sheet_name")
@@ -70,7 +78,8 @@ def data_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
         SideTable.measure(layouts).join_to(filled, ["file_id", "sheet_idx"], spread_by="row_idx", how="inner")
         .where("row_idx > header_row")
         .withColumn("fields", named_fields("names", "cells"))
-        .drop("sheet_idx", "header_row", "data_rows", "names", "cells")
+        .withColumn("dropped_cells", F.size(F.array_compact("cells")) - F.size("fields"))
+        .drop("sheet_idx", "header_row", "detected", "data_rows", "names", "cells")
     )
 
 

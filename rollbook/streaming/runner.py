@@ -6,22 +6,23 @@ No stream here has a watermark: deliveries come up to years late and must still
 from __future__ import annotations
 
 import math
-import posixpath
-from collections.abc import Callable
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from rollbook.operators.sizing import worthwhile_tasks
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.store import Table
 from rollbook.outputs.workspace import Workspace
+from rollbook.sources.inputs import SCHEMAS, read_as_stored, read_table, table_path
 
 REPLAY_BATCHES = 3
 
-# Earlier states of a summary table that a running stream leaves in place.
-SPARE_SUMMARIES = 10
+# A batch rewrites only the buckets of its keys. The number must not change once a summary is stored.
+BUCKETS_SETTING = "spark.rollbook.summaryBuckets"
+DEFAULT_BUCKETS = 16
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,21 +31,15 @@ def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(table: DataFrame, name: str, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of several batches, to backfill a streaming job.
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """An input table as a stream, read where it lies, with its files dealt over up to ``batches`` batches.
 
-    A table that has enough files is streamed where it lies. One that has too few is split once,
-    without a shuffle. ``table`` may leave out columns that the job does not need.
+    A stream that is started again from its checkpoint reads just the files that were added since.
     """
-    files = table.inputFiles()
-    if len(files) < batches:
-        rows_per_file = math.ceil(table.count() / (batches * worthwhile_tasks(table, share=1 / batches)))
-        split = Table(workspace.spark, workspace.control.table(f"replay_{name}").path, maxRecordsPerFile=rows_per_file)
-        if not split.exists():
-            split.replace(table)
-        files = split.read().inputFiles()
-    folder = posixpath.commonprefix([unquote(file) for file in files]).rpartition("/")[0]
-    return watch(workspace.spark, folder, table.schema, math.ceil(len(files) / batches))
+    table = (read_table if name in SCHEMAS else read_as_stored)(spark, data_dir, name)
+    # A stream's path must be a folder or a pattern. Braces make a pattern that fits a single file as well.
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return watch(spark, pattern, table.schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(writer: DataStreamWriter, name: str, workspace: Workspace, interval: str | None) -> StreamingQuery:
@@ -54,17 +49,35 @@ def start(writer: DataStreamWriter, name: str, workspace: Workspace, interval: s
 
 
 def fold_into(
-    table: Table, summarize: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
+    table: Table,
+    key: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that keeps a summary current; the stored table is the only state.
 
-    ``summarize`` turns a batch into summary rows, and ``combine`` merges summary rows of the same key.
-    The table remembers the last batch it took in, so one that is replayed after a stop counts once.
+    ``summarize`` turns a batch into summary rows, and ``combine`` merges those of the same key. The table
+    is partitioned by a hash of ``key``. Its rows tell which batch wrote them, so one that is replayed
+    after a stop counts once.
     """
+    buckets = int(table.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    bucket = F.pmod(F.hash(*key), F.lit(buckets))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        summary = summarize(batch)
-        table.replace(combine(summary.unionByName(table.read()) if table.exists() else summary), batch=batch_id)
-        table.discard_own_replaced(spare=SPARE_SUMMARIES)
+        with temporary_stages(batch.sparkSession):
+            rows = materialize(summarize(batch))
+            if table.exists():
+                touched = rows.agg(F.collect_set(bucket)).first()[0]
+                stored = table.read().where(F.col("bucket").isin(touched))
+                if not stored.where(F.col("batch") == batch_id).isEmpty():
+                    return
+                rows = combine(rows.unionByName(stored.drop("bucket", "batch")))
+            stamped = rows.withColumns({"batch": F.lit(batch_id).cast("bigint"), "bucket": bucket})
+            table.replace_partitions(stamped.hint("rebalance", "bucket"), ["bucket"])
 
     return fold
+
+
+def read_live(table: Table) -> DataFrame:
+    """A table that a stream keeps current, without the columns that only serve its writing."""
+    return table.read().drop("bucket", "batch")

@@ -1,6 +1,5 @@
 -- The distinct student rows counted and summed per category and year.
--- uses: unified_rows
+-- uses: distinct_student_rows
 SELECT category, ano, count(*) AS row_count, coalesce(sum(ints['measure']), 0)::BIGINT AS total
-FROM unified_rows
-WHERE source = 0
+FROM distinct_student_rows
 GROUP BY ALL

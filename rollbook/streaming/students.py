@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.periods import utc_now
-from rollbook.model.raw import Source, data_columns
+from rollbook.model.raw import Source
 from rollbook.model.star import STUDENT_FACTS, Star
-from rollbook.operators.columns import array_of
-from rollbook.operators.rows import fingerprint, union_aligned
+from rollbook.operators.rows import union_aligned
+from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.workspace import Workspace
-from rollbook.plans.cleaning.unify import conform
-from rollbook.plans.star.facts import accepted_facts, resolve, stored_lookups, typed_rows
+from rollbook.plans.cleaning.unify import conform, row_digest
+from rollbook.plans.star.facts import accepted_facts, resolve, stage_resolved, stored_lookups, typed_rows
 from rollbook.session import side_by_side
-from rollbook.sources.inputs import read_as_stored, read_warehouse, tag_raw
+from rollbook.sources.inputs import read_warehouse, tag_raw
 from rollbook.streaming.runner import replay, start
 
 UNIFIED_STUDENTS = "unified_students"
@@ -31,8 +31,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def distinct_students(raw_students: DataFrame) -> DataFrame:
     """Conformed rows, each only the first time that it arrives. The state holds one digest per distinct row."""
     rows = conform(tag_raw(raw_students, Source.STUDENTS))
-    digest = fingerprint(array_of(["category", *data_columns(rows.columns)], "string({})"))
-    return rows.withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
+    return rows.withColumn("__digest", row_digest(rows)).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def unify_students(raw_students: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
@@ -52,23 +51,21 @@ def load_student_facts(
 ) -> StreamingQuery:
     """Resolve arriving rows against stored dimensions, appending facts and quarantining the rest.
 
-    Both tables remember the last batch they took in, so a stop between the two writes doubles nothing.
+    Each batch is a partition of both tables, so one that is replayed after a stop replaces itself.
     """
     lookups = stored_lookups(star, STUDENT_FACTS.dimensions)
     facts, quarantine = workspace.live.table(STREAMED_FACTS), workspace.quarantine.table(STREAMED_FACTS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            rows, now = resolve(batch, STUDENT_FACTS, lookups), utc_now()
+        stamps = {"created_at": utc_now(), "batch": F.lit(batch_id).cast("bigint")}
+        with temporary_stages(batch.sparkSession):
+            rows = stage_resolved(resolve(batch, STUDENT_FACTS, lookups))
             refused = rows.where("NOT accepted").select(*STUDENT_FACTS.columns, "reasons", "delivered")
             side_by_side(
                 batch.sparkSession,
-                lambda: facts.append(accepted_facts(rows, STUDENT_FACTS).withColumn("created_at", now), batch=batch_id),
-                lambda: quarantine.append(refused.withColumn("created_at", now), batch=batch_id),
+                lambda: facts.replace_partitions(accepted_facts(rows, STUDENT_FACTS).withColumns(stamps), ["batch"]),
+                lambda: quarantine.replace_partitions(refused.withColumns(stamps), ["batch"]),
             )
-        finally:
-            batch.unpersist()
 
     typed = typed_rows(conform(tag_raw(raw_students, Source.STUDENTS), keep=STUDENT_FACTS.raw_columns), STUDENT_FACTS)
     return start(typed.writeStream.foreachBatch(store), STREAMED_FACTS, workspace, interval)
@@ -87,15 +84,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def _replayed_students(data_dir: str, workspace: Workspace) -> DataFrame:
-    table = Source.STUDENTS.table
-    return replay(read_as_stored(workspace.spark, data_dir, table), table, workspace)
-
-
 def stream_unify_students(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the raw student rows as a stream, and count and sum the unified rows per category and year."""
     workspace = Workspace(spark, out)
-    rows = _replayed_students(data_dir, workspace)
+    rows = replay(spark, data_dir, Source.STUDENTS.table)
     unify_students(rows, workspace).awaitTermination()
     stored = spark.read.schema(distinct_students(rows).schema).parquet(unified_students_path(workspace))
     totals = [F.count("*").alias("row_count"), F.coalesce(F.sum("cantidad"), F.lit(0)).alias("total")]
@@ -105,7 +97,7 @@ def stream_unify_students(spark: SparkSession, data_dir: str, out: str | None =
 def stream_fact_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the raw student rows as a stream against the warehouse; return the facts and the quarantined rows."""
     workspace = Workspace(spark, out)
-    rows = _replayed_students(data_dir, workspace)
+    rows = replay(spark, data_dir, Source.STUDENTS.table)
     load_student_facts(rows, read_warehouse(spark, data_dir), workspace).awaitTermination()
     return union_aligned(
         layer.table(STREAMED_FACTS).read().select(*STUDENT_FACTS.columns, F.lit(accepted).alias("accepted"))

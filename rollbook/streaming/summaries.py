@@ -13,11 +13,11 @@ from rollbook.operators.joins import star_totals
 from rollbook.operators.rows import best_record
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import without_leftovers
-from rollbook.plans.ingest.workbooks import FILE_IDENTITY
+from rollbook.plans.ingest.raw_layer import FILE_IDENTITY
 from rollbook.plans.marts.dimensions import periods, sectors
 from rollbook.plans.star.dimensions import best_records, record_preference
-from rollbook.sources.inputs import read_as_stored, read_table, read_warehouse, tag_raw
-from rollbook.streaming.runner import fold_into, replay, start
+from rollbook.sources.inputs import WAREHOUSE_TABLES, read_table, read_warehouse, tag_raw
+from rollbook.streaming.runner import fold_into, read_live, replay, start
 
 FILE_REGISTRY = "file_registry"
 INSTITUTION_RECORDS = "institution_records"
@@ -42,7 +42,7 @@ def register_files(
         )
         return combine(each).join(import_log, FILE_IDENTITY, "left_anti")
 
-    fold = fold_into(workspace.live.table(FILE_REGISTRY), summarize, combine)
+    fold = fold_into(workspace.live.table(FILE_REGISTRY), FILE_IDENTITY, summarize, combine)
     return start(deliveries.drop("content").writeStream.foreachBatch(fold), FILE_REGISTRY, workspace, interval)
 
 
@@ -50,6 +50,7 @@ def track_institutions(raw_students: DataFrame, workspace: Workspace, interval:
     """Keep each institution's most complete record, by the same rule as the batch dimension."""
     fold = fold_into(
         workspace.live.table(INSTITUTION_RECORDS),
+        INSTITUTIONS.key,
         lambda batch: best_records(batch, INSTITUTIONS),
         lambda records: best_record(records, INSTITUTIONS.key, record_preference()),
     )
@@ -72,7 +73,7 @@ def track_sector_totals(
 
     measures = ["1L AS fact_rows", "cantidad AS total", "created_at AS last_created_at"]
     needed = facts.selectExpr("tipo_evento", "institucion_id", "tiempo_id", *measures)
-    fold = fold_into(workspace.live.table(SECTOR_TOTALS), summarize, combine)
+    fold = fold_into(workspace.live.table(SECTOR_TOTALS), ["tipo_evento"], summarize, combine)
     return start(needed.writeStream.foreachBatch(fold), SECTOR_TOTALS, workspace, interval)
 
 
@@ -83,23 +84,21 @@ def _institution_columns(rows: DataFrame) -> list[str]:
 def stream_file_registry(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the deliveries as a stream and return the registry of new files."""
     workspace = Workspace(spark, out)
-    deliveries = replay(read_table(spark, data_dir, "source_files").drop("content"), "source_files", workspace)
+    deliveries = replay(spark, data_dir, "source_files")
     register_files(deliveries, read_table(spark, data_dir, "import_log"), workspace).awaitTermination()
-    return workspace.live.table(FILE_REGISTRY).read()
+    return read_live(workspace.live.table(FILE_REGISTRY))
 
 
 def stream_institution_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the raw student rows as a stream and return each institution's most complete record."""
-    workspace, table = Workspace(spark, out), Source.STUDENTS.table
-    rows = read_as_stored(spark, data_dir, table)
-    needed = rows.select("id", "tabla", *_institution_columns(rows))
-    track_institutions(replay(needed, f"{table}_institutions", workspace), workspace).awaitTermination()
+    workspace = Workspace(spark, out)
+    track_institutions(replay(spark, data_dir, Source.STUDENTS.table), workspace).awaitTermination()
     return workspace.live.table(INSTITUTION_RECORDS).read().select(*INSTITUTIONS.columns, "completeness", "source_id")
 
 
 def stream_sector_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the warehouse's facts as a stream and return the totals per kind, sector and half-year."""
     workspace, star = Workspace(spark, out), read_warehouse(spark, data_dir)
-    facts = replay(star[STUDENT_FACTS.name], STUDENT_FACTS.name, workspace)
+    facts = replay(spark, data_dir, WAREHOUSE_TABLES[STUDENT_FACTS.name])
     track_sector_totals(facts, star, workspace).awaitTermination()
-    return workspace.live.table(SECTOR_TOTALS).read()
+    return read_live(workspace.live.table(SECTOR_TOTALS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,6 +19,7 @@ from tests.support import data_folder
 
 INPUT_TABLES = (
     "source_files",
+    "workbook_files",
     "sheet_rows",
     "import_log",
     "raw_estudiantes",
@@ -52,6 +54,15 @@ def student(**changes: str | None) -> dict:
     return _INSTITUTION | programme | {"id_sexo": "1", "sexo": "HOMBRE", "matriculados": "12"} | changes
 
 
+def office_staff(**changes: str | None) -> dict:
+    """A row of office staff that the fact load accepts."""
+    return _INSTITUTION | {"tabla": "administrativos", "total": "9"} | changes
+
+
+def raw_student(**changes: object) -> dict:
+    return {"tabla": "matriculados"} | student() | changes
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables, the unnamed ones empty. Rows that lack them get an ``id`` from 1 and timestamps."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -71,6 +82,11 @@ def delivery(file_id: int, name: str, category: str = "matriculados", **changes:
     return {"file_id": file_id, "category": category, "file_name": name, "file_hash": "00"} | changes
 
 
+def csv_delivery(file_id: int, name: str, content: bytes | None, **changes: object) -> dict:
+    digest = hashlib.md5(content or b"").hexdigest()
+    return delivery(file_id, name, "plan", content=content, file_hash=digest) | changes
+
+
 def series_frame(spark: SparkSession, series: Mapping[tuple[str, str | None], Sequence[int | None]]) -> DataFrame:
     """Sector series from 2018-S1 on, by kind and sector. The tenth total is that of 2022-S2; None skips a period."""
     rows = [

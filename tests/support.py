@@ -9,12 +9,15 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from rollbook.crosscheck import crosscheck_sql
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollbook.operators import cleaning
 from rollbook.plans.cleaning import categories, tables, unify
 from rollbook.plans.quality import checks, normalization, profiles
+from rollbook.plans.star import facts
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
 from tests.builders import write_tables
@@ -61,16 +62,52 @@ def test_both_steps_in_one_write_equal_one_after_the_other(spark, tmp_path, work
     assert len(in_two_steps) == 14 and "id_area" not in in_two_steps[0]
 
 
-@pytest.mark.parametrize("bytes_worth_a_worker", [0, 2**40])
-def test_unification_accounts_for_every_row(raw, workspace, monkeypatch, bytes_worth_a_worker):
-    monkeypatch.setattr(cleaning, "_BYTES_WORTH_A_WORKER", bytes_worth_a_worker)
-    counts = unify.unification_counts(unify.store_unified(raw, workspace), workspace)
+def test_unification_accounts_for_every_row(raw, workspace):
+    counts = unify.store_unified(raw, workspace)
     assert tuples(counts) == [("graduados", 11, 7, 1, 3, [2020]), ("vacia", 1, 1, 0, 0, [])]
     stored = workspace.unified.table("graduados_unified").read().select("id", "copies", "ano", "sexo")
     assert tuples(stored) == [(1, 2, 2020, "mujer"), (3, 1, 2020, "mujer"), (5, 1, None, None)]
     assert tuples(unify.unify(raw, keep=["sexo"]).select(*stored.columns)) == tuples(stored)
 
 
+def test_a_second_unification_leaves_only_current_rows_columns_and_categories(spark, raw, workspace):
+    unify.store_unified(raw, workspace)
+    unify.store_unified(raw.where("id <= 3"), workspace)
+    assert workspace.unified.names() == ["graduados_unified"]
+    plain = spark.read.parquet(f"{workspace.root}/unified/graduados_unified")
+    assert (plain.count(), plain.columns) == (2, ["id", "source", "copies", "ano", "sexo", "graduados"])
+
+
+def test_a_copy_in_another_raw_table_counts_once(spark, tmp_path):
+    misfiled = {"tabla": "docentes", "ano": "2020", "docentes": "4"}
+    data = write_tables(tmp_path, raw_estudiantes=[misfiled | {"id": 8}], raw_docentes=[misfiled | {"id": 3}])
+    assert tuples(unify.unify_categories(spark, data)) == [("docentes", 2, 0, 1, 1, [2020])]
+    assert checks.quality_report(spark, data).where("check_name = 'no_duplicate_rows'").first().observed == 1
+    for fact in (facts.STUDENT_FACTS, facts.TEACHER_FACTS):
+        assert tuples(facts.unify_for(read_raw(spark, data), fact).select("source", "id", "copies")) == [(1, 3, 2)]
+
+
+def test_rare_letters_and_broken_bytes_pass_through_cleaning(spark, workspace):
+    # Made up for the test: a letter from a recent Unicode version, and a Latin-1 byte that is no valid UTF-8.
+    cell = F.when(F.col("id") < 2, "\ua7cbA ").otherwise(F.lit(b"\xd1U").cast("string"))
+    rows = spark.range(4).selectExpr("id", "0 AS source", "'c' AS tabla", "'c' AS category").withColumn("sexo", cell)
+    assert tuples(tables.normalize(rows, workspace)) == [("c", "sexo", 4, 0, False, 0)]
+    assert tuples(unify.store_unified(rows, workspace)) == [("c", 4, 0, 2, 2, [])]
+    cleaned, unified = workspace.cleaned.table("c").read(), workspace.unified.table("c_unified").read()
+    assert tuples(cleaned.select("sexo").distinct()) == tuples(unified.select("sexo"))
+    assert tuples(unified.select("sexo"))[-1] == ("\ufffdu",)
+
+
+def test_cells_without_a_column_are_cleaned_as_if_they_had_one(spark, workspace):
+    others = [{"dense": "X", "sexo": "M"}, {"dense": "Y"}, {"rare": "Z"}, {"rare": " "}] + [None] * 9
+    rows = [(n, "c", "c", *([None, None] if cells else ["F", "2020"]), cells) for n, cells in enumerate(others)]
+    schema = "id long, tabla string, category string, sexo string, ano string, other_cells map<string, string>"
+    tables.transform_and_normalize(local_frame(spark, rows, schema), workspace)
+    stored = workspace.cleaned.table("c").read().drop("tabla", "ano")
+    assert stored.columns == ["id", "sexo", "dense"]
+    assert tuples(stored)[:4] == [(0, "m", "x"), (1, None, "y"), (2, None, None), (4, "f", None)]
+
+
 def test_text_that_escaped_cleaning_is_named(spark):
     rows = local_frame(spark, [("c", "ok", "Mujer")] * 2, "category string, ano string, sexo string")
     with pytest.raises(normalization.NotNormalizedError, match="2 cells.*Mujer.*sexo"):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import inference, numbers, periods, text
 from rollbook.functions.sql import register_sql_functions
-from rollbook.operators.cleaning import clean_distinct, clean_each
 from rollbook.session import local_frame
 
 
@@ -44,13 +43,12 @@ def test_cleaning(spark):
     assert_maps(spark, text.clean_text, cases)
 
 
-def test_all_three_forms_of_the_cleaning_rule_agree_and_are_idempotent(spark):
+def test_both_forms_of_the_cleaning_rule_agree_and_are_idempotent(spark):
     texts = [None, *random_texts(text.WHITE_SPACE + "   aAzZ7.áÉìÖñÑçÊßİΣ\u0301\ufeff\u200b\x1f\x00😀" * 2, 3000, 9)]
     register_sql_functions(spark)
     arrays = [texts[start : start + 7] for start in range(0, len(texts), 7)] + [[]]
-    cleaned = evaluate(spark, clean_each, arrays, "array<string>")
+    cleaned = evaluate(spark, text.clean_each, arrays, "array<string>")
     flat = [value for array in cleaned for value in array]
-    assert evaluate(spark, clean_distinct, arrays, "array<string>") == cleaned
     assert evaluate(spark, lambda value: F.call_function("clean_text", value), texts) == flat
     assert evaluate(spark, text.clean_text, flat) == flat
 
@@ -62,7 +60,6 @@ def test_very_long_text_is_cleaned_whole(spark):
 
 def test_labels_and_display_forms(spark):
     assert_maps(spark, text.as_label, {"nan": None, "none": None, "nano": "nano", None: None})
-    assert_maps(spark, text.present_text, {" NaN ": None, "None": None, " ": None, " Río ": "Río"})
     assert_maps(
         spark, text.title_if_upper, {"D'ALTO-2A": "D'Alto-2A", "ÑU DEL RÍO": "Ñu Del Río", "McA": "McA", "": ""}
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import columns, profile
+from rollbook.operators import profile
 from rollbook.operators.hierarchy import find_roots
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING, SideTable
 from rollbook.operators.numbering import number_rows
@@ -101,26 +101,10 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(spark, capsys):
     assert plan.index("Exchange") < plan.index("Partial")
 
 
-def test_sparse_columns_go_only_beyond_the_threshold(spark):
-    table = spark.range(20).selectExpr(
-        "id", "if(id < 2, 'x', NULL) AS at_90", "if(id < 1, 'x', NULL) AS at_95", "string(NULL) AS empty"
-    )
-    assert columns.drop_sparse_columns(table).columns == ["id", "at_90", "at_95"]
-    assert columns.drop_sparse_columns(table, 90, keep=["empty"]).columns == ["id", "at_90", "empty"]
-    assert columns.drop_sparse_columns(table.limit(0), 90).columns == table.columns
-
-
-def test_any_table_can_be_tidied(spark):
-    rows = [(" Río ", "x", None, "1"), ("\xa0", "y", None, None)]
-    table = local_frame(spark, rows, "a string, b string, c string, d string").toDF(
-        "No. Año", "Unnamed: 1", "c", "no-ano"
-    )
-    assert records(columns.tidy_table(table)) == [{"no_ano": "Río", "no_ano_1": "1"}]
-
-
 def test_duplicates_keep_null_empty_and_shifted_values_apart(spark):
     rows = [("a", None), ("a", None), (None, "a"), ("a", ""), ("", "a"), ('a",', None), ("null", None), (None, None)]
-    assert tuples(profile.duplicate_counts(local_frame(spark, rows, "x string, y string"), ["x", "y"])) == [(1,)]
+    patterns = tuples(profile.patterns_with_duplicates(local_frame(spark, rows, "x string, y string"), ["x", "y"]))
+    assert patterns == [([False, False], 1, 0), ([False, True], 1, 0), ([True, False], 4, 1), ([True, True], 2, 0)]
 
 
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):

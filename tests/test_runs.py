@@ -74,14 +74,30 @@ def test_a_folder_is_loaded_once_from_the_command_line_despite_a_failing_report(
     folder = tmp_path / "in" / "matriculados"
     folder.mkdir(parents=True)
     rows = [student(), student().values(), student(semestre="2", matriculados="30").values()]
-    (folder / "2020.xlsx").write_bytes(workbook_bytes({"Datos": text_rows_xml(rows)}))
+    deep = workbook_bytes({"Datos": "<row/>" * 17 + text_rows_xml(rows)})
+    (folder / "2020.xlsx").write_bytes(deep)
+    (folder / "no header.xlsx").write_bytes(workbook_bytes({"Datos": text_rows_xml([["Nota"], ["kept", "lost"]])}))
+    (folder / "large.xlsx").write_bytes(bytes(2**17))
+    (folder / "plan.csv").write_text("Meta,Valor\na,1\nragged\n")
+    (folder / "readme.txt").write_text("not a delivery")
     monkeypatch.setattr(load, "report_dictionary", lambda *_: 1 / 0)
-    command = ["load", "--files", str(folder.parent), "--out", workspace.root, "--skip-export"]
+    limits = ["--max-workbook-mib", "0.1", "--header-rows", "20"]
+    command = ["load", "--files", str(folder.parent), "--out", workspace.root, "--skip-export", *limits]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    stages_before = set(shared.iterdir())
     cli.main(command)
     cli.main([*command, "--skip-ingest"])
 
     assert tuples(workspace.star.table("fact_estudiantes").read().select("cantidad")) == [(12,), (30,)]
-    assert workspace.raw.table("matriculados").read().count() == 2
+    assert workspace.raw.table("matriculados").read().count() == 3
+    assert tuples(workspace.datasets.table("matriculados").read().select("meta", "valor")) == [("a", "1")]
+    reports = workspace.reports().read()
+    skipped = reports["skipped_files"].select("file_name", "reason", "size_bytes")
+    assert tuples(skipped) == [("large.xlsx", "too_large", 2**17), ("readme.txt", "unknown_format", 14)]
+    incomplete = reports["incomplete_files"].select("file_name", "header_detected", "dropped_cells", "ragged_records")
+    assert tuples(incomplete) == [("no header.xlsx", False, 1, None), ("plan.csv", None, None, 1)]
+    assert reports["dataset_quality"].first().total_checks == 4
+    assert set(shared.iterdir()) == stages_before
     unusual = {step: status for step, status in step_statuses(workspace, "load_steps").items() if status != "OK"}
     assert unusual == {"ingest": "SKIP", "dictionary": "FAIL", "export": "SKIP"}
 
@@ -161,13 +177,41 @@ def test_findings_repeat_the_single_estimates(spark, tables, workspace):
 def test_a_missing_sector_and_a_failing_method_do_not_stop_the_analysis(spark, tables, workspace, monkeypatch):
     star = dict(read_warehouse(spark, tables))
     star["dim_institucion"] = star["dim_institucion"].where("lower(sector_ies) = 'oficial'")
+    workspace.write_json("did_panel", spark.sql("SELECT 'an earlier result' AS note"))
     monkeypatch.setattr(panel, "report_panel", lambda *_: 1 / 0)
     findings = analysis.run_analysis(star, workspace)
     assert tuples(findings.where("ci_low IS NULL").select("finding")) == [("bootstrap_did",), ("did",)]
     assert step_statuses(workspace, "analysis_steps")["did_panel"] == "FAIL"
+    assert "did_panel" not in workspace.reports().names()
     assert ("its", "matriculados", "Privada") in tuples(workspace.reports().table("undefined_estimates").read())
 
 
+def test_a_damaged_kind_and_a_failing_sector_are_reported_and_change_no_finding(
+    spark, tables, tmp_path, workspace, monkeypatch
+):
+    star = dict(read_warehouse(spark, tables))
+    findings = records(analysis.run_analysis(star, workspace))
+    star["fact_estudiantes"].write.parquet(str(tmp_path / "facts"), partitionBy="tipo_evento")
+    star["fact_estudiantes"] = spark.read.parquet(str(tmp_path / "facts"))
+    # Deliberately corrupted files, made up for the test.
+    for file in (tmp_path / "facts").glob("tipo_evento=[gp]*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+    def fail_for_the_private_sector(series, policy, scenarios=interrupted.scenarios):
+        assert series.where("sector = 'Privada'").isEmpty()
+        return scenarios(series, policy)
+
+    monkeypatch.setattr(interrupted, "scenarios", fail_for_the_private_sector)
+    assert_same_rows(records(analysis.run_analysis(star, workspace)), findings)
+    failed = {step for step, status in step_statuses(workspace, "analysis_steps").items() if status == "FAIL"}
+    damaged = {"totals", "totals/graduados", "totals/primer_curso"}
+    assert failed == damaged | {"scenarios", "scenarios/matriculados/Privada"}
+    reports = workspace.reports().read() | workspace.reports("csv").read()
+    assert tuples(reports["scenarios"].select("tipo_evento", "sector").distinct()) == [("matriculados", "Oficial")]
+    for name in ("trends", "its", "did_panel"):
+        assert tuples(reports[name].select("tipo_evento").distinct()) == [("matriculados",)]
+
+
 def test_estimates_from_raw_rows_equal_those_from_the_stored_star(spark, tables, tmp_path, workspace):
     estimates = records(analysis.raw_to_policy_effect(spark, tables, workspace.root))
     data = str(tmp_path / "warehouse")

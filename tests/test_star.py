@@ -1,25 +1,23 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from rollbook.model.star import INSTITUTIONS, STUDENT_FACTS
+from rollbook.model.star import DIMENSIONS, INSTITUTIONS, OFFICE_FACTS, STUDENT_FACTS, TEACHER_FACTS
 from rollbook.plans.marts import students
+from rollbook.plans.runs import analysis
 from rollbook.plans.star import build, checks, export, facts, incremental
 from rollbook.session import local_frame
-from rollbook.sources.inputs import read_raw
-from tests.builders import student, write_tables
+from rollbook.sources.inputs import read_raw, read_warehouse
+from tests.builders import office_staff, raw_student, write_tables
 from tests.support import query, records, tuples
 
 STORED_AT = datetime(2024, 1, 2, 3, 4, 5, 6)
 
 
-def raw_student(**changes):
-    return {"tabla": "matriculados"} | student(**changes)
-
-
 def stored_fact(cantidad, **changes):
     return dict.fromkeys(STUDENT_FACTS.grain, 1) | {"tipo_evento": "matriculados", "cantidad": cantidad} | changes
 
@@ -110,6 +108,58 @@ def test_a_built_star_has_no_orphans(spark, tables):
     assert all(row["passed"] and row["fact_rows"] for row in references)
 
 
+def test_broken_references_of_staff_facts_are_counted(spark):
+    star = {dimension.name: spark.range(1, 3) for dimension in DIMENSIONS}
+    for fact, broken in ((TEACHER_FACTS, "dedicacion_docente_id"), (OFFICE_FACTS, "geografia_ies_id")):
+        star[fact.name] = spark.range(1, 6).selectExpr(
+            *(f"{'least(id, 4)' if column == broken else 1} AS {column}" for column in fact.grain)
+        )
+    assert tuples(checks.check_references(star).where("NOT passed").drop("dimension", "passed")) == [
+        ("fact_administrativos", "geografia_ies_id", 5, 2, 3, 2),
+        ("fact_docentes", "dedicacion_docente_id", 5, 2, 3, 2),
+    ]
+
+
+def test_a_built_star_takes_appends_and_merges_and_holds_no_dead_files(spark, tmp_path, workspace):
+    def delivered(name, *rows):
+        return write_tables(tmp_path / name, raw_estudiantes=rows)
+
+    build.star_load_facts(spark, delivered("first", raw_student()), workspace.root)
+    folder = Path(workspace.star.table(STUDENT_FACTS.name).path)
+    (first_period,) = folder.rglob("*.parquet")
+    incremental.fact_append_new_periods(spark, delivered("second", raw_student(semestre="2")), workspace.root)
+    restated = delivered("third", raw_student(semestre="2", matriculados="30"))
+    incremental.fact_merge_restatements(spark, restated, workspace.root)
+
+    assert tuples(spark.read.parquet(str(folder)).select("id", "tiempo_id", "cantidad")) == [(1, 1, 12), (3, 2, 30)]
+    assert first_period.exists() and len(list(folder.rglob("*.parquet"))) == 2
+
+
+def test_stored_facts_never_point_at_renumbered_members(spark, tmp_path, workspace):
+    def delivered(*codes):
+        rows = [raw_student(codigo_de_la_institucion=code) for code in codes]
+        return write_tables(tmp_path / "-".join(codes), raw_estudiantes=rows, raw_administrativos=[office_staff()])
+
+    def employers():
+        star = workspace.star.read()
+        institutions = star[INSTITUTIONS.name].selectExpr("id AS institucion_id", "codigo_ies")
+        return tuples(star[OFFICE_FACTS.name].select("institucion_id").join(institutions, "institucion_id"))
+
+    build.store_star(read_raw(spark, delivered("10")), workspace, [OFFICE_FACTS])
+    build.star_build_dimensions(spark, delivered("10", "11"), workspace.root)
+    assert employers() == [(1, 10)]
+    analysis.raw_to_policy_effect(spark, delivered("3"), workspace.root)
+    assert employers() == [(2, 10)]
+    build.star_build_dimensions(spark, delivered("3", "4"), workspace.root)
+    assert workspace.star.names() == sorted(dimension.name for dimension in DIMENSIONS)
+
+
+def test_a_warehouse_is_not_adopted_onto_other_dimensions(spark, restated, workspace):
+    workspace.star.table(INSTITUTIONS.name).replace(spark.sql("SELECT 1L AS id, 3L AS codigo_ies"))
+    with pytest.raises(checks.ConstraintError, match=INSTITUTIONS.name):
+        incremental.adopt_warehouse(read_warehouse(spark, restated), workspace)
+
+
 def test_upsert_keeps_ids_and_stamps_only_what_changes(spark, restated, workspace):
     first, second = (incremental.dim_institution_upsert(spark, restated, workspace.root) for _ in range(2))
     assert tuples(first.select("id", "codigo_ies", "nombre_ies", "caracter_ies", "action")) == [
@@ -128,7 +178,7 @@ def test_upsert_keeps_ids_and_stamps_only_what_changes(spark, restated, workspac
 
 def test_only_new_periods_are_appended_even_after_a_stop(spark, restated, workspace, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(incremental, "_as_stored_facts", lambda *_: 1 / 0)
+        patch.setattr(incremental, "_numbered_after", lambda *_: 1 / 0)
         incremental.fact_append_new_periods(spark, restated, workspace.root)
     first, second = (tuples(incremental.fact_append_new_periods(spark, restated, workspace.root)) for _ in range(2))
     assert [row[2:] for row in first] == [(1, "keep", 3, 3, 12), (2, "append", 0, 2, 19), (1, "keep", 0, 1, 6)]

@@ -8,9 +8,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.outputs.files import Files
 from rollbook.outputs.scratch import materialize, scratch_folder, shared_folder, temporary_stages
 from rollbook.outputs.store import Layer, Table
-from rollbook.session import local_frame
+from rollbook.session import local_frame, side_by_side
 from tests.support import records, tuples
 
 
@@ -29,47 +30,46 @@ def test_appending_widens_and_replacing_starts_afresh(spark, table):
 
     table.replace(table.read().selectExpr("id + 10 AS id"))
     assert tuples(table.read()) == [(10,), (11,)]
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
-def test_a_failed_write_leaves_no_trace(spark, table):
+def test_a_plain_read_gives_the_current_rows_and_earlier_ones_are_only_retired(spark, table, tmp_path):
+    Table(spark, table.path).replace(spark.range(1))
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert tuples(spark.read.parquet(table.path)) == [(0,), (1,), (2,), (3,)]
+    (retired,) = (tmp_path / "_retired" / "table").iterdir()
+    assert tuples(spark.read.parquet(str(retired))) == [(0,)]
+    assert not any((tmp_path / "_writes" / "table").iterdir())
+
+
+def test_a_failed_write_leaves_no_trace(spark, table, tmp_path):
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(5).selectExpr("if(id = 4, raise_error('made-up failure'), id) AS id"))
+        table.replace(spark.range(5).coalesce(1).selectExpr("if(id = 4, raise_error('made-up failure'), id) AS id"))
     assert tuples(table.read()) == [(0,), (1,)]
-    assert table.unused_folders() == []
+    assert not any((tmp_path / "_writes" / "table").iterdir())
 
 
-def test_files_of_a_killed_writer_are_ignored(spark, table):
+def test_the_draft_of_a_killed_writer_is_ignored(spark, table, tmp_path):
     table.append(spark.range(1))
-    spark.range(50, 60).write.parquet(f"{table.path}/write-no=2")
-    assert tuples(table.read()) == [(0,)]
+    spark.range(50, 60).write.parquet(str(tmp_path / "_writes" / "table" / "killed" / "draft"))
     table.append(spark.range(1, 2))
     assert tuples(table.read()) == [(0,), (1,)]
 
 
-def test_a_repeated_batch_counts_once(spark, table):
-    for batch in (0, 0, 1):
-        table.append(spark.range(batch, batch + 1), batch=batch)
-    table.replace(table.read())
-    table.append(spark.range(1, 2), batch=1)
-    assert tuples(table.read()) == [(0,), (1,)]
-
-
-def test_a_writer_discards_only_what_it_wrote_itself(spark, table):
-    Table(spark, table.path).replace(spark.range(1))
-    for size in (2, 3, 4):
-        table.replace(spark.range(size))
-    table.discard_own_replaced(spare=1)
-    assert sorted(folder.name for folder in Path(table.path).iterdir()) == ["write-no=1", "write-no=3", "write-no=4"]
-    assert table.read().count() == 4
-
-
-def test_part_of_a_table_is_replaced_without_rewriting_the_rest(spark, table):
-    table.replace(local_frame(spark, [(1, "a"), (2, "b"), (3, None)], "id int, kind string"), partition_by=["kind"])
-    table.replace_where("kind = 'b'", local_frame(spark, [(4, "b")], "id int, kind string"))
-    assert tuples(table.read()) == [(1, "a"), (3, None), (4, "b")]
-    assert [path.name for path in Path(table.path, "write-no=2").glob("kind=*")] == ["kind=b"]
+@pytest.mark.parametrize(
+    ("write", "after"), [("replace", [4, 5]), ("replace_partitions", [3, 4, 5]), ("append", [1, 2, 3, 4, 5])]
+)
+def test_a_write_that_stops_between_two_moves_counts_wholly_or_not_at_all(spark, tmp_path, monkeypatch, write, after):
+    old = local_frame(spark, [(1, "a"), (2, "b"), (3, None)], "id int, kind string").coalesce(1)
+    new = local_frame(spark, [(4, "a"), (5, "b")], "id int, kind string").coalesce(1)
+    for moves in range(3):
+        layer, steps = Layer(spark, str(tmp_path / str(moves))), iter([Files.move] * moves + [lambda *_: 1 / 0])
+        layer.table("t").replace(old, ["kind"])
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Files, "move", lambda *arguments, steps=steps: next(steps)(*arguments))
+            getattr(layer.table("t"), write)(new, ["kind"])
+        assert [row[0] for row in tuples(layer.read()["t"])] == (after if moves else [1, 2, 3])
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv"])
@@ -82,15 +82,14 @@ def test_text_formats_lose_nothing(spark, tmp_path, file_format):
 
 
 def test_table_names_from_the_data_stay_inside_their_layer(spark, tmp_path):
-    names = ["", "..", "../up", "a b%", "año*"]
+    names = ["", "..", "../up", "a b%", "año*", "_retired"]
     layer = Layer(spark, str(tmp_path / "layer"))
-    rows = local_frame(spark, [(name, n, "hidden") for n, name in enumerate(names)], "name string, n int, other string")
-    layer.replace_each(rows, "name", {name: ["n"] for name in (*names, "empty")})
+    for n, name in enumerate(names):
+        layer.table(name).replace(spark.range(n, n + 1).coalesce(1))
     assert [path.name for path in tmp_path.iterdir()] == ["layer"]
-    stored = {name: tuples(table) for name, table in layer.read().items()}
-    assert stored == {name: [(n,)] for n, name in enumerate(names)} | {"empty": []}
-    with pytest.raises(ValueError, match="none of the tables"):
-        layer.replace_each(rows, "name", {"..": ["n"]})
+    assert [tuples(layer.read()[name]) for name in names] == [[(n,)] for n in range(len(names))]
+    layer.retire_all(but=[".."])
+    assert layer.names() == [".."]
 
 
 def test_reports_are_rounded_at_any_depth(spark, workspace):
@@ -106,11 +105,12 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
 
 def test_temporary_stages_are_removed_and_others_stay(spark):
     lasting = materialize(spark.range(3))
-    with temporary_stages(spark):
-        passing = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+    with temporary_stages(spark) as keep:
+        (staged,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        passing, kept = Path(urlparse(staged.inputFiles()[0]).path), keep(staged)
         assert passing.exists()
     assert not passing.exists()
-    assert lasting.count() == 3
+    assert lasting.count() == kept.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():

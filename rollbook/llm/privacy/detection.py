@@ -38,10 +38,15 @@ _FULL_NAME = (
 )
 _ANY_PATTERN = "|".join(PATTERNS.values())
 
+# Every mention contains one of these. None begins with a lower-case letter, so ordinary prose is skipped quickly.
+_CLUES = ("@", "=", r""": ?["']""", r"[A_-][\w-]{16}", r"\d\.\d+\.\d", r"\d(?:[ .-]?\d){6}", _FULL_NAME)
+_ANY_CLUE = rf"(?=[^a-z ,.])(?:{'|'.join(_CLUES)})"
+
 
 def has_mentions(text: Column) -> Column:
     """Whether there is anything to replace; false for null."""
-    return F.coalesce(text.rlike(f"{_BEGIN}(?:{_ANY_PATTERN}|{_FULL_NAME}){_END}"), F.lit(False))
+    found = text.rlike(_ANY_CLUE) & text.rlike(f"{_BEGIN}(?:{_ANY_PATTERN}|{_FULL_NAME}){_END}")
+    return F.coalesce(found, F.lit(False))
 
 
 def mention_pattern(text: Column) -> Column:

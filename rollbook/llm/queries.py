@@ -110,7 +110,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates in place of personal data and secrets, and what was put in."""
-    docs = spread(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    docs = spread(read_corpus_table(spark, data_dir)).select("doc_id", "text")
     return replace_personal_data(docs, surrogate_key(spark)).withColumn("n_replaced", F.size("surrogates"))
 
 

@@ -20,6 +20,7 @@ from rollbook.llm.batches import chunks
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from rollbook.llm.words import binary_slices, owners_of
+from rollbook.operators.joins import SideTable
 from rollbook.operators.numbering import number_rows
 from rollbook.outputs.scratch import materialize
 from rollbook.session import local_frame
@@ -79,6 +80,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
     )
 
 
+def pack_documents(docs: DataFrame, capacity: int = DEFAULT_CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
+    """``cut_documents`` and ``pack_pieces`` in one. The ids are stored once and stay out of the ranking."""
+    numbered = cut_documents(docs, capacity, tokenizer_path).withColumn("piece", F.monotonically_increasing_id())
+    pieces = materialize(numbered)
+    places = materialize(pack_pieces(pieces.drop("ids"), capacity).select("piece", "sequence_id", "offset"))
+    return SideTable.of_numbers(places, places.count()).join_to(pieces, ["piece"], spread_by="piece").drop("piece")
+
+
 def assemble_sequences(packed: DataFrame, capacity: int = DEFAULT_CAPACITY, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, the ``tokens`` before the padding, and the ``pieces`` in order.
 

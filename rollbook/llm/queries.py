@@ -88,13 +88,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 1024 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their ids."""
-    pieces = packing.cut_documents(spread(docs))
+    """Where every piece of every document lies in sequences of 1024 tokens, with a checksum in place of its ids."""
+    pieces = packing.cut_documents(spread(read_corpus_table(spark, data_dir)))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(digests)
 

@@ -2,7 +2,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from rollbook.llm.tokens import ID_TYPE, read_tokenizer
 from rollbook.outputs.scratch import materialize
 from rollbook.session import local_frame
 from tests.llm.corpus import prose, stored, with_clashes, words_of
@@ -33,6 +37,9 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     copies = Counter(tuples(mixed.select("doc_id")))
     assert copies[5,] == copies[6,] == 2 and copies[3,] in (1, 2)
     assert Counter(tuples(packed.where("start = 0").select("doc_id"))) == copies
+    ids = np.frombuffer(packed.where("doc_id = 5").first().ids, ID_TYPE).tolist()
+    assert Tokenizer.from_str(read_tokenizer()).decode(ids[:-1]) == changed["text"]
+    assert packed.select("sequence_id", "offset").dropna().distinct().count() == packed.count()
 
 
 def test_no_documents_pass_through_all_stages(spark):

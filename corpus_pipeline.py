@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import mixing, quality_rules, simhash
+from rollbook.llm import mixing, packing, quality_rules, simhash
 from rollbook.llm.privacy.surrogates import replace_personal_data
-from rollbook.llm.queries import packing_manifest, read_corpus_table, surrogate_key
+from rollbook.llm.queries import read_corpus_table, surrogate_key
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.operators.sizing import spread
 from rollbook.outputs.scratch import temporary_stages
@@ -41,8 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row, copies included, in sequences of 1024. A null text is just an end mark."""
-    return packing_manifest(docs)
+    """Place every token of every row, copies included, in sequences of 1024. A null text is just an end mark.
+
+    There is one row per piece, with its ids and their checksum; ``packing.assemble_sequences`` joins and pads them.
+    """
+    return packing.pack_documents(spread(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.names import GIVEN_NAMES, TITLES
+from rollbook.llm.privacy.names import GIVEN_NAMES, SENTENCE_OPENERS, TITLES
 
 _BEGIN = r"(?<![\p{L}\p{N}])"
 _END = r"(?![\p{L}\p{N}])"
@@ -33,9 +33,8 @@ _LEADS = {"phone": r"^\+(?:\d{1,3}(?=\D)|\d)", "secret": rf"^(?:{_SECRET_LABEL})
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}++"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _GIVEN_NAME = f"(?:{'|'.join(chain(*GIVEN_NAMES.values()))})"
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN_NAME} ){{1,4}}{_CAPITALISED}(?:-{_CAPITALISED})?"
-)
+_FAMILY_NAME = f"(?!(?:{'|'.join(SENTENCE_OPENERS)}){_END}){_CAPITALISED}(?:-{_CAPITALISED})?"
+_FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN_NAME} ){{1,4}}{_FAMILY_NAME}"
 _ANY_PATTERN = "|".join(PATTERNS.values())
 
 # Every mention contains one of these. None begins with a lower-case letter, so ordinary prose is skipped quickly.

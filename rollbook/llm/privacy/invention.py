@@ -119,7 +119,7 @@ def _card(digits: Column, seed: Column) -> Column:
 def _secret(secret: Column, seed: Column) -> Column:
     """Hexadecimal stays hexadecimal; a secret that is mostly punctuation keeps only its length."""
     return (
-        F.when(secret.rlike("^[0-9a-f]*[a-f][0-9a-f]*+$"), _scramble(secret, seed, "0123456789abcdef"))
+        F.when(secret.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), _scramble(secret, seed, "0123456789abcdef"))
         .when(F.regexp_count(secret, F.lit(r"[\p{L}\p{N}]")) < 4, _scramble(secret, seed, string.ascii_lowercase))
         .otherwise(_scramble(secret, seed))
     )

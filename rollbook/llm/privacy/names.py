@@ -19,6 +19,9 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
 
+# Words that begin a new sentence, and are no name, when they follow a title as in "Elm Dr. The house".
+SENTENCE_OPENERS = "An And As At But For If In It On She That The There These They This We When You Das Der Die".split()
+
 # Endings of family names that show gender.
 FAMILY_NAME_ENDINGS = "ova eva ov ev ska ski ова ева ина ская ов ев ин ский ου ος ης ας".split()
 

@@ -46,12 +46,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .groupBy("serial")
         .agg(F.sort_array(F.collect_list(F.struct("position", "kind", value.alias("value")))).alias("new"))
     )
-    rewritten = staged.join(replacements, "serial").select(
-        "row",
-        F.array_join(F.zip_with("gaps", "new.value", lambda gap, new: F.concat_ws("", gap, new)), "").alias("text"),
-        F.transform("new", lambda new: new.dropFields("position")).alias("surrogates"),
+    listed = F.transform("new", lambda new: new.dropFields("position"))
+    nothing = F.array().cast(_SURROGATES)
+    pieces = F.zip_with("gaps", "surrogates.value", lambda gap, new: F.concat_ws("", gap, new))
+    rewritten = (
+        staged.join(replacements, "serial", "left")
+        .withColumn("surrogates", F.coalesce(listed, nothing))
+        .select("row", F.array_join(pieces, "").alias("text"), "surrogates")
     )
-    untouched = rows.where(~has_mentions(F.col("text"))).withColumn("surrogates", F.array().cast(_SURROGATES))
+    untouched = rows.where(~has_mentions(F.col("text"))).withColumn("surrogates", nothing)
     return unwrap(untouched.unionByName(rewritten), "text", "surrogates")
 
 

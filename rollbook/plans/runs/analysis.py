@@ -17,7 +17,7 @@ from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
 from rollbook.model.star import FACTS, STUDENT_FACTS, Star
 from rollbook.operators.rows import union_aligned
 from rollbook.operators.segmented import fit_breaks
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.impact import differences, interrupted, panel, resampling, trends
 from rollbook.plans.impact.series import KIND, SERIES
@@ -49,6 +49,11 @@ def run_analysis(star: Star, workspace: Workspace, policy: Policy = PUBLIC_SECTO
     gives nulls instead of an error; the ``undefined_estimates`` report lists those. A kind or sector
     that fails is recorded in ``analysis_steps`` and left out of the files, and stops nothing else.
     """
+    with temporary_stages(workspace.spark) as keep:
+        return _analyse(star, workspace, policy, keep)
+
+
+def _analyse(star: Star, workspace: Workspace, policy: Policy, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spark, log, started = workspace.spark, StepLog(), time.monotonic()
     read = partial(_read_totals, star)
     methods = _methods(*(log.run_parts("totals", read, _kinds(DESCRIBED_KINDS)) or read(F.lit(False))), policy)
@@ -63,7 +68,7 @@ def run_analysis(star: Star, workspace: Workspace, policy: Policy = PUBLIC_SECTO
     results = {name: result for name, result in for_each(spark, apply, methods).items() if result is not None}
 
     def write_summary() -> DataFrame:
-        findings = materialize(headline_findings(spark, results, policy))
+        findings = keep(headline_findings(spark, results, policy))
         summary = findings.agg(
             utc_now().alias("run_at"),
             F.lit(time.monotonic() - started).alias("run_seconds"),

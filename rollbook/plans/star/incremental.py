@@ -185,14 +185,15 @@ def _prepare(spark: SparkSession, data_dir: str, out: str | None) -> tuple[Star,
 def dim_institution_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge newly delivered institutions into the stored dimension while keeping its surrogate ids stable."""
     workspace = Workspace(spark, out)
-    delivered, _ = side_by_side(
-        spark,
-        lambda: materialize(best_records(dimension_input(read_raw(spark, data_dir)), INSTITUTIONS)),
-        lambda: adopt_warehouse(read_warehouse(spark, data_dir), workspace, [INSTITUTIONS.name]),
-    )
     table = workspace.star.table(INSTITUTIONS.name)
-    incoming = delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0")
-    merged = materialize(upsert_members(table.read(), incoming, INSTITUTIONS))
+    with temporary_stages(spark) as keep:
+        delivered, _ = side_by_side(
+            spark,
+            lambda: materialize(best_records(dimension_input(read_raw(spark, data_dir)), INSTITUTIONS)),
+            lambda: adopt_warehouse(read_warehouse(spark, data_dir), workspace, [INSTITUTIONS.name]),
+        )
+        incoming = delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0")
+        merged = keep(upsert_members(table.read(), incoming, INSTITUTIONS))
     table.replace(merged.drop("action"))
     return merged.drop("created_at", "updated_at")
 

@@ -50,7 +50,8 @@ def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -
 
     Afterwards the star equals a full build from all rows received so far, apart from ids and timestamps.
     A copy of an earlier row adds nothing, and a row that was refused for an unknown key is loaded as soon
-    as the key is known. To take over a star that a full build stored, give the first run all its raw rows.
+    as the key is known. A raw table must not reuse ids from one run to the next. To take over a star that
+    a full build stored, give the first run all its raw rows.
     """
     spark, received = workspace.spark, workspace.refresh_state.table(_RECEIVED)
 

@@ -13,7 +13,8 @@ import numpy as np
 _BATCH_TOKENS = 1024
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 16
-_TOKENS_SCORED_AT_ONCE = 256
+_TOKENS_SCORED_AT_ONCE = 16384
+_TOKENS_IN_CACHE = 64
 
 
 @dataclass(frozen=True)
@@ -50,20 +51,18 @@ class LogBilinear:
     def histories(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each unit of the texts between ``bounds``, the ones before it in its text, nearest first."""
         positions = np.arange(len(units)) - np.repeat(bounds[:-1], np.diff(bounds))
-        distances = range(1, self.context + 1)
-        return np.column_stack([np.where(positions >= back, np.roll(units, back), len(self.prior)) for back in distances])
+        outside, distances = len(self.prior), range(1, self.context + 1)
+        return np.column_stack([np.where(positions >= back, np.roll(units, back), outside) for back in distances])
 
     def log_probabilities(self, histories: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's probability after its history, normalised over all units."""
         vectors, matrices, targets = self.layers(self.parameters)
-        prior, columns = self.prior.astype(np.float32), np.ascontiguousarray(targets.T)
         result = np.log(self.prior)[units]
         for start in range(0, len(units), _TOKENS_SCORED_AT_ONCE):
             rows = slice(start, start + _TOKENS_SCORED_AT_ONCE)
-            scores = _predict(vectors, matrices, histories[rows])[1] @ columns
-            scores -= scores.max(axis=1, keepdims=True)
-            result[rows] += scores[np.arange(len(scores)), units[rows]]
-            result[rows] -= np.log(np.exp(scores, out=scores) @ prior)
+            _, predicted = _predict(vectors, matrices, histories[rows])
+            scores = np.einsum("ij,ij->i", predicted, targets.take(units[rows], axis=0))
+            result[rows] += scores - _log_normalisers(predicted, targets, self.prior)
         return result
 
     def contrast_gradient(self, histories: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -118,6 +117,23 @@ def _predict(vectors: np.ndarray, matrices: np.ndarray, histories: np.ndarray) -
     return inputs, predicted
 
 
+def _log_normalisers(predicted: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the sum of ``prior * exp(score)`` over all units.
+
+    Single precision and powers of two are fastest. Sums that they cannot hold are taken again in logarithms.
+    """
+    columns, weights = np.ascontiguousarray(targets.T / np.log(2), np.float32), prior.astype(np.float32)
+    sums = np.empty(len(predicted))
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        for start in range(0, len(predicted), _TOKENS_IN_CACHE):
+            scores = predicted[start : start + _TOKENS_IN_CACHE] @ columns
+            sums[start : start + _TOKENS_IN_CACHE] = np.exp2(scores, out=scores) @ weights
+        result = np.log(sums)
+    extreme = ~(np.abs(result) < 60)
+    result[extreme] = np.logaddexp.reduce(predicted[extreme] @ targets.T + np.log(prior), axis=1)
+    return result
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

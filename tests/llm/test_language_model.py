@@ -41,8 +41,15 @@ def test_probabilities_sum_to_one_and_histories_stay_within_a_text(random_model)
     assert histories.tolist() == [[4, 4], [1, 4], [2, 1], [4, 4], [3, 4]]
 
 
+def test_extreme_scores_do_not_overflow(random_model):
+    confident = random_model.with_parameters(10 * random_model.parameters)
+    probabilities = np.exp(confident.log_probabilities(np.tile([1, 4], (4, 1)), np.arange(4)))
+    assert probabilities.sum() == pytest.approx(1, abs=1e-2)
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss(random_model):
-    histories, units, noise = np.array([[4, 4], [1, 4], [2, 1], [2, 2]]), np.array([1, 2, 2, 0]), np.array([[0, 3], [2, 2]])
+    histories = np.array([[4, 4], [1, 4], [2, 1], [2, 2]])
+    units, noise = np.array([1, 2, 2, 0]), np.array([[0, 3], [2, 2]])
 
     def loss(parameters: np.ndarray) -> float:
         vectors, matrices, targets = random_model.layers(parameters)
@@ -77,7 +84,8 @@ def test_word_order_is_learned_across_tasks(spark):
 
 def test_odd_rows_score_the_same_whether_words_are_joined_or_held(spark, as_if_huge):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "never seen one")]
-    docs, counts = with_clashes(documents(spark, rows), "units", "learned"), token_counts([text for _, text in rows[:-1]])
+    docs = with_clashes(documents(spark, rows), "units", "learned")
+    counts = token_counts([text for _, text in rows[:-1]])
     scores = tuples(score_documents(docs, F.col("doc_id") >= 0).select("doc_id", *COUNTED, "score"))
     assert len(scores) == len(rows)
     assert all(row[1:-1] == plain_figures(dict(rows)[row[0]], counts) and -math.inf < row[-1] < 0 for row in scores)

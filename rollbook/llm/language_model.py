@@ -28,14 +28,14 @@ from rollbook.llm.words import bytes_and_bounds
 class Training:
     """The shape of the model, and how it is learned.
 
-    An epoch deals all training texts over ``rounds``. In each, tasks of about ``tokens_per_task`` tokens
+    An epoch deals all training texts into ``portions``. On each, tasks of about ``tokens_per_task`` tokens
     improve the current model on their own, and their results are averaged by tokens.
     """
 
     context: int = 3
     dimensions: int = 16
     epochs: int = 1
-    rounds: int = 3
+    portions: int = 3
     tokens_per_task: int = 1_000_000
     rate: float = 0.3
     seed: int = 0
@@ -59,11 +59,11 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Train
     """Fit the model to encoded texts. A hash of ``doc_id`` fixes their tasks and order, so reruns agree."""
     prior = vocabulary.mass / vocabulary.mass.sum()
     model = LogBilinear.untrained(prior, training.context, training.dimensions, training.seed)
-    tasks = max(1, math.ceil(vocabulary.tokens / training.rounds / training.tokens_per_task))
-    for step in range(training.epochs * training.rounds):
-        epoch, share = divmod(step, training.rounds)
+    tasks = max(1, math.ceil(vocabulary.tokens / training.portions / training.tokens_per_task))
+    for step in range(training.epochs * training.portions):
+        epoch, portion = divmod(step, training.portions)
         drawn = encoded.select(F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id").alias("draw"), "units")
-        dealt = drawn.where(F.pmod("draw", F.lit(training.rounds)) == share).repartition(tasks, "draw")
+        dealt = drawn.where(F.pmod("draw", F.lit(training.portions)) == portion).repartition(tasks, "draw")
         improve = partial(_improve, model, training.rate / (1 + step), (training.seed, step))
         results = dealt.sortWithinPartitions("draw", "units").mapInArrow(improve, "vector array<double>")
         if total := sum_vectors(results).first().vector:

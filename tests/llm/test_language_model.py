@@ -99,7 +99,7 @@ def test_odd_rows_score_the_same_whether_words_are_joined_or_held(spark, as_if_h
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    (row,) = records(score_documents(documents(spark, [(1, "two words")]), F.lit(False), Training(rounds=1)))
+    (row,) = records(score_documents(documents(spark, [(1, "two words")]), F.lit(False), Training(portions=1)))
     assert tuple(map(row.get, COUNTED)) == (3, 0, 0, pytest.approx(0))
     assert row["score"] == pytest.approx(-3 * math.log10(257))
-    assert records(score_documents(documents(spark, []), F.lit(True), Training(rounds=1))) == []
+    assert records(score_documents(documents(spark, []), F.lit(True), Training(portions=1))) == []

@@ -17,6 +17,8 @@ from rollbook.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, stored, with_clashes
 from tests.support import records
 
+AWKWARD_PARTS = [" ", "\n", "\xa0", "\x1c", "\x85", "'s", "the", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def token_ids():
@@ -29,8 +31,8 @@ def encoder() -> Encoder:
     return Encoder(read_tokenizer())
 
 
-@settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([" ", "\n", "\xa0", "\x1c", "\x85", "'s", "the", "<|endoftext|>"]) | st.text(max_size=3)))
+@settings(derandomize=True, deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=3)))
 def test_ids_are_those_of_the_tokenizer_file(encoder, token_ids, parts):
     assert [*encoder.encode(pa.array(["".join(parts)]))[0], 0] == token_ids("".join(parts))
 
@@ -50,7 +52,7 @@ def test_each_length_goes_to_the_shortest_pack():
     assert patterns == {(7, 3): 1, (6, 3): 1, (7, 2): 1, (2, 2, 2, 2, 2): 1, (2, 2): 1}
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 10**12)))
 def test_patterns_hold_exactly_the_histogram(histogram):
     patterns, placed = shortest_pack_first(histogram, 32), Counter()

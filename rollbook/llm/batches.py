@@ -8,10 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 256) -> Iterator[slice]:
@@ -33,10 +36,19 @@ def text_function(
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, **chunking)])
 
+    _ask_for_small_batches(SparkSession.active())
     # The mark keeps the optimiser from copying the call into a pushed-down filter, which would run it twice.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()(F.col(of))
 
 
+def map_texts(
+    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -65,3 +77,13 @@ def sum_vectors(rows: DataFrame, *keys: str) -> DataFrame:
     totals = elements.groupBy(*keys, "position").agg(F.sum("value").alias("value"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "value")))
     return totals.groupBy(*keys).agg(in_order["value"].alias("vector"))
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its owner has chosen a limit.
+
+    By default, a batch of texts takes tens of megabytes. Several copies of that are made outside the JVM's
+    heap and in the Python worker, and neither process hands the memory back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

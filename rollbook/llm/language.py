@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rollbook.llm.batches import chunks, struct_array, sum_vectors, text_function
+from rollbook.llm.batches import chunks, map_texts, struct_array, sum_vectors, text_function
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.llm.words import as_bytes, number_distinct
 
@@ -100,7 +100,7 @@ def learn_languages(docs: DataFrame, profiler: Profiler = Profiler()) -> Prototy
             if vector.any():
                 yield pa.record_batch({"lang": [language], "vector": [vector]})
 
-    bundles = docs.select("lang", "text").dropna().mapInArrow(bundle, "lang string, vector array<bigint>")
+    bundles = map_texts(docs.select("lang", "text").dropna(), bundle, "lang string, vector array<bigint>")
     learned = sum_vectors(bundles, "lang").orderBy("lang").limit(MOST_LANGUAGES + 1).toArrow()
     if learned.num_rows > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} distinct values")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import chunks
+from rollbook.llm.batches import chunks, map_texts
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from rollbook.llm.words import binary_slices, owners_of
@@ -53,7 +53,7 @@ def cut_documents(
                 yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
+    return map_texts(texts, cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import chunks, struct_array, text_function
+from rollbook.llm.batches import chunks, map_texts, struct_array, text_function
 from rollbook.llm.words import Words, binary_slices, bytes_and_bounds, number_distinct
 from rollbook.outputs.scratch import materialize
 
@@ -29,7 +29,7 @@ _END_MARK = ""
 _END_UNIT = 0
 _ENDING_BYTES = 3
 _LONGEST_COMMON_WORD = 32
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 5 * 2**20
 _ENCODED = "units binary, n_known bigint, log_counts double, rare_words array<string>"
 
 
@@ -108,7 +108,7 @@ def count_vocabulary(
     """
     if word_units + ending_units >= np.iinfo(UNIT_TYPE).max:
         raise ValueError("too many units")
-    counted = docs.select("text").mapInArrow(partial(_count, ending_units), "word string, ending int, count bigint")
+    counted = map_texts(docs.select("text"), partial(_count, ending_units), "word string, ending int, count bigint")
     table = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     by_ending = table.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("size")).collect()
     tokens, size = sum(row.tokens for row in by_ending), sum(row.size for row in by_ending)

@@ -5,14 +5,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.batches import chunks, whole_runs
+from rollbook.llm.batches import chunks, map_texts, whole_runs
 from rollbook.llm.words import Words
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.none() | st.text("aB \n\t\x0b\x00é\xa0😀", max_size=12), min_size=1, max_size=6)
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(TEXTS, st.booleans())
 def test_words_agree_with_the_regular_expression(texts, lower):
     words = Words.of(pa.array(["sliced off", *texts], pa.string())[1:], lower)
@@ -30,3 +30,11 @@ def test_a_run_of_equal_keys_is_never_torn():
     keys = [1, 1, 2, 2, 2, 2, 2, 3, 4, 4]
     groups = [matrix[0].tolist() for matrix in whole_runs(pa.table({"key": np.array(keys)}).to_batches(3), 2)]
     assert [group for group in groups if group] == [[1, 1], [2, 2, 2, 2, 2, 3], [4, 4]]
+
+
+def test_texts_reach_a_task_in_batches_of_a_few_megabytes(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    assert 2**20 < max(size for (size,) in map_texts(texts, sizes, "bytes bigint").collect()) < 5 * 2**20

@@ -44,7 +44,8 @@ def test_coefficients_and_newey_west_errors(spark, tables, points, workspace):
     assert first["coefficients"][0]["estimate"] == round(expected[0]["estimate"], 4)
     assert [placebo["shift"] for placebo in first["placebos"]] == [-4, -2]
     assert first["chow"]["f_stat"] > 0 and first["fit"]["r2"] > 0
-    assert len(list(Path(workspace.reports("csv").path).glob("counterfactuals/*/*/*/*.csv"))) == len(documents)
+    files = Path(workspace.reports("csv").path).glob("counterfactuals/tipo_evento=*/sector=*/*.csv")
+    assert len(list(files)) == len(documents)
 
 
 def test_shifted_breaks(spark, tables, points):

@@ -25,6 +25,7 @@ BUCKETS = 2**20
 _FEATURES = "array<struct<bucket: int, value: float>>"
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~")
 _LONGEST_SHAPE = 12
+_STEM_BYTES = 6
 
 _BATCH_EXAMPLES = 64
 _WEIGHT_RATE = 30.0
@@ -96,15 +97,16 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> pa.ListArray:
-    """Per text, the buckets of its words and of their shapes, each with the square root of its share.
+    """Per text, the buckets of its words, their stems and their shapes, each with the square root of its share.
 
     Words lose ASCII case and outer punctuation. A shape is what is lost that way: the kind of the first
-    and the last character, with the length and whether the word repeats the one before it.
+    and the last character, with the length and whether the word repeats the one before it. A stem is a
+    word's first bytes; it carries a weight over to inflections and compounds that no rated text holds.
     """
     words = Words.of(texts)
     owners, (spellings, distinct) = words.owners, number_distinct(words.strings())
-    stems = as_bytes(pc.ascii_lower(pc.ascii_trim(distinct, string.punctuation)))
-    stem_buckets = np.fromiter(map(xxhash.xxh32_intdigest, stems), np.int64, len(stems)) % BUCKETS
+    bare = pc.ascii_lower(pc.ascii_trim(distinct, string.punctuation)).cast(pa.binary())
+    wholes, stems = _buckets(bare, seed=0), _buckets(pc.binary_slice(bare, 0, _STEM_BYTES), seed=1)
 
     kind_of = np.zeros(256, np.int64)
     for kind, characters in enumerate(_CHARACTER_KINDS, 1):
@@ -113,7 +115,7 @@ def hashed_features(texts: pa.Array) -> pa.ListArray:
     stutters = np.diff(owners * len(distinct) + spellings, prepend=-1) == 0
     shapes = np.minimum(np.diff(words.starts), _LONGEST_SHAPE) << 7 | first << 4 | last << 1 | stutters
 
-    keys = np.concatenate([owners * BUCKETS + stem_buckets[spellings], owners * BUCKETS + shapes])
+    keys = owners * BUCKETS + np.stack([wholes[spellings], stems[spellings], shapes])
     cells, counts = np.unique(keys, return_counts=True)
     rows, buckets = np.divmod(cells, BUCKETS)
     values = np.sqrt(counts / words.counts[rows], dtype=np.float32)
@@ -168,6 +170,11 @@ def _descend(
     return OrdinalModel(weights(slice(None)).astype(np.float32), thresholds)
 
 
+def _buckets(values: pa.Array, seed: int) -> np.ndarray:
+    hashes = (xxhash.xxh32_intdigest(value, seed) for value in as_bytes(values))
+    return np.fromiter(hashes, np.int64, len(values)) % BUCKETS
+
+
 def _entries(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     buckets, values = features.flatten().flatten()
     return pc.list_parent_indices(features).to_numpy(), buckets.to_numpy(), values.to_numpy()

@@ -41,6 +41,14 @@ def test_held_out_documents_are_graded_in_order(spark):
     assert np.mean([row["kept"] for row in toxic + junk]) < 0.25
 
 
+def test_a_weight_carries_over_to_unseen_forms_of_a_word(spark):
+    texts = [prose(number) + f" swindle{prose(number, 1)}" * (number % 2 * 3) for number in range(80)]
+    ratings = local_frame(spark, [(number, 1 - number % 2) for number in range(80)], RATINGS)
+    model = fit_quality_model(documents(spark, enumerate(texts)), ratings, 2, steps=300)
+    unseen = documents(spark, [(1, prose(100)), (2, f"{prose(100)} Swindling, swindlers swindled")])
+    assert {row["doc_id"]: row["kept"] for row in records(grade_documents(unseen, model))} == {1: True, 2: False}
+
+
 def test_odd_texts_and_ratings(spark):
     texts = [prose(number) + " spam" * (number % 4 * 15) for number in range(40)] + ODD_TEXTS
     docs = with_clashes(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[3])]), "grade", "kept")

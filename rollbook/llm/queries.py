@@ -95,12 +95,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the default mix takes from each document, repeats counted, beside its source's target."""
+    """How many words the default mix takes from each document, repeats counted, beside its source's target.
+
+    There is one row per input row, also where ids are null or repeated.
+    """
     docs = spread(read_corpus_table(spark, data_dir))
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = materialize(docs.select(serial, "doc_id", "source", mixing.word_count().alias("size")))
     emitted = mixing.emit_mix(sized, mixing.plan_mix(sized, size=F.col("size")), list_undrawn=True)
     taken = F.col("size") * F.count("copy")
-    return emitted.groupBy("doc_id", "size", "source_size", "target").agg(taken.alias("taken"))
+    return emitted.groupBy("serial", "doc_id", "size", "source_size", "target").agg(taken.alias("taken")).drop("serial")
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_the_stored_sources_come_near_their_targets(spark, tables):
     assert all(abs(taken[source] - target) <= 4 * squares[source] ** 0.5 for source, target in targets.items())
 
 
+def test_repeated_rows_are_accounted_for_one_by_one(spark, tmp_path):
+    rows = [(1, "rare", "a b")] * 3 + [(None, "rare", "c d")] * 2 + [(2, "web", "word " * 100)]
+    local_frame(spark, rows, SOURCED).write.parquet(f"{tmp_path}/documents.parquet")
+    rare = source_mix(spark, str(tmp_path)).where("source_size = 10")
+    assert Counter(tuples(rare.select("doc_id", "size", "taken"))) == {(1, 2, 4): 3, (None, 2, 4): 2}
+
+
 def test_a_hot_source_is_thinned_alike_however_it_is_joined(spark, request):
     rows = [(number, "hot" if number % 4 else None, "two words") for number in range(4000)]
     docs = local_frame(spark, rows, SOURCED)

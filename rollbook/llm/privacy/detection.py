@@ -7,30 +7,64 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.names import GIVEN_NAMES, SENTENCE_OPENERS, TITLES
+from rollbook.llm.privacy.names import GIVEN_NAMES, SENTENCE_OPENERS, STREET_ENDINGS, STREET_WORDS, TITLES
+
+# The length of an international bank account number (IBAN), and the European countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 
 _BEGIN = r"(?<![\p{L}\p{N}])"
 _END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|[sp]k_live_|sk-|xox[abp]-)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = rf"(?::{_HEX}{{1,4}})"
+# The first group of a global, private or link-local IPv6 address.
+_IPV6_RANGE = rf"(?:[23]{_HEX}{{3}}|(?i:f[cd]){_HEX}{{2}}|(?i:fe80))"
+_CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}++"
+_IBANS = [rf"(?:{codes})(?: ?[A-Z\d]){{{length - 2}}}" for length, codes in IBAN_COUNTRIES.items()]
+_STREET_WORD = f"(?:{'|'.join(STREET_WORDS)})"
+_AFTER_STREET_ENDING = f"(?<=(?:{'|'.join(STREET_ENDINGS)}) )"
+_NUMBER_AND_STREET = rf"\d{{1,5}} (?:{_CAPITALISED} ){{1,3}}{_STREET_WORD}"
 
 # The patterns of all kinds but names, in the order in which they are tried. Every repeated group is bounded.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6_address": rf"{_IPV6_RANGE}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+    "mac_address": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}|(?![\d-]{{17}}){_HEX}{{2}}(?:-{_HEX}{{2}}){{5}}",
+    "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBANS)})",
     "card": r"(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}",
     "secret": rf"""{_SECRET_LABEL}[^\s"',;]{{5,}}[^\s"',;.]|{_KEY_PREFIX}[\w-]{{16,}}+""",
+    "street_address": rf"{_NUMBER_AND_STREET}|{_CAPITALISED} {_AFTER_STREET_ENDING}\d{{1,4}}+[a-z]?(?![.-]\d)",
 }
 NAME = "name"
-DIGIT_KINDS = ("card", "national_id", "phone")
-
-# What a mention begins with that is no part of the entity: a country code, or the label and vendor of a secret.
-_LEADS = {"phone": r"^\+(?:\d{1,3}(?=\D)|\d)", "secret": rf"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{6}}))?"}
+# The kinds whose case and separators are only a matter of spelling.
+CODE_KINDS = ("ipv6_address", "mac_address", "iban", "card", "national_id", "phone")
+
+# What a mention begins with that is no part of the entity: a range, a country code, or a secret's label and vendor.
+_LEADS = {
+    "ipv6_address": f"^{_IPV6_RANGE}",
+    "phone": r"^\+(?:\d{1,3}(?=\D)|\d)",
+    "secret": rf"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{6}}))?",
+}
 
-_CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}++"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _GIVEN_NAME = f"(?:{'|'.join(chain(*GIVEN_NAMES.values()))})"
 _FAMILY_NAME = f"(?!(?:{'|'.join(SENTENCE_OPENERS)}){_END}){_CAPITALISED}(?:-{_CAPITALISED})?"
@@ -38,7 +72,17 @@ _FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN_NAME} ){{
 _ANY_PATTERN = "|".join(PATTERNS.values())
 
 # Every mention contains one of these. None begins with a lower-case letter, so ordinary prose is skipped quickly.
-_CLUES = ("@", "=", r""": ?["']""", r"[A_-][\w-]{16}", r"\d\.\d+\.\d", r"\d(?:[ .-]?\d){6}", _FULL_NAME)
+_CLUES = (
+    "[@=]",
+    r""": ?["']""",
+    r"[A_-][\w-]{16}",
+    r"\d\.\d+\.\d",
+    r"\d(?:[ .-]?\d){6}",
+    r"[A-Z]{2}\d\d",
+    rf":{_HEX}{{0,4}}:|-{_HEX}{{2}}-",
+    rf"(?=\d)(?:{_NUMBER_AND_STREET}|{_AFTER_STREET_ENDING})",
+    _FULL_NAME,
+)
 _ANY_CLUE = rf"(?=[^a-z ,.])(?:{'|'.join(_CLUES)})"
 
 
@@ -73,5 +117,5 @@ def lead_of(mention: Column, kind: Column) -> Column:
 
 def entity_of(body: Column, kind: Column) -> Column:
     """What all spellings of an entity have in common, from a mention without its lead."""
-    digits = F.regexp_replace(body, r"\D", "")
-    return F.when(kind.isin(*DIGIT_KINDS), digits).when(kind == "email", F.lower(body)).otherwise(body)
+    code = F.lower(F.regexp_replace(body, r"\W", ""))
+    return F.when(kind.isin(*CODE_KINDS), code).when(kind == "email", F.lower(body)).otherwise(body)

@@ -7,8 +7,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.detection import DIGIT_KINDS, NAME
-from rollbook.llm.privacy.names import FAMILY_NAME_ENDINGS, GIVEN_NAMES, LETTERS, VOWELS
+from rollbook.llm.privacy.detection import CODE_KINDS, NAME
+from rollbook.llm.privacy.names import FAMILY_NAME_ENDINGS, GIVEN_NAMES, LETTERS, STREET_ENDINGS, STREET_WORDS, VOWELS
+
+_HEX_DIGITS = "0123456789abcdef"
 
 # After so many collisions a value gives up its length, since all values of that length may be taken.
 _ATTEMPTS_PER_WORD_LENGTH = 2
@@ -23,6 +25,9 @@ def invent(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
         F.when(kind == NAME, _name(entity, seed, more_letters))
         .when(kind == "email", _keeping_end(entity, r"\.\p{L}+", seed, more_letters))
         .when(kind == "ip_address", _ip_address(entity, seed, any_width=more_digits > 0))
+        .when(kind.isin("ipv6_address", "mac_address"), _scramble(longer, seed, _HEX_DIGITS))
+        .when(kind == "street_address", _street_address(entity, seed, more_digits))
+        .when(kind == "iban", _iban(entity, seed))
         .when(kind == "card", _card(longer, seed))
         .when(kind == "secret", _secret(longer, seed))
         .otherwise(_number(longer, seed))
@@ -32,10 +37,11 @@ def invent(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
 def restyle(kind: Column, surrogate: Column, body: Column) -> Column:
     """The surrogate with the separators or the capitals of a mention's ``body``."""
     characters = F.split(surrogate, "")
-    separated = F.zip_with(F.split(body, r"\d"), characters, lambda before, digit: F.concat_ws("", before, digit))
+    separated = F.zip_with(F.split(body, r"\w"), characters, lambda before, new: F.concat_ws("", before, new))
+    code = F.array_join(separated, "")
     cased = F.zip_with(characters, F.split(body, ""), _in_case_of)
     return (
-        F.when(kind.isin(*DIGIT_KINDS), F.array_join(separated, ""))
+        F.when(kind.isin(*CODE_KINDS), _in_case_of(code, body))
         .when(kind == "email", F.array_join(cased, ""))
         .otherwise(surrogate)
     )
@@ -45,8 +51,8 @@ def _roll(seed: Column, position: Column | int, sides: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(position)), F.lit(sides)).cast("int")
 
 
-def _in_case_of(character: Column, model: Column) -> Column:
-    return F.when(model.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
+def _in_case_of(value: Column, model: Column) -> Column:
+    return F.when(model.rlike(r"\p{Lu}"), F.upper(value)).otherwise(value)
 
 
 def _alphabet_of(character: Column) -> Column:
@@ -116,10 +122,29 @@ def _card(digits: Column, seed: Column) -> Column:
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(iban: Column, seed: Column) -> Column:
+    """An account in the same country, with check digits that make it 1 modulo 97."""
+    country, account = F.left(iban, F.lit(2)), _scramble(F.substr(iban, F.lit(5)), seed)
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.format_string("%02d", 98 - remainder), account)
+
+
+def _street_address(address: Column, seed: Column, more_digits: int) -> Column:
+    """Another name and house number on the same sort of street."""
+    template = F.regexp_replace(address, r"\d+", "1" * more_digits + "$0")
+    sort = F.lit(rf"(?:{'|'.join([*STREET_WORDS, *STREET_ENDINGS])})(?=$| \d)")
+    invented = F.overlay(_scramble(template, seed), F.regexp_substr(template, sort), F.regexp_instr(template, sort))
+    return F.regexp_replace(invented, r"(?<!\d)0", "1")
+
+
 def _secret(secret: Column, seed: Column) -> Column:
     """Hexadecimal stays hexadecimal; a secret that is mostly punctuation keeps only its length."""
     return (
-        F.when(secret.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), _scramble(secret, seed, "0123456789abcdef"))
+        F.when(secret.rlike("^[0-9]*+[a-f][0-9a-f]*+$"), _scramble(secret, seed, _HEX_DIGITS))
         .when(F.regexp_count(secret, F.lit(r"[\p{L}\p{N}]")) < 4, _scramble(secret, seed, string.ascii_lowercase))
         .otherwise(_scramble(secret, seed))
     )

@@ -1,4 +1,4 @@
-"""What is known about personal names and the letters of each script."""
+"""What is known about the names of persons and streets, and the letters of each script."""
 
 # Common given names, one line for each script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -25,6 +25,10 @@ SENTENCE_OPENERS = "An And As At But For If In It On She That The There These Th
 # Endings of family names that show gender.
 FAMILY_NAME_ENDINGS = "ova eva ov ev ska ski ова ева ина ская ов ев ин ский ου ος ης ας".split()
 
+# What makes a name a street's: a word after it, as in "12 Elm Road", or an ending, as in "Ulmenallee 12".
+STREET_WORDS = "Avenue Boulevard Drive Lane Road Street".split()
+STREET_ENDINGS = "allee gasse strasse straße".split()
+
 # The lower-case letters that surrogates are spelled with: vowels and consonants, where a script has both.
 VOWELS = {"Latin": "aeiou", "Cyrillic": "аеиоуя", "Greek": "αεηιουω"}
 LETTERS = {

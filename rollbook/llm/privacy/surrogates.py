@@ -18,7 +18,7 @@ _SURROGATES = "array<struct<kind: string, value: string>>"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Rewrite ``text`` with surrogates for names, e-mail and IP addresses, phone, card and id numbers, and secrets.
+    """Rewrite ``text`` with surrogates for names and for the addresses, numbers and secrets of ``detection.PATTERNS``.
 
     All mentions of an entity, in any document and any spelling, get the same surrogate in the mention's
     own format; see ``assign_surrogates``. The new column ``surrogates`` lists the ``kind`` and ``value``

@@ -19,17 +19,24 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, orde
 
     The rows are laid end to end in ``order`` (``doc_id`` by default; pass a hash to shuffle them), and
     that line is cut into ``shards`` equal parts. A row goes to the part that holds its middle, so a
-    shard misses its share by less than the largest row. ``size`` must be positive; it defaults to
-    ``stored_bytes``. All columns travel with the rows, so select the needed ones first.
+    shard misses its share by less than the largest row. ``size`` defaults to ``stored_bytes``; one that is
+    null or below 1 counts as 1. All columns travel with the rows, so select the needed ones first.
 
-    Null keys come first, rows with equal keys are ordered by size, and repeated rows get a slot each.
-    Shards stay empty if there are too few rows or a row is longer than a share. An empty table gives
-    no rows. Columns with the three new names are replaced.
+    Null keys come first. Rows with equal keys are ordered by ``doc_id`` and then by size, so reruns agree
+    and many tasks share a key that most rows have. Repeated rows get a slot each. Shards stay empty if
+    there are too few rows or a row is longer than a share. An empty table gives no rows. Columns with
+    the three new names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    keyed = wrap(docs, key=F.col("doc_id") if order is None else order, size=stored_bytes() if size is None else size)
-    laid_out, totals = with_prefix_sums(keyed, ["key", "size"], bytes_before=F.col("size"), position=F.lit(1))
+    size = F.greatest((stored_bytes() if size is None else size).cast("bigint"), F.lit(1))
+    leading = {} if order is None else {"key": order}
+    laid_out, totals = with_prefix_sums(
+        wrap(docs, "doc_id", size=size, **leading),
+        [*leading, "doc_id", "size"],
+        bytes_before=F.col("size"),
+        position=F.lit(1),
+    )
     part = f"CAST(2 * bytes_before + size AS DECIMAL(20)) * {shards} DIV {2 * max(totals['bytes_before'], 1)}"
     placed = laid_out.withColumn("shard", F.expr(part).cast("int"))
 
@@ -37,9 +44,10 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None, orde
     return unwrap(placed.join(firsts, "shard"), "size", "shard", slot=F.col("position") - F.col("first"))
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
-    """Write the documents as Parquet under ``<folder>/shard=N``. The folder must not exist yet.
+def write_shards(docs: DataFrame, folder: str, shards: int, order: Column | None = None) -> None:
+    """Write the documents, laid out in ``order``, as Parquet under ``<folder>/shard=N``, which must not exist yet.
 
     Many tasks write one shard; each file holds a run of consecutive slots, in order.
     """
-    assign_shards(docs, shards).sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
+    placed = assign_shards(docs, shards, order=order)
+    placed.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")

@@ -3,6 +3,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rollbook.llm.queries import document_shards
 from rollbook.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, extras_survive, stored, with_clashes
@@ -36,6 +38,19 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_copies_under_one_key_are_split_over_tasks_in_the_order_of_their_ids(spark, as_if_huge):
+    copies = documents(spark, [(number, "same text") for number in range(900)])
+    placed = assign_shards(copies, 2, order=F.crc32("text"))
+    assert tuples(placed.select("doc_id", "shard", "slot")) == [(number, *divmod(number, 450)) for number in range(900)]
+    assert max(Counter(tuples(placed.select(F.spark_partition_id()))).values()) < 450
+
+
+def test_sizes_that_are_null_or_not_positive_count_as_one(spark):
+    docs = documents(spark, [(1, None), (2, "-4"), (3, "0"), (4, "3")])
+    placed = assign_shards(docs, 2, size=F.col("text").cast("int")).select("doc_id", "size", "shard", "slot")
+    assert tuples(placed) == [(1, 1, 0, 0), (2, 1, 0, 1), (3, 1, 0, 2), (4, 3, 1, 0)]
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert records(assign_shards(documents(spark, []), 4)) == []
 
@@ -44,3 +59,10 @@ def test_written_shards_hold_every_text_once(spark, tmp_path):
     write_shards(documents(spark, [(number, f"text {number}") for number in range(6)]), str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "text")
     assert tuples(written) == [(number // 2, number % 2, f"text {number}") for number in range(6)]
+
+
+def test_shards_are_written_in_the_chosen_order(spark, tmp_path):
+    docs = documents(spark, [(number, "text") for number in range(4)])
+    write_shards(docs, str(tmp_path / "shards"), 2, order=-F.col("doc_id"))
+    written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "doc_id")
+    assert tuples(written) == [(0, 0, 3), (0, 1, 2), (1, 0, 1), (1, 1, 0)]

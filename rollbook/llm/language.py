@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.batches import chunks, map_texts, struct_array, sum_vectors, text_function
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.llm.words import as_bytes, number_distinct
+from rollbook.session import local_frame
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 4096
@@ -27,6 +28,7 @@ MOST_LANGUAGES = 4096
 _GRAM_LETTERS = 3
 _GRAMS_AT_ONCE = 1024
 _CHUNKING = {"size": 2**20, "row_bytes": 1024}
+_SAVED = "languages array<string>, vectors array<double>, dimensions int, seed bigint"
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,16 @@ class Prototypes:
     vectors: np.ndarray
     profiler: Profiler
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the prototypes, with the settings of their profiler, to a Parquet folder that must not exist yet."""
+        row = (self.languages, self.vectors.ravel(), self.profiler.dimensions, self.profiler.seed)
+        local_frame(spark, [row], _SAVED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Prototypes:
+        languages, vectors, dimensions, seed = spark.read.schema(_SAVED).parquet(folder).first()
+        return cls(tuple(languages), np.reshape(vectors, (len(languages), dimensions)), Profiler(dimensions, seed))
+
     def nearest(self, texts: pa.Array) -> pa.StructArray:
         profiles = _unit_rows(self.profiler.profiles(texts))
         # The last column stands for no language, and wins only if there is no other.

@@ -13,15 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import struct_array, text_function
 from rollbook.llm.rows import unwrap, wrap
 from rollbook.llm.words import Words, as_bytes, number_distinct
+from rollbook.session import local_frame
 
 BUCKETS = 2**20
 
+_SAVED = "buckets array<bigint>, weights array<float>, thresholds array<double>"
 _FEATURES = "array<struct<bucket: int, value: float>>"
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~")
 _LONGEST_SHAPE = 12
@@ -39,6 +41,18 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the thresholds and the weights other than 0 to a Parquet folder that must not exist yet."""
+        buckets = np.flatnonzero(self.weights)
+        local_frame(spark, [(buckets, self.weights[buckets], self.thresholds)], _SAVED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> OrdinalModel:
+        saved = spark.read.schema(_SAVED).parquet(folder).first()
+        weights = np.zeros(BUCKETS, np.float32)
+        weights[saved.buckets] = saved.weights
+        return cls(weights, np.array(saved.thresholds))
+
     def latent(self, texts: pa.Array) -> pa.Array:
         owners, buckets, values = _entries(hashed_features(texts))
         return pa.array(np.bincount(owners, self.weights[buckets] * values, len(texts)), pa.float64())

@@ -55,7 +55,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, contiguous in ``doc_id``, with its checksum."""
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     digests = read_corpus_table(spark, data_dir).select("doc_id", sharding.stored_bytes().alias("size"), checksum)
-    return sharding.assign_shards(digests, SHARDS, size=F.col("size")).select(
+    # Finding the ranges takes a pass of its own, which would otherwise read all texts again.
+    return sharding.assign_shards(materialize(digests), SHARDS, size=F.col("size")).select(
         *digests.columns, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -21,8 +21,10 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 256) -> I
     """Consecutive slices of a string or binary array, each of about ``size`` bytes plus at most one value.
 
     Every value counts for ``row_bytes`` more than its length, which bounds the rows of a slice as well.
+    In an array of lists, each element counts as a byte.
     """
-    lengths = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + row_bytes
+    length_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = length_of(values).fill_null(0).to_numpy().astype(np.int64) + row_bytes
     numbers = (np.cumsum(lengths) - lengths) // size
     cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(values)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
@@ -31,7 +33,7 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 256) -> I
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, of: str = "text", **chunking: int
 ) -> Column:
-    """What ``compute`` derives from a string or binary column, chunk by chunk. No other column leaves the JVM."""
+    """What ``compute`` derives from a column of texts or ids, chunk by chunk. No other column leaves the JVM."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, **chunking)])
@@ -44,7 +46,7 @@ def text_function(
 def map_texts(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for rows that hold whole texts."""
+    """``mapInArrow`` for rows that hold whole texts, or are as wide."""
     _ask_for_small_batches(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 

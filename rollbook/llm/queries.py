@@ -20,7 +20,10 @@ from rollbook.llm import (
     sharding,
     simhash,
 )
+from rollbook.llm.clustering import centroids
 from rollbook.llm.privacy.surrogates import replace_personal_data
+from rollbook.llm.tokenization import alignment, bpe
+from rollbook.llm.tokenization.pieces import load_pieces
 from rollbook.operators.sizing import spread
 from rollbook.outputs.scratch import materialize
 from rollbook.sources.inputs import table_path
@@ -29,6 +32,8 @@ SHARDS = 16
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
 VECTOR_SCALE = 64
+CLUSTER_SCALE = 1024
+CLUSTERING = {"dimensions": 64, "k": 8, "rounds": 10, "seed": 3}
 
 # The grades of the quality classifier, from worst to best.
 GRADES = ("toxic", "junk", "clean")
@@ -138,3 +143,37 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each policy version and quality rule, the documents and words that dropping the rule would bring back."""
     return quality_rules.ablate(quality_rules.build_ledger(spread(read_corpus_table(spark, data_dir))))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    docs = spread(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return bpe.round_trip(docs, bpe.load_codec()).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = spread(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    sizes = ["n_a", "n_b", "n_groups"]
+    encoders = bpe.load_codec(match_special_tokens=False), load_pieces()
+    aligned = alignment.align_texts(docs, *encoders, outputs=[*sizes, "links", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rated = alignment.rate_links(aligned.select("doc_id", *sizes, "links", digest))
+    return rated.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 8 after 10 rounds, with its distance, the inertias and the centroid's digest."""
+    integers = centroids.to_integers(F.col("embedding"), CLUSTER_SCALE).alias("vector")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), integers)
+    members, clusters = centroids.cluster_vectors(vectors, **CLUSTERING)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    described = members.join(F.broadcast(clusters.select("cluster", "cluster_inertia", "inertia", digest)), "cluster")
+    return described.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.clustering.zones import BLOCK_VECTORS, build_blocks, read_blocks
+from rollbook.operators.columns import computed_once
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.session import local_frame
 
@@ -66,10 +67,10 @@ def cluster_vectors(
     if min(dimensions, k, block_vectors) < 1 or rounds < 0:
         raise ValueError("dimensions, k and block_vectors must be at least 1, and rounds at least 0")
     spark = vectors.sparkSession
-    typed = vectors.select(F.col("id").cast("bigint"), F.explode(F.array(F.col("vector").cast("array<bigint>"))))
+    typed = vectors.select(F.col("id").cast("bigint"), computed_once(vector=F.col("vector").cast("array<bigint>")))
     is_whole = (F.size("vector") == dimensions) & F.forall("vector", lambda component: component.isNotNull())
     with temporary_stages(spark) as keep:
-        usable = materialize(typed.toDF("id", "vector").where(is_whole))
+        usable = materialize(typed.where(is_whole))
         blocks = build_blocks(usable, dimensions, block_vectors)
         centroids = refine(blocks, _first_centroids(usable, k, seed), rounds)
         members = keep(assign(blocks, centroids))

@@ -76,7 +76,7 @@ def build_blocks(vectors: DataFrame, dimensions: int, block_vectors: int = BLOCK
     """Sort rows of ``id`` and ``vector`` along the curve and store them in blocks. The rows are read three times.
 
     The curve's grid is centred on each component's mean and scaled by its deviation, so an outlier cannot
-    squeeze all others into one cell. Ranges are cut by key and row, which spreads even equal vectors.
+    squeeze all others into one cell. Ranges are cut by key and id, which spreads even equal vectors.
     """
     components = vectors.select(F.posexplode("vector").alias("position", "value"))
     moments = components.groupBy("position").agg(F.avg("value"), F.stddev_pop("value"), F.count("*")).collect()

@@ -147,7 +147,7 @@ def align_texts(docs: DataFrame, a: Encoder, b: Encoder, outputs: Sequence[str]
     A text that is null or empty, or that one tokenizer does not give back byte for byte, has no tokens:
     its counts are 0 and the rest is empty. Invalid UTF-8 is read as U+FFFD. Every row is aligned on its
     own, without a shuffle, and none is added or lost. Columns named like an output are replaced.
-    A text of over two megabytes is held whole, with arrays of some fifty times its size.
+    A text of over two megabytes is held whole, with arrays of some 35 times its size.
     """
     schema = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
 

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole tables, with the ids that the ``tokenizers`` library defines.
 
 Texts stay where they lie: nothing is shuffled, and the vocabulary travels with the job. A task works on about
-two megabytes of text at a time. A longer text is held whole, with arrays of some thirty times its size.
+two megabytes of text at a time. A longer text is held whole, with arrays of some 25 times its size.
 """
 
 from __future__ import annotations

@@ -15,24 +15,24 @@ from functools import cache
 
 import numpy as np
 from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
+from tokenizers.normalizers import Replace
 
 # What is split off after an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 _SURROGATES = slice(0xD800, 0xE000)
+_FIRST_PLANE_WITHOUT_SCRIPTS = 4
 
 
 @cache
 def character_kinds() -> np.ndarray:
     """The kind of every code point, as ``tokenizers`` sees it. Python itself knows an older Unicode version."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    points[_SURROGATES] = 0
-    every_character, kinds = points.tobytes().decode("utf-32-le"), np.full(len(points), _OTHER, np.uint8)
+    points = np.delete(np.arange(_FIRST_PLANE_WITHOUT_SCRIPTS << 16, dtype="<u4"), _SURROGATES)
+    characters, kinds = points.tobytes().decode("utf-32-le"), np.full(sys.maxunicode + 1, _OTHER, np.uint8)
     for kind, others in {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _WHITE: r"\S+"}.items():
-        for _, (start, stop) in Split(Regex(others), "removed").pre_tokenize_str(every_character):
-            kinds[start:stop] = kind
+        members = Replace(Regex(others), "").normalize_str(characters)
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -38,10 +39,22 @@ ODD_TEXTS = [
 ]
 
 
+def awkward_texts(count: int) -> list[str]:
+    """Short random strings of all that tokenizers treat specially."""
+    draw = random.Random(0)
+    parts = [*"  ''astdmS1.-\n\t\xa0\x85\x1c\u2003é漢😀²\u0301", "re", "ve", "ll", "   ", " the"]
+    parts += ["<|endoftext|>", "<|", "<s>"]
+    return ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(count)]
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER) if lower else text or "")
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def is_held_out(doc_id: int, folds: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == 1
 

@@ -81,6 +81,10 @@ def stored_name(delivered: str) -> str:
     return delivered + CLASH_MARK if delivered in BOOKKEEPING else delivered
 
 
+def delivered_name(stored: str) -> str:
+    return stored.removesuffix(CLASH_MARK)
+
+
 def with_alias(column: str) -> tuple[str, ...]:
     """A raw column, followed by its alias if it has one."""
     return (column, ALIASES[column]) if column in ALIASES else (column,)

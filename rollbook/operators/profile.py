@@ -10,53 +10,30 @@ from pyspark.sql import functions as F
 from rollbook.functions.literals import text_list
 from rollbook.functions.text import is_blank
 from rollbook.operators.columns import array_of
-from rollbook.operators.rows import fingerprint, top_per_group
+from rollbook.operators.rows import top_per_group
 
 # A HyperLogLog sketch with 2**14 registers has a relative standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def fill_patterns(rows: DataFrame, pattern: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the ``count`` of rows for each ``pattern``: an array that tells which columns are filled.
-
-    Rows from the same kind of file share a pattern, so this is far smaller than the table.
-    """
-    return rows.select(*by, pattern.cast("array<boolean>").alias("pattern")).groupBy(*by, "pattern").count()
-
-
-def filled_counts(patterns: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """From ``fill_patterns``: ``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``.
+def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``row_count``, ``non_null_count`` and ``null_count`` per group and ``column_name``, in one pass.
 
-    Any further counts of the patterns are summed as well.
+    Rows from the same kind of file have the same columns filled, so they are counted by that pattern first.
     """
-    further = [name for name in patterns.columns if name not in (*by, "pattern", "count")]
+    pattern = array_of(columns, "isnotnull({})").cast("array<boolean>").alias("pattern")
+    patterns = rows.select(*by, pattern).groupBy(*by, "pattern").count()
     return (
-        patterns.select(*by, "count", *further, _per_column(columns, filled=F.col("pattern")))
+        patterns.select(*by, "count", _per_column(columns, filled=F.col("pattern")))
         .groupBy(*by, "column_name")
         .agg(
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(filled, count, 0)) AS non_null_count"),
             F.expr("sum(if(filled, 0, count)) AS null_count"),
-            *(F.sum(name).alias(name) for name in further),
         )
     )
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``filled_counts`` of all columns in one pass."""
-    return filled_counts(fill_patterns(rows, array_of(columns, "isnotnull({})"), by), columns, by)
-
-
-def patterns_with_duplicates(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``fill_patterns`` of text columns, each with its ``duplicate_rows``: those beyond the first of equal ones."""
-    # As text, a pattern adds a byte per column to the shuffle and is hashed in one go.
-    flags = F.array_join(array_of(columns, "if({} IS NULL, '0', '1')"), "").alias("flags")
-    copies = rows.select(*by, flags, fingerprint(array_of(columns)).alias("digest")).groupBy(*by, "flags", "digest")
-    counts = [F.sum("count").alias("count"), F.sum(F.col("count") - 1).alias("duplicate_rows")]
-    patterns = copies.count().groupBy(*by, "flags").agg(*counts)
-    return patterns.select(*by, F.split("flags", "").cast("array<boolean>").alias("pattern"), "count", "duplicate_rows")
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each distinct non-null ``value``, per group and ``column_name``.
 

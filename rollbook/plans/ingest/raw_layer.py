@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.literals import text_list
 from rollbook.functions.periods import utc_now
-from rollbook.model.raw import OTHER_CELLS, stored_name
+from rollbook.model.raw import OTHER_CELLS, data_columns, delivered_name, stored_name
 from rollbook.model.star import RAW_COLUMNS
 from rollbook.operators.columns import quoted
 from rollbook.operators.joins import SideTable
@@ -22,6 +23,7 @@ from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.categories import categories_of, stack_categories
 from rollbook.plans.ingest.schemas import first_appearances
 from rollbook.session import for_each, local_frame
+from rollbook.sources.deliveries import WORKBOOK
 from rollbook.sources.inputs import SCHEMAS
 
 IMPORT_LOG = "import_log"
@@ -30,20 +32,28 @@ FILE_IDENTITY = ["category", "file_name", "file_hash"]
 # What the import log notes about the parts of a file that were not loaded as they should be.
 LOSSES = {"ragged_records": "bigint", "header_detected": "boolean", "dropped_cells": "bigint"}
 
-# The most names that one load turns into columns of a table. The cells of all others go to ``OTHER_CELLS``.
-MAX_COLUMNS = 512
+# The width at which a table stops gaining columns. Cells of further names are kept in ``OTHER_CELLS``, where every
+# check, profile and later step finds them, so this shapes the files and no result.
+WIDTH_SETTING = "spark.rollbook.maxTableColumns"
+DEFAULT_WIDTH = 1600
 
 
 def current_log(workspace: Workspace, earlier: DataFrame | None = None) -> DataFrame:
     """The workspace's import log, together with one that was kept elsewhere."""
     stored = workspace.control.table(IMPORT_LOG)
-    schema = ", ".join([SCHEMAS[IMPORT_LOG], *map(" ".join, LOSSES.items())])
+    schema = ", ".join([SCHEMAS[IMPORT_LOG], "format string", "names array<string>", *map(" ".join, LOSSES.items())])
     logs = [local_frame(workspace.spark, [], schema), earlier, stored.read() if stored.exists() else None]
     return union_aligned(log for log in logs if log is not None)
 
 
+def loaded_headers(workspace: Workspace, *formats: str) -> DataFrame:
+    """The ``category`` and header ``names`` of each file of these formats whose rows the workspace holds."""
+    log = current_log(workspace).fillna({"format": WORKBOOK})
+    return log.where(F.col("format").isin(*formats) & F.col("names").isNotNull()).select("category", "names")
+
+
 def register(files: DataFrame, log: DataFrame, workspace: Workspace) -> None:
-    """Enter files whose rows are stored into the import log, with their ``rows_imported`` and any ``LOSSES``."""
+    """Enter files whose rows are stored into the import log, with ``rows_imported``, ``names`` and any ``LOSSES``."""
     entries = files.select(*(column for column in log.columns if column in files.columns))
     numbered = number_rows(entries, FILE_IDENTITY, after=highest(log))
     workspace.control.table(IMPORT_LOG).append(numbered.withColumn("imported_at", utc_now()))
@@ -55,27 +65,34 @@ def append_rows(files: DataFrame, staged: DataFrame, layer: Layer) -> None:
     ``files`` has the ``names`` in each file's header and whether that was ``detected``; ``staged`` comes from
     ``stage_by_category``. Rows carry their file's name and hash, so a repeated call doubles nothing.
     """
-    stored = stack_categories(layer.spark, layer.read())
+    tables = layer.read()
+    stored = stack_categories(layer.spark, tables)
     if "file_hash" in stored.columns:
         files = materialize(files.join(stored.select(*FILE_IDENTITY).distinct(), FILE_IDENTITY, "left_anti"))
         staged = SideTable.measure(files.select("file_id")).join_to(staged, ["file_id"], "row_idx", how="left_semi")
-    columns = _columns_by_category(files)
+    columns = _columns_by_category(files, tables)
     for_each(layer.spark, lambda name: layer.table(name).append(_widened(staged, name, columns[name])), columns)
 
 
-def _columns_by_category(files: DataFrame) -> dict[str, list[str]]:
-    """The names that become columns, in order of appearance.
+def _columns_by_category(files: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
+    """The names that have a column in each table that the files add to, the new ones in order of appearance.
 
     Where no header was detected, the names are usually a row of data. Only those that the star knows count then.
+    If a table has no room for all new names, those come first, and then the ones in the most files.
     """
-    known = text_list(RAW_COLUMNS)
+    width, known = int(files.sparkSession.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH))), text_list(RAW_COLUMNS)
     trusted = F.when(F.col("detected"), F.col("names")).otherwise(F.array_intersect("names", known))
     importance = [~F.array_contains(known, F.col("column_name")), F.desc("file_count"), "first"]
-    chosen = top_per_group(first_appearances(files.withColumn("names", trusted)), ["category"], importance, MAX_COLUMNS)
-    columns: dict[str, list[str]] = {category: [] for category in categories_of(files)}
-    for column in sorted(chosen.collect(), key=lambda column: column.first):
-        columns[column.category].append(column.column_name)
-    return columns
+    offered = top_per_group(first_appearances(files.withColumn("names", trusted)), ["category"], importance, width)
+    by_importance = sorted(offered.collect(), key=attrgetter("ranking"))
+
+    def widened(category: str) -> list[str]:
+        stored = list(map(delivered_name, data_columns(tables[category].columns))) if category in tables else []
+        new = [name for name in by_importance if name.category == category and name.column_name not in stored]
+        fitting = sorted(new[: max(0, width - len(stored))], key=attrgetter("first"))
+        return [*stored, *(name.column_name for name in fitting)]
+
+    return {category: widened(category) for category in categories_of(files)}
 
 
 def _widened(staged: DataFrame, category: str, names: Sequence[str]) -> DataFrame:

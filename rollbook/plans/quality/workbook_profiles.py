@@ -5,54 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import percent, to_double
-from rollbook.operators.profile import text_profile
-from rollbook.operators.quantiles import describe_histogram
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.ingest.workbook_files import CLEANED_FILES, CLEANED_ROWS, workbook_clean_files
-from rollbook.plans.quality.profiles import TOP_VALUES
-
-_COLUMN = ["file_id", "column_name"]
-_NUMBER_FIGURES = ("min_value", "max_value", "mean", "std", "median")
-_TEXT_FIGURES = ("unique_count", "min_length", "max_length", "top_values", "top_counts")
-_REPORT_DIGITS = {"null_pct": 2, "mean": 4, "std": 4}
+from rollbook.plans.quality.typed_profiles import rounded_entries, typed_entries
 
 
 def profile_workbooks(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per file and kept column of the stored ``CLEANED_FILES`` and ``CLEANED_ROWS``.
-
-    A column is a ``number`` if it has values and all of them are numbers. It then gets its range, mean,
-    sample deviation and exact median; a ``text`` column gets its lengths and most frequent values.
-    """
+    """``typed_entries`` for each file and kept column of the stored ``CLEANED_FILES`` and ``CLEANED_ROWS``."""
     cells = rows.select("file_id", F.explode("fields").alias("column_name", "value"))
-    counts = materialize(cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("occurrences")))
-    histogram = (
-        counts.withColumn("value", to_double(F.col("value")))
-        .where("value IS NOT NULL")
-        .groupBy(*_COLUMN, "value")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    numbers = describe_histogram(histogram, _COLUMN, {"median": 0.5}).withColumnRenamed("non_null_count", "numbers")
-    profiled = (
-        files.select("file_id", "category", "rows_output", F.explode("columns").alias("column_name"))
-        .join(text_profile(counts, ["file_id"], TOP_VALUES), _COLUMN, "left")
-        .join(numbers, _COLUMN, "left")
-        .fillna(0, ["non_null_count", "unique_count"])
-        .withColumn("null_count", F.col("rows_output") - F.col("non_null_count"))
-    )
-    is_number = F.col("numbers").eqNullSafe(F.col("non_null_count"))
-    return profiled.select(
-        "file_id",
-        "category",
-        "column_name",
-        F.when(is_number, "number").otherwise("text").alias("data_type"),
-        "non_null_count",
-        "null_count",
-        F.coalesce(percent(F.col("null_count"), F.col("rows_output")), F.lit(0.0)).alias("null_pct"),
-        *(F.when(is_number, F.col(name)).alias(name) for name in _NUMBER_FIGURES),
-        *(F.when(~is_number, F.col(name)).alias(name) for name in _TEXT_FIGURES),
-    )
+    counts = materialize(cells.groupBy("file_id", "column_name", "value").agg(F.count("*").alias("occurrences")))
+    columns = files.selectExpr("file_id", "category", "explode(columns) AS column_name", "rows_output AS row_count")
+    return typed_entries(columns, counts, "file_id")
 
 
 def report_workbooks(workspace: Workspace) -> DataFrame:
@@ -60,11 +24,9 @@ def report_workbooks(workspace: Workspace) -> DataFrame:
     files, rows = workspace.workbooks.read([CLEANED_FILES, CLEANED_ROWS]).values()
     with temporary_stages(workspace.spark) as keep:
         entries = keep(profile_workbooks(files, rows))
-    rounded = entries.withColumns({name: F.bround(name, digits) for name, digits in _REPORT_DIGITS.items()})
-    details = F.sort_array(F.collect_list(F.struct(*entries.drop("file_id", "category").columns)))
     about = ["file_id", "category", "file_name AS source", "rows_output AS row_count", "column_count"]
     documents = files.selectExpr(*about)
-    described = documents.join(rounded.groupBy("file_id").agg(details.alias("columns")), "file_id", "left")
+    described = documents.join(entries.groupBy("file_id").agg(rounded_entries()), "file_id", "left")
     workspace.reports().table("workbook_dictionary").replace(described)
     return entries
 

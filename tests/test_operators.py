@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import profile
 from rollbook.operators.hierarchy import find_roots
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING, SideTable
 from rollbook.operators.numbering import number_rows
@@ -101,12 +100,6 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(spark, capsys):
     assert plan.index("Exchange") < plan.index("Partial")
 
 
-def test_duplicates_keep_null_empty_and_shifted_values_apart(spark):
-    rows = [("a", None), ("a", None), (None, "a"), ("a", ""), ("", "a"), ('a",', None), ("null", None), (None, None)]
-    patterns = tuples(profile.patterns_with_duplicates(local_frame(spark, rows, "x string, y string"), ["x", "y"]))
-    assert patterns == [([False, False], 1, 0), ([False, True], 1, 0), ([True, False], 4, 1), ([True, True], 2, 0)]
-
-
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

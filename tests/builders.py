@@ -98,23 +98,29 @@ def series_frame(spark: SparkSession, series: Mapping[tuple[str, str | None], Se
     return local_frame(spark, rows, "tipo_evento string, sector string, ano long, semestre long, t int, total long")
 
 
-def workbook_bytes(sheets: Mapping[str, str], shared_strings: Sequence[str] = ()) -> bytes:
-    """A minimal workbook from the XML of each sheet's rows and of each shared string."""
+def workbook_bytes(
+    sheets: Mapping[str, str], shared_strings: Sequence[str] | None = (), styles: str = "", settings: str = ""
+) -> bytes:
+    """A minimal workbook from the XML of each sheet's rows, of each shared string, of its styles and its settings."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     targets = {f"r{no}": ("worksheet", f"worksheets/sheet{no}.xml") for no in range(len(sheets))}
     targets["strings"] = ("sharedStrings", "/xl/sharedStrings.xml")
+    targets["styles"] = ("styles", "styles.xml")
     listed = "".join(f'<sheet name="{name}" r:id="r{no}"/>' for no, name in enumerate(sheets))
     related = "".join(
         f'<Relationship Id="{link}" Type="{links}/{kind}" Target="{to}"/>' for link, (kind, to) in targets.items()
     )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets>{listed}</sheets></workbook>')
+        contents = f"{settings}<sheets>{listed}</sheets>"
+        archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}">{contents}</workbook>')
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{related}</Relationships>")
-        archive.writestr(
-            "xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{text}</si>' for text in shared_strings)}</sst>"
-        )
+        if shared_strings is not None:
+            items = "".join(f"<si>{text}</si>" for text in shared_strings)
+            archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{items}</sst>")
+        if styles:
+            archive.writestr("xl/styles.xml", f"<styleSheet {main}>{styles}</styleSheet>")
         for no, rows in enumerate(sheets.values()):
             archive.writestr(
                 f"xl/worksheets/sheet{no}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"

@@ -96,7 +96,10 @@ def test_a_folder_is_loaded_once_from_the_command_line_despite_a_failing_report(
     assert tuples(skipped) == [("large.xlsx", "too_large", 2**17), ("readme.txt", "unknown_format", 14)]
     incomplete = reports["incomplete_files"].select("file_name", "header_detected", "dropped_cells", "ragged_records")
     assert tuples(incomplete) == [("no header.xlsx", False, 1, None), ("plan.csv", None, None, 1)]
-    assert reports["dataset_quality"].first().total_checks == 4
+    assert reports["dataset_quality"].first().total_checks == 5
+    (consistency,) = (check for check in reports["quality"].first().checks if check.check_name == "schema_consistency")
+    assert (consistency.file_count, consistency.failing_columns) == (2, sorted([*student(), "nota"]))
+    assert [column.data_type for column in reports["dataset_dictionary"].first().columns] == ["text", "number"]
     assert set(shared.iterdir()) == stages_before
     unusual = {step: status for step, status in step_statuses(workspace, "load_steps").items() if status != "OK"}
     assert unusual == {"ingest": "SKIP", "dictionary": "FAIL", "export": "SKIP"}

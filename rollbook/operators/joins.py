@@ -28,7 +28,7 @@ class SideTable:
     @classmethod
     def measure(cls, table: DataFrame) -> SideTable:
         """Measure a table that is cheap to read. Repetitive text takes many times the size of its files."""
-        limit, size = _broadcast_limit(table), table.agg(memory_bytes(table.columns))
+        limit, size = broadcast_limit(table), table.agg(memory_bytes(table.columns))
         return cls(table, estimated_bytes(table) <= limit and size.collect()[0][0] <= limit)
 
     @classmethod
@@ -36,12 +36,12 @@ class SideTable:
         """Materialize a table that is costly to compute, and measure it on the way."""
         observation = Observation()
         staged = materialize(table.observe(observation, memory_bytes(table.columns).alias("bytes")))
-        return cls(staged, observation.get["bytes"] <= _broadcast_limit(table))
+        return cls(staged, observation.get["bytes"] <= broadcast_limit(table))
 
     @classmethod
     def of_numbers(cls, table: DataFrame, row_count: int) -> SideTable:
         """A table of numeric columns with at most ``row_count`` rows, whose size needs no job to tell."""
-        return cls(table, row_count * (ROW_OVERHEAD_BYTES + 8 * len(table.columns)) <= _broadcast_limit(table))
+        return cls(table, row_count * (ROW_OVERHEAD_BYTES + 8 * len(table.columns)) <= broadcast_limit(table))
 
     def renamed(self, *columns: str) -> SideTable:
         return SideTable(self.table.toDF(*columns), self.fits_broadcast)
@@ -86,7 +86,8 @@ def star_totals(
     return facts.groupBy(*by, *attributes).agg(*totals)
 
 
-def _broadcast_limit(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """The most bytes of memory that a broadcast may take in the table's session."""
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 

@@ -100,7 +100,10 @@ def members_of(records: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _distinct_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Each delivered record with its lowest id. Millions of rows repeat a few, so only these are cleaned."""
+    """Each delivered record with its lowest id. Millions of rows repeat a few, so only these are cleaned.
+
+    A stream keeps its repeats, since it has state for only one aggregate: that which picks the winners.
+    """
     sources = {source.value for dimension in dimensions for source in dimension.sources}
     needed = {column for dimension in dimensions for feed in dimension.feeds for column in feed.columns.values()}
     fed = rows.where(F.col("source").isin(sorted(sources)))
@@ -110,12 +113,11 @@ def _distinct_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataF
         for number, dimension in enumerate(dimensions)
         for position, feed in enumerate(dimension.feeds)
     ]
-    return (
-        texts.selectExpr("source", "id", f"stack({len(records)}, {', '.join(records)}) AS ({', '.join(_RECORD)})")
-        .where("dimension IS NOT NULL")
-        .groupBy("source", *_RECORD)
-        .agg(F.min("id").alias("source_id"))
-    )
+    stacked = f"stack({len(records)}, {', '.join(records)}) AS ({', '.join(_RECORD)})"
+    delivered = texts.selectExpr("source", "id AS source_id", stacked).where("dimension IS NOT NULL")
+    if rows.isStreaming:
+        return delivered
+    return delivered.groupBy("source", *_RECORD).agg(F.min("source_id").alias("source_id"))
 
 
 def _raw_text(rows: DataFrame, column: str) -> Column:

@@ -15,6 +15,7 @@ from rollbook.functions.periods import utc_now
 from rollbook.functions.text import canonical
 from rollbook.model.raw import EVENT_KINDS, with_alias
 from rollbook.model.star import (
+    DOMAINS,
     OFFICE_FACTS,
     STUDENT_FACTS,
     TEACHER_FACTS,
@@ -26,6 +27,7 @@ from rollbook.model.star import (
 )
 from rollbook.operators.columns import first_present, map_columns
 from rollbook.operators.joins import SideTable
+from rollbook.operators.lookups import Lookup, look_up
 from rollbook.operators.rows import union_aligned
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
@@ -92,20 +94,36 @@ def stored_lookups(star: Star, dimensions: Sequence[Dimension]) -> Lookups:
         star[dimension.name].select(F.lit(dimension.name).alias("name")) for dimension in dimensions
     )
     sizes = dict(stacked.groupBy("name").count().collect())
+    return {
+        dimension: SideTable.of_numbers(lowest_ids(star[dimension.name], dimension), sizes.get(dimension.name, 0))
+        for dimension in dimensions
+    }
+
 
-    def lookup(dimension: Dimension) -> SideTable:
-        keys = _usable_keys(star[dimension.name], dimension).groupBy(*dimension.key).agg(F.min("id"))
-        return SideTable.of_numbers(keys, sizes.get(dimension.name, 0))
+def lowest_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each usable business key with its lowest ``id``."""
+    return _usable_keys(members, dimension).groupBy(*dimension.key).agg(F.min("id").alias("id"))
 
-    return {dimension: lookup(dimension) for dimension in dimensions}
+
+def used_keys(typed: Mapping[Fact, DataFrame], dimension: Dimension) -> DataFrame:
+    """The distinct business keys that facts' rows look for in a dimension, in any of its roles."""
+    return union_aligned(
+        rows.select(*reference.code_columns).toDF(*dimension.key)
+        for fact, rows in typed.items()
+        for reference in fact.references
+        if reference.dimension is dimension
+    ).distinct()
 
 
 def with_ids(typed: DataFrame, fact: Fact, lookups: Lookups) -> DataFrame:
     """Add the id that each reference finds, or null. No row is lost or repeated."""
-    rows = typed
-    for reference in fact.references:
+
+    def lookup(reference: Reference) -> Lookup:
         ids = lookups[reference.dimension].renamed(*reference.code_columns, reference.column)
-        rows = ids.join_to(rows, reference.code_columns, spread_by="source_id", keys_from=typed)
+        return Lookup(ids, reference.code_columns)
+
+    rows = look_up(typed, [lookup(reference) for reference in fact.references])
+    for reference in fact.references:
         if reference.fallback:
             stand_in = F.when(_is_missing(reference), F.col(reference.fallback.column))
             rows = rows.withColumn(reference.column, F.coalesce(reference.column, stand_in))
@@ -137,6 +155,14 @@ def rejected_rows(resolved: DataFrame) -> DataFrame:
     return refused.select("source_id", "category", "reasons", "delivered.*", utc_now().alias("created_at"))
 
 
+def awaits_members(fact: Fact) -> Column:
+    """Whether a resolved row is refused only for keys that a later delivery may still bring."""
+    needed = [reference for reference in fact.references if not reference.fallback]
+    hopeless = [F.array_contains("reasons", "measure"), *map(_is_missing, needed)]
+    hopeless += [~F.col(code.name).isin(*DOMAINS[code.name]) for code in fact.codes if code.name in DOMAINS]
+    return ~F.col("accepted") & ~reduce(or_, hopeless)
+
+
 def load_counts(resolved: DataFrame, fact: Fact) -> DataFrame:
     """Per category, the rows read, each counted under the first of ``OUTCOMES`` that applies, and their total."""
     needed = [code for reference in fact.references if not reference.fallback for code in reference.code_columns]

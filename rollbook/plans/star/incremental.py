@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from rollbook.functions.periods import PERIOD, utc_now
 from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension, Star
 from rollbook.operators.joins import SideTable, star_totals
-from rollbook.operators.numbering import highest, number_rows
-from rollbook.operators.rows import union_aligned
+from rollbook.operators.numbering import number_rows
+from rollbook.outputs.footers import footer_maxima, last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
+from rollbook.outputs.store import Table
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.star.checks import ConstraintError, keeps_ids
 from rollbook.plans.star.dimensions import best_records, dimension_input
-from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
-from rollbook.plans.star.layout import as_stored, numbered_facts, stamped_members
+from rollbook.plans.star.facts import resolve_raw, stored_lookups, used_keys, with_ids
+from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
 
@@ -31,12 +32,12 @@ _BUSINESS_GRAIN = ["tipo_evento", *(code.name for code in STUDENT_FACTS.codes)]
 
 
 def upsert_members(
-    stored: DataFrame, incoming: DataFrame, dimension: Dimension, whole_records: bool = False
+    stored: DataFrame, incoming: DataFrame, dimension: Dimension, after: int, whole_records: bool = False
 ) -> DataFrame:
     """Merge members on their business key; ``action`` tells whether each was kept, updated or inserted.
 
     An incoming null leaves the stored value alone, unless ``whole_records`` are to be taken. New ids
-    continue from the highest stored one.
+    continue from ``after``.
     """
     key, now = list(dimension.key), utc_now()
     attributes = [column for column in incoming.columns if column not in key]
@@ -49,7 +50,7 @@ def upsert_members(
         .withColumn("action", F.when(unchanged, "keep").otherwise("update"))
         .withColumns(merged | {"updated_at": F.when(F.col("action") == "update", now).otherwise(F.col("updated_at"))})
     )
-    added = _new_members(stored, incoming, dimension, after=highest(stored)).withColumn("action", F.lit("insert"))
+    added = _new_members(stored, incoming, dimension, after).withColumn("action", F.lit("insert"))
     return existing.select(*stored.columns, "action").unionByName(added)
 
 
@@ -72,7 +73,7 @@ def append_new_slices(members: Star, incoming: DataFrame, workspace: Workspace)
     missing = slices.where("action = 'append'").select(*_SLICE)
     if not missing.isEmpty():
         new_facts = SideTable.measure(missing).join_to(incoming, _SLICE, spread_by="source_id", how="left_semi")
-        added = _numbered_after(_with_warehouse_ids(materialize(new_facts), members, workspace), facts.read())
+        added = _numbered_after(_with_warehouse_ids(materialize(new_facts), members, workspace), facts)
         facts.append(as_stored(added, STUDENT_FACTS), STUDENT_FACTS.partition_by)
     return slices
 
@@ -88,15 +89,16 @@ def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace)
     winners = _with_warehouse_ids(materialize(latest), members, workspace)
     facts, grain = workspace.star.table(STUDENT_FACTS.name), STUDENT_FACTS.grain
     stored = facts.read()
-    previous = stored.where(_in_slices_of(winners)).groupBy(*grain).agg(F.sum("cantidad").alias("previous"))
+    rivals = stored.where(in_partitions_of(winners, STUDENT_FACTS))
+    previous = rivals.groupBy(*grain).agg(F.sum("cantidad").alias("previous"))
     action = "CASE WHEN previous IS NULL THEN 'insert' WHEN previous = cantidad THEN 'same' ELSE 'update' END"
     changes = materialize(winners.join(previous.hint("merge"), grain, "left").withColumn("action", F.expr(action)))
 
     changed, updated = changes.where("action != 'same'"), changes.where("action = 'update'")
     if not changed.isEmpty():
-        affected, updated_grains = stored.where(_in_slices_of(changed)), SideTable.measure(updated.select(*grain))
-        untouched = updated_grains.join_to(affected, grain, spread_by="id", how="left_anti")
-        slices = as_stored(untouched.unionByName(_numbered_after(changed, stored)), STUDENT_FACTS)
+        affected = stored.where(in_partitions_of(changed, STUDENT_FACTS))
+        untouched = SideTable.measure(updated.select(*grain)).join_to(affected, grain, spread_by="id", how="left_anti")
+        slices = as_stored(untouched.unionByName(_numbered_after(changed, facts)), STUDENT_FACTS)
         facts.replace_partitions(slices, STUDENT_FACTS.partition_by)
     return changes.select(*_BUSINESS_GRAIN, "cantidad", "previous", "action")
 
@@ -143,17 +145,14 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
 
     New ids start above every id that a stored fact refers to, so no orphan gains a member by accident.
     """
-    references = STUDENT_FACTS.references
-    stored_facts = workspace.star.table(STUDENT_FACTS.name).read()
-    highest_ids = (F.max(reference.column).alias(reference.column) for reference in references)
-    referred = stored_facts.agg(*highest_ids).fillna(0).collect()[0]
+    references, stored_facts = STUDENT_FACTS.references, workspace.star.table(STUDENT_FACTS.name)
+    columns = [reference.column for reference in references]
+    referred = footer_maxima(stored_facts, columns, STUDENT_FACTS.partition_by).collect()[0]
 
     def extend(dimension: Dimension) -> None:
-        table = workspace.star.table(dimension.name)
-        roles = [reference for reference in references if reference.dimension is dimension]
-        used = union_aligned(new_facts.select(*role.code_columns).toDF(*dimension.key) for role in roles).distinct()
+        table, used = workspace.star.table(dimension.name), used_keys({STUDENT_FACTS: new_facts}, dimension)
         needed = members[dimension.name].drop("id").join(used, list(dimension.key), "left_semi")
-        after = max(highest(table.read()), *(referred[role.column] for role in roles))
+        after = max(last_id(table), *(referred[role.column] for role in references if role.dimension is dimension))
         table.append(_new_members(table.read(), needed, dimension, after))
 
     for_each(workspace.spark, extend, STUDENT_FACTS.dimensions)
@@ -161,15 +160,8 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
     return with_ids(new_facts, STUDENT_FACTS, stored_lookups(extended, STUDENT_FACTS.dimensions))
 
 
-def _numbered_after(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
-    return numbered_facts(new_facts.select(*STUDENT_FACTS.columns), after=highest(stored))
-
-
-def _in_slices_of(facts: DataFrame) -> str:
-    """A SQL condition for the kinds and periods of accepted facts, which prunes the other partitions."""
-    kinds = facts.groupBy("tipo_evento").agg(F.sort_array(F.collect_set("tiempo_id"))).collect()
-    slices = [f"(tipo_evento = '{kind}' AND tiempo_id IN ({', '.join(map(str, ids))}))" for kind, ids in kinds]
-    return " OR ".join(slices) or "false"
+def _numbered_after(new_facts: DataFrame, stored: Table) -> DataFrame:
+    return numbered_facts(new_facts.select(*STUDENT_FACTS.columns), after=last_id(stored))
 
 
 def _prepare(spark: SparkSession, data_dir: str, out: str | None) -> tuple[Star, DataFrame, Workspace]:
@@ -193,7 +185,7 @@ def dim_institution_upsert(spark: SparkSession, data_dir: str, out: str | None =
             lambda: adopt_warehouse(read_warehouse(spark, data_dir), workspace, [INSTITUTIONS.name]),
         )
         incoming = delivered.select(*INSTITUTIONS.columns).where("codigo_ies != 0")
-        merged = keep(upsert_members(table.read(), incoming, INSTITUTIONS))
+        merged = keep(upsert_members(table.read(), incoming, INSTITUTIONS, after=last_id(table)))
     table.replace(merged.drop("action"))
     return merged.drop("created_at", "updated_at")
 

@@ -1,13 +1,17 @@
 """Keeping the whole star current as raw rows arrive, without renumbering or reloading what is stored.
 
-Besides the star, a run leaves three things for the next: the best record of every dimension member with its
-rank, a digest of every row received, and the quarantine, whose rows are tried again. Every step can be repeated,
-and the digests are written last, so a stopped run is simply started again.
+Besides the star, a run leaves three things in ``refresh_state`` for the next: the best record of every dimension
+member with its rank, the refused rows that wait for a member, and a digest of every row received. Every step can
+be repeated, and the digests are written last, so a stopped run is simply started again.
+
+The work follows the delivery and not the history. Its keys are sent to the stored tables, of which none is
+shuffled (see ``operators.probing``). Digests and facts are only read for the years and periods that it concerns,
+and new ids come from Parquet footers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +19,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.periods import PERIOD
 from rollbook.model.star import DIMENSIONS, FACTS, INSTITUTIONS, Dimension, Fact, Star
-from rollbook.operators.joins import star_totals
-from rollbook.operators.numbering import highest, number_rows
+from rollbook.operators.joins import SideTable, star_totals
+from rollbook.operators.numbering import number_rows
+from rollbook.operators.probing import Probe, not_yet_in
 from rollbook.operators.rows import best_record, union_aligned
+from rollbook.outputs.footers import last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
+from rollbook.outputs.store import Table
+from rollbook.outputs.upserts import apply_changes, restate
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import conform, row_digest
 from rollbook.plans.marts.dimensions import attributes, periods
@@ -27,15 +35,17 @@ from rollbook.plans.star.dimensions import dimension_input, members_of, preferre
 from rollbook.plans.star.facts import (
     Lookups,
     accepted_facts,
+    awaits_members,
     fact_texts,
+    lowest_ids,
     read_texts,
     rejected_rows,
     resolve,
     stage_resolved,
-    stored_lookups,
+    used_keys,
 )
 from rollbook.plans.star.incremental import upsert_members
-from rollbook.plans.star.layout import as_stored, numbered_facts, stamped_members
+from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw
 
@@ -44,6 +54,9 @@ RUN_STARTS = (date(2024, 1, 1), date(2025, 1, 1))
 _BEST_RECORDS = "best_records"
 _RECEIVED = "received_rows"
 
+# Copies share their category and year, so digests are filed under those. A hash bounds the number of folders.
+_DIGEST_BUCKETS = 1024
+
 
 def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -> None:
     """Take new raw rows into the star; the facts that this appends are marked with ``run``.
@@ -55,14 +68,24 @@ def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -
     """
     spark, received = workspace.spark, workspace.refresh_state.table(_RECEIVED)
 
-    def unseen_rows() -> DataFrame:
-        rows = _distinct_rows(raw)
-        return materialize(rows.join(received.read(), "digest", "left_anti") if received.exists() else rows)
+    def prepare_rows() -> tuple[DataFrame, dict[Fact, DataFrame]]:
+        rows = unseen_rows(raw, received)
+        return rows, for_each(spark, lambda fact: materialize(_with_waiting_rows(rows, fact, workspace)), FACTS)
 
     with temporary_stages(spark):
-        rows, lookups = side_by_side(spark, unseen_rows, lambda: _refresh_dimensions(raw, workspace))
-        for_each(spark, lambda fact: _append_facts(rows, fact, lookups, workspace, run), FACTS)
-        received.append(rows.select("digest"))
+        (unseen, typed), _ = side_by_side(spark, prepare_rows, lambda: _refresh_dimensions(raw, workspace))
+        lookups = _lookups_for(typed, workspace)
+        for_each(spark, lambda fact: _append_facts(resolve(typed[fact], fact, lookups), fact, workspace, run), FACTS)
+        received.append(unseen.select("digest", "bucket").hint("rebalance", "bucket"), ["bucket"])
+
+
+def unseen_rows(raw: DataFrame, received: Table) -> DataFrame:
+    """One of each set of copies among the raw rows, unless its ``digest`` was ``received`` before."""
+    rows = materialize(_distinct_rows(raw))
+    if not received.exists():
+        return rows
+    buckets = rows.agg(F.collect_set("bucket")).collect()[0][0]
+    return materialize(not_yet_in(received.read().where(F.col("bucket").isin(buckets)), rows, ["digest"]))
 
 
 def facts_by_run(star: Star) -> DataFrame:
@@ -81,36 +104,68 @@ def facts_by_run(star: Star) -> DataFrame:
 def _distinct_rows(raw: DataFrame) -> DataFrame:
     rows = conform(raw)
     needed = sorted({column for fact in FACTS for column in fact.raw_columns}.intersection(rows.columns))
-    digested = rows.select(row_digest(rows).alias("digest"), "id", "source", "category", *needed)
+    bucket = F.pmod(F.hash("category", F.col("ano").cast("bigint")), F.lit(_DIGEST_BUCKETS)).alias("bucket")
+    digested = rows.select(row_digest(rows).alias("digest"), bucket, "id", "source", "category", *needed)
     return best_record(digested, ["digest"], ["id", "source"])
 
 
-def _refresh_dimensions(raw: DataFrame, workspace: Workspace) -> Lookups:
-    records, offered = workspace.refresh_state.table(_BEST_RECORDS), winning_records(dimension_input(raw), DIMENSIONS)
-    records.replace(preferred(offered.unionByName(records.read())) if records.exists() else offered)
+def _refresh_dimensions(raw: DataFrame, workspace: Workspace) -> None:
+    """Let the delivered records compete with the best ones of their keys, and store the members that change."""
+    records = workspace.refresh_state.table(_BEST_RECORDS)
+    winners = materialize(winning_records(dimension_input(raw), DIMENSIONS))
+    keys = winners.select("dimension", "key")
+    if records.exists():
+        winners = materialize(preferred(winners.unionByName(Probe.of(keys).matches(records.read()))))
 
     def refresh(dimension: Dimension) -> None:
-        table, members = workspace.star.table(dimension.name), members_of(records.read(), dimension)
-        if table.exists():
-            table.replace(upsert_members(table.read(), members, dimension, whole_records=True).drop("action"))
-        else:
+        table, members = workspace.star.table(dimension.name), members_of(winners, dimension)
+        if not table.exists():
             table.replace(stamped_members(number_rows(members, dimension.key)))
+            return
+        rivals = materialize(Probe.of(members.select(*dimension.key)).matches(table.read()))
+        merged = materialize(upsert_members(rivals, members, dimension, last_id(table), whole_records=True))
+        changed = merged.where("action != 'keep'").drop("action")
+        apply_changes(table, changed, removed_keys=merged.where("action = 'update'").select("id"))
+
+    side_by_side(
+        workspace.spark, lambda: restate(records, keys, winners), lambda: for_each(workspace.spark, refresh, DIMENSIONS)
+    )
+
+
+def _waiting_rows(fact: Fact, workspace: Workspace) -> Table:
+    return workspace.refresh_state.table(f"waiting_{fact.name}")
 
-    for_each(workspace.spark, refresh, DIMENSIONS)
-    return stored_lookups(workspace.star.read([dimension.name for dimension in DIMENSIONS]), DIMENSIONS)
 
+def _with_waiting_rows(rows: DataFrame, fact: Fact, workspace: Workspace) -> DataFrame:
+    """A fact's new rows and those that wait for a member, typed. After a stop, a row may be among both."""
+    texts, waiting = fact_texts(rows, fact), _waiting_rows(fact, workspace)
+    if waiting.exists():
+        texts = texts.unionByName(Probe.of(texts.select("source_id")).others(waiting.read()))
+    return read_texts(texts, fact)
 
-def _append_facts(rows: DataFrame, fact: Fact, lookups: Lookups, workspace: Workspace, run: int | None) -> None:
-    table, quarantine = workspace.star.table(fact.name), workspace.quarantine.table(fact.name)
-    texts, last_id = fact_texts(rows, fact), 0
-    if quarantine.exists():
-        texts = texts.unionByName(quarantine.read().select(*texts.columns).join(texts, "source_id", "left_anti"))
+
+def _lookups_for(typed: Mapping[Fact, DataFrame], workspace: Workspace) -> Lookups:
+    """Lookups in just the members that the rows name, which are few where the dimension is not."""
+
+    def lookup(dimension: Dimension) -> SideTable:
+        named = Probe.of(used_keys(typed, dimension)).matches(workspace.star.table(dimension.name).read())
+        return SideTable.stage(lowest_ids(named, dimension))
+
+    return for_each(workspace.spark, lookup, DIMENSIONS)
+
+
+def _append_facts(rows: DataFrame, fact: Fact, workspace: Workspace, run: int | None) -> None:
+    """Store the accepted rows that are not stored yet, and tell the quarantine and the next run about the others."""
+    table, resolved = workspace.star.table(fact.name), stage_resolved(rows)
+    new, after = accepted_facts(resolved, fact), 0
     if table.exists():
-        stored = table.read()
-        texts, last_id = texts.join(stored.select("source_id"), "source_id", "left_anti"), highest(stored)
-    resolved = stage_resolved(resolve(read_texts(texts, fact), fact, lookups))
-    table.append(as_stored(numbered_facts(accepted_facts(resolved, fact), last_id, run), fact), fact.partition_by)
-    quarantine.replace(rejected_rows(resolved))
+        new, after = not_yet_in(table.read().where(in_partitions_of(new, fact)), new, ["source_id"]), last_id(table)
+    table.append(as_stored(numbered_facts(new, after, run), fact), fact.partition_by)
+
+    # A row leaves the queue last, so that a repeated run still takes it out of the quarantine.
+    judged, waiting = resolved.select("source_id"), resolved.where(awaits_members(fact))
+    restate(workspace.quarantine.table(fact.name), judged, rejected_rows(resolved), ignoring=["created_at"])
+    _waiting_rows(fact, workspace).replace(waiting.select("source_id", "category", "delivered.*"))
 
 
 def star_incremental_refresh(

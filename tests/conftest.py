@@ -3,7 +3,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING
 from rollbook.outputs.workspace import Workspace
@@ -60,3 +60,22 @@ def as_if_huge(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 3)
+
+
+@pytest.fixture
+def plans(spark: SparkSession, configure, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that is written, collected or counted during the test."""
+    seen, frame_type = [], type(spark.range(0))
+    configure("spark.sql.maxMetadataStringLength", 1000)
+
+    def noting(action: Callable) -> Callable:
+        def noted(frame: DataFrame):
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return noted
+
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return seen

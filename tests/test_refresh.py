@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pytest
 
 from rollbook.model.star import INSTITUTIONS, STUDENT_FACTS
-from rollbook.plans.star import build, refresh
+from rollbook.plans.star import build, facts, refresh
 from rollbook.sources.inputs import read_raw
 from tests.builders import raw_student, write_tables
 from tests.support import tuples
@@ -11,12 +14,23 @@ from tests.support import tuples
 NAMELESS = {"codigo_de_la_institucion": "3", "institucion_de_educacion_superior_ies": None}
 
 
-def test_a_built_star_is_kept_current_across_copies_corrections_late_keys_and_a_stop(
-    spark, tmp_path, workspace, monkeypatch
-):
-    def delivered(name, *rows):
-        return read_raw(spark, write_tables(tmp_path / name, raw_estudiantes=rows))
+@pytest.fixture
+def delivered(spark, tmp_path):
+    return lambda name, *rows: read_raw(spark, write_tables(tmp_path / name, raw_estudiantes=rows))
+
+
+def ways_up(plan: str, scanned: str) -> Iterator[str]:
+    """For each scan of a matching path, the operators from it up to the root of the plan, one per line."""
+    ancestors: dict[int, str] = {}
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        ancestors = {level: text for level, text in ancestors.items() if level < depth} | {depth: operator}
+        if operator.startswith("FileScan") and re.search(scanned, operator):
+            yield "\n".join(reversed(ancestors.values()))
 
+
+def test_a_built_star_is_kept_current_across_copies_corrections_late_keys_and_a_stop(delivered, workspace, monkeypatch):
     def stored(table, *columns):
         return tuples(workspace.star.table(table.name).read().select(*columns))
 
@@ -44,3 +58,37 @@ def test_a_built_star_is_kept_current_across_copies_corrections_late_keys_and_a_
     assert members == [(1, 10, None, "universidad"), (2, 3, "oficial", None)]
     refused = workspace.quarantine.table(STUDENT_FACTS.name).read()
     assert tuples(refused.select("source_id", "reasons")) == [(9, ["measure"])]
+
+
+def test_a_waiting_row_outlives_another_job_that_replaces_the_quarantine(spark, tmp_path, delivered, workspace):
+    hopeless = [raw_student(id=7, matriculados="0"), raw_student(id=8, semestre="3")]
+    refresh.refresh_star(delivered("first", raw_student(id=5), raw_student(id=6, **NAMELESS), *hopeless), workspace)
+    waiting = workspace.refresh_state.table(f"waiting_{STUDENT_FACTS.name}")
+    assert tuples(waiting.read().select("source_id")) == [(6,)]
+
+    second = delivered("second", raw_student(id=9, codigo_de_la_institucion="3"))
+    facts.fact_student_rejects(spark, str(tmp_path / "second"), workspace.root)
+    refresh.refresh_star(second, workspace)
+    assert tuples(workspace.star.table(STUDENT_FACTS.name).read().select("source_id")) == [(5,), (6,), (9,)]
+    assert waiting.read().isEmpty()
+
+
+def test_a_small_delivery_shuffles_nothing_stored_and_reads_only_its_own_periods(delivered, workspace, plans):
+    history = [raw_student(id=year, ano=str(year), codigo_snies_del_programa=str(year)) for year in range(2018, 2023)]
+    refresh.refresh_star(delivered("history", *history, raw_student(id=1, matriculados="0")), workspace)
+    plans.clear()
+    late = raw_student(id=3001, matriculados="99", caracter_ies="Universidad")
+    refresh.refresh_star(delivered("small", history[2] | {"id": 3000}, late), workspace)
+
+    stored = f"{workspace.root}/(star|quarantine|refresh_state/(best|received))"
+    ways = [way for plan in plans for way in ways_up(plan, stored)]
+    assert len(ways) > 15
+    for way in ways:
+        before_selection = re.split("BroadcastHashJoin.*LeftSemi", way)[0]
+        assert "Exchange" not in before_selection, way
+    (digests,) = (way.splitlines()[0] for way in ways if "received_rows" in way.splitlines()[0])
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = \d+", digests)
+    (stored_facts,) = (way.splitlines()[0] for way in ways if f"star/{STUDENT_FACTS.name}" in way.splitlines()[0])
+    assert "PartitionFilters: [array_contains([matriculados/3]," in stored_facts
+    loaded = workspace.star.table(STUDENT_FACTS.name).read().select("source_id")
+    assert tuples(loaded) == [(number,) for number in (*range(2018, 2023), 3001)]

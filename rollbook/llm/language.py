@@ -74,16 +74,6 @@ class Prototypes:
     vectors: np.ndarray
     profiler: Profiler
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the prototypes, with the settings of their profiler, to a Parquet folder that must not exist yet."""
-        row = (self.languages, self.vectors.ravel(), self.profiler.dimensions, self.profiler.seed)
-        local_frame(spark, [row], _SAVED).write.parquet(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Prototypes:
-        languages, vectors, dimensions, seed = spark.read.schema(_SAVED).parquet(folder).first()
-        return cls(tuple(languages), np.reshape(vectors, (len(languages), dimensions)), Profiler(dimensions, seed))
-
     def nearest(self, texts: pa.Array) -> pa.StructArray:
         profiles = _unit_rows(self.profiler.profiles(texts))
         # The last column stands for no language, and wins only if there is no other.
@@ -93,6 +83,17 @@ class Prototypes:
         return struct_array(lang_pred=names.take(best), score=cosines.max(axis=1).clip(0, 1).round(12))
 
 
+def save_prototypes(spark: SparkSession, prototypes: Prototypes, folder: str) -> None:
+    """Write the prototypes, with the settings of their profiler, to a Parquet folder that must not exist yet."""
+    row = (prototypes.languages, prototypes.vectors.ravel(), prototypes.profiler.dimensions, prototypes.profiler.seed)
+    local_frame(spark, [row], _SAVED).write.parquet(folder)
+
+
+def load_prototypes(spark: SparkSession, folder: str) -> Prototypes:
+    languages, vectors, dimensions, seed = spark.read.schema(_SAVED).parquet(folder).first()
+    return Prototypes(tuple(languages), np.reshape(vectors, (len(languages), dimensions)), Profiler(dimensions, seed))
+
+
 def learn_languages(docs: DataFrame, profiler: Profiler = Profiler()) -> Prototypes:
     """Bundle the whole ``text`` of every row into the prototype of its ``lang``.
 
@@ -125,6 +126,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all if no language was learned. Ties
     go to the language that sorts first. Columns with the two names are replaced; no row is added or lost.
+    A task holds a long text whole, with arrays of some forty times its size.
     """
     nearest = text_function(prototypes.nearest, "lang_pred string, score double", **_CHUNKING)
     return unwrap(wrap(docs, nearest=nearest).select("row", "nearest.*"), "lang_pred", "score")

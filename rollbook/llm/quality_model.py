@@ -41,23 +41,24 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the thresholds and the weights other than 0 to a Parquet folder that must not exist yet."""
-        buckets = np.flatnonzero(self.weights)
-        local_frame(spark, [(buckets, self.weights[buckets], self.thresholds)], _SAVED).write.parquet(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> OrdinalModel:
-        saved = spark.read.schema(_SAVED).parquet(folder).first()
-        weights = np.zeros(BUCKETS, np.float32)
-        weights[saved.buckets] = saved.weights
-        return cls(weights, np.array(saved.thresholds))
-
     def latent(self, texts: pa.Array) -> pa.Array:
         owners, buckets, values = _entries(hashed_features(texts))
         return pa.array(np.bincount(owners, self.weights[buckets] * values, len(texts)), pa.float64())
 
 
+def save_model(spark: SparkSession, model: OrdinalModel, folder: str) -> None:
+    """Write the thresholds and the weights other than 0 to a Parquet folder that must not exist yet."""
+    buckets = np.flatnonzero(model.weights)
+    local_frame(spark, [(buckets, model.weights[buckets], model.thresholds)], _SAVED).write.parquet(folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> OrdinalModel:
+    saved = spark.read.schema(_SAVED).parquet(folder).first()
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[saved.buckets] = saved.weights
+    return OrdinalModel(weights, np.array(saved.thresholds))
+
+
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
@@ -80,7 +81,8 @@ def fit_quality_model(
     if grades < 2:
         raise ValueError("there must be at least two grades")
     valid = ratings.where(F.col("grade").between(0, grades - 1)).groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    chosen = valid.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+    usable = valid.join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     once = rated.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     featured = once.select("doc_id", "grade", text_function(hashed_features, _FEATURES).alias("features"))
@@ -96,7 +98,8 @@ def grade_documents(
 
     ``min_grade`` defaults to the best grade, and a row is kept from ``min_probability`` on. The whole
     text is read. One that is null or without words has the lowest grade for certain. Columns with the
-    three names are replaced; no row is added or lost.
+    three names are replaced; no row is added or lost. A task holds a long text whole, with arrays of
+    some twenty times its size.
     """
     min_grade = len(model.thresholds) if min_grade is None else min_grade
     if not 1 <= min_grade <= len(model.thresholds):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollbook.llm.language import Profiler, identify_languages, learn_languages
+from rollbook.llm.language import MOST_LANGUAGES, Profiler, identify_languages, learn_languages
 from rollbook.llm.queries import document_languages
 from rollbook.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, extras_survive, is_held_out, prose, stored, with_clashes
@@ -32,6 +32,25 @@ def test_profiles_equal_binding_and_bundling_one_by_one():
     assert not profiler.profiles(pa.array([None], pa.string())).any()
 
 
+def test_predictions_are_the_best_cosines_with_bundled_profiles(spark):
+    profiler, syllables = Profiler(dimensions=256), {"a": "ba ko mi", "b": "zy qu xe", "c": "ba qu ten"}
+    examples = [(prose(number, 15, parts), lang) for lang, parts in syllables.items() for number in range(4)]
+    bundles = {lang: sum(plain_profile(profiler, text) for text, own in examples if own == lang) for lang in syllables}
+    texts = [(prose(number, 4, "ba ko mi zy qu xe ten"), None) for number in range(30)]
+    prototypes = learn_languages(local_frame(spark, examples, LABELLED).repartition(3), profiler)
+    for row in records(identify_languages(local_frame(spark, texts, LABELLED), prototypes)):
+        profile = plain_profile(profiler, row["text"])
+        cosines = {lang: profile @ one / np.linalg.norm(profile) / np.linalg.norm(one) for lang, one in bundles.items()}
+        assert row["lang_pred"] == max(cosines, key=cosines.get)
+        assert row["score"] == pytest.approx(max(0, *cosines.values()))
+
+
+def test_a_column_with_too_many_labels_is_refused(spark):
+    labelled = spark.range(MOST_LANGUAGES + 1).selectExpr("'text' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="distinct values"):
+        learn_languages(labelled, Profiler(dimensions=8))
+
+
 def test_held_out_documents_get_their_language(spark, tables):
     languages = {doc["doc_id"]: doc["lang"] for doc in stored(tables)}
     rows = records(document_languages(spark, tables))

@@ -1,17 +1,54 @@
 from __future__ import annotations
 
+import math
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 
-from rollbook.llm.quality_model import fit_quality_model, grade_documents, loss_gradients
+from rollbook.llm.quality_model import BUCKETS, OrdinalModel, fit_quality_model, grade_documents, loss_gradients
 from rollbook.llm.queries import quality_grades
 from rollbook.session import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents, extras_survive, prose, stored, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, extras_survive, prose, stored, with_clashes, words_of
 from tests.support import data_folder, records
 
 RATINGS = "doc_id bigint, grade int"
 
 
+def plain_features(text: str) -> dict[int, float]:
+    kinds = [string.ascii_uppercase, string.digits, ".,;:", "!?", "\"'()[]-", "#$%&*+/<=>@\\^_`{|}~"]
+    kind_of = {ord(character): kind for kind, characters in enumerate(kinds, 1) for character in characters}
+    words, counts = [word.encode() for word in words_of(text)], Counter()
+    for before, word in pairwise([None, *words]):
+        bare = word.strip(string.punctuation.encode()).lower()
+        shape = 128 * min(len(word) + 1, 12) + 16 * kind_of.get(word[0], 0) + 2 * kind_of.get(word[-1], 0)
+        hashes = [xxhash.xxh32_intdigest(bare, 0), xxhash.xxh32_intdigest(bare[:6], 1)]
+        counts.update([*(value % BUCKETS for value in hashes), shape + (word == before)])
+    return {bucket: math.sqrt(count / len(words)) for bucket, count in counts.items()}
+
+
+def test_grades_equal_those_computed_word_by_word(spark):
+    model = OrdinalModel(np.random.default_rng(0).normal(size=BUCKETS).astype(np.float32), np.array([-1.0, 0.2, 0.9]))
+    texts = [*ODD_TEXTS[3:], 'Buy NOW!!! "now" now now, (50%) off...', prose(2, 30_000) * 15]
+    for row in records(grade_documents(documents(spark, enumerate(texts)), model, min_grade=2).drop("text")):
+        features = plain_features(texts[row["doc_id"]])
+        latent = sum(model.weights[bucket].item() * value for bucket, value in features.items())
+        chances = np.diff([0, *(1 / (1 + math.exp(latent - threshold)) for threshold in model.thresholds), 1])
+        expected = (chances @ np.arange(4), chances[2:].sum())
+        assert (row["expected_grade"], row["tail_probability"]) == pytest.approx(expected, abs=1e-5)
+        assert row["kept"] == (expected[1] >= 0.5)
+
+
+def test_ratings_without_a_document_take_no_place_in_the_sample(spark):
+    docs = documents(spark, [(number, prose(number) + " spam" * (number % 2 * 20)) for number in range(40)])
+    ratings = spark.range(400_000).selectExpr("id AS doc_id", "int(1 - id % 2) AS grade")
+    few, many = (fit_quality_model(docs, some, 2, 1000, steps=30) for some in (ratings.where("doc_id < 40"), ratings))
+    assert few.weights.any() and (few.weights == many.weights).all() and few.thresholds == many.thresholds
+
+
 def test_the_gradients_are_those_of_the_likelihood():
     latent, observed, thresholds = np.array([-1.0, 0.3, 2.0, 0.1]), np.array([0, 1, 3, 2]), np.array([-0.5, 0.2, 1.5])
 

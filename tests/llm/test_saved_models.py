@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from rollbook.llm.language import Profiler, Prototypes, identify_languages, learn_languages
-from rollbook.llm.quality_model import OrdinalModel, fit_quality_model, grade_documents
+from rollbook.llm.language import Profiler, identify_languages, learn_languages, load_prototypes, save_prototypes
+from rollbook.llm.quality_model import fit_quality_model, grade_documents, load_model, save_model
 from rollbook.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -27,18 +27,18 @@ def unseen(spark) -> DataFrame:
 @pytest.mark.parametrize("examples", [0, 20])
 def test_loaded_prototypes_predict_as_the_saved_ones(spark, tmp_path, unseen, examples):
     folder, prototypes = str(tmp_path / "model"), learn_languages(labelled(spark, examples), Profiler(512, seed=7))
-    prototypes.save(spark, folder)
-    loaded = Prototypes.load(spark, folder)
+    save_prototypes(spark, prototypes, folder)
+    loaded = load_prototypes(spark, folder)
     assert tuples(identify_languages(unseen, loaded)) == tuples(identify_languages(unseen, prototypes))
     with pytest.raises(AnalysisException, match="already exists"):
-        prototypes.save(spark, folder)
+        save_prototypes(spark, prototypes, folder)
 
 
 @pytest.mark.parametrize("examples", [0, 20])
 def test_a_loaded_classifier_grades_as_the_saved_one(spark, tmp_path, unseen, examples):
     folder, docs = str(tmp_path / "model"), labelled(spark, examples)
     model = fit_quality_model(docs, docs.select("doc_id", "grade"), grades=2, steps=20)
-    model.save(spark, folder)
-    loaded = OrdinalModel.load(spark, folder)
+    save_model(spark, model, folder)
+    loaded = load_model(spark, folder)
     assert loaded.weights.any() == (examples > 0)
     assert tuples(grade_documents(unseen, loaded)) == tuples(grade_documents(unseen, model))

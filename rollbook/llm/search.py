@@ -38,7 +38,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1
     """Each query's ``k`` best candidates (all, if fewer): ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Both tables have an integer ``id`` and ``terms``, a map from integer term to integer weight. Scores
-    are exact; weights whose products could leave 64 bits are refused. A task holds about ``block_rows``
+    are exact; if one of a block's best leaves 64 bits, the search fails. A task holds about ``block_rows``
     vectors of each table, however many of them are equal.
 
     Ties go to the smaller id, and a query never finds the candidate with its own id. Missing terms and
@@ -117,20 +117,18 @@ def _best_in_block(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> It
         # One more is selected, in case a query finds itself.
         asker, found = _select(scores, min(k + 1, len(candidates.ids)))
         hits = np.stack([queries.ids[asker], candidates.ids[found], scores[asker, found]])
-        yield hits[:, hits[0] != hits[1]]
+        yield hits[:, hits[0] != hits[1]].astype(np.int64)
 
 
 def _accumulate(queries: _Inverted, candidates: _Inverted) -> np.ndarray:
     """The scores of all candidates, one row per query, added up one term at a time."""
     bound = max(queries.largest_norm, 1) * max(candidates.largest_norm, 1)
-    if bound >= 2**62:
-        raise OverflowError("the weights are too large for exact 64-bit scores")
-    kind = np.int32 if bound < 2**30 else np.int64
+    kind = np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
     scores = np.zeros((len(candidates.ids), len(queries.ids)), kind)
     for term in queries.postings.keys() & candidates.postings.keys():
         (askers, query_weights), (holders, weights) = queries.postings[term], candidates.postings[term]
         if 8 * len(askers) < len(queries.ids):
-            scores[np.ix_(holders, askers)] += np.outer(weights, query_weights).astype(kind)
+            scores[np.ix_(holders, askers)] += np.outer(weights.astype(kind), query_weights.astype(kind))
         else:
             # Whole rows scatter much faster than single cells, and the other queries just add zero.
             padded = np.zeros(len(queries.ids), kind)

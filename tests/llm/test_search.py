@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import nearest_vectors
@@ -58,3 +60,11 @@ def test_odd_vectors_repeated_ids_and_clashing_columns(spark):
 def test_either_table_may_be_empty(spark):
     table = local_frame(spark, [(1, {1: 1})], SPARSE)
     assert tuples(top_k(table, table.limit(0), 3)) == tuples(top_k(table.limit(0), table, 3)) == []
+
+
+def test_only_a_score_that_leaves_64_bits_is_refused(spark):
+    vectors = {1: {0: 64 * 4 * 10**8, 1: 3}, 2: {0: -7, 1: 1}, 3: {0: 2**27, 1: 5}}
+    table = local_frame(spark, vectors.items(), SPARSE)
+    assert tuples(top_k(table, table, 5)) == brute_force(vectors, 5)
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_k(table, table.withColumn("id", -F.col("id")), 5).collect()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.names import GIVEN_NAMES, SENTENCE_OPENERS, STREET_ENDINGS, STREET_WORDS, TITLES
+from rollbook.llm.privacy.names import STREET_ENDINGS, STREET_WORDS
+from rollbook.llm.privacy.persons import BEGIN, CAPITALISED, END, FULL_NAME, LONE_WORD, WORD_CHARACTER, name_parts
 
 # The length of an international bank account number (IBAN), and the European countries that use it.
 IBAN_COUNTRIES = {
@@ -26,33 +27,37 @@ IBAN_COUNTRIES = {
     31: "MT",
 }
 
-_BEGIN = r"(?<![\p{L}\p{N}])"
-_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
+_SECRET_WORD = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+# After a bare colon, only a value with a digit is taken for a secret: "The secret: patience" is none.
+_SECRET_LABEL = rf"""(?:{_SECRET_WORD}["']? ?(?:= ?["']?|: ?["']|: (?=\S{{0,40}}\d))|Bearer (?=\S{{16}}))"""
+_URL_USER = r"[a-z][a-z0-9+]{1,20}+://[^\s:/@]{1,64}+:"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|[sp]k_live_|sk-|xox[abp]-)"
 _HEX = "[0-9A-Fa-f]"
 _HEXTET = rf"(?::{_HEX}{{1,4}})"
 # The first group of a global, private or link-local IPv6 address.
 _IPV6_RANGE = rf"(?:[23]{_HEX}{{3}}|(?i:f[cd]){_HEX}{{2}}|(?i:fe80))"
-_CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}++"
+_DOMAIN = rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}[\p{{L}}&&{WORD_CHARACTER}]{{2,24}}"
+_NORTH_AMERICAN_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_SPACED_PHONE = r"(?<!\d )[2-9]\d\d \d{3} \d{4}(?! \d)"
+_CHINESE_MOBILE = r"(?<![\x00-\x7F])1[3-9]\d{9}"
 _IBANS = [rf"(?:{codes})(?: ?[A-Z\d]){{{length - 2}}}" for length, codes in IBAN_COUNTRIES.items()]
 _STREET_WORD = f"(?:{'|'.join(STREET_WORDS)})"
 _AFTER_STREET_ENDING = f"(?<=(?:{'|'.join(STREET_ENDINGS)}) )"
-_NUMBER_AND_STREET = rf"\d{{1,5}} (?:{_CAPITALISED} ){{1,3}}{_STREET_WORD}"
+_NUMBER_AND_STREET = rf"\d{{1,5}} (?:{CAPITALISED} ){{1,3}}{_STREET_WORD}"
 
 # The patterns of all kinds but names, in the order in which they are tried. Every repeated group is bounded.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": rf"{WORD_CHARACTER}[{WORD_CHARACTER}._%+-]{{0,63}}+@{_DOMAIN}",
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6_address": rf"{_IPV6_RANGE}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
     "mac_address": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}|(?![\d-]{{17}}){_HEX}{{2}}(?:-{_HEX}{{2}}){{5}}",
     "iban": rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBANS)})",
     "card": r"(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}",
-    "secret": rf"""{_SECRET_LABEL}[^\s"',;]{{5,}}[^\s"',;.]|{_KEY_PREFIX}[\w-]{{16,}}+""",
-    "street_address": rf"{_NUMBER_AND_STREET}|{_CAPITALISED} {_AFTER_STREET_ENDING}\d{{1,4}}+[a-z]?(?![.-]\d)",
+    "phone": rf"{_NORTH_AMERICAN_PHONE}|\+\d(?:[ .-]?\d){{8,14}}|{_SPACED_PHONE}|{_CHINESE_MOBILE}",
+    "secret": rf"""{_SECRET_LABEL}[^\s"',;]{{5,}}[^\s"',;.]|{_KEY_PREFIX}[\w-]{{16,}}+|{_URL_USER}[^\s/@]++(?=@)""",
+    "street_address": rf"{_NUMBER_AND_STREET}|{CAPITALISED} {_AFTER_STREET_ENDING}\d{{1,4}}+[a-z]?(?![.-]\d)",
 }
 NAME = "name"
 # The kinds whose case and separators are only a matter of spelling.
@@ -62,60 +67,87 @@ CODE_KINDS = ("ipv6_address", "mac_address", "iban", "card", "national_id", "pho
 _LEADS = {
     "ipv6_address": f"^{_IPV6_RANGE}",
     "phone": r"^\+(?:\d{1,3}(?=\D)|\d)",
-    "secret": rf"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{6}}))?",
+    "secret": rf"^(?:{_SECRET_LABEL}|{_URL_USER})?(?:{_KEY_PREFIX}(?=.{{6}}))?",
 }
 
-_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
-_GIVEN_NAME = f"(?:{'|'.join(chain(*GIVEN_NAMES.values()))})"
-_FAMILY_NAME = f"(?!(?:{'|'.join(SENTENCE_OPENERS)}){_END}){_CAPITALISED}(?:-{_CAPITALISED})?"
-_FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN_NAME} ){{1,4}}{_FAMILY_NAME}"
 _ANY_PATTERN = "|".join(PATTERNS.values())
 
 # Every mention contains one of these. None begins with a lower-case letter, so ordinary prose is skipped quickly.
 _CLUES = (
     "[@=]",
-    r""": ?["']""",
+    r""":(?: ?["']| \S{0,40}\d)""",
+    "Bearer ",
     r"[A_-][\w-]{16}",
     r"\d\.\d+\.\d",
     r"\d(?:[ .-]?\d){6}",
     r"[A-Z]{2}\d\d",
     rf":{_HEX}{{0,4}}:|-{_HEX}{{2}}-",
     rf"(?=\d)(?:{_NUMBER_AND_STREET}|{_AFTER_STREET_ENDING})",
-    _FULL_NAME,
+    FULL_NAME,
 )
 _ANY_CLUE = rf"(?=[^a-z ,.])(?:{'|'.join(_CLUES)})"
 
 
 def has_mentions(text: Column) -> Column:
-    """Whether there is anything to replace; false for null."""
-    found = text.rlike(_ANY_CLUE) & text.rlike(f"{_BEGIN}(?:{_ANY_PATTERN}|{_FULL_NAME}){_END}")
-    return F.coalesce(found, F.lit(False))
+    """Whether there may be anything to replace; false for null."""
+    return F.coalesce(text.rlike(_ANY_CLUE) & text.rlike(_whole(_ANY_PATTERN, FULL_NAME)), F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
-    """A regular expression for all mentions in this very text.
+def cut_at_mentions(text: Column) -> Column:
+    """A struct of the possible ``mentions`` in a text, and the ``gaps`` before, between and after them.
 
-    A person is recognised by a title or a known given name before a capitalised word. From then on each
-    part of that name is a mention wherever it stands, so a later "Smith" follows "Mary Smith".
+    Once a text names a person, each lone capitalised word is a possible mention too, so that a later
+    "Smith" can follow "Mary Smith". The patterns are fixed, whatever the number of names.
     """
-    full_names = F.regexp_extract_all(text, F.lit(f"{_BEGIN}{_FULL_NAME}{_END}"), 0)
-    parts = F.array_except(F.split(F.array_join(full_names, " "), r"[ .-]+"), F.lit(["", *TITLES]))
-    choices = F.array_join(F.array_prepend(parts, _ANY_PATTERN), "|")
-    return F.concat(F.lit(f"{_BEGIN}(?:"), choices, F.lit(f"){_END}"))
+
+    def cut(*patterns: str) -> Column:
+        mentions = F.regexp_extract_all(text, F.lit(_whole(*patterns)), 0)
+        return F.struct(F.split(text, _whole(*patterns)).alias("gaps"), mentions.alias("mentions"))
+
+    names_someone = text.rlike(f"(?=[^a-z ,.]){_whole(FULL_NAME)}")
+    return F.when(names_someone, cut(_ANY_PATTERN, FULL_NAME, LONE_WORD)).otherwise(cut(_ANY_PATTERN))
 
 
 def kind_of(mention: Column) -> Column:
-    matches = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
+    # A password in a URL is known by the "@" after it.
+    followed = F.concat(mention, F.lit("@"))
+    matches = (F.when(followed.rlike(f"^(?:{pattern})@$"), kind) for kind, pattern in PATTERNS.items())
     return F.coalesce(*matches, F.lit(NAME))
 
 
-def lead_of(mention: Column, kind: Column) -> Column:
-    """The beginning of a mention that stays as it is."""
+def is_certain(mention: Column, kind: Column, gap_before: Column) -> Column:
+    """False for a lone word that no phrase announces as a name, and for groups of digits that are no card's."""
+    is_announced = F.concat(F.right(gap_before, F.lit(16)), mention).rlike(rf"{_whole(FULL_NAME)}\z")
+    return (
+        F.when(kind == NAME, ~mention.rlike(f"^(?:{LONE_WORD})$") | is_announced)
+        .when((kind == "card") & mention.rlike(r"\D"), luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0)
+        .otherwise(True)
+    )
+
+
+def parts_of(mention: Column, kind: Column) -> Column:
+    """A mention as an array of each entity's ``body``, with the ``lead`` before it that stays as it is."""
     leads = (F.when(kind == name, F.regexp_extract(mention, pattern, 0)) for name, pattern in _LEADS.items())
-    return F.coalesce(*leads, F.lit(""))
+    lead = F.coalesce(*leads, F.lit(""))
+    single = F.struct(lead.alias("lead"), F.substr(mention, F.length(lead) + 1).alias("body"))
+    return F.when(kind == NAME, name_parts(mention)).otherwise(F.array(single))
 
 
 def entity_of(body: Column, kind: Column) -> Column:
     """What all spellings of an entity have in common, from a mention without its lead."""
     code = F.lower(F.regexp_replace(body, r"\W", ""))
-    return F.when(kind.isin(*CODE_KINDS), code).when(kind == "email", F.lower(body)).otherwise(body)
+    return F.when(kind.isin(*CODE_KINDS), code).when(kind.isin("email", NAME), F.lower(body)).otherwise(body)
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The sum that is a multiple of 10 for a valid card number."""
+
+    def weigh(digit: Column, position: Column) -> Column:
+        return F.when(position % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
+
+    weighed = F.transform(F.split(F.reverse(digits), ""), weigh)
+    return F.aggregate(weighed, F.lit(0), lambda so_far, more: so_far + more)
+
+
+def _whole(*patterns: str) -> str:
+    return f"{BEGIN}(?:{'|'.join(patterns)}){END}"

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import random
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.detection import CODE_KINDS, NAME
-from rollbook.llm.privacy.names import FAMILY_NAME_ENDINGS, GIVEN_NAMES, LETTERS, STREET_ENDINGS, STREET_WORDS, VOWELS
+from rollbook.functions.literals import text_list
+from rollbook.llm.privacy.detection import CODE_KINDS, NAME, luhn_sum
+from rollbook.llm.privacy.names import (
+    CAPITALS,
+    FAMILY_NAME_ENDINGS,
+    GIVEN_NAME_ENDINGS,
+    GIVEN_NAMES,
+    LETTERS,
+    STREET_ENDINGS,
+    STREET_WORDS,
+    VOWELS,
+)
 
 _HEX_DIGITS = "0123456789abcdef"
 
@@ -17,12 +28,15 @@ _ATTEMPTS_PER_WORD_LENGTH = 2
 _ATTEMPTS_PER_NUMBER_LENGTH = 8
 
 
-def invent(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
-    """A candidate surrogate of the same kind, script and format, fixed by the secret ``seed``."""
+def invent(kind: Column, entity: Column, gender: Column, seed: Column, attempt: int) -> Column:
+    """A candidate surrogate of the same kind, script and format, fixed by the secret ``seed``.
+
+    ``gender`` marks a word as a given name although no list has it.
+    """
     more_letters, more_digits = attempt // _ATTEMPTS_PER_WORD_LENGTH, attempt // _ATTEMPTS_PER_NUMBER_LENGTH
     longer = F.concat(entity, F.lit("1" * more_digits))
     return (
-        F.when(kind == NAME, _name(entity, seed, more_letters))
+        F.when(kind == NAME, _name(entity, gender, seed, more_letters))
         .when(kind == "email", _keeping_end(entity, r"\.\p{L}+", seed, more_letters))
         .when(kind == "ip_address", _ip_address(entity, seed, any_width=more_digits > 0))
         .when(kind.isin("ipv6_address", "mac_address"), _scramble(longer, seed, _HEX_DIGITS))
@@ -43,10 +57,17 @@ def restyle(kind: Column, surrogate: Column, body: Column) -> Column:
     return (
         F.when(kind.isin(*CODE_KINDS), _in_case_of(code, body))
         .when(kind == "email", F.array_join(cased, ""))
+        .when(kind == NAME, F.when(body.rlike(r"\p{Ll}"), F.array_join(cased, "")).otherwise(F.upper(surrogate)))
         .otherwise(surrogate)
     )
 
 
+def other_initial(letter: Column, key: str) -> Column:
+    """The next capital of the same script in a cycle that the key shuffles, so no two initials fall together."""
+    cycles = ["".join(random.Random(f"{key} {capitals}").sample(capitals, len(capitals))) for capitals in CAPITALS]
+    return F.translate(letter, "".join(cycles), "".join(cycle[1:] + cycle[0] for cycle in cycles))
+
+
 def _roll(seed: Column, position: Column | int, sides: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(position)), F.lit(sides)).cast("int")
 
@@ -83,15 +104,32 @@ def _keeping_end(value: Column, ending: str, seed: Column, more_letters: int) ->
     return F.concat(_scramble(F.concat(F.repeat(F.left(stem, F.lit(2)), more_letters), stem), seed), end)
 
 
-def _name(name: Column, seed: Column, more_letters: int) -> Column:
-    """A given name of the same script and gender, or a pronounceable family name with the same gendered ending."""
-    given = F.coalesce(
-        *(F.when(name.isin(names), F.lit(names)[_roll(seed, -1, len(names))]) for names in GIVEN_NAMES.values())
+def _name(name: Column, gender: Column, seed: Column, more_letters: int) -> Column:
+    """A given name of the same script and gender, or a pronounceable family name with the same gendered ending.
+
+    The first candidates for a given name come from the list. In a large corpus all of those are somebody's,
+    so the later ones are made of syllables and an ending that shows the gender.
+    """
+    listed = {sort: text_list(map(str.lower, names)) for sort, names in GIVEN_NAMES.items()}
+
+    def given_name(script: str, of_gender: str) -> Column:
+        if not more_letters:
+            return _one_of(listed[script, of_gender], seed)
+        alphabets = [LETTERS[script], *[VOWELS.get(script, LETTERS[script]), LETTERS[script]] * more_letters]
+        stem = (F.substring(F.lit(some), _roll(seed, place, len(some)) + 1, 1) for place, some in enumerate(alphabets))
+        return F.concat(*stem, _one_of(text_list(GIVEN_NAME_ENDINGS[script, of_gender]), seed))
+
+    by_list = (F.when(F.array_contains(names, name), of_gender) for (_, of_gender), names in listed.items())
+    known_gender = F.coalesce(*by_list, gender)
+    given = (
+        F.when(name.rlike(rf"^\p{{Is{script}}}") & (known_gender == of_gender), given_name(script, of_gender))
+        for script, of_gender in listed
     )
-    if more_letters:
-        given = F.concat(_scramble(F.repeat(F.left(name, F.lit(2)), more_letters), seed), given)
-    invented = F.coalesce(given, _keeping_end(name, "|".join(FAMILY_NAME_ENDINGS), seed, more_letters))
-    return F.initcap(invented) if more_letters else invented
+    return F.coalesce(*given, _keeping_end(name, "|".join(FAMILY_NAME_ENDINGS), seed, more_letters))
+
+
+def _one_of(choices: Column, seed: Column) -> Column:
+    return choices[_roll(seed, -1, F.size(choices))]
 
 
 def _ip_address(address: Column, seed: Column, any_width: bool) -> Column:
@@ -113,13 +151,8 @@ def _number(digits: Column, seed: Column) -> Column:
 def _card(digits: Column, seed: Column) -> Column:
     """A number of the same network that passes the Luhn check."""
     payload = F.concat(F.left(digits, F.lit(1)), _scramble(F.substr(digits, F.lit(3)), seed, string.digits))
-
-    def weigh(digit: Column, position: Column) -> Column:
-        return F.when(position % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
-
-    weighed = F.transform(F.split(F.reverse(payload), ""), weigh)
-    total = F.aggregate(weighed, F.lit(0), lambda so_far, more: so_far + more)
-    return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
+    check_digit = F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
+    return F.concat(payload, check_digit.cast("string"))
 
 
 def _iban(iban: Column, seed: Column) -> Column:

@@ -1,26 +1,62 @@
 """What is known about the names of persons and streets, and the letters of each script."""
 
-# Common given names, one line for each script and gender. Names that are also everyday words are left out.
+# Common given names, one entry for each script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Barbara Camila Carmen Catherine Charlotte Claudia Elizabeth Emily Francesca Gabriela Hannah Isabel "
-        "Jennifer Jessica Julia Laura Linda Lucía Margaret Maria María Mary Monika Olivia Patricia Sarah Sophie Susan"
+        "Aisha Alice Amanda Amy Ana Angela Anna Anne Barbara Camila Carmen Caroline Catherine Charlotte Christine "
+        "Claire Claudia Deborah Diana Elena Elizabeth Emily Emma Fatima Francesca Gabriela Hannah Helen Isabel Jane "
+        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika Nancy "
+        "Nicole Olivia Patricia Rachel Rebecca Sandra Sarah Sofia Sophie Stephanie Susan Teresa Ursula Valentina"
     ).split(),
     ("Latin", "male"): (
-        "Alejandro Andreas Andrew Antonio Carlos Charles Daniel David Diego François George Giovanni Henry James "
-        "Javier John José Joseph Juan Klaus Michael Miguel Paul Peter Pierre Richard Robert Thomas William"
+        "Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel "
+        "David Diego Edward Eric Fernando François George Giovanni Hans Henry Ivan Jacob Jacques James Jason Javier "
+        "John Jorge José Joseph Joshua Juan Kenneth Klaus Luis Manuel Marco Matthew Michael Miguel Mohammed Nicolas "
+        "Patrick Paul Pedro Peter Pierre Richard Robert Ryan Samuel Stefan Stephen Steven Thomas William Wolfgang"
     ).split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Ιωάννα Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
+    ("Arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم".split(),
+    ("Arabic", "male"): "أحمد إبراهيم خالد محمد محمود مصطفى يوسف".split(),
 }
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora".split()
+# How an invented given name ends, in each script and gender.
+GIVEN_NAME_ENDINGS = {
+    ("Latin", "female"): "a ella ette ia ina".split(),
+    ("Latin", "male"): "an ard ert o us".split(),
+    ("Cyrillic", "female"): "ана ина ия".split(),
+    ("Cyrillic", "male"): "ан ий ор".split(),
+    ("Greek", "female"): "η ία ίνη".split(),
+    ("Greek", "male"): "ας ης ος".split(),
+    ("Arabic", "female"): "اء ة ى".split(),
+    ("Arabic", "male"): "ان ود يم".split(),
+}
+
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Doña Frau Madame Miss Mme Mrs Ms Señora Sra السيدة الدكتورة".split(),
+    "male": "Herr Herrn Monsieur Mr Señor Sir السيد الدكتور".split(),
+    None: "Dr Prof Professor".split(),
+}
+
+# Phrases that stand directly before a name, and verbs that stand directly after one.
+WORDS_BEFORE_NAMES = ("Author:", "Dear", "Name:", "Regards,", "Sincerely,", "heiße", "llamo", "m'appelle", "name is")
+WORDS_AFTER_NAMES = "asked dijo replied sagte said says told wrote".split()
 
-# Words that begin a new sentence, and are no name, when they follow a title as in "Elm Dr. The house".
-SENTENCE_OPENERS = "An And As At But For If In It On She That The There These They This We When You Das Der Die".split()
+# Lower-case words within a name, as in "van der Berg".
+PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von بن بنت".split()
+
+# Words that are no name where one could stand: they begin a new sentence, as in "Elm Dr. The house", or address anyone.
+NOT_NAMES = (
+    "An And As At But For He If In It Of On She That The There These They This To We When With You Das Der Die "
+    "All Colleague Colleagues Customer Friend Friends Madam Reader Team User إلى أن على عن في مع من هو هي"
+).split()
+
+# Common Chinese family names that are seldom the start of an ordinary word, and forms of address that follow a name.
+HAN_FAMILY_NAMES = "王李张刘陈杨赵吴徐孙朱郭"
+HAN_TITLES = "先生 女士 小姐 教授 博士 老师".split()
 
 # Endings of family names that show gender.
 FAMILY_NAME_ENDINGS = "ova eva ov ev ska ski ова ева ина ская ов ев ин ский ου ος ης ας".split()
@@ -29,6 +65,9 @@ FAMILY_NAME_ENDINGS = "ova eva ov ev ska ski ова ева ина ская ов
 STREET_WORDS = "Avenue Boulevard Drive Lane Road Street".split()
 STREET_ENDINGS = "allee gasse strasse straße".split()
 
+# The capital letters of each script that has them, for initials.
+CAPITALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÁÅÄÉÍÓÖØÚÜ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+
 # The lower-case letters that surrogates are spelled with: vowels and consonants, where a script has both.
 VOWELS = {"Latin": "aeiou", "Cyrillic": "аеиоуя", "Greek": "αεηιουω"}
 LETTERS = {

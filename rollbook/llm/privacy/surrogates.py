@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.privacy.detection import entity_of, has_mentions, kind_of, lead_of, mention_pattern
-from rollbook.llm.privacy.invention import invent, restyle
+from rollbook.llm.privacy.detection import NAME, cut_at_mentions, entity_of, has_mentions, is_certain, kind_of, parts_of
+from rollbook.llm.privacy.invention import invent, other_initial, restyle
+from rollbook.llm.privacy.persons import gender_by_title
 from rollbook.llm.rows import unwrap, wrap
+from rollbook.operators.columns import computed_once
 from rollbook.operators.joins import SideTable
-from rollbook.outputs.scratch import materialize
+from rollbook.outputs.scratch import materialize, temporary_stages
 
 _MOST_ATTEMPTS = 64
 _SURROGATES = "array<struct<kind: string, value: string>>"
@@ -25,77 +27,103 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     of each replacement in order, and replaces a column of that name. It holds nothing of the originals.
 
     Texts without a mention, null and empty ones included, pass unchanged and are never shuffled. Every
-    row is rewritten on its own, whatever its id; none is added or lost. The documents with mentions are
-    staged in the shared folder, which therefore needs the same protection as the input.
+    row is rewritten on its own, whatever its id; none is added or lost. The time is linear in a text's length.
+    The originals and their surrogates lie in the shared folder only while this function runs.
     """
     rows = wrap(docs, "text")
-    affected = rows.where(has_mentions(F.col("text"))).withColumn("pattern", mention_pattern(F.col("text")))
-    staged = materialize(
-        affected.select(
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("row").withField("text", F.lit("")).alias("row"),
-            F.split("text", F.col("pattern")).alias("gaps"),
-            F.regexp_extract_all("text", F.col("pattern"), 0).alias("mentions"),
-        )
-    )
-    mentions = _mentions(staged)
-    table = SideTable.measure(assign_surrogates(mentions, key))
-    value = F.concat("lead", restyle(F.col("kind"), F.col("surrogate"), F.col("body")))
-    replacements = (
-        table.join_to(mentions, ["kind", "entity"], spread_by="serial", how="inner")
-        .groupBy("serial")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "kind", value.alias("value")))).alias("new"))
-    )
-    listed = F.transform("new", lambda new: new.dropFields("position"))
-    nothing = F.array().cast(_SURROGATES)
-    pieces = F.zip_with("gaps", "surrogates.value", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = (
-        staged.join(replacements, "serial", "left")
-        .withColumn("surrogates", F.coalesce(listed, nothing))
-        .select("row", F.array_join(pieces, "").alias("text"), "surrogates")
-    )
-    untouched = rows.where(~has_mentions(F.col("text"))).withColumn("surrogates", nothing)
+    with temporary_stages(docs.sparkSession) as keep:
+        rewritten = keep(_rewrite(rows.where(has_mentions(F.col("text"))), key))
+    untouched = rows.where(~has_mentions(F.col("text"))).withColumn("surrogates", F.array().cast(_SURROGATES))
     return unwrap(untouched.unionByName(rewritten), "text", "surrogates")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """One ``surrogate`` per distinct ``kind`` and ``entity``, unlike any other and unlike any real entity.
 
-    Each entity proposes a candidate that depends only on ``key`` and itself. Candidates that are real
-    or taken are refused, the smallest entity wins a contested one, and the others propose their next.
-    So, collisions apart, an entity has the same surrogate in every corpus that is run with one key.
+    Each entity proposes a candidate that depends only on ``key`` and itself. Candidates that are real,
+    taken or contain the entity are refused, the smallest entity wins a contested one, and the others propose
+    their next. So, collisions apart, an entity has the same surrogate in every corpus that is run with one key.
+    An optional column ``gender`` marks given names; where mentions disagree, it is female.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    waiting = real = materialize(entities.select("kind", "entity").distinct())
+    gender = F.min("gender" if "gender" in entities.columns else F.lit(None).cast("string")).alias("gender")
+    waiting = materialize(entities.groupBy("kind", "entity").agg(gender))
+    real = waiting.drop("gender")
     table = real.withColumn("surrogate", F.col("entity")).limit(0)
     left = waiting.count()
     for attempt in range(_MOST_ATTEMPTS):
         if not left:
             return table
         seeded = waiting.withColumn("seed", _keyed_hash(key, F.concat_ws(" ", F.lit(attempt), "kind", "entity")))
-        candidate = invent(F.col("kind"), F.col("entity"), F.col("seed"), attempt)
-        proposals = materialize(seeded.select("kind", "entity", candidate.alias("surrogate")))
-        free = proposals.join(table.select("kind", "surrogate").union(real), ["kind", "surrogate"], "left_anti")
+        candidate = invent(F.col("kind"), F.col("entity"), F.col("gender"), F.col("seed"), attempt)
+        proposals = materialize(seeded.select("kind", "entity", "gender", candidate.alias("surrogate")))
+        concealing = proposals.where(~F.col("surrogate").contains(F.col("entity")))
+        free = concealing.join(table.select("kind", "surrogate").union(real), ["kind", "surrogate"], "left_anti")
         won = materialize(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")))
         table = table.unionByName(won)
         waiting, left = proposals.join(won, ["kind", "entity"], "left_anti"), left - won.count()
     raise RuntimeError(f"{left} entities found no free surrogate: nearly all values of their kind are in use")
 
 
-def _mentions(staged: DataFrame) -> DataFrame:
-    """One row per mention, which is its ``lead`` followed by its ``body``."""
-    mention, kind = F.col("mention"), F.col("kind")
+def _rewrite(affected: DataFrame, key: str) -> DataFrame:
+    cut = affected.select(
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("row").withField("text", F.lit("")).alias("row"),
+        cut_at_mentions(F.col("text")).alias("cut"),
+    )
+    staged = materialize(cut).select("serial", "row", "cut.*")
+    parts = materialize(_with_repeated_names(_mention_parts(staged)))
+
+    body, kind, is_private = F.col("body"), F.col("kind"), F.col("is_private")
+    is_initial = (kind == NAME) & body.rlike(r"^\p{Lu}$")
+    table = SideTable.measure(assign_surrogates(parts.where(is_private & ~is_initial), key))
+    replaced = F.when(is_initial, other_initial(body, key)).otherwise(restyle(kind, F.col("surrogate"), body))
+    value = F.concat("lead", F.when(is_private, replaced).otherwise(body)).alias("value")
+    replacements = (
+        table.join_to(parts, ["kind", "entity"], spread_by="serial")
+        .select("serial", "position", "part", F.when(is_private, kind).alias("kind"), value)
+        .repartition("serial")
+        .groupBy("serial", "position", "kind")
+        .agg(F.array_join(_in_order("part", "value")["value"], "").alias("value"))
+        .groupBy("serial")
+        .agg(_in_order("position", "kind", "value").alias("new"))
+    )
+    pieces = F.zip_with("gaps", "new.value", lambda gap, new: F.concat_ws("", gap, new))
+    listed = F.transform(F.filter("new", lambda new: new["kind"].isNotNull()), lambda new: new.dropFields("position"))
+    return (
+        staged.join(replacements, "serial", "left")
+        .withColumn("new", F.coalesce("new", F.array()))
+        .select("row", F.array_join(pieces, "").alias("text"), listed.alias("surrogates"))
+    )
+
+
+def _mention_parts(staged: DataFrame) -> DataFrame:
+    """One row per entity of each possible mention, which is its ``lead`` followed by its ``body``."""
+    mention, kind = F.col("found.mentions"), F.col("kind")
+    found = staged.select("serial", F.posexplode(F.arrays_zip("mentions", "gaps")).alias("position", "found"))
+    classed = found.where(mention.isNotNull()).select("*", computed_once(kind=kind_of(mention)))
+    judged = computed_once(is_private=is_certain(mention, kind, F.col("found.gaps")), parts=parts_of(mention, kind))
+    is_given_name = (F.col("part") == 0) & (F.size("parts") > 1)
     return materialize(
-        staged.select("serial", F.posexplode("mentions").alias("position", "mention"))
-        .withColumn("kind", kind_of(mention))
-        .withColumn("lead", lead_of(mention, kind))
-        .withColumn("body", F.substr(mention, F.length("lead") + 1))
+        classed.select("serial", "position", "kind", judged)
+        .select("*", F.posexplode("parts").alias("part", "words"))
+        .select("*", "words.*")
         .withColumn("entity", entity_of(F.col("body"), kind))
-        .drop("mention")
+        .withColumn("gender", F.when(is_given_name, gender_by_title(F.col("lead"))))
+        .drop("parts", "words")
     )
 
 
+def _with_repeated_names(parts: DataFrame) -> DataFrame:
+    """A lone word is private too if it is part of a name elsewhere in the same text."""
+    return parts.withColumn("is_private", F.max("is_private").over(Window.partitionBy("serial", "kind", "entity")))
+
+
+def _in_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
 def _keyed_hash(key: str, message: Column) -> Column:
     """Nested SHA-256 under two keys derived from ``key``. Those show in query plans, so guard the event logs."""
     inner, outer = (F.lit(hashlib.sha256(f"{role} {key}".encode()).hexdigest()) for role in ("inner", "outer"))

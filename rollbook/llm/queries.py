@@ -6,6 +6,8 @@ and ``labels`` (doc_id, quality, toxic).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from rollbook.operators.sizing import spread
 from rollbook.outputs.scratch import materialize
 from rollbook.sources.inputs import table_path
 
+logger = logging.getLogger(__name__)
+
 SHARDS = 16
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
@@ -48,7 +52,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if (key := spark.conf.get(SURROGATE_KEY_SETTING, None)) is not None:
+        return key
+    logger.warning("%s is not set, so surrogates are made with a public key", SURROGATE_KEY_SETTING)
+    return TRIAL_SURROGATE_KEY
 
 
 def held_out(folds: int) -> Column:

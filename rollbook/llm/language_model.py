@@ -1,13 +1,14 @@
 """Scoring texts with a log-bilinear language model that is trained by noise-contrastive estimation.
 
-The network predicts a token's unit (see ``vocabulary``) from the units before it, and a word takes its share
-of its unit by smoothed count. The product is a proper distribution over all known words and one unknown word
-per ending, at a cost per token that does not grow with the vocabulary.
+The network predicts a token's unit (see ``vocabulary``) from the units before it. A rare word that has no unit
+of its own takes its share of its ending's by smoothed count. That gives a proper distribution over all known
+words and one unknown word per ending, at a cost per token that grows with the square root of the units.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,26 +19,34 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import chunks, sum_vectors, text_function
+from rollbook.llm.batches import chunks, text_function
 from rollbook.llm.log_bilinear import ContrastiveTrainer, LogBilinear
-from rollbook.llm.vocabulary import SMOOTHING, UNIT_TYPE, Vocabulary, count_vocabulary
-from rollbook.llm.words import bytes_and_bounds
+from rollbook.llm.vocabulary import SMOOTHING, UNIT_TYPE, WORD_UNITS, Vocabulary, count_vocabulary
+from rollbook.llm.words import binary_slices, bytes_and_bounds
+
+_CHANGES = "block bigint, tokens bigint, change binary"
+_CHANGE_TYPE = np.dtype("<f2")
+_BLOCK_PARAMETERS = 4096
 
 
 @dataclass(frozen=True)
 class Training:
     """The shape of the model, and how it is learned.
 
+    The ``word_units`` most frequent words get context and target vectors of their own, which take 128 bytes each
+    in every task; None gives them to every word of the training texts.
+
     An epoch deals all training texts into ``portions``. On each, tasks of about ``tokens_per_task`` tokens
     improve the current model on their own, and their results are averaged by tokens.
     """
 
+    word_units: int | None = WORD_UNITS
     context: int = 3
     dimensions: int = 16
     epochs: int = 1
     portions: int = 3
-    tokens_per_task: int = 1_000_000
-    rate: float = 0.3
+    tokens_per_task: int = 3_000_000
+    rate: float = 0.15
     seed: int = 0
 
 
@@ -47,9 +56,10 @@ def score_documents(docs: DataFrame, learn_from: Column, training: Training = Tr
     The result has ``doc_id``, ``learned`` (the condition, null as false) and the figures of ``score_encoded``.
     A null text counts as empty. Repeated rows count and are scored each time, and ids may be null. With
     nothing to learn from, all units are equally likely. Other columns are dropped; no rows give no rows.
+    A task holds a long text whole, with arrays of some ten times its size.
     """
     marked = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    vocabulary = count_vocabulary(marked.where("learned"))
+    vocabulary = count_vocabulary(marked.where("learned"), training.word_units)
     encoded = vocabulary.encode(marked, "doc_id", "learned")
     model = train(encoded.where("learned"), vocabulary, training)
     return score_encoded(encoded, vocabulary, model, "doc_id", "learned")
@@ -65,9 +75,11 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, training: Training = Train
         drawn = encoded.select(F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id").alias("draw"), "units")
         dealt = drawn.where(F.pmod("draw", F.lit(training.portions)) == portion).repartition(tasks, "draw")
         improve = partial(_improve, model, training.rate / (1 + step), (training.seed, step))
-        results = dealt.sortWithinPartitions("draw", "units").mapInArrow(improve, "vector array<double>")
-        if total := sum_vectors(results).first().vector:
-            model = model.with_parameters(np.array(total[:-1]) / total[-1])
+        changes = dealt.sortWithinPartitions("draw", "units").mapInArrow(improve, _CHANGES)
+        averaged = changes.repartition("block").mapInArrow(_average, _CHANGES).toArrow().sort_by("block")
+        if averaged.num_rows:
+            change = bytes_and_bounds(averaged["change"].combine_chunks())[0].view(_CHANGE_TYPE)
+            model = model.with_parameters(model.parameters + change.reshape(model.parameters.shape))
     return model
 
 
@@ -96,13 +108,28 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LogBilinear
 def _improve(
     model: LogBilinear, rate: float, seeds: tuple[int, ...], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's parameters times its tokens, followed by that number."""
+    """How one task's texts change the parameters, in blocks that are averaged by different tasks."""
     trainer = ContrastiveTrainer(model, rate, np.random.default_rng([*seeds, TaskContext.get().partitionId()]))
     for batch in batches:
         for rows in chunks(batch["units"]):
             trainer.learn(*_unpack(batch["units"][rows]))
     if trainer.tokens:
-        yield pa.record_batch({"vector": [np.append(trainer.model.parameters, 1.0) * trainer.tokens]})
+        change = (trainer.model.parameters - model.parameters).astype(_CHANGE_TYPE).ravel()
+        blocks = binary_slices(change, np.append(np.arange(0, len(change), _BLOCK_PARAMETERS), len(change)))
+        tokens = np.full(len(blocks), trainer.tokens)
+        yield pa.record_batch({"block": np.arange(len(blocks)), "tokens": tokens, "change": blocks})
+
+
+def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's mean change, weighted by tokens. Only running sums are held, however many tasks there were."""
+    sums, tokens = defaultdict(float), Counter()
+    for batch in batches:
+        for row in batch.to_pylist():
+            sums[row["block"]] += np.frombuffer(row["change"], _CHANGE_TYPE).astype(np.float64) * row["tokens"]
+            tokens[row["block"]] += row["tokens"]
+    for block, total in sums.items():
+        mean = (total / tokens[block]).astype(_CHANGE_TYPE)
+        yield pa.record_batch({"block": [block], "tokens": [tokens[block]], "change": [mean.tobytes()]})
 
 
 def _score_units(model: LogBilinear, log_mass: np.ndarray, texts: pa.Array) -> pa.Array:

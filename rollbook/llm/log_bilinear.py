@@ -1,49 +1,56 @@
-"""The arithmetic of a log-bilinear model over a fixed number of units, as one task runs it.
+"""The arithmetic of a class-factored log-bilinear model, as one task runs it.
 
-The vectors of the preceding units, each multiplied by the matrix of its position, add up to a predicted vector.
-A unit's score is the inner product of that with its own target vector, plus its bias and its log prior.
+Units with neighbouring numbers form classes, as many as each has members, and both have vectors. Those of the
+preceding units and their classes, each multiplied by the matrix of its position, add up to a predicted vector.
+Its inner product with a target vector, plus the log prior, scores a class among all classes and a unit within its
+class. So exact probabilities over 100,000 units take about 630 products a token.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+from rollbook.llm.words import number_distinct
+
 _BATCH_TOKENS = 1024
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 16
 _TOKENS_SCORED_AT_ONCE = 16384
-_TOKENS_IN_CACHE = 64
+_TOKENS_IN_CACHE = 128
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """``prior`` is the unigram distribution of the units. All ``parameters`` lie in one flat vector."""
+    """``prior`` is the unigram distribution of the units. All ``parameters`` are rows of one matrix."""
 
     prior: np.ndarray
     context: int
-    dimensions: int
     parameters: np.ndarray
 
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
         """A model that predicts the prior: its target vectors are zero."""
-        size = (len(prior) + 1 + context * dimensions) * dimensions + len(prior) * (dimensions + 1)
-        model = cls(prior, context, dimensions, np.zeros(size, np.float32))
-        vectors, matrices, _ = model.layers(model.parameters)
-        vectors[:] = np.random.default_rng(seed).normal(0, 0.1, vectors.shape)
+        symbols = len(prior) + 2 + len(prior) // _class_size(prior)
+        model = cls(prior, context, np.zeros((2 * symbols + context * dimensions, dimensions), np.float32))
+        vectors, _, matrices = model.layers
+        vectors[:] = np.random.default_rng(seed).normal(0, 0.05, vectors.shape)
         matrices[:] = np.vstack([np.eye(dimensions) / distance for distance in range(1, context + 1)])
         return model
 
-    def layers(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the context vectors, the stacked position matrices, and the target vectors with the bias last.
+    @property
+    def layers(self) -> list[np.ndarray]:
+        """Views of the context vectors, the target vectors with the bias last, and the stacked position matrices.
 
-        One more context vector than there are units stands for the positions before a text.
+        Either sort of vector has a row for each unit, one for the positions before a text, and one for each class.
         """
-        width, units = self.dimensions, len(self.prior)
-        vectors, matrices, targets = np.split(flat, np.cumsum([(units + 1) * width, self.context * width * width]))
-        return vectors.reshape(-1, width), matrices.reshape(-1, width), targets.reshape(units, width + 1)
+        symbols = (len(self.parameters) - self.context * self.parameters.shape[1]) // 2
+        return [self.parameters[:symbols], self.parameters[symbols : 2 * symbols], self.parameters[2 * symbols :]]
+
+    def class_rows(self, units: np.ndarray) -> np.ndarray:
+        return len(self.prior) + 1 + units // _class_size(self.prior)
 
     def with_parameters(self, parameters: np.ndarray) -> LogBilinear:
         return replace(self, parameters=np.array(parameters, np.float32))
@@ -55,70 +62,106 @@ class LogBilinear:
         return np.column_stack([np.where(positions >= back, np.roll(units, back), outside) for back in distances])
 
     def log_probabilities(self, histories: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each unit's probability after its history, normalised over all units."""
-        vectors, matrices, targets = self.layers(self.parameters)
-        result = np.log(self.prior)[units]
-        for start in range(0, len(units), _TOKENS_SCORED_AT_ONCE):
-            rows = slice(start, start + _TOKENS_SCORED_AT_ONCE)
-            _, predicted = _predict(vectors, matrices, histories[rows])
-            scores = np.einsum("ij,ij->i", predicted, targets.take(units[rows], axis=0))
-            result[rows] += scores - _log_normalisers(predicted, targets, self.prior)
+        """The natural logarithm of each unit's probability after its history, normalised over all units.
+
+        Tokens are taken class by class, so that both normalisers are plain matrix products.
+        """
+        size, targets = _class_size(self.prior), self.layers[1]
+        class_prior = np.add.reduceat(self.prior, np.arange(0, len(self.prior), size))
+        class_targets = targets[len(self.prior) + 1 :][: len(class_prior)]
+        classes = (units // size).astype(np.uint16)
+        order, result = np.argsort(classes, kind="stable"), np.log(self.prior)[units]
+        cuts = np.union1d(np.cumsum(np.bincount(classes)), np.arange(0, len(units), _TOKENS_SCORED_AT_ONCE))
+        for tokens in np.split(order, cuts)[1:-1]:
+            number = int(classes[tokens[0]])
+            members = slice(number * size, min((number + 1) * size, len(self.prior)))
+            _, predicted = self._predict(histories.take(tokens, axis=0))
+            result[tokens] += (
+                np.einsum("ij,ij->i", predicted, targets.take(units[tokens], axis=0) + class_targets[number])
+                - _log_normalisers(predicted, class_targets, class_prior)
+                - _log_normalisers(predicted, targets[members], self.prior[members] / class_prior[number])
+            )
         return result
 
-    def contrast_gradient(self, histories: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the logistic loss of telling the true ``units`` from samples of the prior.
+    def contrast_gradient(
+        self, histories: np.ndarray, units: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``parameters`` that a batch touches, and the gradient of its contrastive loss by them.
 
-        The tokens are cut into as many equal groups as ``noise`` has rows, and each group is contrasted
-        with the samples in its row. The log prior cancels out of the odds, and nothing is normalised.
+        The loss is that of telling the true ``units`` from samples of the prior, once by their classes and once
+        by themselves. The tokens are cut into as many equal groups as ``noise`` has rows, and each group is
+        contrasted with the samples in its row. The log prior cancels out of the odds, and nothing is normalised.
         """
-        vectors, matrices, targets = self.layers(self.parameters)
-        inputs, predicted = _predict(vectors, matrices, histories)
+        _, targets, matrices = self.layers
+        inputs, predicted = self._predict(histories)
         grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
-        true, false = targets.take(units, axis=0), targets.take(noise, axis=0)
         odds = np.float32(np.log(noise.shape[1]))
-        true_errors = _sigmoid(np.einsum("ij,ij->i", predicted, true) - odds)[:, None] - 1
-        false_errors = _sigmoid(grouped @ false.swapaxes(1, 2) - odds)
-        by_predicted = (true_errors * true + (false_errors @ false).reshape(true.shape))[:, :-1]
-
-        by_targets = _add_rows(units, true_errors * predicted, targets.shape)
-        by_targets += _add_rows(noise, false_errors.swapaxes(1, 2) @ grouped, targets.shape)
-        by_vectors = _add_rows(histories, by_predicted @ matrices.T, vectors.shape)
-        return np.concatenate([by_vectors, (inputs.T @ by_predicted).ravel(), by_targets], dtype=np.float32)
+        true = false = true_total = false_total = by_predicted = 0
+        for true_rows, false_rows in ((self.class_rows(units), self.class_rows(noise)), (units, noise)):
+            true, false = true + targets.take(true_rows, axis=0), false + targets.take(false_rows, axis=0)
+            true_errors = _sigmoid(np.einsum("ij,ij->i", predicted, true) - odds)[:, None] - 1
+            false_errors = _sigmoid(grouped @ false.swapaxes(1, 2) - odds)
+            by_predicted = by_predicted + true_errors * true + (false_errors @ false).reshape(true.shape)
+            true_total, false_total = true_total + true_errors, false_total + false_errors
+        by_predicted[:, -1] = 0
+
+        seen, by_seen = _sum_rows(histories.ravel(), (by_predicted @ matrices.T).reshape(histories.size, -1))
+        parts = [
+            (self.class_rows(seen), by_seen),
+            (len(targets) + self.class_rows(units), true_total * predicted),
+            (len(targets) + self.class_rows(noise), false_total.swapaxes(1, 2) @ grouped),
+            (len(targets) + units, true_errors * predicted),
+            (len(targets) + noise, false_errors.swapaxes(1, 2) @ grouped),
+        ]
+        rows, by_rows = _sum_rows(
+            np.concatenate([numbers.ravel() for numbers, _ in parts]),
+            np.concatenate([values.reshape(numbers.size, -1) for numbers, values in parts]),
+        )
+        matrix_rows = np.arange(2 * len(targets), len(self.parameters))
+        return np.concatenate([seen, rows, matrix_rows]), np.concatenate([by_seen, by_rows, inputs.T @ by_predicted])
+
+    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context vectors side by side, and the predicted vectors, whose last element is 1 for the bias."""
+        vectors, _, matrices = self.layers
+        context = vectors.take(histories, axis=0) + vectors.take(self.class_rows(histories), axis=0)
+        inputs = context.reshape(len(histories), -1)
+        predicted = inputs @ matrices
+        predicted[:, -1] = 1
+        return inputs, predicted
 
 
 class ContrastiveTrainer:
-    """Noise-contrastive estimation with AdaGrad, on a copy of a model."""
+    """Noise-contrastive estimation with AdaGrad, on a copy of a model. A step only visits the rows that it changes."""
 
     def __init__(self, model: LogBilinear, rate: float, random: np.random.Generator):
         self.model = model.with_parameters(model.parameters)
         self.tokens = 0
         self._rate, self._random = np.float32(rate), random
-        self._squares = np.ones_like(model.parameters)
-        self._cumulative_prior = np.cumsum(model.prior)[:-1]
+        self._squares = np.ones(len(model.parameters), np.float32)
 
     def learn(self, units: np.ndarray, bounds: np.ndarray) -> None:
         """One pass in random order over the texts between ``bounds``. A few tokens repeat to fill the last group."""
-        histories = self.model.histories(units, bounds)
+        histories, prior, parameters = self.model.histories(units, bounds), self.model.prior, self.model.parameters
         order = np.resize(self._random.permutation(len(units)), len(units) + -len(units) % _TOKENS_PER_NOISE_DRAW)
-        for batch in np.split(order, range(_BATCH_TOKENS, len(order), _BATCH_TOKENS)):
-            draws = self._random.random((len(batch) // _TOKENS_PER_NOISE_DRAW, _NOISE_SAMPLES))
-            noise = np.searchsorted(self._cumulative_prior, draws)
-            gradient = self.model.contrast_gradient(histories.take(batch, axis=0), units[batch], noise)
-            self._squares += gradient * gradient
-            self.model.parameters[:] -= self._rate * gradient / np.sqrt(self._squares)
+        groups = order.reshape(-1, _TOKENS_PER_NOISE_DRAW)
+        draws = np.repeat(np.arange(len(prior)), self._random.multinomial(len(groups) * _NOISE_SAMPLES, prior))
+        noise = self._random.permutation(draws).reshape(len(groups), -1)
+        for first in range(0, len(groups), _BATCH_TOKENS // _TOKENS_PER_NOISE_DRAW):
+            within = slice(first, first + _BATCH_TOKENS // _TOKENS_PER_NOISE_DRAW)
+            batch = groups[within].ravel()
+            rows, gradient = self.model.contrast_gradient(histories.take(batch, axis=0), units[batch], noise[within])
+            self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+            gradient *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
+            parameters[rows] = parameters.take(rows, axis=0) - gradient
         self.tokens += len(units)
 
 
-def _predict(vectors: np.ndarray, matrices: np.ndarray, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The context vectors side by side, and the predicted vectors with a 1 appended for the bias."""
-    inputs = vectors.take(histories, axis=0).reshape(len(histories), -1)
-    predicted = np.ones((len(histories), matrices.shape[1] + 1), matrices.dtype)
-    predicted[:, :-1] = inputs @ matrices
-    return inputs, predicted
+def _class_size(prior: np.ndarray) -> int:
+    return math.isqrt(len(prior) - 1) + 1
 
 
 def _log_normalisers(predicted: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """For each predicted vector, the logarithm of the sum of ``prior * exp(score)`` over all units.
+    """For each predicted vector, the logarithm of the sum of ``prior * exp(score)`` over all targets.
 
     Single precision and powers of two are fastest. Sums that they cannot hold are taken again in logarithms.
     """
@@ -129,8 +172,8 @@ def _log_normalisers(predicted: np.ndarray, targets: np.ndarray, prior: np.ndarr
             scores = predicted[start : start + _TOKENS_IN_CACHE] @ columns
             sums[start : start + _TOKENS_IN_CACHE] = np.exp2(scores, out=scores) @ weights
         result = np.log(sums)
-    extreme = ~(np.abs(result) < 60)
-    result[extreme] = np.logaddexp.reduce(predicted[extreme] @ targets.T + np.log(prior), axis=1)
+    if (extreme := ~(np.abs(result) < 60)).any():
+        result[extreme] = np.logaddexp.reduce(predicted[extreme] @ targets.T + np.log(prior), axis=1)
     return result
 
 
@@ -138,7 +181,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _add_rows(numbers: np.ndarray, rows: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """A flat matrix of ``shape`` in which each of the ``rows`` is added to the row of its number."""
-    cells = numbers.reshape(-1, 1).astype(np.int64) * shape[1] + np.arange(shape[1])
-    return np.bincount(cells.ravel(), rows.ravel(), shape[0] * shape[1])
+def _sum_rows(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``numbers``, and for each the sum of its ``rows``."""
+    positions, distinct = number_distinct(numbers)
+    sums = np.zeros((len(distinct), rows.shape[1]), rows.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(positions, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
+    return distinct.to_numpy(), sums

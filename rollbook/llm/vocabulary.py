@@ -1,7 +1,8 @@
 """The exact vocabulary of a corpus, and texts as sequences of the units that a neural model predicts.
 
 A text's tokens are its words, with A to Z lower-cased, and one end mark. The end mark and the most frequent
-words are units of their own. Every other word, known or not, belongs to a unit chosen by its last bytes.
+words, or all of them, are units of their own. Every other word, known or not, belongs to a unit chosen by its
+last bytes. Units are numbered in the order of those endings, so that neighbours tend to be alike in use.
 """
 
 from __future__ import annotations
@@ -22,33 +23,38 @@ from rollbook.outputs.scratch import materialize
 
 # What is added to the count of every token, seen or not.
 SMOOTHING = 0.5
-UNIT_TYPE = np.dtype("<u2")
+WORD_UNITS = 100_000
+UNIT_TYPE = np.dtype("<i4")
 
 # No word is empty, so the empty string can stand for the end mark. Its unit is the first.
 _END_MARK = ""
 _END_UNIT = 0
 _ENDING_BYTES = 3
-_LONGEST_COMMON_WORD = 32
+_BYTES_PER_COMMON_WORD = 32
 _CHUNK_BYTES = 5 * 2**20
 _ENCODED = "units binary, n_known bigint, log_counts double, rare_words array<string>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The part of a vocabulary that every task holds: the common ``words``, most frequent first, with ``counts``."""
+    """The part of a vocabulary that every task holds: the common ``words``, most frequent first, with ``counts``.
+
+    ``units`` has the numbers of the first ``word_units`` words, followed by those of the endings.
+    """
 
     words: pa.Array
     counts: np.ndarray
     end_marks: int
     word_units: int
-    ending_units: int
+    units: np.ndarray
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts, lower=True)
         owners, (spellings, distinct) = words.owners, number_distinct(words.strings())
         ranks = pc.index_in(distinct, self.words).fill_null(len(self.words)).to_numpy()
-        units = 1 + np.where(ranks < self.word_units, ranks, self.word_units + _endings(distinct, self.ending_units))
-        ended = np.insert(units.astype(UNIT_TYPE)[spellings], words.firsts[1:], _END_UNIT)
+        by_ending = self.word_units + _endings(distinct, len(self.units) - self.word_units)
+        units = self.units[np.where(ranks < self.word_units, ranks, by_ending)]
+        ended = np.insert(units[spellings], words.firsts[1:], _END_UNIT)
 
         log_counts = np.append(np.log10(self.counts + SMOOTHING), 0)[ranks][spellings]
         rare = np.flatnonzero((ranks == len(self.words))[spellings])
@@ -99,15 +105,14 @@ class Vocabulary:
 
 
 def count_vocabulary(
-    docs: DataFrame, word_units: int = 383, ending_units: int = 256, max_common_words: int = 2**21
+    docs: DataFrame, word_units: int | None = WORD_UNITS, ending_units: int = 256, max_common_words: int = 2**21
 ) -> Vocabulary:
     """Count every token of every text; a null text is just an end mark.
 
-    The lexicon gets the short words that make up more than one in ``max_common_words`` tokens, which
-    bounds it. All others stay in a table and are found by a join, so every count is exact.
+    The lexicon gets the words that make up more than one in ``max_common_words`` tokens for every 32 bytes of
+    their length, which bounds it. All others stay in a table and are found by a join, so every count is exact.
+    Its first ``word_units`` words become units. With None, every word does, and all must then fit in a task.
     """
-    if word_units + ending_units >= np.iinfo(UNIT_TYPE).max:
-        raise ValueError("too many units")
     counted = map_texts(docs.select("text"), partial(_count, ending_units), "word string, ending int, count bigint")
     table = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     by_ending = table.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("size")).collect()
@@ -115,17 +120,21 @@ def count_vocabulary(
     end_marks = sum(row.tokens for row in by_ending if row.ending is None)
 
     words = table.where(F.col("word") != _END_MARK)
-    is_common = (F.col("count") > tokens // max_common_words) & (F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    share = 0 if word_units is None else 1 / max_common_words
+    is_common = F.col("count") > tokens * share * F.ceil(F.octet_length("word") / _BYTES_PER_COMMON_WORD)
     common = words.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts, own = common["count"].to_numpy(), min(word_units, common.num_rows)
-    lexicon = Lexicon(common["word"].combine_chunks(), counts, end_marks, own, ending_units)
+    counts, endings = common["count"].to_numpy(), common["ending"].to_numpy()[:word_units]
+    own, units = len(endings), np.empty(len(endings) + ending_units, UNIT_TYPE)
+    units[np.argsort(np.append(endings, np.arange(ending_units)), kind="stable")] = np.arange(1, len(units) + 1)
+    lexicon = Lexicon(common["word"].combine_chunks(), counts, end_marks, own, units)
 
     ending_mass = np.full(ending_units, SMOOTHING)
     for row in by_ending:
         if row.ending is not None:
             ending_mass[row.ending] += row.tokens + SMOOTHING * row.size
-    np.subtract.at(ending_mass, common["ending"].to_numpy()[:own], counts[:own] + SMOOTHING)
-    mass = np.concatenate([[end_marks + SMOOTHING], counts[:own] + SMOOTHING, ending_mass])
+    np.subtract.at(ending_mass, endings, counts[:own] + SMOOTHING)
+    mass = np.full(len(units) + 1, end_marks + SMOOTHING)
+    mass[units] = np.append(counts[:own] + SMOOTHING, ending_mass)
     return Vocabulary(tokens, size, lexicon, words.where(~is_common).select("word", "count"), mass)
 
 

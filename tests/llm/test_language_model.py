@@ -6,14 +6,15 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.language_model import Training, score_documents, score_encoded, train
 from rollbook.llm.log_bilinear import LogBilinear
 from rollbook.llm.queries import language_model_scores
-from rollbook.llm.vocabulary import count_vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents, is_held_out, stored, with_clashes, words_of
+from rollbook.llm.vocabulary import UNIT_TYPE, count_vocabulary
+from tests.llm.corpus import ODD_TEXTS, documents, is_held_out, prose, stored, with_clashes, words_of
 from tests.support import records, tuples
 
 COUNTED = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -29,10 +30,26 @@ def token_counts(texts: list[str | None]) -> Counter:
     return Counter(token for text in texts for token in [*words_of(text, lower=True), None])
 
 
+def plain_prediction(model: LogBilinear, history: list[int]) -> np.ndarray:
+    vectors, _, matrices = model.layers
+    by_position = zip(history, np.split(matrices, model.context), strict=True)
+    predicted = sum((vectors[unit] + vectors[model.class_rows(unit)]) @ matrix for unit, matrix in by_position)
+    return np.append(predicted[:-1], 1)
+
+
+def plain_probabilities(model: LogBilinear, history: list[int]) -> np.ndarray:
+    """Of every unit: that of its class among the classes, times its own within the class."""
+    odds = np.exp(model.layers[1] @ plain_prediction(model, history))
+    classes = model.class_rows(np.arange(len(model.prior)))
+    of_class = np.bincount(classes, model.prior, len(odds)) * odds
+    within = model.prior * odds[: len(classes)]
+    return of_class[classes] / of_class.sum() * within / np.bincount(classes, within)[classes]
+
+
 @pytest.fixture
 def random_model() -> LogBilinear:
     model = LogBilinear.untrained(np.array([0.4, 0.3, 0.2, 0.1]), context=2, dimensions=3, seed=0)
-    return replace(model, parameters=np.random.default_rng(0).normal(size=len(model.parameters)))
+    return replace(model, parameters=np.random.default_rng(0).normal(size=model.parameters.shape))
 
 
 def test_probabilities_sum_to_one_and_histories_stay_within_a_text(random_model):
@@ -52,14 +69,42 @@ def test_the_gradient_is_that_of_the_contrastive_loss(random_model):
     units, noise = np.array([1, 2, 2, 0]), np.array([[0, 3], [2, 2]])
 
     def loss(parameters: np.ndarray) -> float:
-        vectors, matrices, targets = random_model.layers(parameters)
-        odds = vectors[histories].reshape(4, -1) @ matrices @ targets[:, :-1].T + targets[:, -1] - math.log(2)
-        false = np.take_along_axis(odds, noise.repeat(2, axis=0), axis=1)
-        return np.logaddexp(0, -odds[np.arange(4), units]).sum() + np.logaddexp(0, false).sum()
-
-    here = random_model.parameters
-    slopes = [(loss(here + step) - loss(here)) / 1e-6 for step in np.eye(len(here)) * 1e-6]
-    assert random_model.contrast_gradient(histories, units, noise) == pytest.approx(slopes, abs=1e-3)
+        model, total = replace(random_model, parameters=parameters), 0.0
+        for history, unit, samples in zip(histories, units, noise.repeat(2, axis=0), strict=True):
+            scores, contrasted = model.layers[1] @ plain_prediction(model, history), np.append(unit, samples)
+            by_class = scores[model.class_rows(contrasted)] - math.log(2)
+            for odds in (by_class, by_class + scores[contrasted]):
+                total += np.logaddexp(0, -odds[0]) + np.logaddexp(0, odds[1:]).sum()
+        return total
+
+    here, gradient = random_model.parameters, np.zeros(random_model.parameters.shape)
+    slopes = [(loss(here + step.reshape(here.shape)) - loss(here)) / 1e-6 for step in np.eye(here.size) * 1e-6]
+    rows, by_rows = random_model.contrast_gradient(histories, units, noise)
+    gradient[rows] = by_rows
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-3)
+
+
+@pytest.mark.parametrize("word_units", [20, None])
+def test_a_trained_models_score_is_the_sum_over_single_tokens(spark, word_units):
+    long_word = "frequent" * 9
+    texts = [f"{prose(number, 60)} {long_word}" for number in range(30)]
+    counts, scored = token_counts(texts), [texts[0], "never SEEN ba", None]
+    vocabulary = count_vocabulary(documents(spark, enumerate(texts)), word_units, max_common_words=500)
+    model = train(vocabulary.encode(documents(spark, enumerate(texts)), "doc_id"), vocabulary, Training(portions=1))
+    own_words = vocabulary.lexicon.words.to_pylist()[: vocabulary.lexicon.word_units]
+    assert long_word in own_words and len(own_words) == (word_units or len(counts) - 1)
+
+    def plain_score(text: str | None) -> float:
+        units = np.frombuffer(vocabulary.lexicon.encode(pa.array([text or ""]))[0]["units"].as_py(), UNIT_TYPE)
+        history, total = [len(model.prior)] * model.context, 0.0
+        for token, unit in zip([*words_of(text, lower=True), None], units, strict=True):
+            share_of_unit = (counts[token] + 0.5) / vocabulary.mass[unit]
+            total += math.log10(plain_probabilities(model, history)[unit] * share_of_unit)
+            history = [unit, *history[:-1]]
+        return total
+
+    found = score_encoded(vocabulary.encode(documents(spark, enumerate(scored)), "doc_id"), vocabulary, model, "doc_id")
+    assert [row[-1] for row in tuples(found)] == pytest.approx(list(map(plain_score, scored)), rel=1e-5)
 
 
 def test_the_stored_documents_are_counted_exactly_and_predicted_better(spark, tables):

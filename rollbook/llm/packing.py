@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import chunks, map_texts
@@ -41,7 +41,7 @@ def cut_documents(
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit) and ``doc_tokens``. A null or empty text gives one piece with just the end id, and
     invalid UTF-8 is read as U+FFFD. Every row is a document of its own, also if its id is null or
-    repeated. Other columns are dropped.
+    repeated. Other columns are dropped. A task holds a long text whole, together with all its ids.
     """
     definition = read_tokenizer(tokenizer_path)
 
@@ -81,10 +81,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
 
 
 def pack_documents(docs: DataFrame, capacity: int = DEFAULT_CAPACITY, tokenizer_path: str | None = None) -> DataFrame:
-    """``cut_documents`` and ``pack_pieces`` in one. The ids are stored once and stay out of the ranking."""
+    """``cut_documents`` and ``pack_pieces`` in one. The ids are stored once and stay out of the ranking.
+
+    ``copy`` counts from 0 among the pieces with one id and start, which tells the copies of a mixed document apart.
+    """
     numbered = cut_documents(docs, capacity, tokenizer_path).withColumn("piece", F.monotonically_increasing_id())
     pieces = materialize(numbered)
-    places = materialize(pack_pieces(pieces.drop("ids"), capacity).select("piece", "sequence_id", "offset"))
+    namesakes = Window.partitionBy("doc_id", "start", F.when(F.isnull("doc_id"), F.col("piece"))).orderBy("piece")
+    copies = pieces.drop("ids").withColumn("copy", F.row_number().over(namesakes) - 1)
+    places = materialize(pack_pieces(copies, capacity).select("piece", "copy", "sequence_id", "offset"))
     return SideTable.of_numbers(places, places.count()).join_to(pieces, ["piece"], spread_by="piece").drop("piece")
 
 

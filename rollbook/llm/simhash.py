@@ -39,7 +39,7 @@ def fingerprint(shingle_words: int = 4) -> Column:
 
     A to Z are lower-cased. Every run of ``shingle_words`` words, joined by spaces, is hashed with XXH64,
     and a bit is set if it is in over half of the hashes. A shorter text is one shingle; a null text or
-    one without words has fingerprint 0.
+    one without words has fingerprint 0. A task holds a long text whole, with arrays of some fifteen times its size.
     """
     return text_function(partial(_fingerprints, width=shingle_words), "bigint")
 

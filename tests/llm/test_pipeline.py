@@ -39,6 +39,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert Counter(tuples(packed.where("start = 0").select("doc_id"))) == copies
     ids = np.frombuffer(packed.where("doc_id = 5").first().ids, ID_TYPE).tolist()
     assert Tokenizer.from_str(read_tokenizer()).decode(ids[:-1]) == changed["text"]
+    assert tuples(packed.where("doc_id = 5").select("copy", "start")) == [(0, 0), (1, 0)]
+    assert packed.select("doc_id", "copy", "start").distinct().count() == packed.count()
     assert packed.select("sequence_id", "offset").dropna().distinct().count() == packed.count()
 
 

@@ -6,7 +6,9 @@ No stream here has a watermark: deliveries come up to years late and must still
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,14 @@ REPLAY_BATCHES = 3
 BUCKETS_SETTING = "spark.rollbook.summaryBuckets"
 DEFAULT_BUCKETS = 16
 
+# State that never expires would outgrow the heap. RocksDB keeps it on disk, and checkpoints only what changed.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream with a declared schema."""
@@ -45,7 +55,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_
 def start(writer: DataStreamWriter, name: str, workspace: Workspace, interval: str | None) -> StreamingQuery:
     """Start from the stream's checkpoint. Without an ``interval`` such as "1 minute", stop once caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", workspace.stream_checkpoint(name)).start()
+    with _state_on_disk(workspace.spark):
+        return triggered.option("checkpointLocation", workspace.stream_checkpoint(name)).start()
 
 
 def fold_into(
@@ -81,3 +92,17 @@ def fold_into(
 def read_live(table: Table) -> DataFrame:
     """A table that a stream keeps current, without the columns that only serve its writing."""
     return table.read().drop("bucket", "batch")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the ``_STATE_SETTINGS`` that the session lacks, just while a stream starts and takes its copy."""
+    with _starting:
+        unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
+        for setting in unset:
+            spark.conf.set(setting, _STATE_SETTINGS[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)

@@ -10,13 +10,15 @@ from rollbook.functions.periods import PERIOD
 from rollbook.model.raw import Source
 from rollbook.model.star import INSTITUTIONS, STUDENT_FACTS, Star
 from rollbook.operators.joins import star_totals
-from rollbook.operators.rows import best_record
+from rollbook.operators.probing import not_yet_in
+from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import without_leftovers
 from rollbook.plans.ingest.raw_layer import FILE_IDENTITY
 from rollbook.plans.marts.dimensions import periods, sectors
-from rollbook.plans.star.dimensions import best_records, record_preference
+from rollbook.plans.star.dimensions import best_records
 from rollbook.sources.inputs import WAREHOUSE_TABLES, read_table, read_warehouse, tag_raw
+from rollbook.streaming.changes import KeyedTable
 from rollbook.streaming.runner import fold_into, read_live, replay, start
 
 FILE_REGISTRY = "file_registry"
@@ -24,39 +26,37 @@ INSTITUTION_RECORDS = "institution_records"
 SECTOR_TOTALS = "sector_totals"
 
 
+def file_registry(workspace: Workspace) -> KeyedTable:
+    return KeyedTable(workspace.live, FILE_REGISTRY, FILE_IDENTITY)
+
+
+def institution_records(workspace: Workspace) -> KeyedTable:
+    return KeyedTable(workspace.live, INSTITUTION_RECORDS, INSTITUTIONS.key)
+
+
 def register_files(
     deliveries: DataFrame, import_log: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one row per category, name and hash that the import log lacks, however often the file is sent."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*FILE_IDENTITY).agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.min("first_file_id").alias("first_file_id"),
-            F.max("max_size_bytes").alias("max_size_bytes"),
-        )
+    """Keep in the ``file_registry`` one row per category, name and hash that the import log lacks."""
+    registry = file_registry(workspace)
+    sent = deliveries.groupBy(*FILE_IDENTITY).agg(
+        F.count("*").alias("deliveries"),
+        F.min("file_id").alias("first_file_id"),
+        F.max("size_bytes").alias("max_size_bytes"),
+    )
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        each = batch.selectExpr(
-            *FILE_IDENTITY, "1L AS deliveries", "file_id AS first_file_id", "size_bytes AS max_size_bytes"
-        )
-        return combine(each).join(import_log, FILE_IDENTITY, "left_anti")
+    def record(changes: DataFrame, batch_id: int) -> None:
+        with temporary_stages(changes.sparkSession):
+            registry.record(not_yet_in(import_log, materialize(changes), FILE_IDENTITY), batch_id)
 
-    fold = fold_into(workspace.live.table(FILE_REGISTRY), FILE_IDENTITY, summarize, combine)
-    return start(deliveries.drop("content").writeStream.foreachBatch(fold), FILE_REGISTRY, workspace, interval)
+    return start(sent.writeStream.outputMode("update").foreachBatch(record), FILE_REGISTRY, workspace, interval)
 
 
 def track_institutions(raw_students: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
-    """Keep each institution's most complete record, by the same rule as the batch dimension."""
-    fold = fold_into(
-        workspace.live.table(INSTITUTION_RECORDS),
-        INSTITUTIONS.key,
-        lambda batch: best_records(batch, INSTITUTIONS),
-        lambda records: best_record(records, INSTITUTIONS.key, record_preference()),
-    )
-    rows = without_leftovers(tag_raw(raw_students, Source.STUDENTS))
-    needed = rows.select("id", "source", *_institution_columns(rows))
-    return start(needed.writeStream.foreachBatch(fold), INSTITUTION_RECORDS, workspace, interval)
+    """Keep in the ``institution_records`` each one's most complete record, by the rule of the batch dimension."""
+    best = best_records(without_leftovers(tag_raw(raw_students, Source.STUDENTS)), INSTITUTIONS)
+    updates = best.select(*INSTITUTIONS.columns, "completeness", "source_id").writeStream.outputMode("update")
+    return start(updates.foreachBatch(institution_records(workspace).record), INSTITUTION_RECORDS, workspace, interval)
 
 
 def track_sector_totals(
@@ -77,23 +77,33 @@ def track_sector_totals(
     return start(needed.writeStream.foreachBatch(fold), SECTOR_TOTALS, workspace, interval)
 
 
-def _institution_columns(rows: DataFrame) -> list[str]:
-    return [column for column in INSTITUTIONS.raw_columns if column in rows.columns]
+def _caught_up(stream: StreamingQuery, table: KeyedTable, merge: bool) -> DataFrame:
+    stream.awaitTermination()
+    if merge:
+        table.merge()
+    return table.read()
 
 
-def stream_file_registry(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the deliveries as a stream and return the registry of new files."""
-    workspace = Workspace(spark, out)
-    deliveries = replay(spark, data_dir, "source_files")
-    register_files(deliveries, read_table(spark, data_dir, "import_log"), workspace).awaitTermination()
-    return read_live(workspace.live.table(FILE_REGISTRY))
+def stream_file_registry(spark: SparkSession, data_dir: str, out: str | None = None, merge: bool = True) -> DataFrame:
+    """Replay the deliveries as a stream and return the registry of new files.
+
+    ``merge`` leaves the registry's folder with one current row per file; frequent small runs can do without.
+    """
+    workspace, import_log = Workspace(spark, out), read_table(spark, data_dir, "import_log")
+    stream = register_files(replay(spark, data_dir, "source_files"), import_log, workspace)
+    return _caught_up(stream, file_registry(workspace), merge)
+
 
+def stream_institution_upsert(
+    spark: SparkSession, data_dir: str, out: str | None = None, merge: bool = True
+) -> DataFrame:
+    """Replay the raw student rows as a stream and return each institution's most complete record.
 
-def stream_institution_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the raw student rows as a stream and return each institution's most complete record."""
+    ``merge`` leaves the table's folder with one current row per code; frequent small runs can do without.
+    """
     workspace = Workspace(spark, out)
-    track_institutions(replay(spark, data_dir, Source.STUDENTS.table), workspace).awaitTermination()
-    return workspace.live.table(INSTITUTION_RECORDS).read().select(*INSTITUTIONS.columns, "completeness", "source_id")
+    stream = track_institutions(replay(spark, data_dir, Source.STUDENTS.table), workspace)
+    return _caught_up(stream, institution_records(workspace), merge)
 
 
 def stream_sector_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from rollbook.functions.inference import effect_percent, is_significant, normal_
 from rollbook.functions.numbers import ratio
 from rollbook.functions.periods import PERIOD, period_label
 from rollbook.model.policy import ENROLLED, PUBLIC_SECTOR_POLICY, Policy
+from rollbook.operators.demeaning import fit_by_projections
 from rollbook.operators.fixed_effects import fit_fixed_effects
 from rollbook.outputs.scratch import materialize
 from rollbook.outputs.workspace import Workspace
@@ -28,6 +29,7 @@ MIN_PERIODS = 4
 MIN_OBSERVATIONS = 10
 SIZE_THRESHOLDS = (0, 500, 1000)
 LARGE_INSTITUTION = 1000
+MAX_DENSE_CELLS = 600
 
 _COUNTS = ["n_institutions", "n_obs"]
 
@@ -55,24 +57,17 @@ def usable(panel: DataFrame, policy: Policy) -> DataFrame:
     return kept.withColumns({"periods": periods, "y": F.log1p("total")}).where(F.col("periods") >= MIN_PERIODS)
 
 
-def two_way_effects(panel: DataFrame, policy: Policy, level: Column | None = None) -> DataFrame:
-    """Per ``sample`` of a panel marked ``treated`` or not: ``beta`` with its HC1 inference.
-
-    ``level`` names the second set of fixed effects; by default it is the period. ``estimate`` is
-    like ``beta``, but is also given for a perfect fit.
-    """
-    design = {"level": period_label() if level is None else level, "effect": F.when(F.col("treated"), "treated")}
+def two_way_effects(panel: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``sample`` of a panel marked ``treated`` or not: ``beta`` with its HC1 inference."""
+    design = {"level": period_label(), "effect": F.when(F.col("treated"), "treated")}
     n_obs = F.col("n_obs")
     correction = ratio(n_obs, n_obs - F.col("n_units") - F.col("n_levels"))
     return (
         fit_fixed_effects(usable(panel, policy).withColumns(design))
-        .withColumn("estimate", F.when(n_obs >= MIN_OBSERVATIONS, F.col("estimate")))
-        .withColumn("beta", F.when(~F.col("perfect"), F.col("estimate")))
+        .withColumn("beta", F.when((n_obs >= MIN_OBSERVATIONS) & ~F.col("perfect"), F.col("estimate")))
         .withColumn("std_error", F.when(F.col("beta").isNotNull(), F.sqrt(F.col("variance") * correction)))
         .select(
             "sample",
-            "n_levels",
-            "estimate",
             F.col("n_units").alias("n_institutions"),
             "n_obs",
             "beta",
@@ -87,7 +82,7 @@ def two_way_effects(panel: DataFrame, policy: Policy, level: Column | None = Non
 def effects_by_kind(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
     """One estimate per event kind, each from that kind's own observations."""
     marked = panel.withColumns({"sample": F.col("tipo_evento"), "treated": is_exposed(policy)})
-    return two_way_effects(marked, policy).withColumnRenamed("sample", "tipo_evento").drop("n_levels", "estimate")
+    return two_way_effects(marked, policy).withColumnRenamed("sample", "tipo_evento")
 
 
 def clustered_effects(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -> DataFrame:
@@ -112,9 +107,7 @@ def clustered_effects(panel: DataFrame, policy: Policy = PUBLIC_SECTOR_POLICY) -
     return estimates.select("*", *normal_interval("beta", "std_error"), p_value)
 
 
-def effects_by_sample(
-    panel: DataFrame, samples: Mapping[str, Sample], policy: Policy, level: Column | None = None
-) -> DataFrame:
+def effects_by_sample(panel: DataFrame, samples: Mapping[str, Sample], policy: Policy) -> DataFrame:
     """``two_way_effects`` for several variants at once. An empty sample keeps its row, with counts of 0."""
     variants = (
         F.struct(F.lit(name).alias("sample"), sample.keeps.alias("keeps"), sample.treated.alias("treated"))
@@ -123,7 +116,32 @@ def effects_by_sample(
     with_variants = panel.withColumn("variants", F.array(*variants))
     marked = with_variants.select(*panel.columns, F.inline("variants")).where("keeps")
     names = local_frame(panel.sparkSession, [(name,) for name in samples], "sample string")
-    return names.join(two_way_effects(marked, policy, level), "sample", "left").fillna(0, ["n_levels", *_COUNTS])
+    return names.join(two_way_effects(marked, policy), "sample", "left").fillna(0, _COUNTS)
+
+
+def local_fit(panel: DataFrame, place: str, policy: Policy) -> DataFrame:
+    """One row for the fit with an effect per institution and per *cell*, which is a ``place`` in a period.
+
+    Few cells are solved for exactly, in two passes. Beyond ``MAX_DENSE_CELLS`` they are absorbed by alternating
+    projections, which reach the same minimum with no limit on their number.
+    """
+    cell = F.xxhash64(F.to_json(F.struct(place, *PERIOD)))
+    design = {"sample": F.lit("all"), "level": cell, "x": is_exposed(policy).cast("int")}
+    observations = materialize(usable(panel.withColumns(design), policy).select("sample", "unit", "level", "x", "y"))
+    if 0 < observations.select("level").distinct().count() <= MAX_DENSE_CELLS:
+        named = {"level": F.col("level").cast("string"), "effect": F.when(F.col("x") == 1, "treated")}
+        fit = fit_fixed_effects(observations.withColumns(named))
+    else:
+        fit = fit_by_projections(observations)
+    units, beta = F.col("n_units"), F.when(F.col("n_obs") >= MIN_OBSERVATIONS, F.col("estimate"))
+    error = F.sqrt(F.col("clustered_variance") * ratio(units, units - 1))
+    return fit.select(
+        units.alias("n_institutions"),
+        F.col("n_levels").alias("n_cells"),
+        "n_obs",
+        beta.alias("beta"),
+        F.when(beta.isNotNull() & ~F.col("perfect"), error).alias("std_error"),
+    ).withColumn("effect_pct", effect_percent("beta"))
 
 
 def size_and_type_samples(policy: Policy) -> dict[str, Sample]:
@@ -200,16 +218,17 @@ def twfe_placebo_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def twfe_same_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the panel effect comparing public institutions only with private ones of the same department."""
-    policy = PUBLIC_SECTOR_POLICY
-    local_period = F.concat_ws(" ", period_label(), "nombre_departamento")
-    everyone = {"all": Sample(F.lit(True), is_exposed(policy))}
-    return effects_by_sample(_enrolment_panel(spark, data_dir), everyone, policy, local_period).select(
-        "n_institutions",
-        F.col("n_levels").alias("n_cells"),
-        "n_obs",
-        F.col("estimate").alias("beta"),
-        effect_percent("estimate").alias("effect_pct"),
-    )
+    return local_fit(_enrolment_panel(spark, data_dir), "nombre_departamento", PUBLIC_SECTOR_POLICY).drop("std_error")
+
+
+def twfe_same_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the panel effect within municipalities, so that no local shock of any half-year can pose as the policy.
+
+    The error is clustered by institution, with the factor G / (G - 1) for G of them.
+    """
+    panel = panel_totals(read_warehouse(spark, data_dir), ENROLLED, place="codigo_municipio")
+    fit = local_fit(panel, "codigo_municipio", PUBLIC_SECTOR_POLICY)
+    return fit.select("*", *normal_interval("beta", "std_error"), normal_p_value("beta", "std_error").alias("p_value"))
 
 
 def panel_event_study(spark: SparkSession, data_dir: str) -> DataFrame:

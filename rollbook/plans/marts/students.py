@@ -52,14 +52,16 @@ def sector_series(star: Star, *kinds: str) -> DataFrame:
     )
 
 
-def panel_totals(star: Star, *kinds: str, institution_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One observation per event kind, institution, department and period."""
+def panel_totals(
+    star: Star, *kinds: str, institution_columns: tuple[str, ...] = (), place: str = "nombre_departamento"
+) -> DataFrame:
+    """One observation per event kind, institution, period and ``place``, by default the department."""
     return star_totals(
         head_counts(star, *kinds),
         ["total"],
         ["tipo_evento"],
         institucion_id=sectors(star, "codigo_ies", *institution_columns),
-        geografia_ies_id=attributes(star, PLACES, "nombre_departamento"),
+        geografia_ies_id=attributes(star, PLACES, place),
         tiempo_id=periods(star),
     )
 

@@ -90,7 +90,8 @@ def pack_documents(docs: DataFrame, capacity: int = DEFAULT_CAPACITY, tokenizer_
     namesakes = Window.partitionBy("doc_id", "start", F.when(F.isnull("doc_id"), F.col("piece"))).orderBy("piece")
     copies = pieces.drop("ids").withColumn("copy", F.row_number().over(namesakes) - 1)
     places = materialize(pack_pieces(copies, capacity).select("piece", "copy", "sequence_id", "offset"))
-    return SideTable.of_numbers(places, places.count()).join_to(pieces, ["piece"], spread_by="piece").drop("piece")
+    strategy = "broadcast" if SideTable.of_numbers(places, places.count()).fits_broadcast else "merge"
+    return pieces.join(places.hint(strategy), "piece").drop("piece")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = DEFAULT_CAPACITY, pad_id: int = 0) -> DataFrame:

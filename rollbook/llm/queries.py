@@ -64,7 +64,10 @@ def held_out(folds: int) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, contiguous in ``doc_id``, with its checksum."""
+    """Each document's place in 16 shards of nearly equal bytes, contiguous in ``doc_id``, with its checksum.
+
+    A null text has the checksum of the empty one, which is 0.
+    """
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     digests = read_corpus_table(spark, data_dir).select("doc_id", sharding.stored_bytes().alias("size"), checksum)
     # Finding the ranges takes a pass of its own, which would otherwise read all texts again.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.packing import assemble_sequences, cut_documents, pack_pieces, shortest_pack_first
 from rollbook.llm.queries import packed_pieces
 from rollbook.llm.tokens import Encoder, read_tokenizer
+from rollbook.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, stored, with_clashes
 from tests.support import records
 
@@ -96,3 +98,27 @@ def test_no_documents_give_no_sequences_and_long_pieces_are_refused(spark):
     assert records(assemble_sequences(pack_pieces(cut_documents(documents(spark, []))))) == []
     with pytest.raises(ValueError, match="from 1 to 2"):
         pack_pieces(cut_documents(documents(spark, [(1, "three short words")])), capacity=2)
+
+
+def pack_one_by_one(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Each piece goes to the shortest pack. Once that has no room for a length, new packs are filled in turn."""
+    packs: list[list[int]] = []
+    for length, count in sorted(Counter(lengths).items(), reverse=True):
+        opened: list[list[int]] = []
+        for _ in range(count):
+            shortest = min(packs, key=lambda pack: (sum(pack), pack), default=[capacity])
+            if (target := next((pack for pack in (shortest, *opened) if sum(pack) + length <= capacity), None)) is None:
+                opened.append(target := [])
+            target.append(length)
+        packs += opened
+    return packs
+
+
+def test_pieces_get_the_places_that_packing_them_one_by_one_gives(spark):
+    lengths = [*random.Random(0).sample(range(1, 500), 150), *[512] * 5, *[1024] * 3]
+    pieces = local_frame(spark, enumerate(lengths), "doc_id long, length long").selectExpr("*", "0 AS start")
+    sequences = defaultdict(list)
+    for piece in sorted(records(pack_pieces(pieces)), key=lambda piece: piece["offset"]):
+        assert piece["offset"] == sum(sequences[piece["sequence_id"]])
+        sequences[piece["sequence_id"]].append(piece["length"])
+    assert sorted(sequences.values()) == sorted(pack_one_by_one(lengths, 1024))

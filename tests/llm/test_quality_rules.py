@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from rollbook.llm.quality_rules import POLICIES, RULES, ablate, apply_policy, build_ledger, keep_passing, mask
 from rollbook.llm.queries import rule_ablations, rule_verdicts
-from tests.llm.corpus import ODD_TEXTS, documents, extras_survive, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, extras_survive, prose, with_clashes, words_of
 from tests.support import assert_same_rows, crosscheck_rows, records, tuples
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -67,3 +69,32 @@ def test_filtering_leaves_rows_as_they_are(spark):
 def test_an_empty_table_gives_an_empty_ledger(spark):
     ledger = build_ledger(documents(spark, []))
     assert records(ledger) == records(ablate(ledger)) == []
+
+
+def plain_measurements(text: str) -> dict[str, int]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
+    repeated = {window for window, count in Counter(windows).items() if count > 1}
+    covered = {start + step for start, window in enumerate(windows) if window in repeated for step in range(3)}
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(covered),
+        "n_lines": len(lines),
+        "dup_line_bytes": sum(len(line.encode()) * (count - 1) for line, count in Counter(lines).items()),
+        "n_bytes": len(text.encode()),
+        "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
+        "n_top_word": max(Counter(words).values(), default=0),
+        "n_capitals": sum(map(text.count, string.ascii_uppercase)),
+    }
+
+
+def test_every_measurement_equals_counting_by_hand_even_in_megabytes_of_text(spark):
+    draw = random.Random(1)
+    jumbles = ["".join(draw.choices([*"aB7é#  \n\n\r", "ab ba ", "漢"], k=draw.randrange(80))) for _ in range(300)]
+    texts = [*ODD_TEXTS, *jumbles, "\n".join([prose(5, 30_000)] * 15)]
+    for row in records(build_ledger(documents(spark, enumerate(texts))).drop("failures")):
+        text = texts[row.pop("doc_id")]
+        assert row == plain_measurements(text or "")

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -66,3 +68,17 @@ def test_shards_are_written_in_the_chosen_order(spark, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), 2, order=-F.col("doc_id"))
     written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "doc_id")
     assert tuples(written) == [(0, 0, 3), (0, 1, 2), (1, 0, 1), (1, 1, 0)]
+
+
+def test_shards_equal_cutting_one_long_line_of_bytes(spark, tmp_path, as_if_huge):
+    draw = random.Random(0)
+    rows = [(number, draw.choice([None, "", "é" * draw.randrange(300)])) for number in draw.sample(range(9999), 400)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    contents = {number: (text or "").encode() for number, text in sorted(rows)}
+    total, before, slots, expected = sum(len(content) + 1 for content in contents.values()), 0, Counter(), []
+    for number, content in contents.items():
+        size = len(content) + 1
+        shard = int((before + Fraction(size, 2)) / total * 16)
+        expected.append((number, size, zlib.crc32(content), "bytes", shard, slots[shard], None))
+        before, slots[shard] = before + size, slots[shard] + 1
+    assert tuples(document_shards(spark, str(tmp_path))) == expected

@@ -14,7 +14,10 @@ from rollbook.functions.periods import Period
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
 from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.workspace import Workspace
+from rollbook.plans.cleaning.increments import append_unified
+from rollbook.plans.ingest.decoding import decode_folder
 from rollbook.plans.ingest.deliveries import Deliveries, Limits
+from rollbook.plans.ingest.folders import load_csv_folder
 from rollbook.plans.runs.analysis import run_analysis
 from rollbook.plans.runs.load import run_load
 from rollbook.plans.runs.staged import build_warehouse
@@ -22,6 +25,7 @@ from rollbook.plans.star.build import report_star, table_sizes
 from rollbook.plans.star.refresh import refresh_star
 from rollbook.session import build_session
 from rollbook.sources.inputs import read_raw, read_warehouse
+from rollbook.sources.ranged_csv import MAX_RECORD_BYTES
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -35,6 +39,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_load(deliveries, Workspace(spark, options.out), options.skip_ingest, options.skip_export, limits)
 
 
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    records = load_csv_folder(options.files, Workspace(spark, options.out), round(options.max_record_mib * 2**20))
+    return records.groupBy("category", "file_name", "encoding", "accepted").count()
+
+
+def _decode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return decode_folder(options.files, Workspace(spark, options.out))
+
+
+def _unify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return append_unified(read_raw(spark, options.data), Workspace(spark, options.out))
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, options.out)
     refresh_star(read_raw(spark, options.data), workspace, options.run)
@@ -77,12 +94,13 @@ def parser() -> argparse.ArgumentParser:
     root.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
     commands = root.add_subparsers(required=True)
     data = {"metavar": "FOLDER", "help": "folder of the input Parquet tables"}
+    files = {"metavar": "FOLDER", "help": "folder with one subfolder of files per category"}
     out = {"metavar": "FOLDER", "help": "folder for all tables and reports"}
 
     load = commands.add_parser("load", help="load deliveries into a checked, documented and exported star")
     origin = load.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", **data)
-    origin.add_argument("--files", metavar="FOLDER", help="folder with one subfolder of files per category")
+    origin.add_argument("--files", **files)
     origin.add_argument("--binaries", metavar="FOLDER", help="folder of the tables workbook_files and source_files")
     load.add_argument("--out", required=True, **out)
     load.add_argument("--skip-ingest", action="store_true", help="admit no new files")
@@ -92,6 +110,23 @@ def parser() -> argparse.ArgumentParser:
     load.add_argument("--header-rows", type=int, default=Limits.header_rows, help="top rows that may hold a header")
     load.set_defaults(command=_load)
 
+    load_csv = commands.add_parser("load-csv", help="load only the CSV files of a folder, whatever their size")
+    load_csv.add_argument("--files", required=True, **files)
+    load_csv.add_argument("--out", required=True, **out)
+    longest = {"type": float, "default": MAX_RECORD_BYTES / 2**20, "metavar": "MIB"}
+    load_csv.add_argument("--max-record-mib", help="set aside a record whose lines are longer together", **longest)
+    load_csv.set_defaults(command=_load_csv)
+
+    decode = commands.add_parser("decode", help="show the cells of a folder's workbooks and report unreadable ones")
+    decode.add_argument("--files", required=True, **files)
+    decode.add_argument("--out", required=True, **out)
+    decode.set_defaults(command=_decode)
+
+    unify = commands.add_parser("unify", help="add newly arrived raw rows to the unified layer, without duplicates")
+    unify.add_argument("--data", required=True, **data)
+    unify.add_argument("--out", required=True, **out)
+    unify.set_defaults(command=_unify)
+
     build = commands.add_parser("build", help="build the star from the raw tables, resuming after a stop")
     build.add_argument("--data", required=True, **data)
     build.add_argument("--out", required=True, **out)

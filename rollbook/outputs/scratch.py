@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove afterwards all that ``materialize`` stores in this block.
 
     The function that is handed out materializes a result that has to outlast the block.
@@ -47,7 +47,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     with Files(spark, folder).new_folder(folder, keep=False):
         token = _stage_folder.set(folder)
         try:
-            yield lambda rows: _stage(rows, outer, None)
+            yield lambda rows, partition_by=None: _stage(rows, outer, partition_by)
         finally:
             _stage_folder.reset(token)
 

@@ -25,8 +25,8 @@ def apply_changes(table: Table, added: DataFrame, removed_keys: DataFrame) -> No
         table.append(added)
 
 
-def restate(table: Table, keys: DataFrame, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
-    """Make ``rows`` all that the table holds for ``keys``, which are unique in both.
+def restate(table: Table, probe: Probe, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
+    """Make ``rows`` all that the table holds for the probe's keys, which are unique in both.
 
     A stored row that equals the new one, but for the columns to be ignored, stays as it is.
     """
@@ -34,7 +34,7 @@ def restate(table: Table, keys: DataFrame, rows: DataFrame, ignoring: Sequence[s
         table.replace(rows)
         return
     content = fingerprint(F.struct(*rows.drop(*ignoring).columns)).alias("__content")
-    before = materialize(Probe.of(keys).matches(table.read()).select(*keys.columns, content))
+    before = materialize(probe.matches(table.read()).select(*probe.keys.columns, content))
     after = rows.select("*", content)
     added = after.join(before, "__content", "left_anti").drop("__content")
-    apply_changes(table, added, before.join(after, "__content", "left_anti").select(*keys.columns))
+    apply_changes(table, added, before.join(after, "__content", "left_anti").select(*probe.keys.columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +42,10 @@ def own_bookkeeping(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column in BOOKKEEPING and column != "category"]
 
 
-def stage_by_category(rows: DataFrame) -> DataFrame:
+def stage_by_category(rows: DataFrame, store: Callable[..., DataFrame] = materialize) -> DataFrame:
     """Compute the rows once and store them so that a filter on ``category`` reads only its own files."""
     # An empty partition value would come back as null, hence the prefix.
-    staged = materialize(rows.withColumn("category", F.concat(F.lit("-"), "category")), "category")
+    staged = store(rows.withColumn("category", F.concat(F.lit("-"), "category")), "category")
     return staged.withColumn("category", F.substr("category", F.lit(2)))
 
 

@@ -21,6 +21,9 @@ from rollbook.plans.cleaning.categories import replace_categories, stack_categor
 from rollbook.session import local_frame
 from rollbook.sources.inputs import read_raw
 
+# What runs that add to the unified layer remember of its rows.
+UNIFIED_DIGESTS = "unified_digests"
+
 _ACCOUNT = "category string, rows_in bigint, empty_rows bigint, duplicates bigint, rows_out bigint, years array<bigint>"
 
 
@@ -75,6 +78,7 @@ def store_unified(rows: DataFrame, workspace: Workspace, is_clean: bool = False)
         staged = stage_by_category(unpack(noted, "cells", columns))
         accounts = _accounts(staged).collect()
         layouts = {row.category: ["id", "source", "copies", "ano", *compress(columns, row.used)] for row in accounts}
+        workspace.control.table(UNIFIED_DIGESTS).retire()
         replace_categories(staged.where("__filled"), layouts, workspace.unified, UNIFIED_SUFFIX)
     return local_frame(workspace.spark, [(row.category, *row.counts) for row in accounts], _ACCOUNT)
 

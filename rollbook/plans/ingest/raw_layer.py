@@ -65,7 +65,8 @@ def append_rows(files: DataFrame, staged: DataFrame, layer: Layer) -> None:
     ``files`` has the ``names`` in each file's header and whether that was ``detected``; ``staged`` comes from
     ``stage_by_category``. Rows carry their file's name and hash, so a repeated call doubles nothing.
     """
-    tables = layer.read()
+    existing = set(layer.names())
+    tables = layer.read(sorted(existing.intersection(categories_of(files))) if existing else [])
     stored = stack_categories(layer.spark, tables)
     if "file_hash" in stored.columns:
         files = materialize(files.join(stored.select(*FILE_IDENTITY).distinct(), FILE_IDENTITY, "left_anti"))

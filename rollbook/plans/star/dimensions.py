@@ -94,9 +94,9 @@ def preferred(records: DataFrame) -> DataFrame:
     return best_record(records, ["dimension", "key"], record_preference())
 
 
-def members_of(records: DataFrame, dimension: Dimension) -> DataFrame:
-    """One dimension's members, without ids, from the ``winning_records`` of all dimensions."""
-    return _as_columns(records.where(f"dimension = {star.DIMENSIONS.index(dimension)}"), dimension)
+def members_of(records: DataFrame, dimension: Dimension, *leading: str) -> DataFrame:
+    """One dimension's attributes from the ``winning_records`` of all, after any ``leading`` SQL expressions."""
+    return _as_columns(records.where(f"dimension = {star.DIMENSIONS.index(dimension)}"), dimension, *leading)
 
 
 def _distinct_records(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

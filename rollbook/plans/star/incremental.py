@@ -16,13 +16,14 @@ from rollbook.functions.periods import PERIOD, utc_now
 from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension, Star
 from rollbook.operators.joins import SideTable, star_totals
 from rollbook.operators.numbering import number_rows
+from rollbook.operators.rows import union_aligned
 from rollbook.outputs.footers import footer_maxima, last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.store import Table
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.star.checks import ConstraintError, keeps_ids
 from rollbook.plans.star.dimensions import best_records, dimension_input
-from rollbook.plans.star.facts import resolve_raw, stored_lookups, used_keys, with_ids
+from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
 from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
@@ -31,20 +32,16 @@ _SLICE = ["tipo_evento", *PERIOD]
 _BUSINESS_GRAIN = ["tipo_evento", *(code.name for code in STUDENT_FACTS.codes)]
 
 
-def upsert_members(
-    stored: DataFrame, incoming: DataFrame, dimension: Dimension, after: int, whole_records: bool = False
-) -> DataFrame:
+def upsert_members(stored: DataFrame, incoming: DataFrame, dimension: Dimension, after: int) -> DataFrame:
     """Merge members on their business key; ``action`` tells whether each was kept, updated or inserted.
 
-    An incoming null leaves the stored value alone, unless ``whole_records`` are to be taken. New ids
-    continue from ``after``.
+    An incoming null leaves the stored value alone. New ids continue from ``after``.
     """
     key, now = list(dimension.key), utc_now()
     attributes = [column for column in incoming.columns if column not in key]
     offers = incoming.select(*key, F.struct(*attributes).alias("offer"))
-    choice = "if(offer IS NULL, {0}, offer.{0})" if whole_records else "coalesce(offer.{0}, {0})"
-    merged = {name: F.expr(choice.format(name)) for name in attributes}
-    unchanged = F.expr(" AND ".join(f"{choice.format(name)} <=> {name}" for name in attributes))
+    merged = {name: F.expr(f"coalesce(offer.{name}, {name})") for name in attributes}
+    unchanged = F.expr(" AND ".join(f"coalesce(offer.{name}, {name}) <=> {name}" for name in attributes))
     existing = (
         stored.join(offers, key, "left")
         .withColumn("action", F.when(unchanged, "keep").otherwise("update"))
@@ -150,9 +147,11 @@ def _with_warehouse_ids(new_facts: DataFrame, members: Star, workspace: Workspac
     referred = footer_maxima(stored_facts, columns, STUDENT_FACTS.partition_by).collect()[0]
 
     def extend(dimension: Dimension) -> None:
-        table, used = workspace.star.table(dimension.name), used_keys({STUDENT_FACTS: new_facts}, dimension)
+        table = workspace.star.table(dimension.name)
+        roles = [reference for reference in references if reference.dimension is dimension]
+        used = union_aligned(new_facts.select(*role.code_columns).toDF(*dimension.key) for role in roles).distinct()
         needed = members[dimension.name].drop("id").join(used, list(dimension.key), "left_semi")
-        after = max(last_id(table), *(referred[role.column] for role in references if role.dimension is dimension))
+        after = max(last_id(table), *(referred[role.column] for role in roles))
         table.append(_new_members(table.read(), needed, dimension, after))
 
     for_each(workspace.spark, extend, STUDENT_FACTS.dimensions)

@@ -11,52 +11,43 @@ and new ids come from Parquet footers.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.periods import PERIOD
-from rollbook.model.star import DIMENSIONS, FACTS, INSTITUTIONS, Dimension, Fact, Star
-from rollbook.operators.joins import SideTable, star_totals
-from rollbook.operators.numbering import number_rows
+from rollbook.model.raw import data_columns
+from rollbook.model.star import FACTS, INSTITUTIONS, Fact, Star
+from rollbook.operators.joins import star_totals
 from rollbook.operators.probing import Probe, not_yet_in
 from rollbook.operators.rows import best_record, union_aligned
 from rollbook.outputs.footers import last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.store import Table
-from rollbook.outputs.upserts import apply_changes, restate
+from rollbook.outputs.upserts import restate
 from rollbook.outputs.workspace import Workspace
-from rollbook.plans.cleaning.unify import conform, row_digest
+from rollbook.plans.cleaning.increments import RUN_STARTS, in_runs, remember, unseen, with_digests
+from rollbook.plans.cleaning.unify import conform
 from rollbook.plans.marts.dimensions import attributes, periods
 from rollbook.plans.star.checks import warn_of_orphans
-from rollbook.plans.star.dimensions import dimension_input, members_of, preferred, winning_records
 from rollbook.plans.star.facts import (
-    Lookups,
     accepted_facts,
     awaits_members,
     fact_texts,
-    lowest_ids,
     read_texts,
     rejected_rows,
     resolve,
     stage_resolved,
-    used_keys,
 )
-from rollbook.plans.star.incremental import upsert_members
-from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members
+from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts
+from rollbook.plans.star.members import lookups_for, refresh_dimensions
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw
 
-RUN_STARTS = (date(2024, 1, 1), date(2025, 1, 1))
-
-_BEST_RECORDS = "best_records"
 _RECEIVED = "received_rows"
 
-# Copies share their category and year, so digests are filed under those. A hash bounds the number of folders.
-_DIGEST_BUCKETS = 1024
-
 
 def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -> None:
     """Take new raw rows into the star; the facts that this appends are marked with ``run``.
@@ -69,23 +60,14 @@ def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -
     spark, received = workspace.spark, workspace.refresh_state.table(_RECEIVED)
 
     def prepare_rows() -> tuple[DataFrame, dict[Fact, DataFrame]]:
-        rows = unseen_rows(raw, received)
+        rows = unseen(materialize(_distinct_rows(raw)), received)
         return rows, for_each(spark, lambda fact: materialize(_with_waiting_rows(rows, fact, workspace)), FACTS)
 
     with temporary_stages(spark):
-        (unseen, typed), _ = side_by_side(spark, prepare_rows, lambda: _refresh_dimensions(raw, workspace))
-        lookups = _lookups_for(typed, workspace)
+        (new_rows, typed), _ = side_by_side(spark, prepare_rows, lambda: refresh_dimensions(raw, workspace))
+        lookups = lookups_for(typed, workspace)
         for_each(spark, lambda fact: _append_facts(resolve(typed[fact], fact, lookups), fact, workspace, run), FACTS)
-        received.append(unseen.select("digest", "bucket").hint("rebalance", "bucket"), ["bucket"])
-
-
-def unseen_rows(raw: DataFrame, received: Table) -> DataFrame:
-    """One of each set of copies among the raw rows, unless its ``digest`` was ``received`` before."""
-    rows = materialize(_distinct_rows(raw))
-    if not received.exists():
-        return rows
-    buckets = rows.agg(F.collect_set("bucket")).collect()[0][0]
-    return materialize(not_yet_in(received.read().where(F.col("bucket").isin(buckets)), rows, ["digest"]))
+        remember(new_rows, received)
 
 
 def facts_by_run(star: Star) -> DataFrame:
@@ -102,34 +84,9 @@ def facts_by_run(star: Star) -> DataFrame:
 
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
-    rows = conform(raw)
-    needed = sorted({column for fact in FACTS for column in fact.raw_columns}.intersection(rows.columns))
-    bucket = F.pmod(F.hash("category", F.col("ano").cast("bigint")), F.lit(_DIGEST_BUCKETS)).alias("bucket")
-    digested = rows.select(row_digest(rows).alias("digest"), bucket, "id", "source", "category", *needed)
-    return best_record(digested, ["digest"], ["id", "source"])
-
-
-def _refresh_dimensions(raw: DataFrame, workspace: Workspace) -> None:
-    """Let the delivered records compete with the best ones of their keys, and store the members that change."""
-    records = workspace.refresh_state.table(_BEST_RECORDS)
-    winners = materialize(winning_records(dimension_input(raw), DIMENSIONS))
-    keys = winners.select("dimension", "key")
-    if records.exists():
-        winners = materialize(preferred(winners.unionByName(Probe.of(keys).matches(records.read()))))
-
-    def refresh(dimension: Dimension) -> None:
-        table, members = workspace.star.table(dimension.name), members_of(winners, dimension)
-        if not table.exists():
-            table.replace(stamped_members(number_rows(members, dimension.key)))
-            return
-        rivals = materialize(Probe.of(members.select(*dimension.key)).matches(table.read()))
-        merged = materialize(upsert_members(rivals, members, dimension, last_id(table), whole_records=True))
-        changed = merged.where("action != 'keep'").drop("action")
-        apply_changes(table, changed, removed_keys=merged.where("action = 'update'").select("id"))
-
-    side_by_side(
-        workspace.spark, lambda: restate(records, keys, winners), lambda: for_each(workspace.spark, refresh, DIMENSIONS)
-    )
+    """One of each set of copies, with only the data columns that some fact reads."""
+    unused = set(data_columns(raw.columns)).difference(*(fact.raw_columns for fact in FACTS))
+    return best_record(with_digests(conform(raw)).drop(*unused), ["__digest"], ["id", "source"])
 
 
 def _waiting_rows(fact: Fact, workspace: Workspace) -> Table:
@@ -144,16 +101,6 @@ def _with_waiting_rows(rows: DataFrame, fact: Fact, workspace: Workspace) -> Dat
     return read_texts(texts, fact)
 
 
-def _lookups_for(typed: Mapping[Fact, DataFrame], workspace: Workspace) -> Lookups:
-    """Lookups in just the members that the rows name, which are few where the dimension is not."""
-
-    def lookup(dimension: Dimension) -> SideTable:
-        named = Probe.of(used_keys(typed, dimension)).matches(workspace.star.table(dimension.name).read())
-        return SideTable.stage(lowest_ids(named, dimension))
-
-    return for_each(workspace.spark, lookup, DIMENSIONS)
-
-
 def _append_facts(rows: DataFrame, fact: Fact, workspace: Workspace, run: int | None) -> None:
     """Store the accepted rows that are not stored yet, and tell the quarantine and the next run about the others."""
     table, resolved = workspace.star.table(fact.name), stage_resolved(rows)
@@ -163,7 +110,7 @@ def _append_facts(rows: DataFrame, fact: Fact, workspace: Workspace, run: int |
     table.append(as_stored(numbered_facts(new, after, run), fact), fact.partition_by)
 
     # A row leaves the queue last, so that a repeated run still takes it out of the quarantine.
-    judged, waiting = resolved.select("source_id"), resolved.where(awaits_members(fact))
+    judged, waiting = Probe.of(resolved.select("source_id")), resolved.where(awaits_members(fact))
     restate(workspace.quarantine.table(fact.name), judged, rejected_rows(resolved), ignoring=["created_at"])
     _waiting_rows(fact, workspace).replace(waiting.select("source_id", "category", "delivered.*"))
 
@@ -175,10 +122,9 @@ def star_incremental_refresh(
 
     All references are then checked, and the result tells from the stored star what each run appended.
     """
-    workspace, raw = Workspace(spark, out), read_raw(spark, data_dir)
-    arrives_in = sum(((F.col("loaded_at") >= F.lit(start)).cast("int") for start in run_starts), F.lit(1))
-    for run in range(1, len(run_starts) + 2):
-        refresh_star(raw.where(arrives_in == run), workspace, run)
+    workspace = Workspace(spark, out)
+    for run, raw in in_runs(read_raw(spark, data_dir), run_starts).items():
+        refresh_star(raw, workspace, run)
     star = workspace.star.read()
     workspace.write_json("star_references", warn_of_orphans(star))
     return facts_by_run(star)

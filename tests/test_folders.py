@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from rollbook import cli
 from rollbook.plans.ingest import folders
 from rollbook.plans.ingest.admission import admit
 from rollbook.plans.ingest.datasets import read_datasets
@@ -170,3 +171,10 @@ def test_a_listing_reads_no_content_and_tells_nested_namesakes_apart(spark, inbo
     listing.explain()
     assert "content" not in capsys.readouterr().out.partition("ReadSchema")[2]
     assert tuples(listing.groupBy("category", "file_name").agg(F.count_distinct("file_id"))) == [("plan", "a.csv", 2)]
+
+
+def test_csv_files_are_loaded_from_the_command_line(spark, inbox, workspace, capsys):
+    deliver(inbox, {"a.csv": b"x,y\n\xf1,2\n"})
+    cli.main(["load-csv", "--files", str(inbox), "--out", workspace.root])
+    assert "latin-1" in capsys.readouterr().out
+    assert tuples(workspace.datasets.table("plan").read().select("x", "y")) == [("ñ", "2")]

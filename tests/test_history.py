@@ -59,7 +59,7 @@ def test_stored_files_are_only_rewritten_if_one_of_their_rows_goes(spark, worksp
 
     def restated(keys, rows):
         given = local_frame(spark, rows, "id int, notes array<string>, stamp int")
-        restate(table, local_frame(spark, [(key,) for key in keys], "id int"), given, ignoring=["stamp"])
+        restate(table, Probe.of(local_frame(spark, [(key,) for key in keys], "id int")), given, ignoring=["stamp"])
         return set(Path(table.path).glob("*.parquet"))
 
     first = restated([1, 2, 3], [(1, ["a"], 0), (2, None, 0), (3, [], 0)])

@@ -6,8 +6,9 @@ No row is read, and unlike a counter that is stored beside the table, the answer
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.outputs.store import Table
@@ -21,14 +22,20 @@ def footer_maxima(table: Table, columns: Sequence[str], partition_by: Sequence[s
 
     At least one of them must lie in the files; the value of a partition column comes from the folder names.
     """
-    session = table.spark.newSession()
-    for setting, value in _PUSHDOWN_SETTINGS.items():
-        session.conf.set(setting, value)
     in_files = [F.max(column).alias(column) for column in columns if column not in partition_by]
-    per_partition = Table(session, table.path).read().groupBy(*partition_by).agg(*in_files)
+    per_partition = Table(_footer_session(table.spark), table.path).read().groupBy(*partition_by).agg(*in_files)
     return per_partition.agg(*(F.max(column).alias(column) for column in columns)).fillna(0)
 
 
 def last_id(table: Table) -> int:
     """The table's highest ``id``, after which new rows are numbered."""
     return footer_maxima(table, ["id"]).collect()[0].id
+
+
+@lru_cache(maxsize=1)
+def _footer_session(spark: SparkSession) -> SparkSession:
+    """A sibling session, so that the caller's own settings stay as they are."""
+    session = spark.newSession()
+    for setting, value in _PUSHDOWN_SETTINGS.items():
+        session.conf.set(setting, value)
+    return session

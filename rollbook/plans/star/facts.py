@@ -33,7 +33,7 @@ from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.unify import unify
 from rollbook.plans.star.dimensions import Built, build_dimensions, dimension_input
-from rollbook.session import side_by_side
+from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw
 
 logger = logging.getLogger(__name__)
@@ -43,15 +43,20 @@ Lookups = Mapping[Dimension, SideTable]
 OUTCOMES = ("incomplete", "bad_measure", "unresolved", "inserted")
 
 
-def unify_for(raw: DataFrame, fact: Fact) -> DataFrame:
+def shared_categories(raw: DataFrame) -> dict[str, list[int]]:
+    """The categories that have rows in more than one raw table, each with the sources of those."""
+    spans = raw.groupBy("category").agg(F.collect_set("source").alias("sources"))
+    return dict(spans.where(F.size("sources") > 1).collect())
+
+
+def unify_for(raw: DataFrame, fact: Fact, shared: Mapping[str, Sequence[int]]) -> DataFrame:
     """The unified rows that a fact may come from, with only the columns that it reads.
 
-    Of the other raw tables, only the categories that its own also holds are read: they could hide a first copy.
+    Of the other raw tables, only the categories ``shared`` with its own are read: they could hide a first copy.
     """
     is_own = F.col("source") == fact.source.value
-    spans = raw.groupBy("category").agg((F.max(is_own) & ~F.min(is_own)).alias("shared"))
-    shared = [row.category for row in spans.where("shared").collect()]
-    return unify(raw.where(is_own | F.col("category").isin(shared) if shared else is_own), keep=fact.raw_columns)
+    others = [category for category, sources in shared.items() if fact.source in sources]
+    return unify(raw.where(is_own | F.col("category").isin(others) if others else is_own), keep=fact.raw_columns)
 
 
 def fact_texts(unified: DataFrame, fact: Fact) -> DataFrame:
@@ -177,17 +182,17 @@ def resolve_raw(raw: DataFrame, facts: Sequence[Fact], keep_texts: bool = True)
     The dimensions are built while the facts' rows are being cleaned and deduplicated.
     """
 
-    def stage(fact: Fact) -> DataFrame:
-        rows = typed_rows(unify_for(raw, fact), fact)
+    def stage(shared: Mapping[str, Sequence[int]], fact: Fact) -> DataFrame:
+        rows = typed_rows(unify_for(raw, fact, shared), fact)
         return materialize(rows if keep_texts else rows.drop("delivered"))
 
-    built, *typed = side_by_side(
+    built, typed = side_by_side(
         raw.sparkSession,
         lambda: build_dimensions(dimension_input(raw), dimensions_of(facts)),
-        *(partial(stage, fact) for fact in facts),
+        lambda: for_each(raw.sparkSession, partial(stage, shared_categories(raw)), facts),
     )
     lookups = built_lookups(built)
-    resolved = {fact: resolve(rows, fact, lookups) for fact, rows in zip(facts, typed, strict=True)}
+    resolved = {fact: resolve(rows, fact, lookups) for fact, rows in typed.items()}
     return {dimension.name: members for dimension, (members, _) in built.items()}, resolved
 
 

@@ -83,8 +83,10 @@ def test_a_copy_in_another_raw_table_counts_once(spark, tmp_path):
     data = write_tables(tmp_path, raw_estudiantes=[misfiled | {"id": 8}], raw_docentes=[misfiled | {"id": 3}])
     assert tuples(unify.unify_categories(spark, data)) == [("docentes", 2, 0, 1, 1, [2020])]
     assert checks.quality_report(spark, data).where("check_name = 'no_duplicate_rows'").first().observed == 1
+    raw = read_raw(spark, data)
     for fact in (facts.STUDENT_FACTS, facts.TEACHER_FACTS):
-        assert tuples(facts.unify_for(read_raw(spark, data), fact).select("source", "id", "copies")) == [(1, 3, 2)]
+        unified = facts.unify_for(raw, fact, facts.shared_categories(raw))
+        assert tuples(unified.select("source", "id", "copies")) == [(1, 3, 2)]
 
 
 def test_rare_letters_and_broken_bytes_pass_through_cleaning(spark, workspace):

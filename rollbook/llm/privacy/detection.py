@@ -30,7 +30,7 @@ IBAN_COUNTRIES = {
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_WORD = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 # After a bare colon, only a value with a digit is taken for a secret: "The secret: patience" is none.
-_SECRET_LABEL = rf"""(?:{_SECRET_WORD}["']? ?(?:= ?["']?|: ?["']|: (?=\S{{0,40}}\d))|Bearer (?=\S{{16}}))"""
+_SECRET_LABEL = rf"""(?:{_SECRET_WORD}["']? ?(?:= ?["']?|: ?["']|: (?=[^\s"',;]{{0,40}}\d))|Bearer (?=[\w-]{{16}}))"""
 _URL_USER = r"[a-z][a-z0-9+]{1,20}+://[^\s:/@]{1,64}+:"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[opsu]_|[sp]k_live_|sk-|xox[abp]-)"
 _HEX = "[0-9A-Fa-f]"

@@ -100,7 +100,7 @@ def _scramble(template: Column, seed: Column, alphabet: str | None = None) -> Co
 
 def _keeping_end(value: Column, ending: str, seed: Column, more_letters: int) -> Column:
     """The value scrambled up to an optional ``ending``, after ``more_letters`` pairs of new letters."""
-    stem, end = (F.regexp_extract(value, f"^(.{{2,}}?)({ending})?$", group) for group in (1, 2))
+    stem, end = (F.regexp_extract(value, f"^(.{{1,2}}+.*?)({ending})?$", group) for group in (1, 2))
     return F.concat(_scramble(F.concat(F.repeat(F.left(stem, F.lit(2)), more_letters), stem), seed), end)
 
 

@@ -27,6 +27,7 @@ MARKED = [
     "Later, {Siobhan} {O'Dwyer} said no.",
     "قال الدكتور {محمد} {الحسيني} في الصباح",
     "今天{王小明}先生来了，我叫{李娜}。",
+    "{王}先生和{李}女士",
     "Smith and Berg are nobody here, nor is Mary.",
 ]
 

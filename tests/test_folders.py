@@ -73,7 +73,7 @@ def assert_read_as_python_does(spark, inbox: Path, files: dict[str, bytes]) -> N
 
 def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, inbox, configure):
     draw, text = random.Random(0), io.StringIO()
-    fields = ["", "plain", "ñandú", 'say "hi"', "a,b", "two\nlines", "\r\n\r\n", '"\n"', "x,y\n" * 3, "﻿"]
+    fields = ["", "plain", "ñandú", 'say "hi"', "a,b", "two\nlines", "\r\n\r\n", '"\n"', "x,y\n" * 3, "\ufeff"]
     rows = [draw.choices(fields, k=draw.choice([3, 3, 3, 4])) for _ in range(30_000)]
     rows[9000][1] = "a field that looks like records,and spans whole ranges\n" * 2000
     csv.writer(text).writerows([["a", "b", "c"], *rows])
@@ -88,7 +88,7 @@ def test_stray_quotes_and_encodings_are_read_alike_wherever_a_range_begins(spark
     pieces = ["a", "ñ ", ",", ",", '"', '""', "\n", "\r\n", "\\"]
     files = {f"{number}.csv": "".join(draw.choices(pieces, k=150)).encode() for number in range(10)}
     files |= {
-        "marked {1}*.csv": '﻿"a\nb",c\r\n\r\n1,"never closed\n'.encode(),
+        "marked {1}*.csv": '\ufeff"a\nb",c\r\n\r\n1,"never closed\n'.encode(),
         "late cp1252 %41+.csv": "é,x\n".encode() * 60 + b"\x93quoted\x94,y",
         "latin-1 ñ.csv": 'Nota\n"ñ\n\n'.encode("latin-1") + b"cut off",
         "blank.csv": b"\n\r\n",

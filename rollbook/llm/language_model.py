@@ -27,6 +27,7 @@ from rollbook.llm.words import binary_slices, bytes_and_bounds
 _CHANGES = "block bigint, tokens bigint, change binary"
 _CHANGE_TYPE = np.dtype("<f2")
 _BLOCK_PARAMETERS = 4096
+_SCORED_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,8 @@ def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, model: LogBilinear
     These are ``n_tokens``, how many of them are ``n_known``, the ``train_tokens`` of the vocabulary, and
     the log10 probability of the text under the smoothed counts alone (``base_score``) and the model (``score``).
     """
-    unit_score = text_function(partial(_score_units, model, np.log10(vocabulary.mass)), "double", of="units")
+    score_units = partial(_score_units, model, np.log10(vocabulary.mass))
+    unit_score = text_function(score_units, "double", of="units", size=_SCORED_BYTES)
     n_tokens = (F.octet_length("units") / UNIT_TYPE.itemsize).cast("bigint").alias("n_tokens")
     scored = encoded.select(*kept, "serial", "n_known", "log_counts", n_tokens, unit_score.alias("unit_score"))
 

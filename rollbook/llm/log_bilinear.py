@@ -13,12 +13,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from rollbook.llm.words import number_distinct
-
-_BATCH_TOKENS = 1024
+# Small batches learn fastest at the start. Later ones are larger, which takes less time per token.
+_FIRST_BATCH_TOKENS, _LAST_BATCH_TOKENS = 1024, 4096
+_TOKENS_SEEN_PER_BATCH_TOKEN = 128
 _TOKENS_PER_NOISE_DRAW = 32
 _NOISE_SAMPLES = 16
-_TOKENS_SCORED_AT_ONCE = 16384
+_TOKENS_SCORED_AT_ONCE = 4096
 _TOKENS_IN_CACHE = 128
 
 
@@ -69,18 +69,20 @@ class LogBilinear:
         size, targets = _class_size(self.prior), self.layers[1]
         class_prior = np.add.reduceat(self.prior, np.arange(0, len(self.prior), size))
         class_targets = targets[len(self.prior) + 1 :][: len(class_prior)]
-        classes = (units // size).astype(np.uint16)
-        order, result = np.argsort(classes, kind="stable"), np.log(self.prior)[units]
-        cuts = np.union1d(np.cumsum(np.bincount(classes)), np.arange(0, len(units), _TOKENS_SCORED_AT_ONCE))
-        for tokens in np.split(order, cuts)[1:-1]:
-            number = int(classes[tokens[0]])
-            members = slice(number * size, min((number + 1) * size, len(self.prior)))
-            _, predicted = self._predict(histories.take(tokens, axis=0))
-            result[tokens] += (
-                np.einsum("ij,ij->i", predicted, targets.take(units[tokens], axis=0) + class_targets[number])
-                - _log_normalisers(predicted, class_targets, class_prior)
-                - _log_normalisers(predicted, targets[members], self.prior[members] / class_prior[number])
-            )
+        order = np.argsort((units // size).astype(np.uint16), kind="stable")
+        result = np.log(self.prior)[units]
+        for start in range(0, len(units), _TOKENS_SCORED_AT_ONCE):
+            tokens = order[start : start + _TOKENS_SCORED_AT_ONCE]
+            wanted, (_, predicted) = units.take(tokens), self._predict(histories.take(tokens, axis=0))
+            own_targets = targets.take(wanted, axis=0) + class_targets.take(wanted // size, axis=0)
+            scores = np.einsum("ij,ij->i", predicted, own_targets)
+            scores = scores - _log_normalisers(predicted, class_targets, class_prior)
+            runs = np.unique(wanted // size, return_index=True, return_counts=True)
+            for number, first, count in zip(*runs, strict=True):
+                members, run = slice(number * size, (number + 1) * size), slice(first, first + count)
+                shares = self.prior[members] / class_prior[number]
+                scores[run] -= _log_normalisers(predicted[run], targets[members][: len(shares)], shares)
+            result[tokens] += scores
         return result
 
     def contrast_gradient(
@@ -138,6 +140,7 @@ class ContrastiveTrainer:
         self.tokens = 0
         self._rate, self._random = np.float32(rate), random
         self._squares = np.ones(len(model.parameters), np.float32)
+        self._averaging = np.full(model.parameters.shape[1], 1 / model.parameters.shape[1], np.float32)
 
     def learn(self, units: np.ndarray, bounds: np.ndarray) -> None:
         """One pass in random order over the texts between ``bounds``. A few tokens repeat to fill the last group."""
@@ -146,13 +149,14 @@ class ContrastiveTrainer:
         groups = order.reshape(-1, _TOKENS_PER_NOISE_DRAW)
         draws = np.repeat(np.arange(len(prior)), self._random.multinomial(len(groups) * _NOISE_SAMPLES, prior))
         noise = self._random.permutation(draws).reshape(len(groups), -1)
-        for first in range(0, len(groups), _BATCH_TOKENS // _TOKENS_PER_NOISE_DRAW):
-            within = slice(first, first + _BATCH_TOKENS // _TOKENS_PER_NOISE_DRAW)
+        batch_tokens = min(max(self.tokens // _TOKENS_SEEN_PER_BATCH_TOKEN, _FIRST_BATCH_TOKENS), _LAST_BATCH_TOKENS)
+        for first in range(0, len(groups), step := batch_tokens // _TOKENS_PER_NOISE_DRAW):
+            within = slice(first, first + step)
             batch = groups[within].ravel()
             rows, gradient = self.model.contrast_gradient(histories.take(batch, axis=0), units[batch], noise[within])
-            self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-            gradient *= (self._rate / np.sqrt(self._squares[rows]))[:, None]
-            parameters[rows] = parameters.take(rows, axis=0) - gradient
+            self._squares[rows] = squares = self._squares.take(rows) + np.square(gradient) @ self._averaging
+            gradient *= np.repeat(self._rate / np.sqrt(squares), gradient.shape[1]).reshape(gradient.shape)
+            _as_items(parameters).put(rows, _as_items(parameters.take(rows, axis=0) - gradient))
         self.tokens += len(units)
 
 
@@ -182,9 +186,18 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``numbers``, and for each the sum of its ``rows``."""
-    positions, distinct = number_distinct(numbers)
-    sums = np.zeros((len(distinct), rows.shape[1]), rows.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(positions, axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
-    return distinct.to_numpy(), sums
+    """The distinct ``numbers``, and for each the sum of its ``rows``. One row of each is added to in place."""
+    positions, one_of = np.arange(len(numbers), dtype=np.int32), np.empty(numbers.max() + 1, np.int32)
+    one_of[numbers] = positions
+    homes = one_of.take(numbers)
+    kept, repeats = np.flatnonzero(homes == positions), np.flatnonzero(homes != positions)
+    # As complex numbers, two neighbouring values are added in one step.
+    pairs = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(homes.take(repeats), axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), pairs.take(repeats, axis=0).ravel())
+    return numbers.take(kept), rows.take(kept, axis=0)
+
+
+def _as_items(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which NumPy scatters much faster than the row's elements."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()

@@ -85,7 +85,9 @@ _CLUES = (
     rf"(?=\d)(?:{_NUMBER_AND_STREET}|{_AFTER_STREET_ENDING})",
     FULL_NAME,
 )
-_ANY_CLUE = rf"(?=[^a-z ,.])(?:{'|'.join(_CLUES)})"
+# Listed one by one, the letters become a single table lookup; each range would be a test of its own.
+_NO_PROSE = rf"(?![{string.ascii_lowercase}{bytes(range(0xDF, 0x100)).decode('latin-1')} ,.\n])"
+_ANY_CLUE = f"{_NO_PROSE}(?:{'|'.join(_CLUES)})"
 
 
 def has_mentions(text: Column) -> Column:
@@ -104,7 +106,7 @@ def cut_at_mentions(text: Column) -> Column:
         mentions = F.regexp_extract_all(text, F.lit(_whole(*patterns)), 0)
         return F.struct(F.split(text, _whole(*patterns)).alias("gaps"), mentions.alias("mentions"))
 
-    names_someone = text.rlike(f"(?=[^a-z ,.]){_whole(FULL_NAME)}")
+    names_someone = text.rlike(_NO_PROSE + _whole(FULL_NAME))
     return F.when(names_someone, cut(_ANY_PATTERN, FULL_NAME, LONE_WORD)).otherwise(cut(_ANY_PATTERN))
 
 

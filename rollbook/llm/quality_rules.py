@@ -85,7 +85,7 @@ def with_failures(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty: it measures 0 throughout and fails just ``too_short``. Every row is
     judged on its own, repeated or not. Columns with the new names are replaced. A task holds a long text
-    whole, with arrays of some twenty times its size.
+    whole, with arrays of some fifteen times its size.
     """
     measured = wrap(docs, measured=text_function(_measure, ", ".join(f"{name} bigint" for name in MEASUREMENTS)))
     failures = " | ".join(f"IF({fails}, {mask(rule)}L, 0L)" for rule, fails in RULES.items())

@@ -33,6 +33,13 @@ def test_a_bloom_filter_lets_few_other_rows_into_the_shuffle(spark, configure):
     assert 4000 <= probe._sift(spark.range(200_000), "left_semi").count() < 4000 + 0.01 * 200_000
 
 
+def test_a_filter_within_the_broadcast_limit_stays_selective_at_three_bytes_a_key(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 60_000)
+    probe = Probe.of(spark.range(20_000))
+    assert 20_000 <= probe._sift(spark.range(220_000), "left_semi").count() < 20_000 + 0.01 * 200_000
+    assert probe._bloom_filter.selectExpr("sum(8 * size(__words))").first()[0] <= 60_000
+
+
 def test_maxima_need_nothing_but_the_footers(spark, workspace):
     table = workspace.star.table("facts")
     rows = spark.range(1, 1001).selectExpr("id", "-id AS member", "string(id % 2) AS kind", "id % 3 AS period")

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.periods import Period
 from rollbook.model.policy import PUBLIC_SECTOR_POLICY, Policy
+from rollbook.outputs.compaction import TARGET_BYTES, compact_workspace
 from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.workspace import Workspace
 from rollbook.plans.cleaning.increments import append_unified
 from rollbook.plans.ingest.decoding import decode_folder
 from rollbook.plans.ingest.deliveries import Deliveries, Limits
 from rollbook.plans.ingest.folders import load_csv_folder
+from rollbook.plans.quality.ledger import QualityLedger
 from rollbook.plans.runs.analysis import run_analysis
 from rollbook.plans.runs.load import run_load
 from rollbook.plans.runs.staged import build_warehouse
@@ -52,6 +54,12 @@ def _unify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return append_unified(read_raw(spark, options.data), Workspace(spark, options.out))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    ledger = QualityLedger(Workspace(spark, options.out))
+    ledger.record(read_raw(spark, options.data), options.run)
+    return ledger.report().orderBy("category", "check_name")
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, options.out)
     refresh_star(read_raw(spark, options.data), workspace, options.run)
@@ -69,6 +77,10 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_analysis(star, workspace, Policy(options.start, options.treated, options.control))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return compact_workspace(Workspace(spark, options.out), round(options.target_mib * 2**20))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stores = "out" in inspect.signature(options.job).parameters
     return options.job(spark, options.data, options.out) if stores else options.job(spark, options.data)
@@ -127,6 +139,12 @@ def parser() -> argparse.ArgumentParser:
     unify.add_argument("--out", required=True, **out)
     unify.set_defaults(command=_unify)
 
+    check = commands.add_parser("check", help="count newly arrived raw rows, and check the quality of all so far")
+    check.add_argument("--data", required=True, **data)
+    check.add_argument("--out", required=True, **out)
+    check.add_argument("--run", required=True, type=int, help="a rising number; a run is counted only once")
+    check.set_defaults(command=_check)
+
     build = commands.add_parser("build", help="build the star from the raw tables, resuming after a stop")
     build.add_argument("--data", required=True, **data)
     build.add_argument("--out", required=True, **out)
@@ -147,6 +165,11 @@ def parser() -> argparse.ArgumentParser:
     analyse.add_argument("--control", default=PUBLIC_SECTOR_POLICY.control, help="sector to compare with")
     analyse.set_defaults(command=_analyse)
 
+    compact = commands.add_parser("compact", help="merge the small files that incremental runs have left")
+    compact.add_argument("--out", required=True, **out)
+    compact.add_argument("--target-mib", type=float, default=TARGET_BYTES / 2**20, metavar="MIB", help="size of a file")
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", help="run any single job")
     run.add_argument("job", type=_job, help="such as plans.marts.students.top_institutions")
     run.add_argument("--data", required=True, **data)

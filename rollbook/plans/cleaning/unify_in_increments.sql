@@ -1,12 +1,8 @@
 -- Per run and category: a distinct row is added by the first run that receives any of its copies.
--- uses: conformed_rows
-WITH arrivals (source, id, loaded_at) AS (
-    SELECT 0, id, loaded_at FROM raw_estudiantes
-    UNION ALL SELECT 1, id, loaded_at FROM raw_docentes
-    UNION ALL SELECT 2, id, loaded_at FROM raw_administrativos
-), sent AS (
-    SELECT least(greatest(year(loaded_at) - 2022, 1), 3)::INTEGER AS run, category, ano, signature, count(*) AS copies
-    FROM conformed_rows JOIN arrivals USING (source, id)
+-- uses: conformed_rows, raw_arrivals
+WITH sent AS (
+    SELECT run, category, ano, signature, count(*) AS copies
+    FROM conformed_rows JOIN raw_arrivals USING (source, id)
     GROUP BY ALL
 )
 SELECT run, category, sum(copies)::BIGINT AS rows_in, sum(copies - 1)::BIGINT AS duplicates,

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of whole tables, with the ids that the ``tokenizers`` library defines.
 
 Texts stay where they lie: nothing is shuffled, and the vocabulary travels with the job. A task works on about
-two megabytes of text at a time. A longer text is held whole, with arrays of some 25 times its size.
+two megabytes of text at a time. A longer text is encoded in windows of whole words, so only it and its ids are
+held whole. A single word of megabytes needs arrays of many times its size.
 """
 
 from __future__ import annotations
@@ -34,18 +35,23 @@ _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 @dataclass(frozen=True)
 class ByteCodec:
-    """``byte_ids`` has the id of each single byte, and ``spellings`` the bytes of each id."""
+    """``byte_ids`` has the id of each single byte, and ``spellings`` the bytes of each id.
+
+    ``window_bytes`` bounds the working arrays and has no bearing on the ids.
+    """
 
     splitter: Splitter
     byte_ids: np.ndarray
     merges: MergeTable
     special_ids: Mapping[bytes, int]
     spellings: pa.Array
+    window_bytes: int = 5 * CHUNK_BYTES // 4
 
     def encode(self, texts: pa.Array) -> Sequences:
         """The ids of valid UTF-8 texts. Null counts as empty."""
-        data, bounds = bytes_and_bounds(texts.fill_null(""))
-        return encode_by_word(data, bounds, self.splitter.word_starts(data, bounds), self._encode_words)
+        windows = self.splitter.windows(*bytes_and_bounds(texts.fill_null("")), self.window_bytes)
+        parts = [encode_by_word(*window, self._encode_words) for window in windows]
+        return Sequences(np.concatenate([part.ids for part in parts]), sum(part.bounds for part in parts))
 
     def decode(self, sequences: Sequences) -> pa.Array:
         """The texts that ids spell. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""

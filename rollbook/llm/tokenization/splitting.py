@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,6 +24,9 @@ _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 _SURROGATES = slice(0xD800, 0xE000)
 _FIRST_PLANE_WITHOUT_SCRIPTS = 4
 
+# Special tokens aside, whether a word begins at some place depends on at most four characters from there on.
+_LOOKAHEAD_BYTES = 16
+
 
 @cache
 def character_kinds() -> np.ndarray:
@@ -43,6 +46,28 @@ class Splitter:
     kinds: np.ndarray
     specials: Sequence[bytes] = ()
 
+    def windows(self, data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The texts in stretches of whole words: the bytes of each, the ``bounds`` held within it and its word starts.
+
+        A stretch has at most ``size`` bytes unless a word is about as long. The words near a cut could change
+        with what follows, so they are left to the next stretch. There is always at least one.
+        """
+        margin = _LOOKAHEAD_BYTES + max(map(len, self.specials), default=0)
+        start, reach = 0, size
+        while (stop := start + reach) < len(data):
+            while data[stop] & 0xC0 == 0x80:
+                stop -= 1
+            starts = self.word_starts(data[start:stop], bounds.clip(start, stop) - start)
+            settled = starts[: np.searchsorted(starts, stop - start - margin)]
+            if len(settled) < 2:
+                reach *= 2
+                continue
+            cut = start + int(settled[-1])
+            yield data[start:cut], bounds.clip(start, cut) - start, settled[:-1]
+            start, reach = cut, size
+        rest = data[start:], bounds.clip(start) - start
+        yield *rest, self.word_starts(*rest)
+
     def word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte offset of every word in the valid UTF-8 texts between ``bounds``."""
         raw = data.tobytes()

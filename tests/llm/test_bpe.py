@@ -3,6 +3,8 @@ from __future__ import annotations
 import json
 import random
 import string
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +64,24 @@ def test_contractions_white_space_and_special_tokens_are_split_alike(library, ma
     assert own_ids(load_codec(match_special_tokens=match_special_tokens), texts) == library_ids(library, texts)
 
 
+@pytest.mark.parametrize("window_bytes", [1, 47, 200])
+def test_the_ids_do_not_depend_on_where_windows_end(codec, library, window_bytes):
+    awkward = awkward_texts(400)
+    texts = [None, *awkward, "", "".join(awkward), "a" * 900 + " \n" * 200 + "<|endoftext|>" * 30, "漢字。" * 99, None]
+    assert own_ids(replace(codec, window_bytes=window_bytes), texts) == library_ids(library, texts)
+
+
+def test_a_long_text_needs_little_more_memory_than_its_ids(codec):
+    texts = pa.array([prose(4, 2000) * 150])
+    tracemalloc.start()
+    try:
+        encoded = replace(codec, window_bytes=2**15).encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * encoded.ids.nbytes
+
+
 def test_characters_from_all_planes_are_of_the_same_kind(codec, library):
     points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x20000, 3), *range(0x20000, 0x110000, 499)]
     texts = [f"{character}'s a{character} 1{character}'t" for character in map(chr, points)]

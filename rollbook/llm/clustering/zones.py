@@ -1,7 +1,8 @@
 """Vectors in blocks along a Hilbert curve, each block with the box that holds it.
 
 The blocks are written once to the shared folder. Every later pass reads them from there, so it needs no
-shuffle of vectors and no cache that a lost executor would take along.
+shuffle of vectors and no cache that a lost executor would take along. Components are stored as their distance
+from the box's lower corner, in as few bytes as the box needs, and the JVM hands them on without decoding them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from rollbook.outputs.scratch import materialize
 
 BLOCK_VECTORS = 256
 
-_BLOCKS = "ids array<bigint>, components array<bigint>, low array<bigint>, high array<bigint>"
+_BLOCKS = "ids array<bigint>, offsets binary, low array<bigint>, high array<bigint>"
 _KEY_BITS = 128
 _GRID_DEVIATIONS = 4
 _COMPONENTS_PER_TASK = 2**23
@@ -56,6 +57,11 @@ class Block:
 
     def nearest(self, centroids: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest candidate, of equally near ones the first, and the squared distance to it."""
+        if self._distance_bound(centroids) < 2**53:
+            # Doubles hold all these integers and their partial sums exactly, and multiply much faster.
+            vectors, chosen = self.vectors.astype(float), centroids[candidates].astype(float)
+            excess = _squares(chosen)[:, None] - 2 * chosen @ vectors.T
+            return candidates[excess.argmin(axis=0)], (_squares(vectors) + excess.min(axis=0)).astype(np.int64)
         vectors, centroids = self._exact(centroids, self.vectors, centroids)
         distances = np.stack([_squares(vectors - centroids[number]) for number in candidates])
         return candidates[distances.argmin(axis=0)], distances.min(axis=0)
@@ -67,9 +73,11 @@ class Block:
 
     def _exact(self, others: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
         """The arrays, as Python integers if a squared distance between the box and ``others`` could leave 64 bits."""
+        return arrays if self._distance_bound(others) < 2**63 else tuple(array.astype(object) for array in arrays)
+
+    def _distance_bound(self, others: np.ndarray) -> int:
         largest = max(int(self.high.max()), int(others.max()), -int(self.low.min()), -int(others.min()))
-        fits = (2 * largest) ** 2 * len(self.low) < 2**63
-        return arrays if fits else tuple(array.astype(object) for array in arrays)
+        return (2 * largest) ** 2 * len(self.low)
 
 
 def build_blocks(vectors: DataFrame, dimensions: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -94,9 +102,9 @@ def build_blocks(vectors: DataFrame, dimensions: int, block_vectors: int = BLOCK
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """A task's rows of ``build_blocks``."""
     for batch in batches:
-        for ids, components, low, high in zip(*batch.columns, strict=True):
-            vectors = components.values.to_numpy().reshape(len(ids), -1)
-            yield Block(ids.values, vectors, low.values.to_numpy(), high.values.to_numpy())
+        for ids, offsets, *corners in zip(*batch.columns, strict=True):
+            low, high = (corner.values.to_numpy() for corner in corners)
+            yield Block(ids.values, _unpack(offsets.as_buffer(), len(ids), low), low, high)
 
 
 def _keys(lists: pa.Array, means: np.ndarray, deviations: np.ndarray, bits: int) -> pa.Array:
@@ -113,13 +121,24 @@ def _cut(block_vectors: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(
             {
                 "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch["id"]),
-                "components": _row_lists(vectors, bounds),
+                "offsets": pa.array(map(_pack, np.split(vectors, starts[1:])), pa.binary()),
                 "low": _row_lists(np.minimum.reduceat(vectors, starts), one_each),
                 "high": _row_lists(np.maximum.reduceat(vectors, starts), one_each),
             }
         )
 
 
+def _pack(vectors: np.ndarray) -> bytes:
+    """A difference beyond 63 bits wraps around, and wraps back in ``_unpack``."""
+    offsets = (vectors - vectors.min(axis=0)).astype(np.uint64)
+    return offsets.astype(np.min_scalar_type(offsets.max()).newbyteorder("<")).tobytes()
+
+
+def _unpack(packed: pa.Buffer, count: int, low: np.ndarray) -> np.ndarray:
+    offsets = np.frombuffer(packed, f"<u{packed.size // (count * len(low))}")
+    return low + offsets.reshape(count, -1).astype(np.int64)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -23,8 +23,7 @@ from rollbook.llm.tokenization.bpe import CHUNK_BYTES
 from rollbook.llm.tokenization.galloping import rank_ends
 from rollbook.llm.tokenization.merging import pair_keys
 from rollbook.llm.tokenization.sequences import Sequences
-from rollbook.llm.words import owners_of
-from rollbook.operators.joins import SideTable
+from rollbook.llm.words import number_distinct, owners_of
 from rollbook.outputs.scratch import materialize
 
 # What an alignment can tell about a text. Token positions count from 0, and a range leaves out its end.
@@ -40,6 +39,8 @@ OUTPUTS = {
     "groups": "string",
 }
 
+_RATINGS = ("n_links", "n_best", "count_sum")
+
 # What follows an id in ``groups``: within a side, after A's side, after a group, and after a text's last group.
 _MARKS = (",", "|", ";", "")
 
@@ -177,19 +178,25 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     ``n_links`` counts them, ``n_best`` those that are best for their B id, and ``count_sum`` adds up their
     counts; all are 0 without links. Repeated rows count and are rated each time. Columns with the three
     names are replaced, and an empty table stays empty. The rows are stored once, so drop texts beforehand.
+
+    No row is shuffled. The vocabularies bound the table of ``count_links`` whatever the corpus, so it goes to the rows.
     """
-    numbered = wrap(aligned, "links", serial=F.monotonically_increasing_id())
-    staged = materialize(numbered.withColumn("row", F.col("row").withField("links", F.lit(0))))
-    counts = SideTable.stage(count_links(staged).select("link", "count", "is_best"))
-    each = staged.select("serial", F.explode("links").alias("link"))
-    sums = {"n_links": F.count("*"), "n_best": F.count_if("is_best"), "count_sum": F.sum("count")}
-    totals = (
-        counts.join_to(each, ["link"], spread_by="serial", how="inner")
-        .groupBy("serial")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-    )
-    rated = staged.select("serial", "row").join(totals, "serial", "left")
-    return unwrap(rated, **{name: F.coalesce(name, F.lit(0)) for name in sums}).drop("links")
+    staged = materialize(wrap(aligned, "links").withColumn("row", F.col("row").withField("links", F.lit(0))))
+    table = count_links(staged).fillna({"link": -1}).select("link", "count", "is_best").toArrow().sort_by("link")
+    known, counts, is_best = (column.to_numpy() for column in table.columns)
+
+    def rate(lists: pa.Array) -> pa.StructArray:
+        links = Sequences.of(lists)
+        numbers, distinct = number_distinct(links.ids)
+        places = np.searchsorted(known, distinct.to_numpy())
+
+        def per_row(values: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values[places][numbers]))[links.bounds])
+
+        return struct_array(n_links=links.counts, n_best=per_row(is_best), count_sum=per_row(counts))
+
+    ratings = text_function(rate, ", ".join(f"{name} bigint" for name in _RATINGS), of="links").alias("ratings")
+    return unwrap(staged.select("row", ratings).select("row", "ratings.*"), *_RATINGS).drop("links")
 
 
 def _position_lists(bounds: np.ndarray, **positions: np.ndarray) -> pa.ListArray:

@@ -123,6 +123,14 @@ def test_links_that_tie_are_all_best(spark):
     assert tuples(count_links(links).drop("link")) == expected
 
 
+def test_rows_are_rated_where_they_lie(spark):
+    lists = [[7, 7, 2**32 + 7], [], None, [2**32 + 7, 7, 8], [7, 7, 2**32 + 7]]
+    rated = rate_links(local_frame(spark, enumerate(lists), "ratings int, links array<bigint>"))
+    assert "Exchange" not in rated._jdf.queryExecution().executedPlan().toString()
+    expected = plain_ratings([links or [] for links in lists])
+    assert tuples(rated) == [(number, *rating) for number, rating in enumerate(expected)]
+
+
 def test_texts_without_tokens_have_zeros_and_no_digest(spark, tmp_path):
     documents(spark, [(1, None), (2, ""), (3, "▁")]).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(token_alignments(spark, str(tmp_path))) == [(number, 0, 0, 0, 0, 0, 0, "") for number in (1, 2, 3)]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.cli import main
 from rollbook.model.raw import OTHER_CELLS, stored_name
 from rollbook.operators.columns import quoted
 from rollbook.plans.quality.cells import content_digests, usage_by_step
@@ -12,6 +15,7 @@ from rollbook.plans.quality.checks import quality_checks
 from rollbook.plans.quality.drift import report_drift
 from rollbook.plans.quality.ledger import QualityLedger
 from rollbook.session import local_frame
+from tests.builders import raw_student, write_tables
 from tests.support import tuples
 
 FIRST = [{"ano": "2020", "id": "7", "note": 'a "b"\n'}, {"ano": "2020"}, {"ano": "2020"}, {}]
@@ -74,6 +78,15 @@ def test_stored_digests_are_pruned_and_not_shuffled(spark, workspace, plans):
     assert "Exchange hashpartitioning" not in probe and "PartitionFilters: [bucket" in probe
 
 
+def test_the_command_line_finds_a_row_that_a_later_run_sends_again(spark, tmp_path, workspace, capsys):
+    for run in (1, 2):
+        main(["compact", "--out", workspace.root])
+        data = write_tables(tmp_path / f"delivery{run}", raw_estudiantes=[raw_student(id=run)])
+        main(["check", "--data", data, "--out", workspace.root, "--run", str(run)])
+    printed = capsys.readouterr().out
+    assert re.findall(r"no_duplicate_rows\| *(\d+)", printed) == ["0", "1"] and "quality_digests" in printed
+
+
 def test_every_kind_of_change_is_told_apart(spark, workspace):
     years = {2018: ["ab", "ab"], 2019: ["ab", "a", "ac"], 2021: ["bc", "b"], 2022: ["ab"]}
     rows = [{"ano": str(year)} | dict.fromkeys(names, "x") for year, filled in years.items() for names in filled]

@@ -79,3 +79,20 @@ def plans(spark: SparkSession, configure, monkeypatch: pytest.MonkeyPatch) -> li
     for name in ("collect", "count", "isEmpty"):
         monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
     return seen
+
+
+@pytest.fixture
+def rows_given_to(monkeypatch: pytest.MonkeyPatch) -> Callable[[object, str], list[int]]:
+    """Watch a module's function: the list gains the number of rows in the first argument of each call."""
+
+    def watch(module: object, name: str) -> list[int]:
+        sizes, function = [], getattr(module, name)
+
+        def counting(rows: DataFrame, *others: object):
+            sizes.append(rows.count())
+            return function(rows, *others)
+
+        monkeypatch.setattr(module, name, counting)
+        return sizes
+
+    return watch

@@ -21,7 +21,7 @@ from rollbook.functions.periods import PERIOD
 from rollbook.model.raw import data_columns
 from rollbook.model.star import FACTS, INSTITUTIONS, Fact, Star
 from rollbook.operators.joins import star_totals
-from rollbook.operators.probing import Probe, not_yet_in
+from rollbook.operators.probing import Probe, not_yet_in, split_repeats
 from rollbook.operators.rows import best_record, union_aligned
 from rollbook.outputs.footers import last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
@@ -60,7 +60,7 @@ def refresh_star(raw: DataFrame, workspace: Workspace, run: int | None = None) -
     spark, received = workspace.spark, workspace.refresh_state.table(_RECEIVED)
 
     def prepare_rows() -> tuple[DataFrame, dict[Fact, DataFrame]]:
-        rows = unseen(materialize(_distinct_rows(raw)), received)
+        rows = unseen(_distinct_rows(raw), received)
         return rows, for_each(spark, lambda fact: materialize(_with_waiting_rows(rows, fact, workspace)), FACTS)
 
     with temporary_stages(spark):
@@ -84,9 +84,10 @@ def facts_by_run(star: Star) -> DataFrame:
 
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
-    """One of each set of copies, with only the data columns that some fact reads."""
+    """One of each set of copies, with only the data columns that some fact reads. Rows without a copy stay put."""
     unused = set(data_columns(raw.columns)).difference(*(fact.raw_columns for fact in FACTS))
-    return best_record(with_digests(conform(raw)).drop(*unused), ["__digest"], ["id", "source"])
+    candidates, single = split_repeats(materialize(with_digests(conform(raw)).drop(*unused)), ["__digest"])
+    return single.unionByName(materialize(best_record(candidates, ["__digest"], ["id", "source"])))
 
 
 def _waiting_rows(fact: Fact, workspace: Workspace) -> Table:

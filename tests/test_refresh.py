@@ -92,3 +92,10 @@ def test_a_small_delivery_shuffles_nothing_stored_and_reads_only_its_own_periods
     assert "PartitionFilters: [array_contains([matriculados/3]," in stored_facts
     loaded = workspace.star.table(STUDENT_FACTS.name).read().select("source_id")
     assert tuples(loaded) == [(number,) for number in (*range(2018, 2023), 3001)]
+
+
+def test_only_rows_with_a_copy_compete_for_the_lowest_id(delivered, rows_given_to):
+    competing = rows_given_to(refresh, "best_record")
+    raw = delivered("first", *(raw_student(matriculados=str(number % 300)) for number in range(302)))
+    assert tuples(refresh._distinct_rows(raw).select("id")) == [(number,) for number in range(1, 301)]
+    assert 4 <= sum(competing) < 15

@@ -20,8 +20,8 @@ from rollbook.operators.rows import union_aligned
 from rollbook.outputs.scratch import temporary_stages
 from rollbook.outputs.store import Table
 from rollbook.outputs.workspace import Workspace
-from rollbook.plans.cleaning.categories import category_columns, category_table, stage_by_category
-from rollbook.plans.cleaning.unify import UNIFIED_DIGESTS, read_unified, row_digest, unify
+from rollbook.plans.cleaning.categories import category_columns, category_table
+from rollbook.plans.cleaning.unify import UNIFIED_DIGESTS, conform, read_unified, row_digest, stage_distinct
 from rollbook.session import for_each, local_frame
 from rollbook.sources.inputs import read_raw
 
@@ -62,7 +62,8 @@ def append_unified(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """
     spark, received = workspace.spark, workspace.control.table(UNIFIED_DIGESTS)
     with temporary_stages(spark):
-        distinct = stage_by_category(with_digests(unify(raw, keep=data_columns(raw.columns))))
+        texts = [column for column in data_columns(raw.columns) if column != "ano"]
+        distinct = stage_distinct(with_digests(conform(raw)), texts, "__digest")
         sizes = distinct.groupBy("category").agg(F.sum("copies"), F.count("*"), F.min("id")).collect()
         new = added = unseen(distinct, received)
         if workspace.unified.names():

@@ -34,3 +34,11 @@ def test_a_unified_layer_gains_each_distinct_row_once_across_runs_stops_and_rebu
     assert tuples(increments.append_unified(second, workspace)) == [("matriculados", 3, 1, 0, 2)]
     assert tuples(increments.append_unified(second.limit(0), workspace)) == []
     assert stored() == [(1, 1), (3, 1), (4, 2)]
+
+
+def test_a_delivery_shuffles_only_the_rows_that_it_holds_twice(spark, workspace, rows_given_to):
+    compared = rows_given_to(unify, "_collapse_copies")
+    rows = spark.range(502).selectExpr("id", "0 AS source", "'c' AS tabla", "'c' AS category", "string(id % 500) AS x")
+    assert tuples(increments.append_unified(rows, workspace)) == [("c", 502, 2, 0, 500)]
+    assert tuples(unify.read_unified(workspace).where("copies > 1").select("id", "copies")) == [(0, 2), (1, 2)]
+    assert 4 <= sum(compared) < 15

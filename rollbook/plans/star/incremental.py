@@ -16,6 +16,7 @@ from rollbook.functions.periods import PERIOD, utc_now
 from rollbook.model.star import INSTITUTIONS, PERIODS, STUDENT_FACTS, Dimension, Star
 from rollbook.operators.joins import SideTable, star_totals
 from rollbook.operators.numbering import number_rows
+from rollbook.operators.probing import Probe
 from rollbook.operators.rows import union_aligned
 from rollbook.outputs.footers import footer_maxima, last_id
 from rollbook.outputs.scratch import materialize, temporary_stages
@@ -24,7 +25,7 @@ from rollbook.outputs.workspace import Workspace
 from rollbook.plans.star.checks import ConstraintError, keeps_ids
 from rollbook.plans.star.dimensions import best_records, dimension_input
 from rollbook.plans.star.facts import resolve_raw, stored_lookups, with_ids
-from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members
+from rollbook.plans.star.layout import as_stored, in_partitions_of, numbered_facts, stamped_members, stored_columns
 from rollbook.session import for_each, side_by_side
 from rollbook.sources.inputs import read_raw, read_warehouse
 
@@ -78,7 +79,8 @@ def append_new_slices(members: Star, incoming: DataFrame, workspace: Workspace)
 def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace) -> DataFrame:
     """Upsert the incoming facts at their grain, where the latest delivery wins; one row per incoming grain.
 
-    Only the kinds and periods that hold an updated or a new grain are written again.
+    Only the kinds and periods that hold an updated or a new grain are written again. Their stored facts pass a
+    Bloom filter first, so that those of other grains are copied without a shuffle.
     """
     latest = incoming.groupBy(*_BUSINESS_GRAIN).agg(
         F.max("source_id").alias("source_id"), F.max_by("cantidad", "source_id").alias("cantidad")
@@ -86,17 +88,17 @@ def merge_restatements(members: Star, incoming: DataFrame, workspace: Workspace)
     winners = _with_warehouse_ids(materialize(latest), members, workspace)
     facts, grain = workspace.star.table(STUDENT_FACTS.name), STUDENT_FACTS.grain
     stored = facts.read()
-    rivals = stored.where(in_partitions_of(winners, STUDENT_FACTS))
+    rivals, _ = _split_by_grain(stored.where(in_partitions_of(winners, STUDENT_FACTS)), winners)
     previous = rivals.groupBy(*grain).agg(F.sum("cantidad").alias("previous"))
     action = "CASE WHEN previous IS NULL THEN 'insert' WHEN previous = cantidad THEN 'same' ELSE 'update' END"
     changes = materialize(winners.join(previous.hint("merge"), grain, "left").withColumn("action", F.expr(action)))
 
     changed, updated = changes.where("action != 'same'"), changes.where("action = 'update'")
     if not changed.isEmpty():
-        affected = stored.where(in_partitions_of(changed, STUDENT_FACTS))
+        affected, rest = _split_by_grain(stored.where(in_partitions_of(changed, STUDENT_FACTS)), updated)
         untouched = SideTable.measure(updated.select(*grain)).join_to(affected, grain, spread_by="id", how="left_anti")
-        slices = as_stored(untouched.unionByName(_numbered_after(changed, facts)), STUDENT_FACTS)
-        facts.replace_partitions(slices, STUDENT_FACTS.partition_by)
+        moved = as_stored(untouched.unionByName(_numbered_after(changed, facts)), STUDENT_FACTS)
+        facts.replace_partitions(moved.unionByName(stored_columns(rest, STUDENT_FACTS)), STUDENT_FACTS.partition_by)
     return changes.select(*_BUSINESS_GRAIN, "cantidad", "previous", "action")
 
 
@@ -132,6 +134,11 @@ def adopt_warehouse(warehouse: Star, workspace: Workspace, names: Iterable[str]
     for_each(workspace.spark, copy, names)
 
 
+def _split_by_grain(stored: DataFrame, new_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored facts that may have the grain of a new one, and those that do not."""
+    return Probe.of(new_facts.to(stored.select(*STUDENT_FACTS.grain).schema)).split(stored)
+
+
 def _new_members(stored: DataFrame, offered: DataFrame, dimension: Dimension, after: int) -> DataFrame:
     unknown = offered.join(stored, list(dimension.key), "left_anti")
     return stamped_members(number_rows(unknown, dimension.key, after=after))

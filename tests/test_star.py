@@ -198,6 +198,21 @@ def test_restatements_replace_their_grain_and_nothing_else(spark, restated, work
     assert tuples(stored.select("id", "cantidad")) == [(3, 3), (4, 8), (5, 6), (6, 12), (7, 20), (8, -1)]
 
 
+def test_a_merge_copies_the_facts_of_other_grains_without_a_shuffle(spark, restated, workspace, rows_given_to):
+    incremental.adopt_warehouse(read_warehouse(spark, restated), workspace)
+    table = workspace.star.table(STUDENT_FACTS.name)
+    numbers = spark.range(101, 601).selectExpr("id", "id AS programa_id")
+    others = numbers.crossJoin(table.read().where("id = 1").drop(*numbers.columns))
+    table.append(others.select(table.read().columns), STUDENT_FACTS.partition_by)
+    before = tuples(table.read())
+
+    shuffled = rows_given_to(incremental, "as_stored")
+    incremental.fact_merge_restatements(spark, restated, workspace.root)
+    assert tuples(table.read().where("id <= 600")) == before[2:]
+    assert tuples(table.read().where("id > 600").select("cantidad")) == [(-1,), (12,), (20,)]
+    assert 3 <= sum(shuffled) < 15
+
+
 @pytest.mark.parametrize("fixture", ["tables", "restated"])
 def test_the_export_restores_every_value(spark, request, fixture):
     data = request.getfixturevalue(fixture)

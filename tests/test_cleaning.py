@@ -116,6 +116,15 @@ def test_text_that_escaped_cleaning_is_named(spark):
         normalization.require_normalized(categories.category_values(rows))
 
 
+def test_verification_counts_the_values_of_doubtful_rows_only(spark, workspace, monkeypatch, rows_given_to):
+    examined = rows_given_to(tables, "category_values")
+    monkeypatch.setattr(tables, "clean_each", lambda cells: cells)
+    rows = spark.range(100).selectExpr("id", "'c' AS category", "if(id < 2, 'Mujer', 'no informa') AS sexo")
+    with pytest.raises(normalization.NotNormalizedError, match="2 cells.*Mujer.*sexo"):
+        tables.normalize(rows, workspace)
+    assert examined == [2]
+
+
 def test_failed_checks_are_reported_and_not_raised(raw, workspace):
     checks.report_quality(raw, workspace)
     (report,) = records(workspace.reports().table("quality").read())

@@ -53,6 +53,22 @@ def test_both_forms_of_the_cleaning_rule_agree_and_are_idempotent(spark):
     assert evaluate(spark, text.clean_text, flat) == flat
 
 
+def test_whole_rows_are_cleaned_and_proven_as_their_single_cells_are(spark):
+    # Deliberately garbled rows, made up for the test.
+    cells = [None, "", " ", "a  b", " a", "a "]
+    cells += [form.format(chr(code)) for code in range(400) for form in ("{}", "ç{}x")]
+    rows = [row for cell in cells for row in ([cell], [cell, None, "ok"], ["ok", cell])]
+    one_by_one = evaluate(spark, lambda row: F.transform(row, text.clean_text), rows, "array<string>")
+    assert evaluate(spark, text.clean_each, rows, "array<string>") == one_by_one
+
+    def has_fault(row):
+        return F.exists(row, lambda cell: F.greatest(*text.normalization_faults(cell).values()))
+
+    proven, faulty = (evaluate(spark, rule, rows, "array<string>") for rule in (text.is_plainly_normalized, has_fault))
+    assert any(proven) and any(faulty)
+    assert not any(passes and fails for passes, fails in zip(proven, faulty, strict=True))
+
+
 def test_very_long_text_is_cleaned_whole(spark):
     cases = {"Ab " * 100_000 + "c": "ab " * 100_000 + "c", "É" + " " * 200_000 + "x": "e x"}
     assert_maps(spark, text.clean_text, cases)

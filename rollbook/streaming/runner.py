@@ -7,8 +7,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from rollbook.outputs.scratch import materialize, temporary_stages
 from rollbook.outputs.store import Table
 from rollbook.outputs.workspace import Workspace
+from rollbook.session import WIDE_ROW_SETTINGS, with_defaults
 from rollbook.sources.inputs import SCHEMAS, read_as_stored, read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -31,6 +31,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost one more lookup for each key that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -55,7 +57,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_
 def start(writer: DataStreamWriter, name: str, workspace: Workspace, interval: str | None) -> StreamingQuery:
     """Start from the stream's checkpoint. Without an ``interval`` such as "1 minute", stop once caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(workspace.spark):
+    # A stream takes its own copy of the settings as it starts.
+    with _starting, with_defaults(workspace.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
         return triggered.option("checkpointLocation", workspace.stream_checkpoint(name)).start()
 
 
@@ -92,17 +95,3 @@ def fold_into(
 def read_live(table: Table) -> DataFrame:
     """A table that a stream keeps current, without the columns that only serve its writing."""
     return table.read().drop("bucket", "batch")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the ``_STATE_SETTINGS`` that the session lacks, just while a stream starts and takes its copy."""
-    with _starting:
-        unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
-        for setting in unset:
-            spark.conf.set(setting, _STATE_SETTINGS[setting])
-        try:
-            yield
-        finally:
-            for setting in unset:
-                spark.conf.unset(setting)

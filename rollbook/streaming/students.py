@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.periods import utc_now
-from rollbook.model.raw import Source
+from rollbook.model.raw import MEASURE_COLUMNS, Source
 from rollbook.model.star import STUDENT_FACTS, Star
 from rollbook.operators.rows import union_aligned
 from rollbook.outputs.scratch import temporary_stages
@@ -71,7 +71,9 @@ def stream_unify_students(spark: SparkSession, data_dir: str, out: str | None =
     unify_students(rows, workspace).awaitTermination()
     stored = spark.read.schema(distinct_students(rows).schema).parquet(unified_students_path(workspace))
     totals = [F.count("*").alias("row_count"), F.coalesce(F.sum("cantidad"), F.lit(0)).alias("total")]
-    return typed_rows(stored, STUDENT_FACTS).groupBy("category", "ano").agg(*totals)
+    measures = [column for column in MEASURE_COLUMNS if column in stored.columns]
+    counted = stored.select("id", "source", "category", "ano", *measures)
+    return typed_rows(counted, STUDENT_FACTS).groupBy("category", "ano").agg(*totals)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
